@@ -1,0 +1,112 @@
+"""Loading the weather and price pulls, which land as ``FEED/YYYY/MM/DD/NAME.json``."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from chargeyard.functions.clock import iso_text, utc_clock
+from chargeyard.functions.json_text import Member, with_members
+from chargeyard.models.enrichment import FEEDS
+from chargeyard.models.staging import CONTENT, METADATA
+from chargeyard.sources.files import Location
+from chargeyard.sources.literals import literal_rows
+from chargeyard.sources.raw import LOAD_DATE, RawTables
+from chargeyard.sources.table import AppendTable
+from chargeyard.streaming import start
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+_LAYOUT = rf"^({'|'.join(feed.name for feed in FEEDS)})/(\d\d\d\d/\d\d/\d\d)/[^/]+\.json\z"
+_LEDGER_SCHEMA = """
+    file_path string, feed string, landing_date date, source_id string,
+    reading_timestamp timestamp_ntz, record_content string"""
+
+
+def _landing_date() -> Column:
+    """The date that a file's folders name; null if its path does not follow the layout."""
+    return F.translate(F.regexp_extract("file_path", _LAYOUT, 2), "/", "-").try_cast("date")
+
+
+def _in_layout(files: DataFrame, landing: Location) -> DataFrame:
+    relative = F.substr("path", F.lit(len(landing.qualified()) + 2))
+    return (
+        files.withColumn("file_path", relative)
+        .where(F.year(_landing_date()) > 0)
+        .withColumn("feed", F.regexp_extract("file_path", _LAYOUT, 1))
+    )
+
+
+def _refusals(target: RawTables) -> AppendTable:
+    return AppendTable(target.folder / "quarantine/feed_files")
+
+
+def start_feed_loader(landing_dir: str, target: RawTables, every: str | None = None) -> StreamingQuery:
+    """Append each file that holds one JSON object to its feed's raw table, exactly once."""
+    landing = Location(target.spark, landing_dir)
+    reader = target.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = _in_layout(reader.options(**_FILE_OPTIONS).load(landing.path), landing).withColumns(
+        {
+            CONTENT: F.try_validate_utf8(F.col("content").cast("string")),
+            "modified_at": utc_clock("modificationTime"),
+        }
+    )
+    metadata = F.struct(iso_text("modified_at").alias("CreateTime"), "file_path")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        # Gathered, so that thousands of tiny files do not become hundreds of small ones.
+        batch = batch.hint("rebalance").persist()
+        try:
+            for feed in FEEDS:
+                readings = batch.where(F.col("is_valid") & (F.col("feed") == feed.name)).select(
+                    CONTENT,
+                    F.to_json(metadata).alias(METADATA),
+                    F.to_date("modified_at").alias(LOAD_DATE),
+                )
+                target.sink(feed.kind.raw_table).append(readings, batch_id)
+            refused = batch.where("NOT is_valid").select("file_path", "feed", "content")
+            _refusals(target).append(refused, batch_id)
+        finally:
+            batch.unpersist()
+
+    judged = with_members(files, CONTENT, [], valid="is_valid")
+    return start(judged, land, target.folder / "_checkpoints/feed_files", every)
+
+
+def loaded_files(target: RawTables) -> DataFrame:
+    """Every file loaded so far, with the source and time of its reading."""
+    ledger = literal_rows(target.spark, [], _LEDGER_SCHEMA)
+    if not _refusals(target).exists:
+        return ledger
+    parts = []
+    for feed in FEEDS:
+        members = (
+            Member(feed.source_column, "string", "source_id"),
+            Member("timestamp", "timestamp_ntz", "reading_timestamp"),
+        )
+        rows = with_members(target[feed.kind.raw_table], METADATA, [Member("file_path", "string")])
+        rows = with_members(rows, CONTENT, members).withColumns(
+            {"feed": F.lit(feed.name), "landing_date": _landing_date()}
+        )
+        parts.append(rows.select(ledger.columns))
+    return reduce(DataFrame.union, parts)
+
+
+def _empty_files(spark: SparkSession, landing: Location) -> DataFrame:
+    """Spark lists files of no bytes but never reads them, so they are the listed ones not read."""
+    read = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(landing.path)
+    listed = literal_rows(spark, [(uri,) for uri in read.inputFiles()], "uri string")
+    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    paths = listed.select(F.regexp_replace(decoded, "^file:///", "file:/").alias("path"))
+    return _in_layout(paths.join(read, "path", "left_anti"), landing)
+
+
+def refused_files(landing_dir: str, target: RawTables) -> DataFrame:
+    """The files in the layout that gave no reading, with the reason and their bytes."""
+    empty = _empty_files(target.spark, Location(target.spark, landing_dir)).select(
+        "file_path", "feed", F.lit(b"").alias("content"), F.lit("empty").alias("reason")
+    )
+    if not _refusals(target).exists:
+        return empty
+    return _refusals(target).read().withColumn("reason", F.lit("no_json_object")).union(empty)
