@@ -1,9 +1,8 @@
 """Strict reading of JSON text from devices that cannot be trusted to send it whole.
 
 Spark's JSON functions stop after the first value and ignore whatever follows it. To notice such a
-tail without a second parse, the text is read as the first element of an array whose second element
-is a seal, the text's own hash. The seal comes back in its place only if the text was exactly one
-value.
+tail without a second parse, the text is read inside an envelope, ``{"items":[TEXT],"seal":true}``.
+It was one value if the envelope comes back undamaged, with one item and its seal.
 """
 
 from collections.abc import Sequence
@@ -12,35 +11,33 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeyard.functions import ColumnOrName, as_column
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'damage')"""
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+# The casts alone would also take "1d" for a number and "2026" for a time.
+_IS_NUMERIC = r"{value} RLIKE r'^[-+.0-9eE ]+$'"
+_HAS_ISO_DATE = r"{value} RLIKE r'^(?!0000)\d\d\d\d-\d\d-\d\d'"
 
-_NUMERIC = r"r'^[-+.0-9eE ]+$'"
-_ISO_TIME = (
-    r"r'^((?!0000)\d\d\d\d-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
-    r"(?:Z|[+-]\d\d(?::?\d\d)?)?\z'"
-)
+# Objects and arrays arrive as their JSON text; the source tells them from strings that look alike.
+_LOOKS_NESTED = "startswith({value}, '{{') OR startswith({value}, '[')"
+_UNLESS_NESTED = r"""if({source} RLIKE r'"{member}"\s*:\s*[{{\[]', NULL, {value})"""
 
-# From a member's text to its column type. What does not convert gives null. Nested values arrive
-# as their JSON text, so text that looks nested is looked up again to learn if it was a string.
+# From a member's text to its column type. What does not convert gives null.
 _CONVERSIONS = {
-    "string": """CASE WHEN ascii({value}) NOT IN (ascii('{{'), ascii('['))
-        OR schema_of_variant(try_variant_get(try_parse_json({source}), '$.{member}')) = 'STRING'
-        THEN {value} END""",
-    "double": f"""CASE WHEN {{value}} RLIKE {_NUMERIC}
-        AND abs(try_cast({{value}} AS double)) < double('inf')
-        THEN try_cast({{value}} AS double) END""",
-    "int": f"""CASE WHEN {{value}} RLIKE {_NUMERIC}
+    "string": f"CASE WHEN {_LOOKS_NESTED} THEN {_UNLESS_NESTED} ELSE {{value}} END",
+    # Multiplying by 0 turns an infinity into NaN and leaves any other sum as it is.
+    "double": f"""CASE WHEN {_IS_NUMERIC}
+        THEN nanvl(try_cast({{value}} AS double) + 0 * try_cast({{value}} AS double), NULL) END""",
+    "int": f"""CASE WHEN {_IS_NUMERIC}
         THEN try_cast(try_cast({{value}} AS decimal(10,0)) AS int) END""",
-    "bigint": f"""CASE WHEN {{value}} RLIKE {_NUMERIC}
+    "bigint": f"""CASE WHEN {_IS_NUMERIC}
         THEN try_cast(try_cast({{value}} AS decimal(19,0)) AS bigint) END""",
     "boolean": "CASE lower({value}) WHEN 'true' THEN true WHEN 'false' THEN false END",
-    "timestamp_ntz": f"try_cast(regexp_extract({{value}}, {_ISO_TIME}, 1) AS timestamp_ntz)",
+    # The cast drops any zone, but only after resolving it, which costs more than all the rest.
+    "timestamp_ntz": f"""CASE WHEN {_HAS_ISO_DATE}
+        THEN try_cast(replace({{value}}, '+00:00') AS timestamp_ntz) END""",
 }
 
 
@@ -56,17 +53,18 @@ class Member(NamedTuple):
         return self.alias or self.name
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def _envelope(source: str, item_type: str) -> str:
+    text = f"""concat('{{"items":[', {source}, '],"seal":true}}')"""
+    return f"from_json({text}, 'items array<{item_type}>, seal boolean, damage string', {_STRICT})"
+
+
+def _is_intact(envelope: str) -> str:
+    return f"{envelope}.seal AND {envelope}.damage IS NULL AND size({envelope}.items) = 1"
 
 
-def is_json_value(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one well-formed JSON value of any kind; never null."""
-    text = as_column(text)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',"'), _seal(text), F.lit('"]}'))
-    parsed = F.from_json(sealed, "items array<string>, damage string", _STRICT)
-    rest = F.slice(parsed["items"], 2, 2)
-    return parsed["damage"].isNull() & rest.eqNullSafe(F.array(_seal(text)))
+def is_json_value(source: str) -> Column:
+    """Whether a column holds exactly one well-formed JSON value of any kind; never null."""
+    return F.expr(f"coalesce({_is_intact(_envelope(source, 'string'))}, false)")
 
 
 def with_members(
@@ -78,23 +76,17 @@ def with_members(
     says whether it is. Integers round half away from zero. Times keep their wall clock and lose
     their zone suffix.
     """
-    text = F.col(source)
-    fields = "".join(f"`{member.name}`: string, " for member in members)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
-    schema = f"items array<struct<{fields}seal: string>>, damage string"
-    # A generator's output is computed once. As a plain column, the parse would be copied into
-    # every filter that Catalyst pushes below it.
-    parsed = rows.withColumn("_json", F.explode(F.array(F.from_json(sealed, schema, _STRICT))))
-    whole = parsed.selectExpr(
-        "*",
-        f"""CASE WHEN _json.damage IS NULL AND size(_json.items) = 2
-            AND get(_json.items, 1).seal = string(xxhash64({source}))
-            THEN get(_json.items, 0) END AS _object""",
-    )
+    fields = ", ".join(f"`{member.name}`: string" for member in members)
     columns = [f"_object IS NOT NULL AS {valid}"] if valid else []
     for member in members:
         conversion = _CONVERSIONS[member.type].format(
             value=f"_object.`{member.name}`", source=source, member=member.name
         )
         columns.append(f"{conversion} AS `{member.column}`")
-    return whole.selectExpr("* EXCEPT (_json, _object)", *columns)
+    # A generator's output is computed once. As a plain column, the parse would be copied into
+    # every filter that Catalyst pushes below it.
+    return (
+        rows.selectExpr("*", f"explode(array({_envelope(source, f'struct<{fields}>')})) AS _json")
+        .selectExpr("*", f"explode_outer(if({_is_intact('_json')}, _json.items, NULL)) AS _object")
+        .selectExpr("* EXCEPT (_json, _object)", *columns)
+    )
