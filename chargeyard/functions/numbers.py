@@ -1,12 +1,18 @@
-"""Sums and ratios that come out the same however the rows are partitioned."""
+"""Sums, roundings and comparisons that are exact on decimal readings, at floating-point speed.
+
+A meter's 0.1 has no exact binary form, so a plain sum depends on the order of its terms and a value
+that lies exactly on a limit can land on either side. Spark's decimal type avoids both, but is many
+times slower and overflows on a garbled reading.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chargeyard.functions import ColumnOrName, as_column
 
-_DECIMAL = "decimal(24,9)"
-_DECIMAL_LIMIT = 1e15
+# More than the relative error of a few floating-point steps, and less than the relative distance
+# between two numbers of 14 significant digits.
+_NOISE = 2.0**-49
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -14,37 +20,31 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < float("inf")
 
 
-def as_decimal(value: ColumnOrName) -> Column:
-    """The decimal that a meter reading was written as; null from 10^15 on."""
-    return as_column(value).try_cast(_DECIMAL)
-
-
 def zero_if_null(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def decimal_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum of decimal readings, free of binary rounding error.
+def round_half_away(value: ColumnOrName, places: int) -> Column:
+    """Round the decimal that a value stands for; a half goes away from zero."""
+    whole = F.rint(as_column(value) * (10**places * (1 + _NOISE)))
+    # Adding zero turns a negative zero into a plain one.
+    return whole / 10**places + 0.0
 
-    Readings too large for a decimal are added as floating-point numbers.
-    """
-    exact = F.sum(as_decimal(value)).cast("double")
-    oversized = F.sum(F.when(F.abs(value) >= _DECIMAL_LIMIT, as_column(value)))
-    return F.coalesce(exact + oversized, exact, oversized)
+
+def exceeds(value: Column, limit: Column) -> Column:
+    """Whether the decimal that a value stands for is strictly above the limit."""
+    return value - limit > F.abs(limit) * _NOISE
 
 
-def rounded_ratio(
-    numerator: ColumnOrName, denominator: ColumnOrName, places: int, times: int = 1
-) -> Column:
-    """``times`` the ratio, rounded half away from zero in decimal; null when dividing by 0."""
-    scaled = as_decimal(as_decimal(numerator) * times)
-    exact = F.try_divide(scaled, as_decimal(denominator))
-    oversized = F.try_divide(numerator, denominator) * times
-    return F.coalesce(F.round(exact, places).cast("double"), F.round(oversized, places))
+def decimal_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the sum of readings with up to nine decimals, added as whole numbers."""
+    units = F.rint(value)
+    billionths = F.rint((as_column(value) - units) * 1e9)
+    return (F.sum(units) * 1e9 + F.sum(billionths)) / 1e9
 
 
 def stable_sum(value: ColumnOrName) -> Column:
-    """Aggregate: a floating-point sum that does not depend on the order of its terms.
+    """Aggregate: a sum of arbitrary doubles that does not depend on the order of its terms.
 
     Each term is cut into a coarse and a fine part, both on fixed binary grids, so that the parts
     add up without rounding (Demmel and Nguyen, "Fast Reproducible Floating-Point Summation").

@@ -1,20 +1,19 @@
 """Rules that flag a station's slot for the operator."""
 
-from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeyard.functions.keys import surrogate_key
-from chargeyard.functions.numbers import as_decimal
+from chargeyard.functions.numbers import exceeds
 from chargeyard.models import SLOT, SLOT_KEY
 from chargeyard.models.enrichment import with_station
 
 FLAG_KEY = ("station_id", "detected_at", "anomaly_type")
 
 # Limits that a slot must strictly exceed to be flagged.
-BREACH_FACTOR = Decimal("1.1")
+BREACH_FACTOR = 1.1
 SPIKE_POINTS = 40
 OVERLOAD_PCT = 90
 OVERLOAD_SATURATION = 0.8
@@ -35,15 +34,12 @@ ANOMALIES = {
 
 
 def _conditions() -> dict[str, Column]:
-    """Compared in decimals or whole tenths, so that a value exactly on a limit never passes it."""
+    """Compared so that binary rounding never takes a value that is exactly on a limit past it."""
     power, capacity = F.col("total_power_kw"), F.col("max_capacity_kw")
     jump_tenths = F.rint((F.col("utilization_pct") - F.col("previous_pct")) * 10)
     return {
         "GHOST_SESSION": (F.col("active_sessions") > 0) & (power == 0),
-        "CAPACITY_BREACH": F.coalesce(
-            as_decimal(power) > as_decimal(capacity) * F.lit(BREACH_FACTOR),
-            power > capacity * float(BREACH_FACTOR),
-        ),
+        "CAPACITY_BREACH": exceeds(power, capacity * BREACH_FACTOR),
         "DEMAND_SPIKE": jump_tenths > SPIKE_POINTS * 10,
         "CLUSTER_OVERLOAD": F.col("is_overloaded"),
     }

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeyard.functions.geo import has_position
-from chargeyard.functions.numbers import stable_sum, zero_if_null
+from chargeyard.functions.numbers import round_half_away, stable_sum, zero_if_null
 from chargeyard.models import SLOT, SLOT_KEY
 from chargeyard.operators.proximity import POSITION, join_within, join_within_at, on_grid
 
@@ -36,11 +36,6 @@ def is_saturated() -> Column:
     return F.col("utilization_pct") >= SATURATED_PCT
 
 
-def to_whole_meters(km: str) -> Column:
-    """A distance rounded half up to three decimals, without ``round``'s detour through text."""
-    return F.floor(F.col(km) * 1000 + 0.5) / 1000
-
-
 def station_pairs(stations: DataFrame, radius_km: float = NEIGHBOR_RADIUS_KM) -> DataFrame:
     """Every ordered pair of stations within the radius, ranked by distance for the first of them."""
     points = on_grid(located(stations, "max_capacity_kw", "total_connectors"), radius_km)
@@ -54,7 +49,7 @@ def station_pairs(stations: DataFrame, radius_km: float = NEIGHBOR_RADIUS_KM) ->
             F.col("near.station_id").alias("neighbor_station_id"),
             F.col("near.max_capacity_kw").alias("neighbor_capacity_kw"),
             F.col("near.total_connectors").alias("neighbor_connectors"),
-            to_whole_meters("distance_km").alias("distance_km"),
+            round_half_away("distance_km", 3).alias("distance_km"),
             "neighbor_rank",
         )
     )
@@ -125,7 +120,7 @@ def spatial_demand(
             "highest": F.when(leads_site, F.col("near.second_highest")).otherwise(
                 F.col("near.highest")
             ),
-            "km": to_whole_meters("distance_km"),
+            "km": round_half_away("distance_km", 3),
         }
     ).where(F.col("stations") > 0)
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from chargeyard.functions.json_text import Member, with_members
 from chargeyard.functions.keys import surrogate_key
 from chargeyard.operators.latest import keep_highest
+from chargeyard.sources.raw import CONTENT, METADATA
 
 START, HEARTBEAT, END = EVENT_TYPES = ("SESSION_START", "HEARTBEAT", "SESSION_END")
 
-CONTENT = "record_content"
-METADATA = "record_metadata"
 LOAD_TIME = "_kafka_timestamp"
 
 _CREATE_TIME = Member("CreateTime", "timestamp_ntz", LOAD_TIME)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.functions.clock import calendar_columns, interval_start
-from chargeyard.functions.numbers import decimal_sum, rounded_ratio
+from chargeyard.functions.numbers import decimal_sum, round_half_away
 from chargeyard.models import SLOT, SLOT_KEY
 from chargeyard.models.enrichment import CONDITIONS, with_conditions, with_station
 from chargeyard.models.spatial import NEIGHBOR_DEFAULTS, with_neighbor_demand
@@ -39,16 +39,16 @@ def station_utilization(events: DataFrame, stations: DataFrame) -> DataFrame:
     rated = with_station(slots, stations, "max_capacity_kw", "total_connectors").withColumns(
         {
             "spare": F.col("total_connectors") - F.col("active_sessions"),
-            "share": rounded_ratio("total", "max_capacity_kw", places=1, times=100),
+            "share": round_half_away(F.try_divide("total", "max_capacity_kw") * 100, 1),
         }
     )
     spare, share = F.col("spare"), F.col("share")
     return rated.select(
         *SLOT_KEY,
         "active_sessions",
-        rounded_ratio("total", "readings", places=2).alias("avg_power_kw"),
-        F.round("peak", 2).alias("peak_power_kw"),
-        F.round("total", 2).alias("total_power_kw"),
+        round_half_away(F.try_divide("total", "readings"), 2).alias("avg_power_kw"),
+        round_half_away("peak", 2).alias("peak_power_kw"),
+        round_half_away("total", 2).alias("total_power_kw"),
         F.when(spare < 0, 0).otherwise(spare).alias("available_connectors"),
         F.when(share > 100, 100.0).otherwise(share).alias("utilization_pct"),
     ).withColumns(calendar_columns(SLOT))

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from chargeyard.functions.clock import interval_start
 from chargeyard.models import SLOT_KEY
 from chargeyard.models.sessions import LONGEST_MINUTES, SESSION, session_boundaries
-from chargeyard.models.staging import CONTENT, RECORD_KINDS, RecordKind
+from chargeyard.models.staging import RECORD_KINDS, RecordKind
 from chargeyard.models.utilization import power_readings
 from chargeyard.plans.catalog import MODELS, build_order, stored_inputs
 from chargeyard.plans.steps import Step
 from chargeyard.plans.warehouse import Warehouse
+from chargeyard.sources.raw import CONTENT
 from chargeyard.sources.scratch import materialize
 from chargeyard.sources.table import LOAD_NO, Table, differs
 

@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from chargeyard.functions.clock import moment
 from chargeyard.models.enrichment import STATION_ATTRIBUTES
-from chargeyard.models.staging import LOAD_TIME, RECORD_KINDS, RecordKind, tally_invalid
+from chargeyard.models.staging import (
+    LOAD_TIME,
+    RECORD_KINDS,
+    RecordKind,
+    tally_invalid,
+    unreadable_rows,
+)
 from chargeyard.operators.proximity import POSITION
-from chargeyard.plans.catalog import STORED_MODELS
+from chargeyard.plans.catalog import STORED_MODELS, build_order
 from chargeyard.plans.incremental import Extra, Load
-from chargeyard.plans.steps import Step, run_steps
+from chargeyard.plans.steps import Step, run_each, run_steps
 from chargeyard.plans.warehouse import Warehouse, utc_now
 from chargeyard.sources.raw import LOAD_DATE, STATIONS, RawTables
 from chargeyard.sources.scratch import materialize
@@ -76,20 +82,27 @@ def _begin_load(raw: RawTables, warehouse: Warehouse) -> dict[str, Any]:
     return warehouse.last_load()
 
 
-def loaded_between(
-    raw: RawTables, kind: RecordKind, since: datetime | None, until: datetime | None
-) -> DataFrame:
-    """The parsed rows loaded from ``since`` on and before ``until``.
+class _Arrivals:
+    """The rows of one raw table that were loaded from ``since`` on and before ``until``.
 
     Rows without a readable load time belong to every span that has no end.
     """
-    rows = raw[kind.raw_table]
-    if since and LOAD_DATE in rows.columns:
-        rows = rows.where(F.col(LOAD_DATE).isNull() | (F.col(LOAD_DATE) >= since.date()))
-    rows, time = kind.parse(rows), F.col(LOAD_TIME)
-    if since:
-        rows = rows.where(F.coalesce(time >= moment(since), F.lit(True)))
-    return rows.where(time < moment(until)) if until else rows
+
+    def __init__(
+        self, raw: RawTables, kind: RecordKind, since: datetime | None, until: datetime | None
+    ):
+        rows, time = raw[kind.raw_table], F.col(LOAD_TIME)
+        in_span = time < moment(until) if until else F.lit(True)
+        if since is None:
+            # The whole history is cheaper to read twice than to write out in between.
+            self.parsed = kind.parse(rows).where(in_span)
+            self.unreadable = unreadable_rows(rows).where(in_span)
+            return
+        if LOAD_DATE in rows.columns:
+            rows = rows.where(F.col(LOAD_DATE).isNull() | (F.col(LOAD_DATE) >= since.date()))
+        in_span &= F.coalesce(time >= moment(since), F.lit(True))
+        self.parsed = materialize(kind.parse(rows).where(in_span))
+        self.unreadable = tally_invalid(self.parsed)
 
 
 def catch_up(
@@ -108,23 +121,19 @@ def catch_up(
     """
     bounds = _begin_load(raw, warehouse)
     load = Load(warehouse, bounds["load_no"], {STATIONS: raw[STATIONS]}, bounds["stale_periods"])
-    batches: dict[str, DataFrame] = {}
+    kinds = [kind for kind in RECORD_KINDS if kind.staged_table in build_order(targets)]
 
-    def parsed(kind: RecordKind) -> DataFrame:
-        if not (mark := bounds["since"].get(kind.raw_table)):
-            return loaded_between(raw, kind, None, until)
-        if kind.raw_table not in batches:
-            since = datetime.fromisoformat(mark) - overlap
-            batches[kind.raw_table] = materialize(loaded_between(raw, kind, since, until))
-        return batches[kind.raw_table]
+    def take(kind: RecordKind) -> tuple[str, _Arrivals]:
+        mark = bounds["since"].get(kind.raw_table)
+        since = datetime.fromisoformat(mark) - overlap if mark else None
+        return kind.raw_table, _Arrivals(raw, kind, since, until)
 
     def quarantine(kind: RecordKind) -> None:
-        warehouse.quarantine(kind).merge(tally_invalid(parsed(kind)), load.number)
+        warehouse.quarantine(kind).merge(arrivals[kind.raw_table].unreadable, load.number)
 
-    steps = load.steps(targets, parsed, extras)
-    for kind in RECORD_KINDS:
-        if kind.staged_table in steps:
-            steps[kind.raw_table] = Step(partial(quarantine, kind), after=[kind.staged_table])
+    arrivals = dict(run_each(raw.spark, take, kinds))
+    steps = load.steps(targets, lambda kind: arrivals[kind.raw_table].parsed, extras)
+    steps |= {kind.raw_table: Step(partial(quarantine, kind)) for kind in kinds}
     run_steps(raw.spark, steps)
     warehouse.record_load(**bounds | {"resumable": False})
     return load

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeyard.models.dimensions import Calendar
-from chargeyard.models.staging import CONTENT, LOAD_TIME, METADATA, RecordKind
+from chargeyard.models.staging import LOAD_TIME, RecordKind
 from chargeyard.plans.catalog import MODELS, STORED_MODELS, Settings, Source, Tables
 from chargeyard.sources.files import Journal, Location
-from chargeyard.sources.raw import RawTables
+from chargeyard.sources.raw import CONTENT, METADATA, RawTables
 from chargeyard.sources.scratch import new_folder
 from chargeyard.sources.table import AppendTable, Table
 

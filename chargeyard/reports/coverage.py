@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeyard.functions.numbers import stable_sum, zero_if_null
-from chargeyard.models.spatial import NEIGHBOR_RADIUS_KM, located, to_whole_meters
+from chargeyard.functions.numbers import round_half_away, stable_sum, zero_if_null
+from chargeyard.models.spatial import NEIGHBOR_RADIUS_KM, located
 from chargeyard.operators.components import connected_components
 from chargeyard.operators.proximity import (
     POSITION,
@@ -25,7 +25,7 @@ def isolated_stations(stations: DataFrame, radius_km: float = NEIGHBOR_RADIUS_KM
     return nearest_beyond(located(stations), "station_id", radius_km).select(
         "station_id",
         F.col("nearest").alias("nearest_station_id"),
-        to_whole_meters("distance_km").alias("nearest_km"),
+        round_half_away("distance_km", 3).alias("nearest_km"),
     )
 
 

@@ -2,14 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargeyard.operators.spread import spread
 from chargeyard.sources.files import Location
 from chargeyard.sources.table import AppendTable, Table
 
 STATIONS = "station_metadata"
 
+# The two JSON columns of a raw table.
+CONTENT = "record_content"
+METADATA = "record_metadata"
+
 # The loaders partition raw tables by the date of CreateTime, which lets a nightly load skip history.
 LOAD_DATE = "load_date"
 
+# By default a file stream ignores a new file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 SCHEMAS = {
     "raw_charger_sessions": "record_content string, record_metadata string, record_key string",
     "raw_weather_readings": "record_content string, record_metadata string",
@@ -46,11 +54,13 @@ class RawTables:
     def __getitem__(self, name: str) -> DataFrame:
         if name == STATIONS and (loaded := self.registry()).exists:
             return loaded.read()
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
+        return spread(rows, METADATA) if METADATA in rows.columns else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that takes its files in the order in which they were written."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a glob, the path may name a single file as well as a folder.

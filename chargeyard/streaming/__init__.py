@@ -1,6 +1,7 @@
 """Structured Streaming jobs. Each keeps its checkpoint beside its output and can be restarted."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from chargeyard.sources.files import Location
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch at hand while it is written to several places."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def start(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],

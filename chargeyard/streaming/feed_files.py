@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from chargeyard.functions.clock import iso_text, utc_clock
 from chargeyard.functions.json_text import Member, with_members
 from chargeyard.models.enrichment import FEEDS
-from chargeyard.models.staging import CONTENT, METADATA
 from chargeyard.sources.files import Location
 from chargeyard.sources.literals import literal_rows
-from chargeyard.sources.raw import LOAD_DATE, RawTables
+from chargeyard.sources.raw import ANY_FILE_AGE, CONTENT, LOAD_DATE, METADATA, RawTables
 from chargeyard.sources.table import AppendTable
-from chargeyard.streaming import start
+from chargeyard.streaming import cached, start
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
@@ -42,11 +41,19 @@ def _refusals(target: RawTables) -> AppendTable:
     return AppendTable(target.folder / "quarantine/feed_files")
 
 
+def _file_stream(landing: Location) -> DataFrame:
+    # Spark would look each new file up in a task of its own, which takes longer than reading it.
+    session = landing.spark.newSession()
+    cores = session.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    reader = session.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    return reader.options(**_FILE_OPTIONS, maxFileAge=ANY_FILE_AGE).load(landing.path)
+
+
 def start_feed_loader(landing_dir: str, target: RawTables, every: str | None = None) -> StreamingQuery:
     """Append each file that holds one JSON object to its feed's raw table, exactly once."""
     landing = Location(target.spark, landing_dir)
-    reader = target.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = _in_layout(reader.options(**_FILE_OPTIONS).load(landing.path), landing).withColumns(
+    files = _in_layout(_file_stream(landing), landing).withColumns(
         {
             CONTENT: F.try_validate_utf8(F.col("content").cast("string")),
             "modified_at": utc_clock("modificationTime"),
@@ -56,8 +63,7 @@ def start_feed_loader(landing_dir: str, target: RawTables, every: str | None = N
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # Gathered, so that thousands of tiny files do not become hundreds of small ones.
-        batch = batch.hint("rebalance").persist()
-        try:
+        with cached(batch.hint("rebalance")) as batch:
             for feed in FEEDS:
                 readings = batch.where(F.col("is_valid") & (F.col("feed") == feed.name)).select(
                     CONTENT,
@@ -67,8 +73,6 @@ def start_feed_loader(landing_dir: str, target: RawTables, every: str | None = N
                 target.sink(feed.kind.raw_table).append(readings, batch_id)
             refused = batch.where("NOT is_valid").select("file_path", "feed", "content")
             _refusals(target).append(refused, batch_id)
-        finally:
-            batch.unpersist()
 
     judged = with_members(files, CONTENT, [], valid="is_valid")
     return start(judged, land, target.folder / "_checkpoints/feed_files", every)

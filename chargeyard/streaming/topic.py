@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargeyard.functions.clock import iso_text, utc_clock
 from chargeyard.functions.json_text import Member, is_json_value, with_members
-from chargeyard.models.staging import CONTENT, EVENTS, METADATA
+from chargeyard.models.staging import EVENTS
 from chargeyard.sources.literals import literal_rows
-from chargeyard.sources.raw import LOAD_DATE, RawTables
+from chargeyard.sources.raw import CONTENT, LOAD_DATE, METADATA, RawTables
 from chargeyard.sources.table import AppendTable
-from chargeyard.streaming import start
+from chargeyard.streaming import cached, start
 
 _LANDED_METADATA = (
     Member("topic", "string"),
@@ -62,8 +62,7 @@ def start_ingest(messages: DataFrame, target: RawTables, every: str | None = Non
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             loaded = batch.where("is_readable").select(
                 CONTENT,
                 F.to_json(metadata).alias(METADATA),
@@ -73,8 +72,6 @@ def start_ingest(messages: DataFrame, target: RawTables, every: str | None = Non
             target.sink(EVENTS.raw_table).append(loaded, batch_id)
             refused = batch.where("NOT is_readable").drop(CONTENT, "is_readable")
             message_quarantine(target).append(refused, batch_id)
-        finally:
-            batch.unpersist()
 
     return start(judged, land, target.folder / "_checkpoints/charger_messages", every)
 
