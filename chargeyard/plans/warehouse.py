@@ -82,6 +82,12 @@ class Warehouse:
             if (rows := self.get(name)) is not None:
                 rows.createOrReplaceTempView(name)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables that no longer hold current rows."""
+        layers = [self.folder / name for name in self.folder.names() if not name.startswith("_")]
+        tables = [Table(layer / name, key=()) for layer in layers for name in layer.names()]
+        return sorted(path for table in tables if table.exists for path in table.superseded_folders())
+
     def last_load(self) -> dict[str, Any]:
         """What ``record_load`` last noted; empty before the first load."""
         return Journal(self.folder / "_loads").latest

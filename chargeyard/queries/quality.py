@@ -5,9 +5,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeyard.models.enrichment import FEEDS
+from chargeyard.models.enrichment import FEEDS, aligned_conditions
 from chargeyard.models.staging import EVENTS, RECORD_KINDS
 from chargeyard.plans.build import build_warehouse
+from chargeyard.plans.catalog import LOOKUPS
 from chargeyard.plans.daily import DailyRun
 from chargeyard.plans.warehouse import Warehouse, open_tables
 from chargeyard.quality import diagnostics, freshness
@@ -36,6 +37,12 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, gaps)
 
 
+def aligned_feed_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's weather and price, also where the pull was stamped late in its interval."""
+    tables = open_tables(spark, data_dir)
+    return aligned_conditions(tables["stg_sessions"], *(tables[name] for name in LOOKUPS))
+
+
 def data_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every declared data test. The tables are built first if they are not."""
     warehouse = Warehouse(spark, data_dir)

@@ -16,7 +16,14 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
             files = f"{path}/**/*.parquet" if path.is_dir() else path
             source = f"read_parquet('{files}', hive_partitioning = false)"
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM {source}")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def values(rows: DataFrame, *columns) -> list:
+    """The rows as tuples, or as bare values if one column is chosen."""
+    table = rows.select(*columns or ["*"]).toArrow()
+    lists = [column.to_pylist() for column in table.columns]
+    return lists[0] if len(lists) == 1 else list(zip(*lists))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
