@@ -18,7 +18,9 @@ _STRICT = """map(
 
 # The casts alone would also take "1d" for a number and "2026" for a time.
 _IS_NUMERIC = r"{value} RLIKE r'^[-+.0-9eE ]+$'"
-_HAS_ISO_DATE = r"{value} RLIKE r'^(?!0000)\d\d\d\d-\d\d-\d\d'"
+_ISO_DATE = r"^(?!0000)\d\d\d\d-\d\d-\d\d"
+_WITH_SECONDS = rf"r'{_ISO_DATE}[T ]\d\d:\d\d:'"
+_WITHOUT_SECONDS = rf"r'({_ISO_DATE}([T ]\d\d:\d\d)?)(Z|[+-]\d\d(:?\d\d)?)?$'"
 
 # Objects and arrays arrive as their JSON text; the source tells them from strings that look alike.
 _LOOKS_NESTED = "startswith({value}, '{{') OR startswith({value}, '[')"
@@ -36,8 +38,9 @@ _CONVERSIONS = {
         THEN try_cast(try_cast({{value}} AS decimal(19,0)) AS bigint) END""",
     "boolean": "CASE lower({value}) WHEN 'true' THEN true WHEN 'false' THEN false END",
     # The cast drops any zone, but only after resolving it, which costs more than all the rest.
-    "timestamp_ntz": f"""CASE WHEN {_HAS_ISO_DATE}
-        THEN try_cast(replace({{value}}, '+00:00') AS timestamp_ntz) END""",
+    "timestamp_ntz": f"""try_cast(
+        CASE WHEN {{value}} RLIKE {_WITH_SECONDS} THEN replace({{value}}, '+00:00')
+        ELSE regexp_extract({{value}}, {_WITHOUT_SECONDS}) END AS timestamp_ntz)""",
 }
 
 

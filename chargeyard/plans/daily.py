@@ -1,10 +1,10 @@
 """The nightly job: check, build, test, train, predict and refresh, stopping at the first failure."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from time import sleep
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -76,7 +76,7 @@ class DailyRun:
             if journal.latest.get(name, {}).get("status") == SUCCESS:
                 continue
             if not self._attempt(name, task, journal):
-                time.sleep(self.retry_wait.total_seconds())
+                sleep(self.retry_wait.total_seconds())
                 if not self._attempt(name, task, journal):
                     return False
         return True

@@ -1,13 +1,18 @@
-"""Comparing results, and running the SQL that states them."""
+"""Comparing results, running the SQL that states them, and stopping jobs midway."""
 
+import io
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from chargeyard.sources.files import Location
+
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with every Parquet table of the folder as a view."""
@@ -58,3 +63,27 @@ def assert_same_rows(
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _alike(ours, theirs, tolerance), f"{actual.schema.names}\n{ours}\n{theirs}"
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_publishing(folder_name: str) -> Iterator[None]:
+    """Stop whatever has written its files and is about to publish them under the named folder."""
+    publish = Location.publish_as
+
+    def stop_or_publish(draft: Location, target: Location) -> None:
+        if f"/{folder_name}/" in target.path:
+            raise Stopped(f"stopped before publishing {target}")
+        publish(draft, target)
+
+    with mock.patch.object(Location, "publish_as", stop_or_publish):
+        yield
