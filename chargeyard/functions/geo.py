@@ -83,4 +83,6 @@ def cells_in_reach(radius_km: Column | float, cell_km: Column | float) -> Column
         _band(F.greatest(latitude - rise, F.lit(-90.0)), side),
         _band(F.least(latitude + rise, F.lit(90.0)), side),
     )
-    return F.array_distinct(F.flatten(F.transform(bands, cells_of)))
+    # Spark may compute this before a filter has dropped a row without a position, whose reach would
+    # be the whole globe.
+    return F.when(has_position(), F.array_distinct(F.flatten(F.transform(bands, cells_of))))

@@ -46,7 +46,7 @@ def _visits(partners: DataFrame, same: Sequence[str]) -> DataFrame:
     """One row for each partner and cell in its reach."""
     carried = [name for name in partners.columns if name not in ("reach", *same)]
     packed = partners.select(*same, "reach", F.struct(*carried).alias("near"))
-    return packed.select(*same, F.explode("reach").alias("cell"), "near")
+    return packed.select(*same, F.explode_outer("reach").alias("cell"), "near")
 
 
 def _sharded_join(points: DataFrame, visits: DataFrame, keys: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargeyard.functions.clock import calendar_columns, interval_number, interval_start
-from chargeyard.functions.geo import haversine_km
+from chargeyard.functions.geo import cells_in_reach, haversine_km
 from chargeyard.functions.json_text import Member, is_json_value, with_members
 from chargeyard.functions.keys import surrogate_key
 from chargeyard.functions.numbers import decimal_sum, exceeds, round_half_away, stable_sum
@@ -156,3 +156,9 @@ def test_haversine_of_a_degree_and_of_opposite_points(spark):
     points = [(0.0, 0.0, 0.0, 1.0), (10.3, 20.1, -10.3, -159.9), (5.0, 5.0, 5.0, 5.0)]
     rows = literal_rows(spark, points, "a double, b double, c double, d double")
     assert values(rows, haversine_km(*"abcd")) == pytest.approx([111.19493, 20015.0868, 0])
+
+
+def test_a_row_without_a_position_reaches_no_cell(spark):
+    positions = [(None, 11.0), (48.0, None), (1e9, 11.0), (float("nan"), 11.0)]
+    rows = literal_rows(spark, positions, "latitude double, longitude double")
+    assert values(rows, cells_in_reach(3.0, 3.0)) == [None] * 4
