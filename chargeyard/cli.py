@@ -201,9 +201,9 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 @_command("superseded", "warehouse_dir")
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that hold only old versions of rows. Use it while no job is writing."""
-    for folder in _warehouse(spark, args).superseded_folders():
-        print(folder)
+    """Print the paths that hold only old versions of rows. Use it while no job is writing."""
+    for path in _warehouse(spark, args).superseded_paths():
+        print(path)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -8,22 +8,22 @@ map side, and a join, which Spark splits when skewed; so a giant component is ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargeyard.operators.groups import join_aggregate
 from chargeyard.sources.scratch import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge to that node's own least neighbor."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").select(
-        "high", F.coalesce("least", "low").alias("low")
-    )
+    moved = F.coalesce("least", "low").alias("low")
+    return join_aggregate(edges, least, ["low"], "left").select("high", moved)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its lower neighbors to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low"))
+    return join_aggregate(edges, least, ["high"]).select(moved, "least").toDF("high", "low")
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -17,6 +17,7 @@ from chargeyard.functions.geo import (
     grid_cell,
     haversine_km,
 )
+from chargeyard.operators.groups import join_aggregate
 from chargeyard.sources.scratch import materialize
 
 POSITION = ("latitude", "longitude")
@@ -52,10 +53,10 @@ def _visits(partners: DataFrame, same: Sequence[str]) -> DataFrame:
 def _sharded_join(points: DataFrame, visits: DataFrame, keys: list[str]) -> DataFrame:
     """Join on cells, with the points of a crowded cell dealt out over several tasks."""
     shards = points.groupBy(*keys).agg(F.ceil(F.count("*") / POINTS_PER_SHARD).alias("_shards"))
-    dealt = points.join(shards, keys).withColumn(
+    dealt = join_aggregate(points, shards, keys).withColumn(
         "_shard", F.pmod(F.xxhash64(*points.columns), "_shards")
     )
-    copied = visits.join(shards, keys).withColumn(
+    copied = join_aggregate(visits, shards, keys).withColumn(
         "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     )
     # The work lies in the pairs, not in the bytes shuffled, so the partitions are not left to be
@@ -104,7 +105,7 @@ def linking_edges(
     """
     same = [time] if time else []
     leaders = points.groupBy(*same, "cell").agg(F.min(node).alias("leader"))
-    led = materialize(points.join(leaders, [*same, "cell"]))
+    led = materialize(join_aggregate(points, leaders, [*same, "cell"]))
     sites = led.select(*same, *POSITION, "cell", "reach", "leader").distinct()
     # Of two touching cells, only one needs to look at the other.
     partners = sites.withColumn("reach", F.filter("reach", lambda cell: cell > F.col("cell")))

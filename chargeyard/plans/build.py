@@ -8,25 +8,30 @@ from pyspark.sql import DataFrame
 from chargeyard.models.staging import RECORD_KINDS, RecordKind, unreadable_rows
 from chargeyard.plans.catalog import STORED_MODELS, Tables, build_order, stored_inputs
 from chargeyard.plans.steps import Step, run_steps
-from chargeyard.plans.warehouse import Warehouse, utc_now
+from chargeyard.plans.warehouse import Upkeep, Warehouse, utc_now
 from chargeyard.quality.screening import SCREENED_MODELS, screen
 from chargeyard.sources.raw import RawTables
+from chargeyard.sources.scratch import scratch_scope
 
 
-def _replace_tables(raw: RawTables, warehouse: Warehouse, writers: dict[str, Step]) -> None:
+def _replace_tables(
+    raw: RawTables, warehouse: Warehouse, writers: dict[str, Step], upkeep: Upkeep
+) -> None:
     """Run the writers as one load, and quarantine the unreadable rows of what they stage."""
 
     def quarantine(kind: RecordKind) -> None:
         warehouse.quarantine(kind).replace(unreadable_rows(raw[kind.raw_table]), load_no)
 
+    warehouse.refuse_upkeep(Upkeep.STREAMED)
     load_no = warehouse.last_load().get("load_no", 0) + 1
     # A stopped build is never resumed: the next load finds the tables it missed and rebuilds them.
-    warehouse.record_load(load_no=load_no, started_at=utc_now().isoformat(), resumable=False)
+    warehouse.record_load(upkeep=upkeep, load_no=load_no, horizon=utc_now().isoformat())
     steps = {name: Step(partial(work, load_no), after) for name, (work, after) in writers.items()}
     for kind in RECORD_KINDS:
         if kind.staged_table in writers:
             steps[kind.raw_table] = Step(partial(quarantine, kind))
-    run_steps(raw.spark, steps)
+    with scratch_scope(raw.spark):
+        run_steps(raw.spark, steps)
 
 
 def build_warehouse(
@@ -54,7 +59,7 @@ def build_warehouse(
         writers["stg_sessions"] = Step(partial(write, "stg_sessions"), after=["dim_station"])
     for name in build_order(targets):
         writers.setdefault(name, Step(partial(write, name), stored_inputs(name)))
-    _replace_tables(raw, warehouse, writers)
+    _replace_tables(raw, warehouse, writers, Upkeep.SCREENED if screened else Upkeep.LOADED)
 
 
 def build_table(raw: RawTables, warehouse: Warehouse, name: str) -> DataFrame:
@@ -64,5 +69,5 @@ def build_table(raw: RawTables, warehouse: Warehouse, name: str) -> DataFrame:
         rows = Tables(raw.spark, raw, settings=warehouse.settings).derive(name)
         warehouse.table(name).replace(rows, load_no)
 
-    _replace_tables(raw, warehouse, {name: Step(write)})
+    _replace_tables(raw, warehouse, {name: Step(write)}, Upkeep.LOADED)
     return warehouse.table(name).read()

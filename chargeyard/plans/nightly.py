@@ -21,9 +21,9 @@ from chargeyard.operators.proximity import POSITION
 from chargeyard.plans.catalog import STORED_MODELS, build_order
 from chargeyard.plans.incremental import Extra, Load
 from chargeyard.plans.steps import Step, run_each, run_steps
-from chargeyard.plans.warehouse import Warehouse, utc_now
+from chargeyard.plans.warehouse import Upkeep, Warehouse, utc_now
 from chargeyard.sources.raw import LOAD_DATE, STATIONS, RawTables
-from chargeyard.sources.scratch import materialize
+from chargeyard.sources.scratch import materialize, scratch_scope
 from chargeyard.sources.table import TIMELESS, Table
 
 LOOKBACK = timedelta(hours=2)
@@ -32,12 +32,12 @@ LOOKBACK = timedelta(hours=2)
 _SHAPING_COLUMNS = ("station_id", *POSITION, "grid_region", "utility_zone", *STATION_ATTRIBUTES)
 
 
-def _high_water_mark(table: Table, last_start: str | None) -> str | None:
-    """The latest load time staged by the last load. Times from the future do not count."""
-    if not table.exists or not last_start:
+def _high_water_mark(table: Table, horizon: str | None) -> str | None:
+    """The latest load time that the last load staged, unless it lay in that load's future."""
+    if not table.exists or not horizon:
         return None
     time = F.col(LOAD_TIME)
-    sane = time <= moment(datetime.fromisoformat(last_start))
+    sane = time <= moment(datetime.fromisoformat(horizon))
     mark = table.read(table.rewritten_periods).where(sane).agg(F.max(time)).first()[0]
     return mark and mark.isoformat()
 
@@ -54,16 +54,14 @@ def _stale_periods(warehouse: Warehouse, registry: DataFrame) -> list[int]:
     return sorted(events.periods_of(events.read().join(changed, "station_id", "left_semi")))
 
 
-def _begin_load(raw: RawTables, warehouse: Warehouse) -> dict[str, Any]:
+def _begin_load(raw: RawTables, warehouse: Warehouse, until: datetime | None) -> dict[str, Any]:
     """Resume the load that was stopped, or note the bounds of a new one before anything changes."""
     last = warehouse.last_load()
-    if last and warehouse.recorded_settings() != warehouse.settings:
-        raise ValueError("the warehouse was built with other settings; changing them takes a rebuild")
     if last.get("resumable"):
         return last
     lookups = {
         kind.raw_table: Step(
-            partial(_high_water_mark, warehouse.table(kind.staged_table), last.get("started_at"))
+            partial(_high_water_mark, warehouse.table(kind.staged_table), last.get("horizon"))
         )
         for kind in RECORD_KINDS
     }
@@ -74,7 +72,8 @@ def _begin_load(raw: RawTables, warehouse: Warehouse) -> dict[str, Any]:
     since |= {name: max(mark, since.get(name, mark)) for name, mark in found.items() if mark}
     warehouse.record_load(
         load_no=last.get("load_no", 0) + 1,
-        started_at=utc_now().isoformat(),
+        upkeep=Upkeep.LOADED,
+        horizon=(until or utc_now()).isoformat(),
         since=since,
         stale_periods=stale_periods,
         resumable=True,
@@ -119,7 +118,9 @@ def catch_up(
     together with any that have joined them; merging a row twice changes nothing. ``overlap`` starts
     earlier still, for loaders that can land rows out of order. ``until`` ends the load early.
     """
-    bounds = _begin_load(raw, warehouse)
+    warehouse.refuse_upkeep(Upkeep.SCREENED, Upkeep.STREAMED)
+    warehouse.require_recorded_settings()
+    bounds = _begin_load(raw, warehouse, until)
     load = Load(warehouse, bounds["load_no"], {STATIONS: raw[STATIONS]}, bounds["stale_periods"])
     kinds = [kind for kind in RECORD_KINDS if kind.staged_table in build_order(targets)]
 
@@ -131,10 +132,11 @@ def catch_up(
     def quarantine(kind: RecordKind) -> None:
         warehouse.quarantine(kind).merge(arrivals[kind.raw_table].unreadable, load.number)
 
-    arrivals = dict(run_each(raw.spark, take, kinds))
-    steps = load.steps(targets, lambda kind: arrivals[kind.raw_table].parsed, extras)
-    steps |= {kind.raw_table: Step(partial(quarantine, kind)) for kind in kinds}
-    run_steps(raw.spark, steps)
+    with scratch_scope(raw.spark):
+        arrivals = dict(run_each(raw.spark, take, kinds))
+        steps = load.steps(targets, lambda kind: arrivals[kind.raw_table].parsed, extras)
+        steps |= {kind.raw_table: Step(partial(quarantine, kind)) for kind in kinds}
+        run_steps(raw.spark, steps)
     warehouse.record_load(**bounds | {"resumable": False})
     return load
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -27,7 +28,7 @@ def run_steps(spark: SparkSession, steps: Mapping[str, Step]) -> dict[str, Any]:
         for name, step in steps.items():
             earlier = [futures[other] for other in step.after if other in futures]
             in_job_group = inheritable_thread_target(spark)(_run_after)
-            futures[name] = pool.submit(in_job_group, earlier, step.work)
+            futures[name] = pool.submit(copy_context().run, in_job_group, earlier, step.work)
     return {name: future.result() for name, future in futures.items()}
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
+from enum import StrEnum
 from functools import reduce
 from typing import Any
 
@@ -21,6 +22,14 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+class Upkeep(StrEnum):
+    """How a warehouse is kept, which decides what rows it holds."""
+
+    LOADED = "loaded with all raw rows"
+    SCREENED = "built with bad rows set aside"
+    STREAMED = "kept by a stream"
+
+
 class Warehouse:
     """A folder of built tables. Without a folder, one that lasts as long as the application.
 
@@ -82,16 +91,25 @@ class Warehouse:
             if (rows := self.get(name)) is not None:
                 rows.createOrReplaceTempView(name)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of all tables that no longer hold current rows."""
+    def superseded_paths(self) -> list[str]:
+        """The old versions of all tables' rows, which no job removes by itself."""
         layers = [self.folder / name for name in self.folder.names() if not name.startswith("_")]
         tables = [Table(layer / name, key=()) for layer in layers for name in layer.names()]
-        return sorted(path for table in tables if table.exists for path in table.superseded_folders())
+        return sorted(path for table in tables if table.exists for path in table.superseded_paths())
 
     def last_load(self) -> dict[str, Any]:
         """What ``record_load`` last noted; empty before the first load."""
         return Journal(self.folder / "_loads").latest
 
+    def refuse_upkeep(self, *kinds: Upkeep) -> None:
+        """Stop a job that would mix its rows with those of another kind of job."""
+        if (upkeep := self.last_load().get("upkeep")) in kinds:
+            raise ValueError(f"this job cannot write to {self.folder}, which is {upkeep}")
+
+    def require_recorded_settings(self) -> None:
+        if self.recorded_settings() not in (None, self.settings):
+            raise ValueError(f"{self.folder} was built with other settings, so it needs a rebuild")
+
     def finished_loads(self) -> int:
         last = self.last_load()
         return last.get("load_no", 0) - last.get("resumable", False)

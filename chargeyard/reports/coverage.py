@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargeyard.functions.numbers import round_half_away, stable_sum, zero_if_null
 from chargeyard.models.spatial import NEIGHBOR_RADIUS_KM, located
 from chargeyard.operators.components import connected_components
+from chargeyard.operators.groups import join_aggregate
 from chargeyard.operators.proximity import (
     POSITION,
     join_within,
@@ -60,7 +61,7 @@ def radius_sweep(stations: DataFrame, radii_km: Sequence[int] = SWEEP_RADII_KM)
         .agg(F.array(*map(within, sorted(set(radii_km)))).alias("circles"))
     )
     return (
-        own.join(circles, list(POSITION))
+        join_aggregate(own, circles, POSITION)
         .withColumn("circle", F.explode("circles"))
         .select(
             "station_id",
@@ -81,4 +82,4 @@ def station_clusters(stations: DataFrame, radius_km: float = NEIGHBOR_RADIUS_KM)
         F.count("*").alias("cluster_stations"),
         zero_if_null(F.sum("max_capacity_kw")).alias("cluster_capacity_kw"),
     )
-    return members.join(totals, "cluster_id").select("station_id", *totals.columns)
+    return join_aggregate(members, totals, ["cluster_id"]).select("station_id", *totals.columns)

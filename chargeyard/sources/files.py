@@ -84,13 +84,20 @@ class Location:
         if system.exists(final) or not system.rename(path, final):
             raise FileExistsError(f"cannot publish {target}: is another job writing there?")
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when this application ends."""
-        system, path = self._resolve()
-        if system.exists(path):
-            raise FileExistsError(self.path)
-        system.mkdirs(path)
-        system.deleteOnExit(path)
+
+class TemporaryFolder(Location):
+    """A folder with a new, random name. Nothing but such a folder is ever removed."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, f"{parent}/chargeyard-{uuid.uuid4().hex}")
+        self._system, self._made = self._resolve()
+        self._system.mkdirs(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._made)
 
 
 class Journal:
@@ -109,3 +116,8 @@ class Journal:
         draft.publish_as(self._folder / f"{self._length + 1:010d}.json")
         self._length += 1
         self.latest = entry
+
+    def superseded(self) -> list[str]:
+        """The paths of all entries but the latest."""
+        entries = sorted(name for name in self._folder.names() if name.endswith(".json"))
+        return [(self._folder / name).path for name in entries[:-1]]

@@ -3,13 +3,17 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeyard.sources.files import Location
+from chargeyard.sources.files import Location, TemporaryFolder
 
 _lock = threading.RLock()
 _application_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +35,8 @@ def application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            folder = Location(spark, shared_folder(spark)) / f"chargeyard-{uuid.uuid4().hex}"
-            folder.make_temporary_folder()
+            folder = TemporaryFolder(Location(spark, shared_folder(spark)))
+            folder.remove_on_exit()
             _application_folders[application] = folder.path
         return _application_folders[application]
 
@@ -42,14 +46,27 @@ def new_folder(spark: SparkSession) -> str:
     return f"{application_folder(spark)}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block once it ends, so that a stream leaves no trail."""
+    folder = TemporaryFolder(Location(spark, application_folder(spark)))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers.
 
     They are written as Parquet, so each reader prunes columns and the planner sees their true size.
     """
-    folder = new_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    folder = f"{_scope.get() or application_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -58,11 +58,6 @@ class Table:
         """The last load applied; 0 before the first."""
         return self._journal.latest.get("load_no", 0)
 
-    @property
-    def was_replaced(self) -> bool:
-        """Whether the last load wrote the table anew instead of merging into it."""
-        return self._journal.latest.get("replaced", False)
-
     @property
     def periods(self) -> set[int]:
         return set(self._folders)
@@ -107,9 +102,9 @@ class Table:
 
     def replace(self, rows: DataFrame, load_no: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        load_no = load_no or self.load_no + 1
+        load_no = self.load_no + 1 if load_no is None else load_no
         written = self._write(rows.withColumn(LOAD_NO, F.lit(load_no)))
-        self._publish(rows.schema, load_no, written, rewritten=written, replaced=True)
+        self._publish(rows.schema, load_no, written, rewritten=written)
 
     def merge(
         self,
@@ -127,7 +122,7 @@ class Table:
         """
         if self.exists and self._journal.latest["period_hours"] != self.period_hours:
             raise ValueError(f"{self.location} is not cut into periods of {self.period_hours} hours")
-        load_no = load_no or self.load_no + 1
+        load_no = self.load_no + 1 if load_no is None else load_no
         schema = rows.drop(delete_when).schema if delete_when else rows.schema
         if not self.time_column:
             periods = {TIMELESS}
@@ -141,12 +136,12 @@ class Table:
         if not written.keys() <= set(periods):
             raise ValueError(f"rows for {self.location} lie outside the periods named for them")
         kept = {period: name for period, name in self._folders.items() if period not in periods}
-        self._publish(schema, load_no, kept | written, rewritten=periods, replaced=not self.exists)
+        self._publish(schema, load_no, kept | written, rewritten=periods)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that hold no current rows, for a retention job to remove once nobody reads them."""
+    def superseded_paths(self) -> list[str]:
+        """What is no longer current, for a retention job to remove once nobody reads it."""
         current = {f"{folder}/period={period}" for period, folder in self._folders.items()}
-        return [
+        return self._journal.superseded() + [
             f"{self.location}/{folder}/{part}"
             for folder in sorted(self.location.names())
             for part in sorted((self.location / folder).names())
@@ -196,17 +191,11 @@ class Table:
         return {int(part.removeprefix("period=")): folder for part in parts}
 
     def _publish(
-        self,
-        schema: StructType,
-        load_no: int,
-        folders: dict[int, str],
-        rewritten: Collection[int],
-        replaced: bool,
+        self, schema: StructType, load_no: int, folders: dict[int, str], rewritten: Collection[int]
     ) -> None:
         self._journal.add(
             {
                 "load_no": load_no,
-                "replaced": replaced,
                 "rewritten": sorted(rewritten),
                 "period_hours": self.period_hours,
                 "folders": dict(sorted(folders.items())),

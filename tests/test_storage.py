@@ -37,7 +37,8 @@ def test_merge_inserts_updates_and_matches_null_keys(spark, table):
     assert set(values(before)) == set(STORED)
     untouched = set(before.inputFiles()) & set(table.read().inputFiles())
     assert len(untouched) == 1
-    assert len(table.superseded_folders()) == 2
+    old = [path for path in table.superseded_paths() if "period=" in path]
+    assert len(old) == 2 and not any(path in file for path in old for file in table.read().inputFiles())
 
 
 def test_merge_can_empty_a_period(spark, table):
