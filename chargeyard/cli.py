@@ -23,7 +23,7 @@ from chargeyard.session import start_session
 from chargeyard.sources.raw import RawTables
 from chargeyard.sources.registry import load_registry
 from chargeyard.streaming import feed_files, topic
-from chargeyard.streaming.live_tables import SLOT_ALLOWANCE, LiveTables
+from chargeyard.streaming.live_tables import LiveTables
 
 _SHOWN_ROWS = 50
 
@@ -49,7 +49,7 @@ _ARGUMENTS = {
     "--overlap": {"type": duration, "default": timedelta(0), "help": "take this much again"},
     "--as-of": {"type": datetime.fromisoformat, "required": True, "help": "the run's time in UTC"},
     "--retry-wait": {"type": duration, "default": DailyRun.retry_wait},
-    "--allowance": {"type": duration, "default": SLOT_ALLOWANCE, "help": "how late a row may be"},
+    "--allowance": {"type": duration, "help": "set aside rows that come later than this"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "--files-per-batch": {"type": int},
     "--backlog": {"metavar": "FOLDER", "help": "folder that holds charger_messages.parquet"},

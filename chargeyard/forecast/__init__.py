@@ -1,3 +1,3 @@
-"""Training, scoring, explaining and judging utilization forecasts, on Spark ML."""
+"""Training, scoring, explaining and evaluating utilization forecasts, on Spark ML."""
 
 PREDICTION = "predicted_utilization_pct"

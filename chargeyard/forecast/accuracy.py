@@ -7,14 +7,21 @@ from chargeyard.forecast import PREDICTION
 from chargeyard.forecast.dataset import IS_TEST
 from chargeyard.functions.numbers import is_finite
 from chargeyard.models import SLOT
-from chargeyard.models.features import HISTORY_FEATURES, TARGET
+from chargeyard.models.features import TARGET
 from chargeyard.operators.latest import keep_highest
 
 # Percentage errors mean nothing near zero, so MAPE counts only actuals above this.
 MAPE_FLOOR_PCT = 5
 
 # The features that are themselves a naive forecast; the first is the one a model has to beat.
-BASELINES = tuple(name for name in HISTORY_FEATURES if name != "rolling_24h_std_util")
+BASELINES = (
+    "util_lag_15min",
+    "util_lag_1h",
+    "util_lag_1d",
+    "util_lag_1w",
+    "rolling_24h_avg_util",
+    "rolling_7d_avg_util",
+)
 
 _FORECAST_KEY = ["station_id", "prediction_timestamp"]
 

@@ -34,8 +34,10 @@ class Boosting:
     row_share: float = 0.8
     feature_share: float = 0.8
     bins: int = 64
+    leaf_rows: int = 20
     # Stop at the first tree that cuts the held-out squared error by less than this fraction.
-    least_gain: float = 1e-4
+    # None grows all the trees.
+    least_gain: float | None = 1e-4
     seed: int = 42
 
 
@@ -115,12 +117,11 @@ def fit(
         subsamplingRate=boosting.row_share,
         featureSubsetStrategy=str(boosting.feature_share),
         maxBins=max(boosting.bins, *(len(labels) + 1 for labels in categories.labelsArray)),
-        minInstancesPerNode=20,
-        validationTol=boosting.least_gain,
+        minInstancesPerNode=boosting.leaf_rows,
         seed=boosting.seed,
     )
-    if test_rows:
-        learner.setValidationIndicatorCol(IS_TEST)
+    if test_rows and boosting.least_gain is not None:
+        learner.setParams(validationIndicatorCol=IS_TEST, validationTol=boosting.least_gain)
     trees = learner.fit(assembler.transform(categories.transform(ordered)))
     return Forecaster(PipelineModel([categories, assembler, trees]), features)
 

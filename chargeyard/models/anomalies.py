@@ -46,7 +46,7 @@ def _conditions() -> dict[str, Column]:
 
 
 def anomaly_flags(utilization: DataFrame, demand: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per slot and rule that it meets, with all rules judged in one pass.
+    """One row per slot and rule that it meets, with all rules checked in one pass.
 
     A spike is measured against the station's previous row, however long ago that was.
     """
@@ -58,11 +58,11 @@ def anomaly_flags(utilization: DataFrame, demand: DataFrame, stations: DataFrame
     slots = utilization.join(overloaded, list(SLOT_KEY), "left")
     slots = with_station(slots, stations, "max_capacity_kw").withColumn("previous_pct", previous)
 
-    verdicts = [F.when(condition, name) for name, condition in _conditions().items()]
+    findings = [F.when(condition, name) for name, condition in _conditions().items()]
     flags = slots.select(
         "station_id",
         F.col(SLOT).alias("detected_at"),
-        F.explode(F.array(*verdicts)).alias("anomaly_type"),
+        F.explode(F.array(*findings)).alias("anomaly_type"),
     ).where(F.col("anomaly_type").isNotNull())
 
     def text(field: str) -> Column:

@@ -15,7 +15,7 @@ from chargeyard.functions.clock import (
 )
 from chargeyard.functions.numbers import zero_if_null
 from chargeyard.models import SLOT, SLOT_KEY
-from chargeyard.models.enrichment import WEATHER_FEED, with_station
+from chargeyard.models.enrichment import STATION_ATTRIBUTES, with_station
 from chargeyard.models.spatial import NEIGHBOR_DEFAULTS
 
 TARGET = "target_utilization_pct"
@@ -26,25 +26,37 @@ LAGS = {"15min": 1, "1h": SLOTS_PER_HOUR, "1d": SLOTS_PER_DAY, "1w": SLOTS_PER_W
 HISTORY_ROWS = SLOTS_PER_WEEK
 
 # The model's inputs, in the order of the feature table.
-HISTORY_FEATURES = (
-    *(f"util_lag_{span}" for span in LAGS),
+FEATURES = (
+    "util_lag_15min",
+    "util_lag_1h",
+    "util_lag_1d",
+    "util_lag_1w",
     "rolling_24h_avg_util",
     "rolling_7d_avg_util",
     "rolling_24h_std_util",
+    "nearby_avg_utilization",
+    "nearby_weighted_avg_utilization",
+    "nearby_station_count",
+    "nearby_available_capacity_kw",
+    "nearby_max_utilization",
+    "cluster_saturation_pct",
+    "nearest_neighbor_km",
+    "isolation_score",
+    "hour_of_day",
+    "day_of_week",
+    "is_weekend",
+    "temperature_c",
+    "precipitation_mm",
+    "wind_speed_kmh",
+    "max_capacity_kw",
+    "total_connectors",
+    "station_type",
+    "pricing_tier",
+    "price_per_kwh_usd",
 )
 SPATIAL_FEATURES = tuple(NEIGHBOR_DEFAULTS)
-CALENDAR_FEATURES = ("hour_of_day", "day_of_week", "is_weekend")
 CATEGORICAL_FEATURES = ("station_type", "pricing_tier")
-STATION_FEATURES = ("max_capacity_kw", "total_connectors", *CATEGORICAL_FEATURES)
 PRICE_FEATURE = "price_per_kwh_usd"
-FEATURES = (
-    *HISTORY_FEATURES,
-    *SPATIAL_FEATURES,
-    *CALENDAR_FEATURES,
-    *WEATHER_FEED.measures,
-    *STATION_FEATURES,
-    PRICE_FEATURE,
-)
 
 
 def with_history(slots: DataFrame) -> DataFrame:
@@ -92,7 +104,7 @@ def with_history(slots: DataFrame) -> DataFrame:
 
 def ml_training_dataset(fact: DataFrame, stations: DataFrame) -> DataFrame:
     """The flat feature table: one row per station and slot with the target and all features."""
-    described = with_station(with_history(fact), stations, *STATION_FEATURES)
+    described = with_station(with_history(fact), stations, *STATION_ATTRIBUTES)
     return described.select(*SLOT_KEY, TARGET, *FEATURES)
 
 

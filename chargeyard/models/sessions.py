@@ -1,11 +1,11 @@
 """Charging sessions, assembled from their start and end events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.functions.clock import MINUTES_PER_DAY, interval_number
 from chargeyard.functions.numbers import zero_if_null
-from chargeyard.models.enrichment import PRICE_FEED, WEATHER_FEED, with_station
+from chargeyard.models.enrichment import PRICE_FEED, with_conditions, with_station
 from chargeyard.models.staging import END, START
 
 SESSION = ("station_id", "session_id")
@@ -14,7 +14,7 @@ SESSION_KEY = ("session_id", "station_id", "session_start", "session_end")
 # A session counts as completed if it crosses this many minute boundaries.
 SHORTEST_MINUTES, LONGEST_MINUTES = 1, MINUTES_PER_DAY - 1
 
-_SESSION_COLUMNS = (
+SESSION_COLUMNS = (
     "session_id",
     "station_id",
     "charger_id",
@@ -81,28 +81,32 @@ def completed_sessions(boundaries: DataFrame) -> DataFrame:
         starts.join(ends, [*SESSION, "end_day"])
         .withColumn("duration_minutes", F.col("end_minute") - F.col("start_minute"))
         .where(F.col("duration_minutes").between(SHORTEST_MINUTES, LONGEST_MINUTES))
-        .select(*_SESSION_COLUMNS)
+        .select(*SESSION_COLUMNS)
     )
 
 
-def priced_sessions(sessions: DataFrame, stations: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the station's attributes, the price at the start, and the revenue at that price."""
-    placed = with_station(
-        sessions, stations, "pricing_tier", "station_type", "grid_region", "utility_zone"
-    )
-    return PRICE_FEED.attach(placed, prices, "session_start").withColumn(
-        "estimated_revenue", zero_if_null(F.col("energy_kwh") * F.col("price_per_kwh_usd"))
-    )
+def _estimated_revenue() -> Column:
+    return zero_if_null(F.col("energy_kwh") * F.col("price_per_kwh_usd")).alias("estimated_revenue")
 
 
-def charging_sessions(priced: DataFrame, weather: DataFrame) -> DataFrame:
-    """The session fact: duration, energy, conditions at the start and estimated revenue."""
-    return WEATHER_FEED.attach(priced, weather, "session_start").select(
-        *_SESSION_COLUMNS,
+def charging_sessions(
+    sessions: DataFrame, stations: DataFrame, weather: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """The session fact: duration, energy, the conditions at the start and estimated revenue."""
+    return with_conditions(sessions, "session_start", stations, weather, prices).select(
+        *SESSION_COLUMNS,
         "pricing_tier",
         "station_type",
         "temperature_c",
         "precipitation_mm",
         *PRICE_FEED.measures,
-        "estimated_revenue",
+        _estimated_revenue(),
+    )
+
+
+def priced_sessions(sessions: DataFrame, stations: DataFrame, prices: DataFrame) -> DataFrame:
+    """The columns of the session fact that revenue reports need, which takes no weather."""
+    placed = with_station(sessions, stations, "pricing_tier", "utility_zone")
+    return PRICE_FEED.attach(placed, prices, "session_start").select(
+        *SESSION_COLUMNS, "pricing_tier", "price_per_kwh_usd", _estimated_revenue()
     )

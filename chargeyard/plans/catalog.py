@@ -101,7 +101,7 @@ MODELS = {
     ),
     "charging_sessions": Model(
         sessions.charging_sessions,
-        ("priced_sessions", "stg_weather"),
+        ("completed_sessions", *LOOKUPS),
         "marts",
         key=sessions.SESSION_KEY,
         time_column="session_start",

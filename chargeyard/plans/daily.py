@@ -34,7 +34,7 @@ class Outcome(NamedTuple):
     error: str | None = None
 
 
-def _judged(passed: bool, measure: int | None = None) -> Outcome:
+def _outcome(passed: bool, measure: int | None = None) -> Outcome:
     return Outcome(SUCCESS if passed else FAILED, measure)
 
 
@@ -67,7 +67,7 @@ class DailyRun:
 
     def __post_init__(self) -> None:
         if self.screened and self.incremental:
-            raise ValueError("screening judges each event's final version, so it needs a full build")
+            raise ValueError("screening looks at final versions only, so it needs a full build")
 
     def run(self) -> bool:
         """Run the tasks that have not yet succeeded for this night; say whether all now have."""
@@ -121,7 +121,7 @@ class DailyRun:
 
     def _check_freshness(self) -> Outcome:
         found = freshness({EVENTS.raw_table: self.raw[EVENTS.raw_table]}, self.as_of).first()
-        return _judged(found.is_fresh, found.recent_rows)
+        return _outcome(found.is_fresh, found.recent_rows)
 
     def _build(self) -> Outcome:
         if self.incremental:
@@ -134,12 +134,12 @@ class DailyRun:
         report = report_table(self.warehouse)
         report.replace(run_data_tests(self.warehouse.tables()))
         failures = failed_tests(report.read())
-        return _judged(failures == 0, failures)
+        return _outcome(failures == 0, failures)
 
     def _train(self) -> Outcome:
         dataset = self.warehouse.table("ml_training_dataset").read()
         model, _ = train_and_save(dataset, model_store(self.warehouse), self.boosting)
-        return _judged(model.is_trained, model.metrics.get("train_rows", 0))
+        return _outcome(model.is_trained, model.metrics.get("train_rows", 0))
 
     def _predict(self) -> Outcome:
         written = append_predictions(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeyard.models.dimensions import Calendar
+from chargeyard.models.sessions import SESSION_COLUMNS
 from chargeyard.models.staging import LOAD_TIME, RecordKind
 from chargeyard.plans.catalog import MODELS, STORED_MODELS, Settings, Source, Tables
 from chargeyard.sources.files import Journal, Location
@@ -132,8 +133,7 @@ class Warehouse:
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables of a folder that holds the raw tables, a built warehouse, or both."""
-    warehouse = Warehouse(spark, data_dir)
-    fact = warehouse.get("charging_sessions")
-    # The stored session fact answers for the views that it was made from.
-    views = {} if fact is None else dict.fromkeys(("completed_sessions", "priced_sessions"), fact)
+    warehouse, views = Warehouse(spark, data_dir), {}
+    if (fact := warehouse.get("charging_sessions")) is not None:
+        views = {"completed_sessions": fact.select(*SESSION_COLUMNS), "priced_sessions": fact}
     return warehouse.tables(views, RawTables(spark, data_dir))

@@ -29,12 +29,12 @@ SCREENED_MODELS = tuple(_REASONS)
 def screen(name: str, rows: DataFrame, stations: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Split a table's rows into those that remain and those set aside, with their ``reason``.
 
-    ``stations`` are the stations that remain; only events are judged against them.
+    ``stations`` are the stations that remain; only events are checked against them.
     """
-    judged = rows
+    checked = rows
     if name == "stg_sessions":
         registered = stations.select("station_id", F.lit(True).alias("is_registered"))
-        judged = rows.join(registered, "station_id", "left")
+        checked = rows.join(registered, "station_id", "left")
     reasons = [F.when(F.expr(condition), reason) for reason, condition in _REASONS[name].items()]
-    judged = materialize(judged.select(*rows.columns, F.coalesce(*reasons).alias("reason")))
-    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
+    checked = materialize(checked.select(*rows.columns, F.coalesce(*reasons).alias("reason")))
+    return checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")

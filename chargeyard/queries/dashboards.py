@@ -38,6 +38,12 @@ def active_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.active_anomalies(tables["anomaly_flags"], tables["dim_station"])
 
 
+def station_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered stations in the order of their ids, for the console's station picker."""
+    stations = open_tables(spark, data_dir)["dim_station"]
+    return stations.select("station_id", "station_name").orderBy("station_id")
+
+
 def station_timeseries(
     spark: SparkSession, data_dir: str, station_id: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Preparing, training, scoring, explaining and judging forecasts.
+"""Preparing, training, scoring, explaining and evaluating forecasts.
 
 ``model_dir`` is where models are saved and found. Without it, a warehouse's own models are used if
 the nightly run has made any; otherwise a model lasts as long as the application and its inputs do.

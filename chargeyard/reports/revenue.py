@@ -49,7 +49,7 @@ def _with_tariff(
     sessions: DataFrame, stations: DataFrame, zone_offsets: Mapping[str, float]
 ) -> DataFrame:
     return (
-        with_station(sessions.drop("utility_zone"), stations, "utility_zone")
+        with_station(sessions, stations, "utility_zone")
         .withColumn("tariff_period", tariff_period("session_start"))
         .withColumn("tariff_price", tariff_price("tariff_period", "utility_zone", zone_offsets))
         .withColumn("tariff_revenue", F.col("energy_kwh") * F.col("tariff_price"))

@@ -22,7 +22,7 @@ LOAD_NO = "load_no"
 # The period of rows without a time, and of all rows in a table that is not partitioned.
 TIMELESS = -(2**31)
 
-Preference = Callable[[Column, Column], Column]
+MergeCondition = Callable[[Column, Column], Column]
 
 
 def differs(new: Column, stored: Column) -> Column:
@@ -111,7 +111,7 @@ class Table:
         rows: DataFrame,
         load_no: int | None = None,
         periods: Collection[int] | None = None,
-        replace_when: Preference = differs,
+        replace_when: MergeCondition = differs,
         delete_when: str | None = None,
     ) -> None:
         """Insert or update rows by key; nulls in a key match. A key given twice is refused.
@@ -154,7 +154,7 @@ class Table:
         schema: StructType,
         load_no: int,
         periods: Collection[int],
-        replace_when: Preference,
+        replace_when: MergeCondition,
         delete_when: str | None,
     ) -> DataFrame:
         key, row = F.struct(*self.key).alias("key"), F.struct(*schema.names)

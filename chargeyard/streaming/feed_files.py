@@ -74,8 +74,8 @@ def start_feed_loader(landing_dir: str, target: RawTables, every: str | None = N
             refused = batch.where("NOT is_valid").select("file_path", "feed", "content")
             _refusals(target).append(refused, batch_id)
 
-    judged = with_members(files, CONTENT, [], valid="is_valid")
-    return start(judged, land, target.folder / "_checkpoints/feed_files", every)
+    checked = with_members(files, CONTENT, [], valid="is_valid")
+    return start(checked, land, target.folder / "_checkpoints/feed_files", every)
 
 
 def loaded_files(target: RawTables) -> DataFrame:

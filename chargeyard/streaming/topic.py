@@ -48,7 +48,7 @@ def message_quarantine(target: RawTables) -> AppendTable:
 
 def start_ingest(messages: DataFrame, target: RawTables, every: str | None = None) -> StreamingQuery:
     """Append every message exactly once, to the raw table or to the quarantine."""
-    judged = messages.withColumns(
+    checked = messages.withColumns(
         {
             CONTENT: F.try_validate_utf8(F.col("message_value").cast("string")),
             "create_time": utc_clock(F.current_timestamp()),
@@ -73,7 +73,7 @@ def start_ingest(messages: DataFrame, target: RawTables, every: str | None = Non
             refused = batch.where("NOT is_readable").drop(CONTENT, "is_readable")
             message_quarantine(target).append(refused, batch_id)
 
-    return start(judged, land, target.folder / "_checkpoints/charger_messages", every)
+    return start(checked, land, target.folder / "_checkpoints/charger_messages", every)
 
 
 def ingest_ledger(target: RawTables) -> DataFrame:

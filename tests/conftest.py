@@ -19,7 +19,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "4000",
     }
-    session = start_session("local[4]", settings)
+    session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -78,10 +78,10 @@ CONVERSIONS = {
 
 def test_only_one_whole_json_value_is_well_formed(spark):
     rows = literal_rows(spark, [(text,) for text in OBJECTS + OTHER_VALUES + MALFORMED], "t string")
-    judged = with_members(rows, "t", [Member("a", "string")], valid="with_members")
-    judged = with_members(judged, "t", [], valid="without")
-    for text, *verdicts in values(judged, "t", "with_members", "without", is_json_value("t")):
-        assert verdicts == [text in OBJECTS, text in OBJECTS, text not in MALFORMED], text
+    checked = with_members(rows, "t", [Member("a", "string")], valid="with_members")
+    checked = with_members(checked, "t", [], valid="without")
+    for text, *findings in values(checked, "t", "with_members", "without", is_json_value("t")):
+        assert findings == [text in OBJECTS, text in OBJECTS, text not in MALFORMED], text
 
 
 @pytest.mark.parametrize("kind", CONVERSIONS)

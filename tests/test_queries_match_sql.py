@@ -1,6 +1,10 @@
 """Every query whose result can be stated in SQL returns exactly that."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from chargeyard.plans.catalog import STORED_MODELS
 from chargeyard.plans.warehouse import Warehouse
@@ -15,11 +19,30 @@ WRITING_MODULES = {module.__name__ for module in (tables, loads, live)}
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ not in WRITING_MODULES]
 
 
+def run_ahead(request, run: Callable[[str], DataFrame]) -> Iterator[dict[str, Future]]:
+    """Start the queries of all selected tests, a few at a time: one alone leaves most cores idle."""
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in users]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(lambda name=name: run(name).toArrow()) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def from_raw(request, spark, unruly_dir):
+    yield from run_ahead(request, lambda name: QUERIES[name](spark, unruly_dir))
+
+
+@pytest.fixture(scope="module")
+def from_warehouse(request, spark, sample_warehouse):
+    yield from run_ahead(request, lambda name: QUERIES[name](spark, sample_warehouse))
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_unruly_raw_tables(spark, unruly_dir, name):
+def test_query_on_unruly_raw_tables(from_raw, unruly_dir, name):
     expected = run_sql(SQL[name], unruly_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, unruly_dir), expected)
+    assert_same_rows(from_raw[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in STORED_MODELS if name in SQL])
@@ -29,5 +52,5 @@ def test_stored_table_of_the_sample(spark, sample_warehouse, name):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_on_the_sample_warehouse(spark, sample_warehouse, name):
-    assert_same_rows(QUERIES[name](spark, sample_warehouse), run_sql(SQL[name], sample_warehouse))
+def test_report_on_the_sample_warehouse(from_warehouse, sample_warehouse, name):
+    assert_same_rows(from_warehouse[name].result(), run_sql(SQL[name], sample_warehouse))

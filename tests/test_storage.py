@@ -4,11 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from chargeyard.plans.steps import run_each
 from chargeyard.sources.files import Journal, Location
 from chargeyard.sources.literals import literal_rows
 from chargeyard.sources.raw import SCHEMAS, STATIONS, RawTables
 from chargeyard.sources.registry import load_registry, write_registry_csv
-from chargeyard.sources.scratch import materialize, shared_folder
+from chargeyard.sources.scratch import materialize, scratch_scope, shared_folder
 from chargeyard.sources.table import AppendTable, Table
 from tests.records import arrow_table, at, station
 from tests.support import Stopped, assert_same_rows, stopping_before_publishing, values
@@ -85,6 +86,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_what_its_steps_materialized_and_nothing_else(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (passing,) = run_each(spark, materialize, [spark.range(3)])
+    assert not any(Location(spark, file).exists() for file in passing.inputFiles())
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -79,6 +79,27 @@ def test_sessions_span_batches_and_short_periods(spark, two_files, tmp_path):
     assert_same_rows(warehouse.get("charging_sessions"), expected)
 
 
+def test_a_slot_settles_once_and_a_fast_clock_makes_no_event_late(spark, tmp_path):
+    first = [
+        event(at("09:00"), power=5),
+        event(at("10:01"), power=10),
+        event(at("10:00", day=20), session="fast clock", loaded=at("11:30")),
+    ]
+    second = [
+        event(at("10:01"), power=20, offset=2, loaded=at("12:01")),
+        event(at("10:01"), power=99, offset=3, loaded=at("12:02")),
+        event(at("10:14"), power=30, loaded=at("12:14")),
+        event(at("12:25")),
+    ]
+    raw_dir = Network(first, [station("A")]).write(tmp_path / "raw")
+    run = partial(live.stream_settled_slots, spark, raw_dir, str(tmp_path / "out"))
+    assert values(run(), "total_power_kw") == [5]
+    add_file(raw_dir, "raw_charger_sessions", second)
+    with stopping_before_publishing("settled_slots"), pytest.raises(StreamingQueryException):
+        run()
+    assert sorted(values(run(), "total_power_kw")) == [5, 50]
+
+
 def test_each_batch_is_enriched_with_the_prices_stored_by_then(spark, tmp_path):
     raw_dir = Network([event(at("10:01"), offset=1)], [station("A")]).write(tmp_path / "raw")
     live.stream_enriched_events(spark, raw_dir, str(tmp_path / "out"))
