@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chargeyard.forecast import PREDICTION
 from chargeyard.forecast.dataset import IS_TEST
 from chargeyard.functions.numbers import is_finite
-from chargeyard.models import SLOT
+from chargeyard.models import SLOT_KEY
 from chargeyard.models.features import TARGET
 from chargeyard.operators.latest import keep_highest
 
@@ -68,7 +68,7 @@ def baseline_metrics(test_rows: DataFrame) -> DataFrame:
 
 
 def _with_actual(forecasts: DataFrame, utilization: DataFrame) -> DataFrame:
-    actuals = utilization.select("station_id", SLOT, "utilization_pct").toDF(*_FORECAST_KEY, "actual")
+    actuals = utilization.select(*SLOT_KEY, "utilization_pct").toDF(*_FORECAST_KEY, "actual")
     return forecasts.join(actuals.dropna(subset="actual"), _FORECAST_KEY)
 
 
@@ -99,7 +99,8 @@ def interval_coverage(forecasts: DataFrame, utilization: DataFrame) -> DataFrame
     lower, upper = F.col("prediction_lower_80"), F.col("prediction_upper_80")
     has_interval = is_finite(lower) & is_finite(upper) & (lower <= upper)
     held = F.when(has_interval, F.col("actual").between(lower, upper).cast("int") * 100)
-    logged = forecasts.select(*_FORECAST_KEY, PREDICTION, lower, upper, "model_version", "predicted_at")
+    origin = ("model_version", "predicted_at")
+    logged = forecasts.select(*_FORECAST_KEY, PREDICTION, lower, upper, *origin)
     return (
         _with_actual(logged.where(is_finite(PREDICTION)).distinct(), utilization)
         .groupBy("model_version")

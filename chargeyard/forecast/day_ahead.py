@@ -3,7 +3,7 @@
 The boosted model needs the previous slot and the neighbors' current load, which nobody knows a day
 ahead, and it has never seen an idle slot. This forecast is a seasonal profile instead: a station's
 mean for the hour and kind of day, idle slots counting as 0. A few weeks give few samples per hour,
-so the mean is drawn toward the station's overall level times the daily shape of its kind of station.
+so the mean is drawn toward the station's overall level times the daily shape of its kind.
 """
 
 from datetime import datetime
@@ -45,7 +45,7 @@ def _season_slots() -> Column:
 
 
 def _seasonal_load(utilization: DataFrame, stations: DataFrame, origin: datetime) -> DataFrame:
-    """Per station and season, the recent load in tenths of a point and the age of the oldest row."""
+    """Per station and season, the recent load in tenths of a point and the oldest row's age."""
     age = interval_number(moment(origin)) - interval_number(SLOT)
     load = F.col("utilization_pct")
     tenths = F.when((age <= _PROFILE_SLOTS) & (load > 0), F.rint(load * 10)).otherwise(0.0)
@@ -87,7 +87,8 @@ def day_ahead_forecast(utilization: DataFrame, stations: DataFrame, origin: date
     blend = (zero_if_null("load") + prior * PRIOR_SLOTS) / (
         F.col("lived") * _season_slots() + PRIOR_SLOTS
     )
-    forecast = coming.select(*SLOT_KEY, "horizon", F.least(blend / 10, F.lit(100.0)).alias(PREDICTION))
+    in_points = F.least(blend / 10, F.lit(100.0))
+    forecast = coming.select(*SLOT_KEY, "horizon", in_points.alias(PREDICTION))
     return forecast.withColumn("is_overloaded", F.col(PREDICTION) > OVERLOADED_ABOVE_PCT)
 
 

@@ -77,7 +77,7 @@ class Forecaster:
 
 
 def _partitions_for(rows: int) -> int:
-    """Every level of every tree is a Spark job, so small inputs get few tasks and large ones full."""
+    """Every level of every tree is a Spark job, so tasks are kept few and well filled."""
     return max(1, min(math.ceil(rows / 25_000), 64), math.ceil(rows / 500_000))
 
 
@@ -133,7 +133,7 @@ class ModelStore:
         self.folder = folder
 
     def save(self, model: Forecaster) -> Forecaster:
-        """Save the trees with their feature order and categories, and return them with a version."""
+        """Save the trees with their feature order and categories as a new version."""
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         saved = replace(model, version=version, folder=(self.folder / version).path)
         saved.pipeline.save(saved.folder)

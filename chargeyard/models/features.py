@@ -64,7 +64,7 @@ def with_history(slots: DataFrame) -> DataFrame:
 
     Lags and spans count a station's rows, not clock time, and never include the current row.
 
-    Spark adds up a sliding frame anew for every row, so a trailing sum is taken as the difference of
+    Spark adds up a sliding frame anew for every row, so a trailing sum is the difference of
     two growing ones. Decimals keep that difference exact.
     """
     in_time = Window.partitionBy("station_id").orderBy(SLOT)

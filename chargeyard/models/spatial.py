@@ -37,7 +37,7 @@ def is_saturated() -> Column:
 
 
 def station_pairs(stations: DataFrame, radius_km: float = NEIGHBOR_RADIUS_KM) -> DataFrame:
-    """Every ordered pair of stations within the radius, ranked by distance for the first of them."""
+    """Every ordered pair of stations within the radius, ranked by distance from the first."""
     points = on_grid(located(stations, "max_capacity_kw", "total_connectors"), radius_km)
     by_distance = Window.partitionBy("station_id").orderBy("distance_km", "near.station_id")
     return (

@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
-From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never
-grows, and a chain of n nodes takes about log n passes. Each step is a minimum, which combines on the
-map side, and a join, which Spark splits when skewed; so a giant component is never held by one task.
+From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
+never grows, and a chain of n nodes takes about log n passes. Each step is a minimum, which combines
+on the map side, and a join, which Spark splits when skewed; so no task holds a giant component.
 """
 
 from pyspark.sql import DataFrame

@@ -81,7 +81,7 @@ def join_within_at(
     """Like ``join_within``, among rows with the same value in column ``time``.
 
     Time already spreads a crowded cell over many tasks. The result is partitioned by time and cell,
-    so an aggregate that groups by both consumes the pairs where they arise: they are never shuffled.
+    so an aggregate that groups by both consumes the pairs where they arise, without a shuffle.
     """
     candidates = points.drop("reach").hint("merge").join(_visits(partners, [time]), [time, "cell"])
     return candidates.withColumn("distance_km", _distance()).where(
@@ -90,7 +90,7 @@ def join_within_at(
 
 
 def on_linking_grid(points: DataFrame, radius_km: float) -> DataFrame:
-    """``on_grid`` with cells so small that all points of a cell lie within the radius of each other."""
+    """``on_grid`` with cells so small that any two points of a cell lie within the radius."""
     return on_grid(points, radius_km, cell_km=radius_km / CELL_DIAMETER)
 
 

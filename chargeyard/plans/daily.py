@@ -1,4 +1,4 @@
-"""The nightly job: check, build, test, train, predict and refresh, stopping at the first failure."""
+"""The nightly job: check, build, test, train, predict and refresh, up to the first failure."""
 
 import logging
 from collections.abc import Callable
@@ -44,7 +44,8 @@ def model_store(warehouse: Warehouse) -> ModelStore:
 
 def prediction_table(warehouse: Warehouse) -> AppendTable:
     """Placed and named like an input table, so that the accuracy reports find it."""
-    return AppendTable(RawTables(warehouse.spark, warehouse.folder).location("fact_predictions_raw"))
+    inputs = RawTables(warehouse.spark, warehouse.folder.path)
+    return AppendTable(inputs.location("fact_predictions_raw"))
 
 
 def report_table(warehouse: Warehouse) -> Table:

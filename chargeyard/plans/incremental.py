@@ -148,7 +148,7 @@ class Load:
     def _can_merge(self, name: str) -> bool:
         """Whether this load's changes are all that the table is missing."""
         table = self.warehouse.table(name)
-        # A station that moves can leave a neighbor's slot without a row, which no merge would remove.
+        # A station that moves can take away a neighbor's row, which no merge would remove.
         loses_rows = name == "spatial_demand" and self.stale_periods
         return table.exists and table.load_no == self.number - 1 and not loses_rows
 

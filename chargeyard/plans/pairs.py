@@ -20,4 +20,5 @@ def refresh_pairs(warehouse: Warehouse, stations: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     ranks = before.select(*table.key, F.col("neighbor_rank").alias("old_rank"))
-    return table.read().join(ranks, table.key, "left").select(*pairs.columns, change.alias("change"))
+    compared = table.read().join(ranks, table.key, "left")
+    return compared.select(*pairs.columns, change.alias("change"))

@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that one's last tasks do not idle the cluster."""
+"""Submitting independent Spark jobs side by side, so that none leaves the cluster half idle."""
 
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor

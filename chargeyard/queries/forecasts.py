@@ -206,7 +206,8 @@ def day_ahead_forecast(
 ) -> DataFrame:
     """Every station's expected utilization in each slot of the day from ``origin`` on."""
     tables = open_tables(spark, data_dir)
-    return day_ahead.day_ahead_forecast(tables["station_utilization"], tables["dim_station"], origin)
+    utilization = tables["station_utilization"]
+    return day_ahead.day_ahead_forecast(utilization, tables["dim_station"], origin)
 
 
 def day_ahead_accuracy(

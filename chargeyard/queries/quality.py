@@ -22,7 +22,8 @@ def raw_freshness(
 ) -> DataFrame:
     """Whether each raw table received rows in the six hours before ``as_of``."""
     raw = RawTables(spark, data_dir)
-    return freshness.freshness({kind.raw_table: raw[kind.raw_table] for kind in RECORD_KINDS}, as_of)
+    tables = {kind.raw_table: raw[kind.raw_table] for kind in RECORD_KINDS}
+    return freshness.freshness(tables, as_of)
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:

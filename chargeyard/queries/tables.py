@@ -22,7 +22,7 @@ def _build(spark: SparkSession, data_dir: str, output_dir: str | None, name: str
 def parse_charger_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every raw charger row in typed columns; those that are no JSON object are also quarantined."""
+    """Every raw charger row in typed columns; those that are no JSON object are quarantined too."""
     raw = RawTables(spark, data_dir)[EVENTS.raw_table]
     Warehouse(spark, output_dir).quarantine(EVENTS).replace(unreadable_rows(raw))
     return EVENTS.parse(raw).select("is_valid", *EVENTS.columns)

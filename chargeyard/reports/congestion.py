@@ -22,7 +22,7 @@ def overflow_spillover(
 ) -> DataFrame:
     """Per pair, the neighbor's mean utilization in the slot after a saturated and a normal one.
 
-    A neighbor without a row responds with 0, which adds nothing to a sum. So only the slots in which
+    A neighbor without a row responds with 0, which adds nothing to a sum. So only slots in which
     both reported are joined; the number of responses comes from the focal station's own count.
     """
     kinds = {"saturated": F.col("saturated"), "normal": ~F.col("saturated")}

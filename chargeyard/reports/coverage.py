@@ -44,7 +44,8 @@ def radius_sweep(stations: DataFrame, radii_km: Sequence[int] = SWEEP_RADII_KM)
     own = located(stations, "max_capacity_kw", "total_connectors").withColumns(
         {name: amount for name, (amount, _) in amounts.items()}
     )
-    sites = own.groupBy(*POSITION).agg(*[add(name).alias(name) for name, (_, add) in amounts.items()])
+    totals = [add(name).alias(name) for name, (_, add) in amounts.items()]
+    sites = own.groupBy(*POSITION).agg(*totals)
     sites = on_grid(sites, max(radii_km))
 
     def within(radius: int):
@@ -72,7 +73,7 @@ def radius_sweep(stations: DataFrame, radii_km: Sequence[int] = SWEEP_RADII_KM)
 
 
 def station_clusters(stations: DataFrame, radius_km: float = NEIGHBOR_RADIUS_KM) -> DataFrame:
-    """The networks of stations linked by chains of neighbors, named after their least station id."""
+    """The groups of stations linked by chains of neighbors, named after their least station id."""
     edges = linking_edges(on_linking_grid(located(stations), radius_km), "station_id", radius_km)
     linked = connected_components(edges).withColumnRenamed("node", "station_id")
     members = stations.join(linked, "station_id", "left").withColumn(

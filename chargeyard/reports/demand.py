@@ -20,7 +20,8 @@ def utilization_by_dimension(utilization: DataFrame, stations: DataFrame) -> Dat
 
     The slots are first reduced to five rows per station; only those are joined and fanned out.
     """
-    partial = utilization.groupBy("station_id", time_period("hour_of_day").alias("time_period")).agg(
+    period = time_period("hour_of_day").alias("time_period")
+    partial = utilization.groupBy("station_id", period).agg(
         F.count("*").alias("slots"),
         F.count("utilization_pct").alias("measured"),
         F.sum("utilization_pct").alias("total"),
@@ -80,9 +81,10 @@ def idle_time(
     """
     index = interval_number(SLOT) - interval_number(calendar.slot_start(0))
     busy = utilization.where(
-        (F.col(SLOT) >= calendar.slot_start(0)) & (F.col(SLOT) < calendar.slot_start(calendar.slots))
+        F.col(SLOT).between(calendar.slot_start(0), calendar.slot_start(calendar.slots - 1))
     ).withColumn("index", index)
-    after_previous = F.lag("index", 1, -1).over(Window.partitionBy("station_id").orderBy("index")) + 1
+    in_time = Window.partitionBy("station_id").orderBy("index")
+    after_previous = F.lag("index", 1, -1).over(in_time) + 1
 
     def run(start, end):
         """Ordered so that the longest run is the greatest, and of equal ones the earliest."""

@@ -48,7 +48,7 @@ def ghost_episodes(events: DataFrame, shortest_minutes: float = GHOST_MINUTES) -
 
 
 def concurrency_peaks(sessions: DataFrame, stations: DataFrame) -> DataFrame:
-    """The most sessions that ran at once at each station, and how long all connectors were taken."""
+    """The most sessions that ran at once at each station, and how long no connector was free."""
     steps = sessions.select(
         "station_id",
         F.stack(F.lit(2), "session_start", F.lit(1), "session_end", F.lit(-1)).alias("at", "step"),

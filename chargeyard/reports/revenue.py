@@ -35,7 +35,7 @@ def revenue_per_charger_day(sessions: DataFrame, calendar: Calendar = Calendar()
 
 
 def revenue_by_tier(sessions: DataFrame) -> DataFrame:
-    """Sessions, energy and revenue by station, with subtotals per pricing tier and a grand total."""
+    """Sessions, energy and revenue by station, with totals per pricing tier and overall."""
     measures = [
         F.count("session_id").alias("sessions"),
         (F.count("session_id") - F.count("price_per_kwh_usd")).alias("unpriced_sessions"),

@@ -12,7 +12,7 @@ STATIONS = "station_metadata"
 CONTENT = "record_content"
 METADATA = "record_metadata"
 
-# The loaders partition raw tables by the date of CreateTime, which lets a nightly load skip history.
+# The loaders partition raw tables by the date of CreateTime, so a nightly load can skip history.
 LOAD_DATE = "load_date"
 
 # By default a file stream ignores a new file that is a week older than the newest it has seen.

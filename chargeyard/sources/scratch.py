@@ -48,7 +48,7 @@ def new_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is materialized within the block once it ends, so that a stream leaves no trail."""
+    """Remove what the block materializes once it ends, so that a stream leaves no trail."""
     folder = TemporaryFolder(Location(spark, application_folder(spark)))
     token = _scope.set(folder.path)
     try:

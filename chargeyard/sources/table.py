@@ -121,7 +121,7 @@ class Table:
         structs. ``delete_when`` names an extra boolean column that marks keys to remove.
         """
         if self.exists and self._journal.latest["period_hours"] != self.period_hours:
-            raise ValueError(f"{self.location} is not cut into periods of {self.period_hours} hours")
+            raise ValueError(f"{self.location} has no periods of {self.period_hours} hours")
         load_no = self.load_no + 1 if load_no is None else load_no
         schema = rows.drop(delete_when).schema if delete_when else rows.schema
         if not self.time_column:

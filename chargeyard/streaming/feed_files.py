@@ -50,7 +50,9 @@ def _file_stream(landing: Location) -> DataFrame:
     return reader.options(**_FILE_OPTIONS, maxFileAge=ANY_FILE_AGE).load(landing.path)
 
 
-def start_feed_loader(landing_dir: str, target: RawTables, every: str | None = None) -> StreamingQuery:
+def start_feed_loader(
+    landing_dir: str, target: RawTables, every: str | None = None
+) -> StreamingQuery:
     """Append each file that holds one JSON object to its feed's raw table, exactly once."""
     landing = Location(target.spark, landing_dir)
     files = _in_layout(_file_stream(landing), landing).withColumns(

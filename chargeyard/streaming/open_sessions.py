@@ -57,6 +57,8 @@ def start_open_sessions(
     return start(session_states(raw_events, allowance), merge, checkpoint, every, "update")
 
 
-def with_silence(sessions: DataFrame, as_of: datetime, after: timedelta = SILENT_AFTER) -> DataFrame:
+def with_silence(
+    sessions: DataFrame, as_of: datetime, after: timedelta = SILENT_AFTER
+) -> DataFrame:
     """Mark the open sessions that have not been heard from for longer than ``after``."""
     return sessions.withColumn("is_silent", F.col("last_seen") < moment(as_of - after))

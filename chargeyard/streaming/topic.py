@@ -37,7 +37,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """The topic from its earliest message. Needs Spark's Kafka connector on the class path."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
@@ -46,7 +50,9 @@ def message_quarantine(target: RawTables) -> AppendTable:
     return AppendTable(target.folder / "quarantine/charger_messages")
 
 
-def start_ingest(messages: DataFrame, target: RawTables, every: str | None = None) -> StreamingQuery:
+def start_ingest(
+    messages: DataFrame, target: RawTables, every: str | None = None
+) -> StreamingQuery:
     """Append every message exactly once, to the raw table or to the quarantine."""
     checked = messages.withColumns(
         {

@@ -41,7 +41,7 @@ def test_from_deliveries_to_an_answer(spark, tmp_path):
     assert main(["load-registry", str(tmp_path / "registry.csv"), raw]) == 0
     for offset in (1, 2):
         value = event(at(f"10:0{offset}"))["record_content"].encode()
-        message = {"topic": "t", "partition_no": 0, "message_offset": offset, "message_value": value}
+        message = dict(topic="t", partition_no=0, message_offset=offset, message_value=value)
         add_file(tmp_path, "charger_messages", [message])
         assert main(["ingest", raw, "--backlog", str(tmp_path)]) == 0
         assert main(["catch-up", raw, warehouse, "--tables", "station_utilization"]) == 0

@@ -14,6 +14,7 @@ from chargeyard.forecast import PREDICTION, day_ahead, explain, training
 from chargeyard.forecast.dataset import IS_TEST, labelled_rows, split_by_time
 from chargeyard.forecast.model import Boosting, Forecaster, ModelStore, fit
 from chargeyard.forecast.shapley import Node, shapley_values
+from chargeyard.functions.clock import moment
 from chargeyard.models import SLOT, SLOT_KEY
 from chargeyard.models.features import FEATURES, PRICE_FEATURE, TARGET
 from chargeyard.plans.warehouse import open_tables
@@ -46,7 +47,11 @@ def model(spark, trained) -> Forecaster:
 @pytest.fixture(scope="module")
 def run(spark, sample_warehouse, trained):
     """Run a query on the sample with the trained model."""
-    return lambda query, **more: query(spark, sample_warehouse, model_dir=trained[0], **more).toPandas()
+
+    def with_model(query, **parameters) -> pd.DataFrame:
+        return query(spark, sample_warehouse, model_dir=trained[0], **parameters).toPandas()
+
+    return with_model
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +95,7 @@ def test_null_and_unseen_categories_are_scored(model, dataset):
 
 
 def test_the_split_can_fall_inside_a_slot(spark, dataset):
-    one_slot = dataset.dropDuplicates(["station_id"]).withColumn(SLOT, F.expr("TIMESTAMP_NTZ '2026-07-01'"))
+    one_slot = dataset.select("station_id", moment(at("00:00")).alias(SLOT)).distinct()
     sides = values(split_by_time(one_slot).orderBy("station_id"), IS_TEST)
     assert sides == sorted(sides) and sides.count(False) == len(sides) * 4 // 5
 
@@ -125,8 +130,10 @@ def test_logged_intervals_hold_most_targets_and_a_run_is_logged_once(spark, scor
         logged = run(forecasts.write_predictions, output_dir=str(tmp_path), run_id=run_id)
     assert open_tables(spark, str(tmp_path))["fact_predictions_raw"].count() == 2 * len(logged)
     assert logged[PREDICTION].between(logged.prediction_lower_80, logged.prediction_upper_80).all()
-    known = logged.rename(columns={"prediction_timestamp": SLOT}).merge(scored[[*KEY, TARGET]]).dropna()
-    assert 0.7 < known[TARGET].between(known.prediction_lower_80, known.prediction_upper_80).mean() < 0.9
+    targets = scored[[*KEY, TARGET]].dropna()
+    known = logged.rename(columns={"prediction_timestamp": SLOT}).merge(targets)
+    held = known[TARGET].between(known.prediction_lower_80, known.prediction_upper_80)
+    assert 0.7 < held.mean() < 0.9
 
 
 def test_importance_ranks_the_last_value_first(run):
@@ -134,7 +141,8 @@ def test_importance_ranks_the_last_value_first(run):
     assert sorted(ranking.feature) == sorted(FEATURES)
     assert list(ranking.importance_rank) == list(range(1, 27))
     assert ranking.importance.is_monotonic_decreasing
-    assert (ranking.feature[0], ranking.is_spatial.sum(), ranking.in_top_15.sum()) == (FEATURES[0], 8, 15)
+    assert ranking.feature[0] == "util_lag_15min"
+    assert (ranking.is_spatial.sum(), ranking.in_top_15.sum()) == (8, 15)
 
 
 def test_shuffling_is_a_permutation_and_a_constant_feature_has_no_importance(model, dataset):
@@ -199,7 +207,8 @@ def test_a_backtested_day_is_not_influenced_by_later_days(dataset, scored):
     )
     assert [row.test_date for row in honest] == sorted(set(days))[-2:]
     for row in honest:
-        assert (row.train_rows, row.test_rows) == (sum(days < row.test_date), sum(days == row.test_date))
+        assert row.train_rows == sum(days < row.test_date)
+        assert row.test_rows == sum(days == row.test_date)
     assert honest[0].rmse == pytest.approx(tampered[0].rmse)
     assert honest[1].rmse < tampered[1].rmse
 
@@ -238,7 +247,9 @@ def test_streamed_scores_equal_batch_scores_when_old_slots_change(spark, model,
     live.stream_forecast_scoring(spark, raw_dir, str(tmp_path / "out"), model_dir=trained[0])
     changes = [reading("A", 800, 5), reading("B", 1650, 90), reading("C", 200, None, offset=2)]
     add_file(raw_dir, "raw_charger_sessions", changes)
-    scores = live.stream_forecast_scoring(spark, raw_dir, str(tmp_path / "out"), model_dir=trained[0])
+    scores = live.stream_forecast_scoring(
+        spark, raw_dir, str(tmp_path / "out"), model_dir=trained[0]
+    )
 
     features = run_sql(statements()["timely_features"], raw_dir)
     assert_same_rows(scores.drop(PREDICTION), features.select(scores.columns[:-1]))

@@ -121,12 +121,14 @@ def test_a_late_slot_withdraws_a_spike_weeks_later(spark, tmp_path):
 
 def test_a_changed_registry_reaches_stored_rows(spark, tmp_path):
     events = [event(at("10:00"), station=name, power=95) for name in "ABCD"]
-    raw = RawTables(spark, Network(events, [station(name) for name in "ABC"]).write(tmp_path / "raw"))
+    network = Network(events, [station(name) for name in "ABC"])
+    raw = RawTables(spark, network.write(tmp_path / "raw"))
     warehouse = Warehouse(spark, tmp_path / "warehouse", Settings(period_hours=1))
     catch_up(raw, warehouse, ["anomaly_flags"])
 
     registry = [station("A", capacity=200.0), station("B", latitude=55.0), station("D")]
-    raw.registry().replace(spark.createDataFrame(arrow_table(STATIONS, registry), SCHEMAS[STATIONS]))
+    delivery = spark.createDataFrame(arrow_table(STATIONS, registry), SCHEMAS[STATIONS])
+    raw.registry().replace(delivery)
     catch_up(raw, warehouse, ["anomaly_flags"])
     names = ["station_utilization", "spatial_demand", "anomaly_flags"]
     assert_equals_full_build(warehouse, Network(events, registry).write(tmp_path / "now"), names)

@@ -40,7 +40,8 @@ def test_utilization_is_capped_rounded_in_decimal_and_unknown_without_capacity(s
     stations = [station("full"), station("tie", connectors=2), station("zero", capacity=0.0)]
     slots = Network(events, stations).tables(spark)["station_utilization"]
     first = slots.where("minute(timestamp_15min) = 0").orderBy("station_id")
-    assert values(first, "station_id", "total_power_kw", "utilization_pct", "available_connectors") == [
+    columns = ("station_id", "total_power_kw", "utilization_pct", "available_connectors")
+    assert values(first, *columns) == [
         ("full", 150, 100, 0),
         ("stranger", 5, None, None),
         ("tie", 1.05, 1.1, 0),
@@ -131,7 +132,8 @@ def test_the_date_dimension_covers_its_calendar(spark):
     slots = values(dim_date_time(spark, Calendar(date(2026, 7, 4), days=2)))
     assert len(slots) == 192
     saturday = date(2026, 7, 4)
-    assert slots[67] == (at("16:45", 4), saturday, 16, 45, 6, "Sat", 27, 7, 2026, True, "evening_peak")
+    assert slots[67][:-1] == (at("16:45", 4), saturday, 16, 45, 6, "Sat", 27, 7, 2026, True)
+    assert slots[67][-1] == "evening_peak"
     periods = [slots[hour * 4][-1] for hour in (5, 6, 9, 10, 15, 19, 20, 22, 23)]
     assert periods == [
         *("overnight", "morning_commute", "morning_commute", "midday", "midday"),

@@ -58,7 +58,8 @@ def test_radius_join_finds_every_pair_once(spark, globe, radius, monkeypatch):
     monkeypatch.setattr(proximity, "POINTS_PER_SHARD", 5)
     points = proximity.on_grid(literal_rows(spark, globe, POINTS), radius)
     found = values(proximity.join_within(points, points, radius), "id", "near.id")
-    assert sorted(found) == [(p[0], q[0]) for p, q in product(globe, globe) if distance(p, q) <= radius]
+    expected = [(p[0], q[0]) for p, q in product(globe, globe) if distance(p, q) <= radius]
+    assert sorted(found) == expected
 
 
 def test_linking_edges_are_few_and_connect_what_all_pairs_would(spark, globe):

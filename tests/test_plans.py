@@ -106,7 +106,8 @@ def test_a_crowd_on_one_spot_costs_no_pairs(spark):
         "5D AS total_power_kw",
         "1L AS available_connectors",
     )
-    demand = spatial_demand(slots, stations).groupBy("nearby_station_count", "nearby_max_utilization")
+    figures = ("nearby_station_count", "nearby_max_utilization")
+    demand = spatial_demand(slots, stations).groupBy(*figures)
     assert sorted(values(demand.count())) == [(crowd - 1, 10, 1), (crowd - 1, 90, crowd - 1)]
     assert set(values(coverage.station_clusters(stations), "cluster_stations")) == {crowd}
     assert set(values(coverage.radius_sweep(stations), "neighbors")) == {crowd - 1}

@@ -20,7 +20,7 @@ REPORTS = [name for name, query in QUERIES.items() if query.__module__ not in WR
 
 
 def run_ahead(request, run: Callable[[str], DataFrame]) -> Iterator[dict[str, Future]]:
-    """Start the queries of all selected tests, a few at a time: one alone leaves most cores idle."""
+    """Start the selected tests' queries, a few at a time: one alone leaves most cores idle."""
     users = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = [test.callspec.params["name"] for test in users]
     pool = ThreadPoolExecutor(6)

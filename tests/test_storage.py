@@ -39,11 +39,13 @@ def test_merge_inserts_updates_and_matches_null_keys(spark, table):
     untouched = set(before.inputFiles()) & set(table.read().inputFiles())
     assert len(untouched) == 1
     old = [path for path in table.superseded_paths() if "period=" in path]
-    assert len(old) == 2 and not any(path in file for path in old for file in table.read().inputFiles())
+    assert len(old) == 2
+    assert not any(path in file for path in old for file in table.read().inputFiles())
 
 
 def test_merge_can_empty_a_period(spark, table):
-    gone = literal_rows(spark, [("b", SECOND, 0, True), ("z", FIRST, 0, True)], f"{ROWS}, x boolean")
+    marked = [("b", SECOND, 0, True), ("z", FIRST, 0, True)]
+    gone = literal_rows(spark, marked, f"{ROWS}, x boolean")
     table.merge(gone, delete_when="x")
     assert set(values(table.read())) == {STORED[0], STORED[2]}
 

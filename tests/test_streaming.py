@@ -136,8 +136,9 @@ def test_every_message_is_landed_or_quarantined_once(spark, tmp_path):
 
 
 def test_kafka_records_take_the_shape_of_the_backlog(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    records = literal_rows(spark, [(b"k", b"v", "t", 1, 2, at("10:00").replace(tzinfo=UTC))], schema)
+    schema = "key binary, value binary, topic string, partition int, offset long"
+    record = (b"k", b"v", "t", 1, 2, at("10:00").replace(tzinfo=UTC))
+    records = literal_rows(spark, [record], f"{schema}, timestamp timestamp")
     assert values(topic.from_kafka_records(records)) == [(2, 1, "t", b"k", b"v", at("10:00"))]
 
 
@@ -173,7 +174,8 @@ def test_each_feed_file_is_loaded_once_or_reported(spark, tmp_path):
         ("weather/2026/07/01/north 10+00%.json", date(2026, 7, 1), "north", at("10:00")),
         ("weather/2026/07/02/bare.json", date(2026, 7, 2), None, None),
     ]
-    assert sorted(values(feed_files.refused_files(str(landing), target), "file_path", "reason")) == [
+    refused = feed_files.refused_files(str(landing), target)
+    assert sorted(values(refused, "file_path", "reason")) == [
         ("weather/2026/07/01/error.json", "no_json_object"),
         ("weather/2026/07/01/no bytes+.json", "empty"),
     ]

@@ -84,7 +84,9 @@ def _session(dice: random.Random, place: str, name: str) -> list[dict]:
     return rows
 
 
-def _readings(dice: random.Random, make, sources: list[str], minutes: int, extra: str) -> list[dict]:
+def _readings(
+    dice: random.Random, make, sources: list[str], minutes: int, extra: str
+) -> list[dict]:
     rows = []
     for source in sources:
         for minute in range(0, MINUTES, minutes):
