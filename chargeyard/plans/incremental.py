@@ -82,6 +82,11 @@ class Load:
         """Compute a model, with parts standing in for some of its inputs."""
         return self.warehouse.tables(inputs, self.given).derive(name)
 
+    def readings(self, periods: Collection[int]) -> dict[str, DataFrame]:
+        """The stored weather and prices of some periods, which is all that their rows can match."""
+        stored = [name for name in _READINGS if name not in self.given]
+        return {name: self.warehouse.table(name).read(periods) for name in stored}
+
     def changed(self, name: str, or_beside: Iterable[str] = ()) -> Rows:
         """The rows that this load changed, or that share a slot with a change in other tables."""
         table = self.warehouse.table(name)
@@ -213,7 +218,8 @@ def _slot_of(name: str) -> Column:
 def _redo_enriched(load: Load) -> Rows:
     """New and corrected events, and the stored events that a late reading reaches."""
     events, periods = load.changed("stg_sessions", or_beside=_READINGS)
-    return Rows(load.derive("sessions_enriched", stg_sessions=events), periods)
+    rows = load.derive("sessions_enriched", stg_sessions=events, **load.readings(periods))
+    return Rows(rows, periods)
 
 
 def _redo_utilization(load: Load) -> Rows:
@@ -237,8 +243,8 @@ def _redo_fact(load: Load) -> Rows:
         "station_utilization", or_beside=["station_utilization", *_READINGS]
     )
     demand = load.warehouse.table("spatial_demand").read(periods)
-    rows = load.derive("fact_utilization", station_utilization=slots, spatial_demand=demand)
-    return Rows(rows, periods)
+    inputs = {"station_utilization": slots, "spatial_demand": demand} | load.readings(periods)
+    return Rows(load.derive("fact_utilization", **inputs), periods)
 
 
 def _redo_sessions(load: Load) -> Rows:
@@ -251,7 +257,7 @@ def _redo_sessions(load: Load) -> Rows:
     touched = session_boundaries(changed).select(*SESSION).distinct()
     boundaries = session_boundaries(events.read(starts | ends))
     boundaries = materialize(boundaries.join(touched, list(SESSION), "left_semi"))
-    rows = load.derive("charging_sessions", session_boundaries=boundaries)
+    rows = load.derive("charging_sessions", session_boundaries=boundaries, **load.readings(starts))
     return Rows(rows.where(sessions.period().isin(list(starts))), starts)
 
 

@@ -42,12 +42,12 @@ def _high_water_mark(table: Table, horizon: str | None) -> str | None:
     return mark and mark.isoformat()
 
 
-def _stale_periods(warehouse: Warehouse, registry: DataFrame) -> list[int]:
+def _stale_periods(raw: RawTables, warehouse: Warehouse) -> list[int]:
     """The periods with stored events of stations that were added, changed or removed."""
     stored, events = warehouse.get("dim_station"), warehouse.table("stg_sessions")
     if stored is None or not events.exists:
         return []
-    versions = stored.select(*_SHAPING_COLUMNS).union(registry.select(*_SHAPING_COLUMNS))
+    versions = stored.select(*_SHAPING_COLUMNS).union(raw[STATIONS].select(*_SHAPING_COLUMNS))
     changed = versions.groupBy(*_SHAPING_COLUMNS).count().where("count = 1")
     if changed.isEmpty():
         return []
@@ -65,7 +65,7 @@ def _begin_load(raw: RawTables, warehouse: Warehouse, until: datetime | None) ->
         )
         for kind in RECORD_KINDS
     }
-    lookups[STATIONS] = Step(partial(_stale_periods, warehouse, raw[STATIONS]))
+    lookups[STATIONS] = Step(partial(_stale_periods, raw, warehouse))
     found = run_steps(raw.spark, lookups)
     stale_periods = found.pop(STATIONS)
     since = last.get("since", {})
@@ -121,8 +121,10 @@ def catch_up(
     warehouse.refuse_upkeep(Upkeep.SCREENED, Upkeep.STREAMED)
     warehouse.require_recorded_settings()
     bounds = _begin_load(raw, warehouse, until)
-    load = Load(warehouse, bounds["load_no"], {STATIONS: raw[STATIONS]}, bounds["stale_periods"])
-    kinds = [kind for kind in RECORD_KINDS if kind.staged_table in build_order(targets)]
+    needed = build_order(targets)
+    registry = {STATIONS: raw[STATIONS]} if "dim_station" in needed else {}
+    load = Load(warehouse, bounds["load_no"], registry, bounds["stale_periods"])
+    kinds = [kind for kind in RECORD_KINDS if kind.staged_table in needed]
 
     def take(kind: RecordKind) -> tuple[str, _Arrivals]:
         mark = bounds["since"].get(kind.raw_table)

@@ -2,6 +2,7 @@
 
 ``model_dir`` is where models are saved and found. Without it, a warehouse's own models are used if
 the nightly run has made any; otherwise a model lasts as long as the application and its inputs do.
+``station_id`` limits a query to one station.
 """
 
 from datetime import datetime
@@ -43,10 +44,13 @@ def saved_model(tables: Tables, data_dir: str, model_dir: str | None) -> Forecas
 
 
 def _model_and_dataset(
-    spark: SparkSession, data_dir: str, model_dir: str | None
+    spark: SparkSession, data_dir: str, model_dir: str | None, station_id: str | None = None
 ) -> tuple[Forecaster, DataFrame]:
     tables = open_tables(spark, data_dir)
-    return saved_model(tables, data_dir, model_dir), tables[_DATASET]
+    model, dataset = saved_model(tables, data_dir, model_dir), tables[_DATASET]
+    if station_id is not None:
+        dataset = dataset.where(F.col("station_id") == station_id)
+    return model, dataset
 
 
 def _model_and_split(
@@ -131,10 +135,10 @@ def write_predictions(
 
 
 def predict_station_utilization(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, station_id: str | None = None
 ) -> DataFrame:
     """Each station's predictions for its latest 96 slots, with their mean."""
-    return scoring.station_predictions(*_model_and_dataset(spark, data_dir, model_dir))
+    return scoring.station_predictions(*_model_and_dataset(spark, data_dir, model_dir, station_id))
 
 
 def simulate_price(
@@ -142,9 +146,10 @@ def simulate_price(
     data_dir: str,
     model_dir: str | None = None,
     proposed_price: float = scoring.PROPOSED_PRICE,
+    station_id: str | None = None,
 ) -> DataFrame:
     """Each station's predicted mean utilization at current prices and at a proposed price."""
-    model, dataset = _model_and_dataset(spark, data_dir, model_dir)
+    model, dataset = _model_and_dataset(spark, data_dir, model_dir, station_id)
     return scoring.price_scenarios(model, dataset, [proposed_price])
 
 
@@ -153,9 +158,11 @@ def price_whatif_series(
     data_dir: str,
     model_dir: str | None = None,
     proposed_price: float = scoring.PROPOSED_PRICE,
+    station_id: str | None = None,
 ) -> DataFrame:
     """Every station's whole history, scored at the actual and at a proposed price."""
-    return scoring.price_series(*_model_and_dataset(spark, data_dir, model_dir), proposed_price)
+    model, dataset = _model_and_dataset(spark, data_dir, model_dir, station_id)
+    return scoring.price_series(model, dataset, proposed_price)
 
 
 def price_response_curve(

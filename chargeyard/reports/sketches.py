@@ -10,8 +10,9 @@ from chargeyard.operators.subtotals import by_scope
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
-# 2^14 registers give a standard error of 0.8%.
-HLL_REGISTER_BITS = 14
+# A theta sketch keeps the 2^14 smallest hashes. It is exact up to that many values, has a standard
+# error of 0.8% beyond, and does not depend on the order of the rows or on repeats.
+SKETCH_SIZE_BITS = 14
 
 _COUNTED_IDS = {"drivers": "user_id_hash", "chargers": "charger_id", "sessions": "session_id"}
 
@@ -27,7 +28,7 @@ def daily_distincts(parsed: DataFrame) -> DataFrame:
     def sketch(column: str) -> Column:
         # Hashed first, because the sketch would skip empty text.
         known = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        return F.hll_sketch_agg(known, HLL_REGISTER_BITS)
+        return F.theta_sketch_agg(known, SKETCH_SIZE_BITS)
 
     days = (
         parsed.withColumn("event_date", F.to_date("event_timestamp"))
@@ -40,7 +41,10 @@ def daily_distincts(parsed: DataFrame) -> DataFrame:
     )
     measures = [
         zero_if_null(F.sum("raw_rows")).alias("raw_rows"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in _COUNTED_IDS],
+        *[
+            F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_SIZE_BITS)).alias(name)
+            for name in _COUNTED_IDS
+        ],
     ]
     return by_scope(days, {"day": ["event_date"], "all": []}, measures)
 

@@ -115,6 +115,8 @@ def test_station_predictions_and_price_scenarios_agree_with_direct_scoring(score
         assert figures == pytest.approx(expected, abs=0.005)
         assert figures[1:] == list(curve.loc[name, 25])
         assert figures[2] == predicted.avg_predicted_utilization[name]
+    alone = run(forecasts.simulate_price, station_id=simulated.index[0]).set_index("station_id")
+    assert alone.equals(simulated.head(1))
 
 
 def test_the_what_if_series_changes_nothing_but_the_price(scored, run):

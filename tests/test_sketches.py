@@ -6,7 +6,8 @@ import pandas as pd
 
 from chargeyard.queries import dashboards
 from chargeyard.queries.sql import statements
-from tests.support import run_sql
+from chargeyard.reports.sketches import daily_distincts
+from tests.support import assert_same_rows, run_sql
 
 SQL = statements()
 
@@ -31,6 +32,17 @@ def test_distinct_counts_are_within_five_percent(spark, sample_dir, unruly_dir):
                 assert abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
+def test_repeats_and_order_change_no_estimate(spark):
+    events = spark.range(120_000).selectExpr(
+        "make_timestamp_ntz(2026, 7, 1 + int(id % 2), 0, 0, 0) AS event_timestamp",
+        *[f"string(id) AS {name}" for name in ("user_id_hash", "charger_id", "session_id")],
+    )
+    estimates = daily_distincts(events.coalesce(1))
+    repeated = daily_distincts(events.union(events.where("id % 3 = 0")).repartition(5))
+    assert_same_rows(estimates.drop("raw_rows"), repeated.drop("raw_rows"))
+    assert all(0 < abs(row.sessions / row.raw_rows - 1) < 0.05 for row in estimates.collect())
+
+
 def test_utilization_quantiles_are_within_one_percent_in_rank(spark, sample_warehouse):
     slots = run_sql(SQL["station_utilization"], sample_warehouse).to_pandas()
     stations = run_sql(SQL["dim_station"], sample_warehouse).to_pandas()
