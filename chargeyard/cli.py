@@ -107,10 +107,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     if bool(args.backlog) == bool(args.kafka):
         raise SystemExit("give either --backlog or --kafka")
     if args.kafka:
-        messages = topic.read_kafka(spark, *args.kafka)
+        source, messages = f"kafka-{args.kafka[1]}", topic.read_kafka(spark, *args.kafka)
     else:
-        messages = RawTables(spark, args.backlog).stream("charger_messages")
-    topic.start_ingest(messages, RawTables(spark, args.raw_dir), args.every).awaitTermination()
+        source, messages = "backlog", RawTables(spark, args.backlog).stream("charger_messages")
+    target = RawTables(spark, args.raw_dir)
+    topic.start_ingest(messages, target, args.every, source).awaitTermination()
 
 
 @_command("build", "raw_dir", "warehouse_dir", "--tables", "--screened", *_SETTINGS)

@@ -17,7 +17,7 @@ from chargeyard.plans.build import build_warehouse
 from chargeyard.plans.nightly import catch_up
 from chargeyard.plans.warehouse import Warehouse
 from chargeyard.quality.data_tests import failed_tests, run_data_tests
-from chargeyard.quality.freshness import freshness
+from chargeyard.quality.freshness import FRESH_WITHIN, freshness
 from chargeyard.sources.files import Journal
 from chargeyard.sources.literals import literal_rows
 from chargeyard.sources.raw import RawTables
@@ -121,7 +121,8 @@ class DailyRun:
         return outcome.status == SUCCESS
 
     def _check_freshness(self) -> Outcome:
-        found = freshness({EVENTS.raw_table: self.raw[EVENTS.raw_table]}, self.as_of).first()
+        recent = self.raw.skipping_before(EVENTS.raw_table, self.as_of - FRESH_WITHIN)
+        found = freshness({EVENTS.raw_table: recent}, self.as_of).first()
         return _outcome(found.is_fresh, found.recent_rows)
 
     def _build(self) -> Outcome:

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable
 from datetime import datetime, timedelta
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from chargeyard.plans.catalog import STORED_MODELS, build_order
 from chargeyard.plans.incremental import Extra, Load
 from chargeyard.plans.steps import Step, run_each, run_steps
 from chargeyard.plans.warehouse import Upkeep, Warehouse, utc_now
-from chargeyard.sources.raw import LOAD_DATE, STATIONS, RawTables
+from chargeyard.sources.raw import STATIONS, RawTables
 from chargeyard.sources.scratch import materialize, scratch_scope
 from chargeyard.sources.table import TIMELESS, Table
 
@@ -81,27 +81,27 @@ def _begin_load(raw: RawTables, warehouse: Warehouse, until: datetime | None) ->
     return warehouse.last_load()
 
 
-class _Arrivals:
+class _Arrivals(NamedTuple):
+    parsed: DataFrame
+    unreadable: DataFrame
+
+
+def _arrivals(
+    raw: RawTables, kind: RecordKind, since: datetime | None, until: datetime | None
+) -> _Arrivals:
     """The rows of one raw table that were loaded from ``since`` on and before ``until``.
 
     Rows without a readable load time belong to every span that has no end.
     """
-
-    def __init__(
-        self, raw: RawTables, kind: RecordKind, since: datetime | None, until: datetime | None
-    ):
-        rows, time = raw[kind.raw_table], F.col(LOAD_TIME)
-        in_span = time < moment(until) if until else F.lit(True)
-        if since is None:
-            # The whole history is cheaper to read twice than to write out in between.
-            self.parsed = kind.parse(rows).where(in_span)
-            self.unreadable = unreadable_rows(rows).where(in_span)
-            return
-        if LOAD_DATE in rows.columns:
-            rows = rows.where(F.col(LOAD_DATE).isNull() | (F.col(LOAD_DATE) >= since.date()))
-        in_span &= F.coalesce(time >= moment(since), F.lit(True))
-        self.parsed = materialize(kind.parse(rows).where(in_span))
-        self.unreadable = tally_invalid(self.parsed)
+    time = F.col(LOAD_TIME)
+    in_span = time < moment(until) if until else F.lit(True)
+    if since is None:
+        # The whole history is cheaper to read twice than to write out in between.
+        rows = raw[kind.raw_table]
+        return _Arrivals(kind.parse(rows).where(in_span), unreadable_rows(rows).where(in_span))
+    in_span &= F.coalesce(time >= moment(since), F.lit(True))
+    parsed = materialize(kind.parse(raw.skipping_before(kind.raw_table, since)).where(in_span))
+    return _Arrivals(parsed, tally_invalid(parsed))
 
 
 def catch_up(
@@ -129,7 +129,7 @@ def catch_up(
     def take(kind: RecordKind) -> tuple[str, _Arrivals]:
         mark = bounds["since"].get(kind.raw_table)
         since = datetime.fromisoformat(mark) - overlap if mark else None
-        return kind.raw_table, _Arrivals(raw, kind, since, until)
+        return kind.raw_table, _arrivals(raw, kind, since, until)
 
     def quarantine(kind: RecordKind) -> None:
         warehouse.quarantine(kind).merge(arrivals[kind.raw_table].unreadable, load.number)

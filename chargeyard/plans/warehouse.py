@@ -89,7 +89,8 @@ class Warehouse:
     def register_views(self) -> None:
         """Make every built table available to ``spark.sql`` under its name."""
         for name in STORED_MODELS:
-            if (rows := self.get(name)) is not None:
+            if (table := self.table(name)).exists:
+                rows = table.read_with_period_start() if table.time_column else table.read()
                 rows.createOrReplaceTempView(name)
 
     def superseded_paths(self) -> list[str]:

@@ -9,6 +9,7 @@ from chargeyard.models.enrichment import with_station
 from chargeyard.models.spatial import NEIGHBOR_RADIUS_KM, spatial_demand, with_neighbor_demand
 from chargeyard.operators.latest import keep_highest
 from chargeyard.operators.running import with_position
+from chargeyard.sources.scratch import materialize
 
 RED_ABOVE_PCT = 80
 YELLOW_ABOVE_PCT = 60
@@ -31,7 +32,7 @@ def station_health(
     utilization: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOR_RADIUS_KM
 ) -> DataFrame:
     """Each station's latest load with its neighborhood's, worked out for those rows alone."""
-    latest = latest_slots(utilization, stations)
+    latest = materialize(latest_slots(utilization, stations))
     demand = spatial_demand(utilization, stations, radius_km, only=latest)
     on_map = ("latitude", "longitude", "station_name", "station_type")
     return with_station(with_neighbor_demand(latest, demand), stations, *on_map).select(

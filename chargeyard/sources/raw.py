@@ -1,6 +1,9 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargeyard.operators.spread import spread
 from chargeyard.sources.files import Location
@@ -57,6 +60,13 @@ class RawTables:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
         return spread(rows, METADATA) if METADATA in rows.columns else rows
 
+    def skipping_before(self, name: str, time: datetime) -> DataFrame:
+        """The table without the partitions, if it has any, that were loaded before ``time``."""
+        rows = self[name]
+        if LOAD_DATE not in rows.columns:
+            return rows
+        return rows.where(F.col(LOAD_DATE).isNull() | (F.col(LOAD_DATE) >= time.date()))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that takes its files in the order in which they were written."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -7,12 +7,13 @@ expects one writer at a time.
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chargeyard.functions.clock import interval_number
+from chargeyard.functions.clock import add_minutes, interval_number, moment
 from chargeyard.sources.files import Journal, Location
 from chargeyard.sources.literals import literal_rows
 from chargeyard.sources.scratch import materialize
@@ -85,20 +86,13 @@ class Table:
 
     def read(self, periods: Collection[int] | None = None, with_load_no: bool = False) -> DataFrame:
         """The rows as they are now, of all or some periods. Later writes do not disturb them."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been written to {self.location}")
-        spark = self.location.spark
-        schema = StructType.fromJson(self._journal.latest["schema"])
-        if with_load_no:
-            schema.add(LOAD_NO, "integer")
-        paths = [
-            f"{self.location}/{folder}/period={period}"
-            for period, folder in self._folders.items()
-            if periods is None or period in periods
-        ]
-        if not paths:
-            return literal_rows(spark, [], schema)
-        return spark.read.schema(schema).parquet(*paths)
+        return self._scan(periods).drop("period", *([] if with_load_no else [LOAD_NO]))
+
+    def read_with_period_start(self) -> DataFrame:
+        """All rows with a ``period_start`` column, a filter on which skips whole folders."""
+        minutes = F.nullif(F.col("period"), F.lit(TIMELESS)) * (self.period_hours * 60)
+        start = add_minutes(moment(datetime(1970, 1, 1)), minutes)
+        return self._scan(None).withColumn("period_start", start).drop("period", LOAD_NO)
 
     def replace(self, rows: DataFrame, load_no: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -148,6 +142,22 @@ class Table:
             if part.startswith("period=") and f"{folder}/{part}" not in current
         ]
 
+    def _scan(self, periods: Collection[int] | None) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been written to {self.location}")
+        spark = self.location.spark
+        schema = StructType.fromJson(self._journal.latest["schema"])
+        schema.add(LOAD_NO, "integer").add("period", "long")
+        paths = [
+            f"{self.location}/{folder}/period={period}"
+            for period, folder in self._folders.items()
+            if periods is None or period in periods
+        ]
+        if not paths:
+            return literal_rows(spark, [], schema)
+        reader = spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*paths).drop("write")
+
     def _merged(
         self,
         rows: DataFrame,
@@ -181,7 +191,7 @@ class Table:
         )
 
     def _write(self, rows: DataFrame) -> dict[int, str]:
-        folder = uuid.uuid4().hex
+        folder = f"write={uuid.uuid4()}"
         rows = rows.withColumn("period", self.period())
         if self.time_column:
             # Gathers small periods into one file each and splits large ones over many tasks.

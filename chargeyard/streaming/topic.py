@@ -51,9 +51,12 @@ def message_quarantine(target: RawTables) -> AppendTable:
 
 
 def start_ingest(
-    messages: DataFrame, target: RawTables, every: str | None = None
+    messages: DataFrame, target: RawTables, every: str | None = None, source: str = "backlog"
 ) -> StreamingQuery:
-    """Append every message exactly once, to the raw table or to the quarantine."""
+    """Append every message exactly once, to the raw table or to the quarantine.
+
+    Each ``source`` that feeds the same target needs a name of its own.
+    """
     checked = messages.withColumns(
         {
             CONTENT: F.try_validate_utf8(F.col("message_value").cast("string")),
@@ -68,6 +71,7 @@ def start_ingest(
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        name = f"{source}-{batch_id}"
         with cached(batch):
             loaded = batch.where("is_readable").select(
                 CONTENT,
@@ -75,11 +79,11 @@ def start_ingest(
                 F.try_validate_utf8(F.col("message_key").cast("string")).alias("record_key"),
                 F.to_date("create_time").alias(LOAD_DATE),
             )
-            target.sink(EVENTS.raw_table).append(loaded, batch_id)
+            target.sink(EVENTS.raw_table).append(loaded, name)
             refused = batch.where("NOT is_readable").drop(CONTENT, "is_readable")
-            message_quarantine(target).append(refused, batch_id)
+            message_quarantine(target).append(refused, name)
 
-    return start(checked, land, target.folder / "_checkpoints/charger_messages", every)
+    return start(checked, land, target.folder / f"_checkpoints/messages-{source}", every)
 
 
 def ingest_ledger(target: RawTables) -> DataFrame:

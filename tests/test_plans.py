@@ -11,7 +11,7 @@ from chargeyard.models.features import with_history
 from chargeyard.models.spatial import spatial_demand
 from chargeyard.operators.groups import join_aggregate
 from chargeyard.plans.catalog import STORED_MODELS
-from chargeyard.plans.warehouse import open_tables
+from chargeyard.plans.warehouse import Warehouse, open_tables
 from chargeyard.queries import dashboards, quality
 from chargeyard.reports import coverage
 from tests.support import plan_of, values
@@ -69,6 +69,14 @@ def test_one_station_is_picked_out_in_every_scan(spark, unruly_warehouse):
     assert plan.count("EqualTo(station_id,town-1)") == plan.count("PushedFilters") == 3
 
 
+def test_a_filter_on_the_period_skips_folders(spark, unruly_warehouse):
+    Warehouse(spark, unruly_warehouse).register_views()
+    one_day = spark.sql("SELECT event_id FROM stg_sessions WHERE period_start = '2026-07-29'")
+    assert re.search(r"PartitionFilters: \[.*period", plan_of(one_day, "formatted"))
+    by_time = spark.table("stg_sessions").where("date(event_timestamp) = '2026-07-29'")
+    assert one_day.count() == by_time.count() > 0
+
+
 def test_neighbor_pairs_are_added_up_without_being_shuffled(
     spark, unruly_warehouse, nothing_is_small
 ):
