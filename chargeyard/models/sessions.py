@@ -1,5 +1,7 @@
 """Charging sessions, assembled from their start and end events."""
 
+from os.path import commonprefix
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from chargeyard.functions.clock import MINUTES_PER_DAY, interval_number
 from chargeyard.functions.numbers import zero_if_null
 from chargeyard.models.enrichment import PRICE_FEED, with_conditions, with_station
 from chargeyard.models.staging import END, START
+from chargeyard.sources.raw import CONTENT
 
 SESSION = ("station_id", "session_id")
 SESSION_KEY = ("session_id", "station_id", "session_start", "session_end")
@@ -29,6 +32,12 @@ SESSION_COLUMNS = (
 )
 
 
+def may_be_boundary() -> Column:
+    """True for the raw text of every start and end: it spells out its type, or has an escape."""
+    text = F.col(CONTENT)
+    return text.contains(commonprefix([START, END])) | text.contains("\\u")
+
+
 def session_boundaries(events: DataFrame) -> DataFrame:
     """The starts and ends that can be paired, each with the number of its minute."""
     usable = events.where(F.col("event_type").isin(START, END)).dropna(

@@ -30,8 +30,11 @@ _LEVEL_GROWTH = 3
 
 
 def on_grid(points: DataFrame, radius_km: float, cell_km: float | None = None) -> DataFrame:
-    """Add each point's ``cell`` and its ``reach``, the cells that the radius around it touches."""
-    cell_km = cell_km or radius_km
+    """Add each point's ``cell`` and its ``reach``, the cells that the radius around it touches.
+
+    By default a cell is as wide as the circle, which then touches about four of them.
+    """
+    cell_km = cell_km or 2 * radius_km
     if cell_km < _SMALLEST_CELL_KM:
         raise ValueError(f"a radius of {radius_km} km is too small")
     return points.withColumns(
@@ -43,6 +46,13 @@ def _distance() -> Column:
     return haversine_km(*POSITION, "near.latitude", "near.longitude")
 
 
+def _within(candidates: DataFrame, radius_km: float) -> DataFrame:
+    # Latitude alone rules out half of the candidates, before any trigonometry.
+    rise = F.abs(F.col("latitude") - F.col("near.latitude"))
+    measured = candidates.where(rise <= 1.001 * radius_km / KM_PER_DEGREE)
+    return measured.withColumn("distance_km", _distance()).where(F.col("distance_km") <= radius_km)
+
+
 def _visits(partners: DataFrame, same: Sequence[str]) -> DataFrame:
     """One row for each partner and cell in its reach."""
     carried = [name for name in partners.columns if name not in ("reach", *same)]
@@ -70,9 +80,7 @@ def _sharded_join(points: DataFrame, visits: DataFrame, keys: list[str]) -> Data
 def join_within(points: DataFrame, partners: DataFrame, radius_km: float) -> DataFrame:
     """Pair every point with every partner within the radius. Both sides come from ``on_grid``."""
     candidates = _sharded_join(points.drop("reach"), _visits(partners, ()), ["cell"])
-    return candidates.withColumn("distance_km", _distance()).where(
-        F.col("distance_km") <= radius_km
-    )
+    return _within(candidates, radius_km)
 
 
 def join_within_at(
@@ -84,9 +92,7 @@ def join_within_at(
     so an aggregate that groups by both consumes the pairs where they arise, without a shuffle.
     """
     candidates = points.drop("reach").hint("merge").join(_visits(partners, [time]), [time, "cell"])
-    return candidates.withColumn("distance_km", _distance()).where(
-        F.col("distance_km") <= radius_km
-    )
+    return _within(candidates, radius_km)
 
 
 def on_linking_grid(points: DataFrame, radius_km: float) -> DataFrame:

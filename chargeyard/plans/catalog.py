@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chargeyard.models import (
     SLOT,
@@ -18,7 +18,7 @@ from chargeyard.models import (
     utilization,
 )
 from chargeyard.models.dimensions import Calendar
-from chargeyard.models.staging import RECORD_KINDS
+from chargeyard.models.staging import EVENTS, RECORD_KINDS
 from chargeyard.sources.raw import STATIONS
 from chargeyard.sources.scratch import materialize
 
@@ -45,6 +45,8 @@ class Model:
     settings: tuple[str, ...] = ()
     # Inputs that the plan reads more than once, directly or through another input.
     rereads: tuple[str, ...] = ()
+    # A cheap test that all the raw events behind the model pass; the others need not be parsed.
+    sieve: Callable[[], Column] | None = None
 
 
 LOOKUPS = ("dim_station", "stg_weather", "stg_grid_pricing")
@@ -92,7 +94,9 @@ MODELS = {
         settings=("radius_km",),
         rereads=("station_utilization",),
     ),
-    "session_boundaries": Model(sessions.session_boundaries, ("stg_sessions",)),
+    "session_boundaries": Model(
+        sessions.session_boundaries, ("stg_sessions",), sieve=sessions.may_be_boundary
+    ),
     "completed_sessions": Model(
         sessions.completed_sessions, ("session_boundaries",), rereads=("session_boundaries",)
     ),
@@ -188,9 +192,12 @@ class Tables:
         """Compute a table from its inputs, whether or not a source has it."""
         if name not in MODELS:
             raise LookupError(f"table {name} is not available here")
-        model = MODELS[name]
+        model, tables = MODELS[name], self
+        if model.sieve and self.get(EVENTS.staged_table) is None:
+            sieved = {EVENTS.raw_table: self[EVENTS.raw_table].where(model.sieve())}
+            tables = Tables(self.spark, sieved, self, settings=self.settings)
         inputs = [
-            self.reusable(source) if source in model.rereads else self[source]
+            tables.reusable(source) if source in model.rereads else tables[source]
             for source in model.inputs
         ]
         options = {setting: getattr(self.settings, setting) for setting in model.settings}

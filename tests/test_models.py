@@ -89,6 +89,13 @@ def test_a_session_lasts_as_many_minutes_as_it_crosses_boundaries(spark):
     ]
 
 
+def test_an_event_type_written_with_escapes_still_ends_a_session(spark):
+    end = event(at("10:30"), END)
+    end["record_content"] = end["record_content"].replace(END, r"SESSION\u005fEND")
+    sessions = Network([event(at("10:00"), START), end]).tables(spark)["completed_sessions"]
+    assert values(sessions, "duration_minutes") == [30]
+
+
 def test_a_value_exactly_on_a_limit_raises_no_flag(spark):
     powers = {
         "on-capacity": [110.0],
