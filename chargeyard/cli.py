@@ -47,6 +47,7 @@ _ARGUMENTS = {
     "--period-hours": {"type": int, "help": "length of a table partition"},
     "--until": {"type": datetime.fromisoformat, "help": "leave rows loaded from then on for later"},
     "--overlap": {"type": duration, "default": timedelta(0), "help": "take this much again"},
+    "--defer-before": {"type": datetime.fromisoformat, "help": "leave older rows to a later load"},
     "--as-of": {"type": datetime.fromisoformat, "required": True, "help": "the run's time in UTC"},
     "--retry-wait": {"type": duration, "default": DailyRun.retry_wait},
     "--allowance": {"type": duration, "help": "set aside rows that come later than this"},
@@ -122,11 +123,16 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     _deliver(warehouse.row_counts(args.tables))
 
 
-@_command("catch-up", "raw_dir", "warehouse_dir", "--tables", "--until", "--overlap", *_SETTINGS)
+@_command(
+    "catch-up",
+    *("raw_dir", "warehouse_dir", "--tables", "--until", "--overlap", "--defer-before"),
+    *_SETTINGS,
+)
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Merge the raw rows that have not been processed yet."""
     raw, warehouse = RawTables(spark, args.raw_dir), _warehouse(spark, args)
-    print(f"load {catch_up(raw, warehouse, args.tables, args.until, args.overlap).number} applied")
+    load = catch_up(raw, warehouse, args.tables, args.until, args.overlap, args.defer_before)
+    print(f"load {load.number} applied")
 
 
 @_command(

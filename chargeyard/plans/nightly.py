@@ -24,24 +24,32 @@ from chargeyard.plans.steps import Step, run_each, run_steps
 from chargeyard.plans.warehouse import Upkeep, Warehouse, utc_now
 from chargeyard.sources.raw import STATIONS, RawTables
 from chargeyard.sources.scratch import materialize, scratch_scope
-from chargeyard.sources.table import TIMELESS, Table
-
-LOOKBACK = timedelta(hours=2)
+from chargeyard.sources.table import Table
 
 # The registry columns that end up in rows of events, slots and sessions.
 _SHAPING_COLUMNS = ("station_id", *POSITION, "grid_region", "utility_zone", *STATION_ATTRIBUTES)
 
 
-def _high_water_mark(table: Table, horizon: str | None) -> str | None:
+def _high_water_mark(table: Table, last: dict[str, Any]) -> str | None:
     """The latest load time that the last load staged, unless it lay in that load's future."""
-    if not table.exists or not horizon:
+    if table.load_no != last.get("load_no"):
         return None
     time = F.col(LOAD_TIME)
-    sane = time <= moment(datetime.fromisoformat(horizon))
+    sane = time <= moment(datetime.fromisoformat(last["horizon"]))
     mark = table.read(table.rewritten_periods).where(sane).agg(F.max(time)).first()[0]
     return mark and mark.isoformat()
 
 
+def _next_marks(warehouse: Warehouse, kind: RecordKind, deferring: bool) -> dict[str, str | None]:
+    """``since`` when the next load takes a raw table's rows, and since when some are ``owed``."""
+    last = warehouse.last_load()
+    marks = last.get("marks", {}).get(kind.raw_table, {})
+    reached = _high_water_mark(warehouse.table(kind.staged_table), last)
+    since = max(filter(None, [marks.get("since"), reached]), default=None)
+    owed = marks.get("owed") or since
+    return {"since": since, "owed": owed} if deferring else {"since": owed}
+
+
 def _stale_periods(raw: RawTables, warehouse: Warehouse) -> list[int]:
     """The periods with stored events of stations that were added, changed or removed."""
     stored, events = warehouse.get("dim_station"), warehouse.table("stg_sessions")
@@ -54,31 +62,28 @@ def _stale_periods(raw: RawTables, warehouse: Warehouse) -> list[int]:
     return sorted(events.periods_of(events.read().join(changed, "station_id", "left_semi")))
 
 
-def _begin_load(raw: RawTables, warehouse: Warehouse, until: datetime | None) -> dict[str, Any]:
-    """Resume the load that was stopped, or note the bounds of a new one before anything changes."""
+def _begin_load(
+    raw: RawTables,
+    warehouse: Warehouse,
+    kinds: list[RecordKind],
+    until: datetime | None,
+    deferring: bool,
+) -> None:
+    """Note the bounds of a new load before anything changes, so that a restart finds the same."""
     last = warehouse.last_load()
-    if last.get("resumable"):
-        return last
     lookups = {
-        kind.raw_table: Step(
-            partial(_high_water_mark, warehouse.table(kind.staged_table), last.get("horizon"))
-        )
-        for kind in RECORD_KINDS
+        kind.raw_table: Step(partial(_next_marks, warehouse, kind, deferring)) for kind in kinds
     }
     lookups[STATIONS] = Step(partial(_stale_periods, raw, warehouse))
     found = run_steps(raw.spark, lookups)
-    stale_periods = found.pop(STATIONS)
-    since = last.get("since", {})
-    since |= {name: max(mark, since.get(name, mark)) for name, mark in found.items() if mark}
     warehouse.record_load(
-        load_no=last.get("load_no", 0) + 1,
         upkeep=Upkeep.LOADED,
+        load_no=last.get("load_no", 0) + 1,
         horizon=(until or utc_now()).isoformat(),
-        since=since,
-        stale_periods=stale_periods,
+        stale_periods=found.pop(STATIONS),
+        marks=last.get("marks", {}) | found,
         resumable=True,
     )
-    return warehouse.last_load()
 
 
 class _Arrivals(NamedTuple):
@@ -110,6 +115,7 @@ def catch_up(
     targets: Collection[str] = STORED_MODELS,
     until: datetime | None = None,
     overlap: timedelta = timedelta(0),
+    defer_before: datetime | None = None,
     extras: Iterable[Extra] = (),
 ) -> Load:
     """Apply one load to the targets and the tables behind them, or finish one that was stopped.
@@ -117,19 +123,28 @@ def catch_up(
     The load starts at the latest load time already staged, so rows tied with it are taken again
     together with any that have joined them; merging a row twice changes nothing. ``overlap`` starts
     earlier still, for loaders that can land rows out of order. ``until`` ends the load early.
+
+    A few very late rows make a load rewrite many old periods. ``defer_before`` leaves the rows
+    stamped before a time to the next load that defers nothing, such as a weekly one.
     """
     warehouse.refuse_upkeep(Upkeep.SCREENED, Upkeep.STREAMED)
     warehouse.require_recorded_settings()
-    bounds = _begin_load(raw, warehouse, until)
     needed = build_order(targets)
+    kinds = [kind for kind in RECORD_KINDS if kind.staged_table in needed]
+    if not warehouse.last_load().get("resumable"):
+        _begin_load(raw, warehouse, kinds, until, deferring=defer_before is not None)
+    bounds = warehouse.last_load()
     registry = {STATIONS: raw[STATIONS]} if "dim_station" in needed else {}
     load = Load(warehouse, bounds["load_no"], registry, bounds["stale_periods"])
-    kinds = [kind for kind in RECORD_KINDS if kind.staged_table in needed]
 
     def take(kind: RecordKind) -> tuple[str, _Arrivals]:
-        mark = bounds["since"].get(kind.raw_table)
-        since = datetime.fromisoformat(mark) - overlap if mark else None
-        return kind.raw_table, _arrivals(raw, kind, since, until)
+        marks = bounds["marks"].get(kind.raw_table, {})
+        since = datetime.fromisoformat(marks["since"]) - overlap if marks.get("since") else None
+        parsed, unreadable = _arrivals(raw, kind, since, until)
+        if defer_before and marks.get("owed"):
+            stamped = F.col(kind.time_column)
+            parsed = parsed.where(stamped.isNull() | (stamped >= moment(defer_before)))
+        return kind.raw_table, _Arrivals(parsed, unreadable)
 
     def quarantine(kind: RecordKind) -> None:
         warehouse.quarantine(kind).merge(arrivals[kind.raw_table].unreadable, load.number)
@@ -141,29 +156,3 @@ def catch_up(
         run_steps(raw.spark, steps)
     warehouse.record_load(**bounds | {"resumable": False})
     return load
-
-
-def lookback_table(warehouse: Warehouse) -> Table:
-    return warehouse.custom_table(
-        "intermediate/sessions_enriched_lookback", ["event_id"], "event_timestamp"
-    )
-
-
-def merge_lookback(load: Load, lookback: timedelta = LOOKBACK) -> None:
-    """The cheap alternative for enriched events: redo only those near the newest stored one.
-
-    It reads one or two periods whatever the load holds. The price is that events, corrections and
-    readings that come later than the lookback never reach this table.
-    """
-    target, events = lookback_table(load.warehouse), load.warehouse.table("stg_sessions")
-    if target.load_no >= load.number:
-        return
-    periods, candidates = events.periods, events.read()
-    if timed := target.periods - {TIMELESS}:
-        newest = F.max("event_timestamp")
-        edge = target.read({max(timed)}).agg((newest - lookback).alias("event_timestamp"))
-        bound, first_period = edge.select("event_timestamp", target.period()).first()
-        periods = {period for period in periods if period >= first_period}
-        candidates = events.read(periods).where(F.col("event_timestamp") > moment(bound))
-    rows = load.derive("sessions_enriched", stg_sessions=candidates)
-    target.merge(rows, load.number, periods, replace_when=lambda new, stored: F.lit(True))

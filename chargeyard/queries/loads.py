@@ -12,7 +12,8 @@ from chargeyard.models.enrichment import FEEDS
 from chargeyard.models.staging import LOAD_TIME
 from chargeyard.plans.catalog import LOOKUPS, STORED_MODELS
 from chargeyard.plans.incremental import Extra, Load
-from chargeyard.plans.nightly import LOOKBACK, catch_up, lookback_table, merge_lookback
+from chargeyard.plans.lookback import LOOKBACK, lookback_table, merge_lookback
+from chargeyard.plans.nightly import catch_up
 from chargeyard.plans.warehouse import Warehouse
 from chargeyard.queries import NIGHTLY_CUTOFFS
 from chargeyard.sources.raw import RawTables

@@ -104,6 +104,23 @@ def test_loads_after_a_full_build_take_ties_and_are_not_misled_by_future_times(s
         catch_up(raw, Warehouse(spark, warehouse.folder.path, Settings(radius_km=5.0)))
 
 
+def test_deferred_rows_rewrite_nothing_until_a_load_defers_none(spark, tmp_path):
+    raw, warehouse = RawTables(spark, tmp_path), Warehouse(spark, tmp_path / "warehouse")
+
+    def load(day: int, **options) -> tuple[int, int]:
+        timely = event(at("10:00", day))
+        Network([timely, event(at("10:00", day - 15), loaded=at("09:00", day))]).write(tmp_path)
+        catch_up(raw, warehouse, ["stg_sessions"], **options)
+        staged = warehouse.table("stg_sessions")
+        return staged.read().count(), len(staged.rewritten_periods)
+
+    assert load(20) == (2, 2)
+    # Beside its own day, a load takes the row tied with its start again.
+    assert load(21, defer_before=at("00:00", 19)) == (3, 2)
+    assert load(22, defer_before=at("00:00", 19)) == (4, 2)
+    assert load(23)[0] == 8
+
+
 def test_a_late_slot_withdraws_a_spike_weeks_later(spark, tmp_path):
     events = [
         event(at("10:00", day=1), power=10),
