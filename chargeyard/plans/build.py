@@ -14,24 +14,24 @@ from chargeyard.sources.raw import RawTables
 from chargeyard.sources.scratch import scratch_scope
 
 
-def _replace_tables(
-    raw: RawTables, warehouse: Warehouse, writers: dict[str, Step], upkeep: Upkeep
-) -> None:
-    """Run the writers as one load, and quarantine the unreadable rows of what they stage."""
-
-    def quarantine(kind: RecordKind) -> None:
-        warehouse.quarantine(kind).replace(unreadable_rows(raw[kind.raw_table]), load_no)
-
+def _begin_build(warehouse: Warehouse, upkeep: Upkeep) -> int:
+    """Take the next load number. A stopped build is not resumed, but run again under a new one."""
     warehouse.refuse_upkeep(Upkeep.STREAMED)
     load_no = warehouse.last_load().get("load_no", 0) + 1
-    # A stopped build is never resumed: the next load finds the tables it missed and rebuilds them.
     warehouse.record_load(upkeep=upkeep, load_no=load_no, horizon=utc_now().isoformat())
-    steps = {name: Step(partial(work, load_no), after) for name, (work, after) in writers.items()}
-    for kind in RECORD_KINDS:
-        if kind.staged_table in writers:
-            steps[kind.raw_table] = Step(partial(quarantine, kind))
+    return load_no
+
+
+def _run_with_quarantine(raw: RawTables, warehouse: Warehouse, steps: dict[str, Step]) -> None:
+    """Run the steps, and beside each one that stages a raw table, set its unreadable rows aside."""
+
+    def quarantine(kind: RecordKind) -> None:
+        warehouse.quarantine(kind).replace(unreadable_rows(raw[kind.raw_table]))
+
+    staged = [kind for kind in RECORD_KINDS if kind.staged_table in steps]
+    beside = {kind.raw_table: Step(partial(quarantine, kind)) for kind in staged}
     with scratch_scope(raw.spark):
-        run_steps(raw.spark, steps)
+        run_steps(raw.spark, steps | beside)
 
 
 def build_warehouse(
@@ -44,30 +44,32 @@ def build_warehouse(
 
     With ``screened``, stations and staged rows that would fail a data test are set aside first.
     """
+    names = build_order([*targets, "dim_station"] if screened else targets)
+    load_no = _begin_build(warehouse, Upkeep.SCREENED if screened else Upkeep.LOADED)
 
-    def write(name: str, load_no: int) -> None:
-        rows = warehouse.tables(raw).derive(name)
+    def write(name: str) -> None:
+        tables = warehouse.tables(raw)
+        rows = tables.derive(name)
         if screened and name in SCREENED_MODELS:
-            rows, set_aside = screen(name, rows, warehouse.get("dim_station"))
+            rows, set_aside = screen(name, rows, tables)
             warehouse.screened_out(name).replace(set_aside, load_no)
         warehouse.table(name).replace(rows, load_no)
 
-    writers = {}
-    if screened:
+    def inputs(name: str) -> set[str]:
         # Events are screened against the stations that remain.
-        writers["dim_station"] = Step(partial(write, "dim_station"))
-        writers["stg_sessions"] = Step(partial(write, "stg_sessions"), after=["dim_station"])
-    for name in build_order(targets):
-        writers.setdefault(name, Step(partial(write, name), stored_inputs(name)))
-    _replace_tables(raw, warehouse, writers, Upkeep.SCREENED if screened else Upkeep.LOADED)
+        return {"dim_station"} if screened and name == "stg_sessions" else stored_inputs(name)
+
+    steps = {name: Step(partial(write, name), inputs(name)) for name in names}
+    _run_with_quarantine(raw, warehouse, steps)
 
 
 def build_table(raw: RawTables, warehouse: Warehouse, name: str) -> DataFrame:
     """Build one table straight from the raw rows, storing none of those in between."""
+    load_no = _begin_build(warehouse, Upkeep.LOADED)
 
-    def write(load_no: int) -> None:
+    def write() -> None:
         rows = Tables(raw.spark, raw, settings=warehouse.settings).derive(name)
         warehouse.table(name).replace(rows, load_no)
 
-    _replace_tables(raw, warehouse, {name: Step(write)}, Upkeep.LOADED)
+    _run_with_quarantine(raw, warehouse, {name: Step(write)})
     return warehouse.table(name).read()

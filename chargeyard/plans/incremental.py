@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.functions.clock import interval_start
@@ -20,6 +20,7 @@ from chargeyard.models.sessions import LONGEST_MINUTES, SESSION, session_boundar
 from chargeyard.models.staging import RECORD_KINDS, RecordKind
 from chargeyard.models.utilization import power_readings
 from chargeyard.plans.catalog import MODELS, build_order, stored_inputs
+from chargeyard.plans.history import history_scope
 from chargeyard.plans.steps import Step
 from chargeyard.plans.warehouse import Warehouse
 from chargeyard.sources.raw import CONTENT
@@ -37,19 +38,6 @@ class Rows(NamedTuple):
     periods: set[int]
 
 
-class HistoryScope(NamedTuple):
-    """What to read and what to redo in a table that looks back over each station's rows."""
-
-    history: DataFrame
-    redone: DataFrame
-    periods: set[int]
-
-    def restrict(self, rows: DataFrame, table: Table) -> DataFrame:
-        """Those of a table's rows that belong to a redone station and period."""
-        placed = rows.withColumn("period", table.period())
-        return placed.join(self.redone, ["station_id", "period"], "left_semi").select(rows.columns)
-
-
 @dataclass(frozen=True)
 class Load:
     """A numbered load into a warehouse."""
@@ -104,38 +92,6 @@ class Load:
             wanted |= F.col("touched")
         return Rows(rows.where(wanted).select(columns), periods)
 
-    def history_scope(self, name: str, changed: DataFrame, rows_back: int) -> HistoryScope:
-        """The reach of changes to a slot table, for results that look ``rows_back`` rows back.
-
-        A station can be idle for any length of time, so the reach is found by counting its rows per
-        period, which reads only the key columns. Changes spread forward until that many rows have
-        passed, and need as many rows of history before them.
-        """
-        table = self.warehouse.table(name)
-        where = ["station_id", table.period().alias("period")]
-        touched = changed.select(*where).distinct().withColumn("touched", F.lit(True))
-        counts = table.read().groupBy(*where).agg(F.count("*").alias("rows"))
-        station = Window.partitionBy("station_id")
-        forward, backward = station.orderBy("period"), station.orderBy(F.desc("period"))
-        is_touched, end = F.col("touched").isNotNull(), F.col("end")
-        start = end - F.col("rows")
-        since_change = start - F.max(F.when(is_touched, end)).over(forward)
-        until_change = F.min(F.when(is_touched, start)).over(backward) - end
-        spans = materialize(
-            counts.join(touched, ["station_id", "period"], "left")
-            .withColumn("end", F.sum("rows").over(forward))
-            .withColumns({"redo": since_change < rows_back, "read": until_change < rows_back})
-            .where("redo OR read")
-            .select("station_id", "period", "redo")
-        )
-        # At most two rows per period of the calendar.
-        periods = spans.select("period", "redo").distinct().collect()
-        nearby = table.read({row.period for row in periods})
-        history = HistoryScope(nearby, spans, set()).restrict(nearby, table)
-        return HistoryScope(
-            history, spans.where("redo"), {row.period for row in periods if row.redo}
-        )
-
     def _update(self, name: str, parsed: Callable[[RecordKind], DataFrame]) -> None:
         table = self.warehouse.table(name)
         if table.load_no >= self.number:
@@ -184,7 +140,8 @@ class Load:
     def _flag_changes(self, table: Table) -> DataFrame:
         if self._can_merge("anomaly_flags"):
             changed = self.changed("station_utilization", or_beside=["station_utilization"])
-            scope = self.history_scope("station_utilization", changed.rows, rows_back=1)
+            slots = self.warehouse.table("station_utilization")
+            scope = history_scope(slots, changed.rows, rows_back=1)
             demand = self.warehouse.table("spatial_demand").read(scope.periods)
             flags = self.derive(
                 "anomaly_flags", station_utilization=scope.history, spatial_demand=demand

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.models.staging import EVENT_TYPES
+from chargeyard.plans.catalog import Tables
 from chargeyard.sources.scratch import materialize
 
 # Per table, each reason to set a row aside with its condition. The first that holds is recorded.
@@ -26,14 +27,14 @@ _REASONS = {
 SCREENED_MODELS = tuple(_REASONS)
 
 
-def screen(name: str, rows: DataFrame, stations: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def screen(name: str, rows: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
     """Split a table's rows into those that remain and those set aside, with their ``reason``.
 
-    ``stations`` are the stations that remain; only events are checked against them.
+    Events are checked against the stations in ``tables``, which must have been screened before.
     """
     checked = rows
     if name == "stg_sessions":
-        registered = stations.select("station_id", F.lit(True).alias("is_registered"))
+        registered = tables["dim_station"].select("station_id", F.lit(True).alias("is_registered"))
         checked = rows.join(registered, "station_id", "left")
     reasons = [F.when(F.expr(condition), reason) for reason, condition in _REASONS[name].items()]
     checked = materialize(checked.select(*rows.columns, F.coalesce(*reasons).alias("reason")))

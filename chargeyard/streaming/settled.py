@@ -23,7 +23,8 @@ from chargeyard.sources.table import AppendTable
 from chargeyard.streaming import start
 from chargeyard.streaming.live_tables import SLOT_ALLOWANCE, reason_to_set_aside
 
-# How far the stream may stray from the order of its load times.
+# How far the stream may stray from the order of its load times. A row that strays further can find
+# its slot settled; Spark then counts it under ``numRowsDroppedByWatermark``.
 LOAD_DISORDER = "10 minutes"
 
 
