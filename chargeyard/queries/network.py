@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeyard.plans.warehouse import open_tables
-from chargeyard.reports import congestion, coverage
+from chargeyard.reports import alternatives, congestion, coverage
 
 
 def isolated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def overflow_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_free_alternative(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saturated station and slot, the nearest neighbor that cars could be sent to."""
     tables = open_tables(spark, data_dir)
-    return congestion.free_alternatives(
-        tables.reusable("station_utilization"), tables.reusable("station_pairs")
+    return alternatives.free_alternatives(
+        tables.reusable("station_utilization"), tables["dim_station"], tables.settings.radius_km
     )
 
 

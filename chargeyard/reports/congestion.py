@@ -62,37 +62,6 @@ def overflow_spillover(
     )
 
 
-def free_alternatives(utilization: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For every saturated slot, the number of free neighbors and the nearest of them.
-
-    A neighbor that did not report in the slot is idle, and so free if it can charge at all.
-    """
-    saturated = utilization.where(is_saturated()).select(*SLOT_KEY, "utilization_pct")
-    has_room = ~is_saturated() & (F.col("available_connectors") > 0)
-    reported = utilization.select(
-        F.col("station_id").alias("neighbor_station_id"),
-        SLOT,
-        has_room.eqNullSafe(True).alias("has_room"),
-    )
-    can_charge = (F.col("neighbor_connectors") > 0) & (F.col("neighbor_capacity_kw") > 0)
-    neighbors = pairs.withColumnRenamed("focal_station_id", "station_id")
-    # Only the rank is carried through the aggregate, which keeps it a hash aggregate.
-    free = (
-        saturated.join(neighbors, "station_id")
-        .join(reported, ["neighbor_station_id", SLOT], "left")
-        .where(F.coalesce("has_room", can_charge))
-        .groupBy(*SLOT_KEY)
-        .agg(F.count("*").alias("free"), F.min("neighbor_rank").alias("neighbor_rank"))
-        .join(neighbors, ["station_id", "neighbor_rank"])
-    )
-    return saturated.join(free, list(SLOT_KEY), "left").select(
-        *saturated.columns,
-        zero_if_null("free").alias("free_neighbors"),
-        F.col("neighbor_station_id").alias("alternative_station_id"),
-        "distance_km",
-    )
-
-
 def congestion_hotspots(
     utilization: DataFrame, stations: DataFrame, radius_km: float = NEIGHBOR_RADIUS_KM
 ) -> DataFrame:

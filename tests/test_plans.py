@@ -13,7 +13,7 @@ from chargeyard.operators.groups import join_aggregate
 from chargeyard.plans.catalog import STORED_MODELS
 from chargeyard.plans.warehouse import Warehouse, open_tables
 from chargeyard.queries import dashboards, quality
-from chargeyard.reports import coverage
+from chargeyard.reports import alternatives, coverage
 from tests.support import plan_of, values
 
 
@@ -120,3 +120,5 @@ def test_a_crowd_on_one_spot_costs_no_pairs(spark):
     assert set(values(coverage.station_clusters(stations), "cluster_stations")) == {crowd}
     assert set(values(coverage.radius_sweep(stations), "neighbors")) == {crowd - 1}
     assert coverage.isolated_stations(stations).isEmpty()
+    free = alternatives.free_alternatives(slots, stations)
+    assert values(free, "free_neighbors", "alternative_station_id") == [(crowd - 1, "0")]
