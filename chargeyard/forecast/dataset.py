@@ -15,14 +15,13 @@ TRAIN_SHARE = Fraction(4, 5)
 
 
 def clean_features(rows: DataFrame) -> DataFrame:
-    """Make every numeric feature that the rows have a floating-point number, with 0 for null."""
-    numeric = set(FEATURES).difference(CATEGORICAL_FEATURES)
-    return rows.selectExpr(
-        *[
-            f"coalesce(double({name}), 0) AS {name}" if name in numeric else name
-            for name in rows.columns
-        ]
-    )
+    """Make every numeric feature that the rows have a finite number, with 0 where it is none."""
+    cleaned = {
+        name: f"if(abs(double({name})) < double('inf'), double({name}), 0) AS {name}"
+        for name in FEATURES
+        if name not in CATEGORICAL_FEATURES
+    }
+    return rows.selectExpr(*[cleaned.get(name, name) for name in rows.columns])
 
 
 def labelled_rows(dataset: DataFrame) -> DataFrame:

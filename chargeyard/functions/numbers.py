@@ -20,6 +20,10 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < float("inf")
 
 
+def finite_or_null(value: ColumnOrName) -> Column:
+    return F.when(is_finite(value), as_column(value))
+
+
 def zero_if_null(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeyard.functions.geo import has_position
-from chargeyard.functions.numbers import round_half_away, stable_sum, zero_if_null
+from chargeyard.functions.numbers import finite_or_null, round_half_away, stable_sum, zero_if_null
 from chargeyard.models import SLOT, SLOT_KEY
 from chargeyard.operators.proximity import POSITION, join_within, join_within_at, on_grid
 
@@ -58,7 +58,7 @@ def station_pairs(stations: DataFrame, radius_km: float = NEIGHBOR_RADIUS_KM) ->
 def _contributions() -> dict[str, Column]:
     """What a station's slot adds to the sums of its neighbors."""
     tenths = F.rint(F.col("utilization_pct") * 10)
-    headroom = F.col("available_connectors") * F.col("max_capacity_kw") * (1000 - tenths)
+    headroom = F.col("available_connectors") * finite_or_null("max_capacity_kw") * (1000 - tenths)
     return {
         "stations": F.lit(1),
         "measured": tenths.isNotNull().cast("int"),

@@ -88,8 +88,19 @@ def test_the_same_rows_in_another_order_give_the_same_model(dataset):
     assert_same_rows(first.score(dataset), second.score(dataset), tolerance=0)
 
 
-def test_null_and_unseen_categories_are_scored(model, dataset):
-    strange = {"station_type": F.lit("airship_dock"), "pricing_tier": F.lit(None).cast("string")}
+def test_a_model_can_learn_from_two_rows_without_categories(dataset):
+    blank = {"station_type": F.lit(None).cast("string"), "pricing_tier": F.lit("")}
+    rows = labelled_rows(dataset).orderBy(*KEY).limit(3).withColumns(blank)
+    predictions = values(fit(split_by_time(rows)).score(rows), PREDICTION)
+    assert len(predictions) == 3 and all(map(math.isfinite, predictions))
+
+
+def test_unseen_categories_and_missing_values_are_scored(model, dataset):
+    strange = {
+        "station_type": F.lit("airship_dock"),
+        "pricing_tier": F.lit(None).cast("string"),
+        "max_capacity_kw": F.lit(math.nan),
+    }
     predictions = values(model.score(dataset.limit(5).withColumns(strange)), PREDICTION)
     assert len(predictions) == 5 and all(map(math.isfinite, predictions))
 

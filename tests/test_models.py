@@ -49,6 +49,13 @@ def test_utilization_is_capped_rounded_in_decimal_and_unknown_without_capacity(s
     ]
 
 
+def test_a_capacity_that_is_no_number_spoils_neither_its_station_nor_the_neighbors(spark):
+    events = [event(at("10:00"), station=name) for name in "AB"]
+    stations = [station("A"), station("B", capacity=math.nan)]
+    fact = Network(events, stations).tables(spark)["fact_utilization"].orderBy("station_id")
+    assert values(fact, "utilization_pct", "nearby_available_capacity_kw") == [(10, 0), (None, 90)]
+
+
 def test_pairs_end_at_the_radius_and_rank_ties_by_id(spark):
     stations = [
         station("centre", 10.0),
