@@ -17,7 +17,6 @@ def spark():
         "spark.driver.memory": "4g",
         # The inputs are tiny, so compiling costs more than running.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
