@@ -215,6 +215,9 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chargeyard", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Print the named queries.")
     for name, (handler, arguments) in _COMMANDS.items():
@@ -234,4 +237,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("chargeyard").setLevel(logging.INFO)
     handler, _ = _COMMANDS[args.command]
-    return 1 if handler(SparkSession.getActiveSession() or start_session(), args) is False else 0
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    spark = SparkSession.getActiveSession() or start_session(settings=settings)
+    return 1 if handler(spark, args) is False else 0

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeyard.sources.files import Location, TemporaryFolder
 
-_lock = threading.RLock()
-_application_folders: dict[str, str] = {}
+_lock = threading.Lock()
+_application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,13 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def application_folder(spark: SparkSession) -> str:
     """This application's own part of the shared folder, removed when the application ends."""
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
     with _lock:
-        if application not in _application_folders:
-            folder = TemporaryFolder(Location(spark, shared_folder(spark)))
+        if key not in _application_folders:
+            folder = TemporaryFolder(Location(spark, shared))
             folder.remove_on_exit()
-            _application_folders[application] = folder.path
-        return _application_folders[application]
+            _application_folders[key] = folder.path
+        return _application_folders[key]
 
 
 def new_folder(spark: SparkSession) -> str:
