@@ -1,10 +1,12 @@
-"""Giving every row a figure of its group, when one group may hold most of the rows."""
+"""Joins that stay parallel when one key holds most of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_SHARD = 256
+
 
 def join_aggregate(
     rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,3 +20,23 @@ def join_aggregate(
     packed = F.struct(*keys)
     figures = aggregate.withColumn("_group", packed).drop(*keys)
     return rows.withColumn("_group", packed).join(figures, "_group", how).drop("_group")
+
+
+def join_sharded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join that spreads a crowded key over several tasks.
+
+    Spark notices skew by the bytes that go into a join, but here the work lies in what comes out.
+    So each key's left rows are dealt into small shards, its right rows are copied to every shard,
+    and the partitions are not left to be coalesced by size.
+    """
+    shards = left.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards"))
+    dealt = join_aggregate(left, shards, keys).withColumn(
+        "_shard", F.pmod(F.xxhash64(*left.columns), "_shards")
+    )
+    copied = join_aggregate(right, shards, keys).withColumn(
+        "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    )
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*keys, "_shard"]
+    dealt, copied = (side.drop("_shards").repartition(tasks, *keys) for side in (dealt, copied))
+    return copied.hint("merge").join(dealt, keys).drop("_shard")

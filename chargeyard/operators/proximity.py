@@ -17,14 +17,11 @@ from chargeyard.functions.geo import (
     grid_cell,
     haversine_km,
 )
-from chargeyard.operators.groups import join_aggregate
+from chargeyard.operators.groups import join_aggregate, join_sharded
 from chargeyard.sources.scratch import materialize
 
 POSITION = ("latitude", "longitude")
 
-# A cell with more points than this is split into shards that different tasks work on.
-POINTS_PER_SHARD = 256
-
 _SMALLEST_CELL_KM = 1e-4
 _LEVEL_GROWTH = 3
 
@@ -60,26 +57,9 @@ def _visits(partners: DataFrame, same: Sequence[str]) -> DataFrame:
     return packed.select(*same, F.explode_outer("reach").alias("cell"), "near")
 
 
-def _sharded_join(points: DataFrame, visits: DataFrame, keys: list[str]) -> DataFrame:
-    """Join on cells, with the points of a crowded cell dealt out over several tasks."""
-    shards = points.groupBy(*keys).agg(F.ceil(F.count("*") / POINTS_PER_SHARD).alias("_shards"))
-    dealt = join_aggregate(points, shards, keys).withColumn(
-        "_shard", F.pmod(F.xxhash64(*points.columns), "_shards")
-    )
-    copied = join_aggregate(visits, shards, keys).withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    )
-    # The work lies in the pairs, not in the bytes shuffled, so the partitions are not left to be
-    # coalesced by size.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*keys, "_shard"]
-    dealt, copied = (side.drop("_shards").repartition(tasks, *keys) for side in (dealt, copied))
-    return copied.hint("merge").join(dealt, keys).drop("_shard")
-
-
 def join_within(points: DataFrame, partners: DataFrame, radius_km: float) -> DataFrame:
     """Pair every point with every partner within the radius. Both sides come from ``on_grid``."""
-    candidates = _sharded_join(points.drop("reach"), _visits(partners, ()), ["cell"])
+    candidates = join_sharded(points.drop("reach"), _visits(partners, ()), ["cell"])
     return _within(candidates, radius_km)
 
 
@@ -154,7 +134,7 @@ def nearest_beyond(points: DataFrame, name: str, radius_km: float) -> DataFrame:
     visits = _visits(searchers, ["level"])
     searched = placed.join(visits, ["level", "cell"], "left_semi")
     nearest = (
-        _sharded_join(searched, visits, ["level", "cell"])
+        join_sharded(searched, visits, ["level", "cell"])
         .where(F.col(name) != F.col("near")[name])
         .groupBy(F.col("near")[name].alias(name))
         .agg(F.min(F.struct(_distance().alias("km"), F.col(name).alias("name"))).alias("best"))

@@ -1,6 +1,7 @@
 """Putting all cores to work on an input that is too small to be split."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(scan: DataFrame, by: str) -> DataFrame:
@@ -10,4 +11,8 @@ def spread(scan: DataFrame, by: str) -> DataFrame:
     with enough splits of its own, which is any large one, is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 < splits < cores * 2:
+        # Splits this few can be smaller than a Parquet row group, and then most of them are empty.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores, by) if splits <= cores / 2 else scan

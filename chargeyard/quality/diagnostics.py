@@ -15,6 +15,7 @@ from chargeyard.models.sessions import (
     starts_and_ends,
 )
 from chargeyard.models.staging import END, EVENTS, HEARTBEAT, START
+from chargeyard.operators.groups import join_sharded
 from chargeyard.quality.data_tests import DATA_TESTS
 from chargeyard.sources.scratch import materialize
 
@@ -63,18 +64,19 @@ def orphan_stations(events: DataFrame, stations: DataFrame) -> DataFrame:
     return seen.join(business, "station_id", "left").fillna(0, ["sessions", "energy_kwh"])
 
 
-def range_violations(boundaries: DataFrame, utilization: DataFrame) -> DataFrame:
+def range_violations(events: DataFrame, utilization: DataFrame) -> DataFrame:
     """Negative energies, impossible durations and utilization outside 0 to 100.
 
     Every start and end of a session that lie too close or too far apart is a row of the result, so
     unlike the session fact this has to look at all of a session's pairs.
     """
-    starts, ends = starts_and_ends(boundaries)
+    starts, ends = starts_and_ends(session_boundaries(events))
+    starts = starts.select(*SESSION, "session_start", "start_minute")
     minutes, energy = F.col("end_minute") - F.col("start_minute"), F.col("energy_kwh")
     impossible = ~minutes.between(SHORTEST_MINUTES, MINUTES_PER_DAY)
     negative = minutes.between(SHORTEST_MINUTES, LONGEST_MINUTES) & (energy < 0)
     of_sessions = (
-        starts.join(ends, list(SESSION))
+        join_sharded(starts, ends, SESSION)
         .where(impossible | negative)
         .select(
             F.when(impossible, "duration_out_of_range").otherwise("negative_energy").alias("rule"),

@@ -72,8 +72,8 @@ def dq_orphan_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative energies, impossible durations and utilization outside 0 to 100."""
     tables = open_tables(spark, data_dir)
-    tables.reusable("stg_sessions")
-    return diagnostics.range_violations(tables["session_boundaries"], tables["station_utilization"])
+    events = tables.reusable("stg_sessions")
+    return diagnostics.range_violations(events, tables["station_utilization"])
 
 
 def session_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

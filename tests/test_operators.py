@@ -7,7 +7,7 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
-from chargeyard.operators import proximity
+from chargeyard.operators import groups, proximity
 from chargeyard.operators.components import connected_components
 from chargeyard.operators.running import with_running_total
 from chargeyard.operators.subtotals import by_scope
@@ -55,7 +55,7 @@ def globe() -> list[tuple]:
 
 @pytest.mark.parametrize("radius", [0.5, 3.0, 900.0, 25_000.0])
 def test_radius_join_finds_every_pair_once(spark, globe, radius, monkeypatch):
-    monkeypatch.setattr(proximity, "POINTS_PER_SHARD", 5)
+    monkeypatch.setattr(groups, "ROWS_PER_SHARD", 5)
     points = proximity.on_grid(literal_rows(spark, globe, POINTS), radius)
     found = values(proximity.join_within(points, points, radius), "id", "near.id")
     expected = [(p[0], q[0]) for p, q in product(globe, globe) if distance(p, q) <= radius]
