@@ -4,13 +4,30 @@
 ids are reported by digest, so that two runs over a corpus are cheap to compare.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeyard.llm import decontamination, personal_data, quality_rules, secret_scan
+from chargeyard.llm import (
+    bpe,
+    decontamination,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    token_files,
+)
+from chargeyard.llm.minhash import Similarity
+from chargeyard.llm.near_duplicates import duplicate_groups
+from chargeyard.llm.pretokens import load_tokenizer
+from chargeyard.llm.quality_classifier import train_quality_model
 from chargeyard.llm.spans import Kind
+from chargeyard.llm.token_counts import count_tokens
+from chargeyard.llm.toxicity import train_toxicity_model
+from chargeyard.sources.scratch import new_folder
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +105,77 @@ def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:
         _listed(F.col("spans"), kinds, ("kind", "start")).alias("spans"),
         (F.size("spans") - F.size(seeds)).cast("long").alias("n_learned"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words))
+
+
+def _classified(
+    spark: SparkSession, data_dir: str, train: Callable, label: str, held_out: Column, cut: float
+) -> DataFrame:
+    """All documents scored by a model that saw no label of the ``held_out`` ones."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
+    scored = train(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= cut).cast("int")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good; a quarter is held out to judge the model by."""
+    return _classified(spark, data_dir, train_quality_model, "quality", _fold(4) == 2, cut=0.7)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic; a fifth is held out to judge the model by."""
+    return _classified(spark, data_dir, train_toxicity_model, "toxic", _fold(5) == 0, cut=0.5)
+
+
+def token_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    end_id: int = 2,
+) -> DataFrame:
+    """Write the corpus as packed token ids, and report each document as the files hold it."""
+    folder = output_dir or new_folder(spark)
+    tokenizer = load_tokenizer(WORD_TOKENIZER, tokenizer_dir)
+    docs = read_table(spark, data_dir, "documents")
+    token_files.write_token_files(docs, tokenizer, end_id, folder)
+    stored = token_files.read_documents(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's ``ids``, after their number and digests of them and of their decoding."""
+    encoded = bpe.encode(docs, load_tokenizer(WORD_TOKENIZER, tokenizer_dir), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document and decode it again."""
+    return encoded_with_digests(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
+) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of ``limit``."""
+    tokenizer = load_tokenizer(BYTE_TOKENIZER, tokenizer_dir)
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
