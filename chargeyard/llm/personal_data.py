@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.llm import spans
-from chargeyard.llm.documents import row_key, unpacked
+from chargeyard.llm.documents import unpacked
 from chargeyard.llm.spans import Kind
 from chargeyard.operators.groups import join_aggregate
 from chargeyard.sources.scratch import materialize
@@ -89,8 +89,7 @@ def _patterns(before: Column, after: Column) -> Column:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    found = spans.find_with_rest(F.col("text"), SEED_KINDS, CANDIDATE)
-    mentions = docs.select(row_key(), F.inline(found)).select(
+    mentions = spans.span_rows(docs, SEED_KINDS, CANDIDATE).select(
         "row",
         F.nullif("kind", F.lit(CANDIDATE.name)).alias("seed_kind"),
         "start",

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.llm import spans
-from chargeyard.llm.documents import row_key
 from chargeyard.llm.spans import Kind
 from chargeyard.operators.groups import join_aggregate
 from chargeyard.sources.scratch import materialize
@@ -72,12 +71,8 @@ def _entropy_bits(value: Column) -> Column:
 
 
 def _candidates(docs: DataFrame, repository: str, owner: str, rules: Ownership) -> DataFrame:
-    found = docs.select(
-        row_key(),
-        F.col(repository).alias("repository"),
-        F.col(owner).alias("owner"),
-        F.inline(spans.find_with_rest(F.col("text"), [*BASE_KINDS, ISSUED], OPAQUE)),
-    )
+    holder = F.col(repository).alias("repository"), F.col(owner).alias("owner")
+    found = spans.span_rows(docs, [*BASE_KINDS, ISSUED], OPAQUE, *holder)
     value = F.col("value")
     found = found.withColumn(
         "value", F.when(F.col("kind") == "assign", _assigned_value(value)).otherwise(value)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.llm.columns import let, running
-from chargeyard.llm.documents import with_findings
+from chargeyard.llm.documents import row_key, with_findings
 
 CONTEXT_CHARS = 48
 
@@ -57,14 +57,17 @@ def find(text: Column, kinds: Sequence[Kind]) -> Column:
     return F.concat(*(_find_kind(text, kind) for kind in kinds))
 
 
-def find_with_rest(text: Column, kinds: Sequence[Kind], rest: Kind) -> Column:
-    """The spans of ``kinds``, and those of ``rest`` in the text that they leave."""
+def span_rows(docs: DataFrame, kinds: Sequence[Kind], rest: Kind, *columns: Column) -> DataFrame:
+    """A row for each span of ``kinds``, and each of ``rest`` in the text that those leave."""
+    text = F.col("text")
 
     def add_rest(spans: Column) -> Column:
         blanked = replace(text, spans, lambda s: F.repeat(F.lit("\n"), s["end"] - s["start"]))
         return F.concat(spans, let(blanked, lambda left: _find_kind(left, rest)))
 
-    return let(find(text, kinds), add_rest)
+    # The key is computed first, or the whole text would be copied into the row of every span.
+    keyed = docs.select(row_key(), *columns, text)
+    return keyed.select(*keyed.columns[:-1], F.inline(let(find(text, kinds), add_rest)))
 
 
 def _disjoint(spans: Column) -> Column:
