@@ -90,16 +90,23 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def _pooled(contexts: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Per text the two mean vectors, and the lengths of their halves: few words, often repeated,
-    give long means."""
+    """Per text the two mean vectors, and how alike its words are in spelling and in shape: the
+    mean product of the index vectors of any two words, and of two adjacent ones."""
     words = split_words(texts)
     slots, vectors = _index_vectors(words.vocabulary)
-    means = np.zeros((len(texts), 2 * DIMENSIONS))
-    for mean, own in zip(means, words.per_text(np.arange(len(slots)))):
-        distinct, counts = np.unique(own, return_counts=True)
-        shares = counts / max(len(own), 1)
-        mean[:] = np.append(shares @ vectors[distinct], shares @ contexts[slots[distinct]])
-    return np.hstack([means, np.linalg.norm(means.reshape(len(texts), 4, -1), axis=2)])
+    pooled = []
+    for own in words.per_text(np.arange(len(slots))):
+        indexes, n_words = vectors[own], max(len(own), 2)
+        total = indexes.sum(axis=0, dtype=np.int32).astype(float)
+        squares, adjacent = (
+            (indexes[step:] * indexes[: len(own) - step]).sum(axis=0, dtype=np.int32)
+            for step in (0, 1)
+        )
+        products = np.append((total**2 - squares) / n_words, adjacent) / (n_words - 1)
+        used, counts = np.unique(slots[own], return_counts=True)
+        means = np.append(total, counts @ contexts[used]) / n_words
+        pooled.append(np.append(means, products.reshape(4, -1).sum(axis=1)))
+    return np.array(pooled)
 
 
 class Network:

@@ -32,9 +32,10 @@ from chargeyard.sources.scratch import materialize
 GRAM_SIZES = range(3, 8)
 BUCKET_BITS = 22
 MAX_FEATURES = 8192
-# An n-gram counts if its log-count ratio is this large, and this many standard errors from zero.
-MIN_RATIO = 1.0
-MIN_STANDARD_ERRORS = 3.0
+# An n-gram counts if its log-count ratio is this large, and so is its likelihood-ratio statistic,
+# which chance gives to one in ten thousand.
+MIN_RATIO = 2.0
+MIN_CERTAINTY = 15.0
 WEIGHT_DECAY = 1e-3
 CHARS_AT_ONCE = 2**18
 # ASCII punctuation and white space all count as a space.
@@ -78,13 +79,17 @@ def log_count_ratios(sample: DataFrame, max_features: int = MAX_FEATURES) -> pa.
         .agg(F.sum("benign").alias("benign"), F.sum("toxic").alias("toxic"))
     )
     all_benign, all_toxic = (n or 1 for n in counts.agg(F.sum("benign"), F.sum("toxic")).first())
+    toxic_share = all_toxic / (all_toxic + all_benign)
+    sides = (F.col("toxic"), toxic_share), (F.col("benign"), 1 - toxic_share)
     # One text is added to every count, shared in proportion so that it favors neither label.
-    toxic = F.col("toxic") + all_toxic / (all_toxic + all_benign)
-    benign = F.col("benign") + all_benign / (all_toxic + all_benign)
-    ratio = F.log((toxic / all_toxic) / (benign / all_benign))
-    certainty = F.abs(ratio) / F.sqrt(1 / toxic + 1 / benign)
+    in_toxic, in_benign = (count / share + 1 for count, share in sides)
+    ratio = F.log(in_toxic / in_benign)
+    total = F.col("toxic") + F.col("benign")
+    certainty = 2 * sum(
+        count * F.log(F.greatest(count, F.lit(1)) / (share * total)) for count, share in sides
+    )
     return (
-        counts.where((F.abs(ratio) >= MIN_RATIO) & (certainty >= MIN_STANDARD_ERRORS))
+        counts.where((F.abs(ratio) >= MIN_RATIO) & (certainty >= MIN_CERTAINTY))
         .orderBy(certainty.desc(), "bucket")
         .limit(max_features)
         .select("bucket", ratio.alias("ratio"))
