@@ -1,10 +1,12 @@
 """Strict reading of JSON text from devices that cannot be trusted to send it whole.
 
 Spark's JSON functions stop after the first value and ignore whatever follows it. To notice such a
-tail without a second parse, the text is read inside an envelope, ``{"items":[TEXT],"seal":true}``.
-It was one value if the envelope comes back undamaged, with one item and its seal.
+tail without a second parse, the text is read inside an envelope, ``{"SEAL":[TEXT,{"SEAL":1}]}``.
+It was one value if the envelope comes back undamaged, with the seal as its second item. The seal's
+name is random, so no text can close the envelope and forge the rest.
 """
 
+import secrets
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -22,13 +24,18 @@ _ISO_DATE = r"^(?!0000)\d\d\d\d-\d\d-\d\d"
 _WITH_SECONDS = rf"r'{_ISO_DATE}[T ]\d\d:\d\d:'"
 _WITHOUT_SECONDS = rf"r'({_ISO_DATE}([T ]\d\d:\d\d)?)(Z|[+-]\d\d(:?\d\d)?)?$'"
 
-# Objects and arrays arrive as their JSON text; the source tells them from strings that look alike.
-_LOOKS_NESTED = "startswith({value}, '{{') OR startswith({value}, '[')"
-_UNLESS_NESTED = r"""if({source} RLIKE r'"{member}"\s*:\s*[{{\[]', NULL, {value})"""
+_SEAL = f"seal_{secrets.token_hex(6)}"
+
+# Objects and arrays arrive as their JSON text and fractions as Java prints them, so either may pass
+# for a string. Such a member is read again, with every string and number made a string with a mark.
+_MAY_BE_REWRITTEN = r"""{value} RLIKE r'^(?:[{{\["]|-?[0-9]+\.[0-9]|0$)'"""
+_MARKED = r"""regexp_replace(
+    {source}, r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][-+.0-9eE]*+)', '"_$1$2"')"""
+_AS_WRITTEN = f"regexp_substr(get_json_object({_MARKED}, '$._{{member}}'), '(?s)(?<=^_).*')"
 
 # From a member's text to its column type. What does not convert gives null.
 _CONVERSIONS = {
-    "string": f"CASE WHEN {_LOOKS_NESTED} THEN {_UNLESS_NESTED} ELSE {{value}} END",
+    "string": f"CASE WHEN {_MAY_BE_REWRITTEN} THEN {_AS_WRITTEN} ELSE {{value}} END",
     # Multiplying by 0 turns an infinity into NaN and leaves any other sum as it is.
     "double": f"""CASE WHEN {_IS_NUMERIC}
         THEN nanvl(try_cast({{value}} AS double) + 0 * try_cast({{value}} AS double), NULL) END""",
@@ -57,17 +64,19 @@ class Member(NamedTuple):
 
 
 def _envelope(source: str, item_type: str) -> str:
-    text = f"""concat('{{"items":[', {source}, '],"seal":true}}')"""
-    return f"from_json({text}, 'items array<{item_type}>, seal boolean, damage string', {_STRICT})"
+    text = f"""concat('{{"{_SEAL}":[', {source}, ',{{"{_SEAL}":1}}]}}')"""
+    return f"from_json({text}, '{_SEAL} array<{item_type}>, damage string', {_STRICT})"
 
 
-def _is_intact(envelope: str) -> str:
-    return f"{envelope}.seal AND {envelope}.damage IS NULL AND size({envelope}.items) = 1"
+def _is_intact(envelope: str, is_seal: str) -> str:
+    items = f"{envelope}.{_SEAL}"
+    return f"{envelope}.damage IS NULL AND size({items}) = 2 AND get({items}, 1){is_seal}"
 
 
 def is_json_value(source: str) -> Column:
     """Whether a column holds exactly one well-formed JSON value of any kind; never null."""
-    return F.expr(f"coalesce({_is_intact(_envelope(source, 'string'))}, false)")
+    intact = _is_intact(_envelope(source, "string"), f""" = '{{"{_SEAL}":1}}'""")
+    return F.expr(f"coalesce({intact}, false)")
 
 
 def with_members(
@@ -79,7 +88,8 @@ def with_members(
     says whether it is. Integers round half away from zero. Times keep their wall clock and lose
     their zone suffix.
     """
-    fields = ", ".join(f"`{member.name}`: string" for member in members)
+    fields = ", ".join([*(f"`{member.name}`: string" for member in members), f"{_SEAL}: int"])
+    item = f"if({_is_intact('_json', f'.{_SEAL} = 1')}, _json.{_SEAL}[0], NULL)"
     columns = [f"_object IS NOT NULL AS {valid}"] if valid else []
     for member in members:
         conversion = _CONVERSIONS[member.type].format(
@@ -90,6 +100,6 @@ def with_members(
     # every filter that Catalyst pushes below it.
     return (
         rows.selectExpr("*", f"explode(array({_envelope(source, f'struct<{fields}>')})) AS _json")
-        .selectExpr("*", f"explode_outer(if({_is_intact('_json')}, _json.items, NULL)) AS _object")
+        .selectExpr("*", f"explode(array({item})) AS _object")
         .selectExpr("* EXCEPT (_json, _object)", *columns)
     )

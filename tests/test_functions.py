@@ -28,6 +28,9 @@ MALFORMED = [
     '{"a": 1}{"a": 2}',
     '{"a": 1},{"a": 2}',
     '{"a": 1}]}',
+    '{"station_id":"A"}],"x":[1',
+    '{"station_id":"A"}],"seal":true} junk',
+    '{"a": 1},{}],"x":[1',
     '{"a": 1,}',
     "{'a': 1}",
     '{"a": NaN}',
@@ -41,6 +44,13 @@ CONVERSIONS = {
         '" Ü "': " Ü ",
         '""': "",
         "12": "12",
+        "1.50": "1.50",
+        "1e3": "1e3",
+        "-0": "-0",
+        "1e999": "1e999",
+        "12345678901234567890.5": "12345678901234567890.5",
+        '"1.50 \\"\\u00e9"': '1.50 "é',
+        '"[A]", "d": {"v": {}}': "[A]",
         "true": "true",
         "null": None,
         '{"x": 1}': None,
@@ -93,6 +103,27 @@ def test_a_member_converts_or_gives_null_and_leaves_the_others_intact(spark, kin
     assert set(values(read, "w", "absent")) == {(1, None)}
 
 
+def test_damaged_texts_are_judged_as_a_strict_parser_judges_them(spark):
+    def strictly(text: str) -> type | None:
+        try:
+            return type(json.loads(text, parse_constant=int))
+        except ValueError:
+            return None
+
+    # Made-up messages, damaged at random.
+    chance, texts = random.Random(1), []
+    pieces = [*'{}[],:" \\1-.e', "", "]}", '"x":[', "true", ",{}", "null"]
+    for _ in range(5000):
+        text = list('{"a": "x", "b": [1, {"a": 2.5}], "c": null}')
+        for _ in range(chance.randint(0, 3)):
+            text[chance.randrange(len(text))] = chance.choice(pieces)
+        texts.append("".join(text + chance.choices(pieces, k=chance.choice([0, 0, 3]))))
+    rows = literal_rows(spark, [(text,) for text in texts], "t string")
+    checked = with_members(rows, "t", [Member("a", "string")], valid="valid")
+    for text, is_object, is_value in values(checked, "t", "valid", is_json_value("t")):
+        assert (is_object, is_value) == (strictly(text) is dict, strictly(text) is not None), text
+
+
 def test_member_names_are_case_sensitive_and_top_level(spark):
     rows = literal_rows(spark, [(json.dumps({"V": 1, "inner": {"v": 2}}),)], "t string")
     assert values(with_members(rows, "t", [Member("v", "int")]), "v") == [None]
