@@ -9,6 +9,7 @@ from chargeyard.functions.clock import MINUTES_PER_DAY, interval_number
 from chargeyard.functions.numbers import zero_if_null
 from chargeyard.models.enrichment import PRICE_FEED, with_conditions, with_station
 from chargeyard.models.staging import END, START
+from chargeyard.operators.groups import has_crowd, join_sharded
 from chargeyard.sources.raw import CONTENT
 
 SESSION = ("station_id", "session_id")
@@ -80,14 +81,16 @@ def completed_sessions(boundaries: DataFrame) -> DataFrame:
     """Every start and end of one session that lie between a minute and a day apart.
 
     The join also matches on the day of the end, so a charger that reuses one session id for months
-    meets only the events of two days, not its whole history.
+    meets only the events of two days, not its whole history. Many starts in one day are sharded.
     """
     starts, ends = starts_and_ends(boundaries)
     start_day = F.floor(F.col("start_minute") / MINUTES_PER_DAY)
     starts = starts.withColumn("end_day", F.explode(F.array(start_day, start_day + 1)))
     ends = ends.withColumn("end_day", F.floor(F.col("end_minute") / MINUTES_PER_DAY))
+    keys = [*SESSION, "end_day"]
+    join = join_sharded if has_crowd(starts, keys) else DataFrame.join
     return (
-        starts.join(ends, [*SESSION, "end_day"])
+        join(starts, ends, keys)
         .withColumn("duration_minutes", F.col("end_minute") - F.col("start_minute"))
         .where(F.col("duration_minutes").between(SHORTEST_MINUTES, LONGEST_MINUTES))
         .select(*SESSION_COLUMNS)

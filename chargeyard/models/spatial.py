@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from chargeyard.functions.geo import has_position
 from chargeyard.functions.numbers import finite_or_null, round_half_away, stable_sum, zero_if_null
 from chargeyard.models import SLOT, SLOT_KEY
-from chargeyard.operators.proximity import POSITION, join_within, join_within_at, on_grid
+from chargeyard.operators.proximity import (
+    POSITION,
+    join_within,
+    join_within_at,
+    on_grid,
+    with_crowds_split,
+)
 
 NEIGHBOR_RADIUS_KM = 3.0
 SATURATED_PCT = 80
@@ -96,7 +102,7 @@ def spatial_demand(
     grow with the number of neighbors. Stations on one spot are summed first and each takes itself
     out again, so a crowd at a placeholder position costs no more than as many scattered stations.
     """
-    places = on_grid(located(stations, "max_capacity_kw"), radius_km)
+    places = with_crowds_split(on_grid(located(stations, "max_capacity_kw"), radius_km))
     contributions = _contributions()
 
     def placed(slots: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.functions.clock import calendar_columns, interval_start
-from chargeyard.functions.numbers import decimal_sum, finite_or_null, round_half_away
+from chargeyard.functions.numbers import decimal_sum, round_half_away
 from chargeyard.models import SLOT, SLOT_KEY
 from chargeyard.models.enrichment import CONDITIONS, with_conditions, with_station
 from chargeyard.models.spatial import NEIGHBOR_DEFAULTS, with_neighbor_demand
@@ -36,7 +36,7 @@ def station_utilization(events: DataFrame, stations: DataFrame) -> DataFrame:
             decimal_sum("power_kw").alias("total"),
         )
     )
-    capacity = finite_or_null("max_capacity_kw")
+    capacity = F.nanvl("max_capacity_kw", F.lit(None))
     rated = with_station(slots, stations, "max_capacity_kw", "total_connectors").withColumns(
         {
             "spare": F.col("total_connectors") - F.col("active_sessions"),

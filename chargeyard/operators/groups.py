@@ -40,3 +40,9 @@ def join_sharded(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     keys = [*keys, "_shard"]
     dealt, copied = (side.drop("_shards").repartition(tasks, *keys) for side in (dealt, copied))
     return copied.hint("merge").join(dealt, keys).drop("_shard")
+
+
+def has_crowd(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key has rows for more than one shard. If none has, sharding is not worth its
+    shuffles, and the plain join gives the same rows."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SHARD).isEmpty()

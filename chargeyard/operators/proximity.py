@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chargeyard.functions.geo import (
     CELL_DIAMETER,
@@ -17,7 +18,7 @@ from chargeyard.functions.geo import (
     grid_cell,
     haversine_km,
 )
-from chargeyard.operators.groups import join_aggregate, join_sharded
+from chargeyard.operators.groups import ROWS_PER_SHARD, has_crowd, join_aggregate, join_sharded
 from chargeyard.sources.scratch import materialize
 
 POSITION = ("latitude", "longitude")
@@ -39,6 +40,36 @@ def on_grid(points: DataFrame, radius_km: float, cell_km: float | None = None) -
     )
 
 
+def with_crowds_split(points: DataFrame, same: Sequence[str] = ()) -> DataFrame:
+    """Deal the points of crowded cells into shards. ``cell`` then also names the point's shard, and
+    each cell in a ``reach`` its last shard.
+
+    Cells are counted among rows that agree in the ``same`` columns. Points must be distinct.
+    """
+    keys = [*same, "cell"]
+    if not has_crowd(points, keys):
+        return points
+    shards = points.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("shards"))
+    point = F.struct(*points.drop("reach").columns).alias("point")
+    visited = points.select(point, "reach", *same).withColumn(
+        "cell", F.explode(F.array_union("reach", F.array("point.cell")))
+    )
+
+    def shard(number: Column) -> Column:
+        return F.struct("cell", number.alias("shard"))
+
+    home = F.when(F.col("cell") == F.col("point.cell"), shard(F.pmod(F.xxhash64("point"), "shards")))
+    reached = F.when(F.array_contains("reach", F.col("cell")), shard(F.col("shards") - 1))
+    return materialize(
+        join_aggregate(visited, shards, keys)
+        .groupBy("point")
+        .agg(F.max(home).alias("home"), F.sort_array(F.collect_list(reached)).alias("reach"))
+        .select("point.*", "home", "reach")
+        .withColumn("cell", F.col("home"))
+        .select(points.columns)
+    )
+
+
 def _distance() -> Column:
     return haversine_km(*POSITION, "near.latitude", "near.longitude")
 
@@ -68,11 +99,14 @@ def join_within_at(
 ) -> DataFrame:
     """Like ``join_within``, among rows with the same value in column ``time``.
 
-    Time already spreads a crowded cell over many tasks. The result is partitioned by time and cell,
-    so an aggregate that groups by both consumes the pairs where they arise, without a shuffle.
+    Both sides come from one ``with_crowds_split``. The result is partitioned by time and cell, so
+    an aggregate that groups by both consumes the pairs where they arise, without a shuffle.
     """
-    candidates = points.drop("reach").hint("merge").join(_visits(partners, [time]), [time, "cell"])
-    return _within(candidates, radius_km)
+    visits = _visits(partners, [time])
+    if isinstance(visits.schema["cell"].dataType, StructType):
+        visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), "cell.shard")))
+        visits = visits.withColumn("cell", F.struct("cell.cell", "shard")).drop("shard")
+    return _within(points.drop("reach").hint("merge").join(visits, [time, "cell"]), radius_km)
 
 
 def on_linking_grid(points: DataFrame, radius_km: float) -> DataFrame:
@@ -94,11 +128,12 @@ def linking_edges(
     led = materialize(join_aggregate(points, leaders, [*same, "cell"]))
     sites = led.select(*same, *POSITION, "cell", "reach", "leader").distinct()
     # Of two touching cells, only one needs to look at the other.
-    partners = sites.withColumn("reach", F.filter("reach", lambda cell: cell > F.col("cell")))
+    sites = sites.withColumn("reach", F.filter("reach", lambda cell: cell > F.col("cell")))
     if time:
-        touching = join_within_at(sites, partners, radius_km, time)
+        sites = with_crowds_split(sites, same)
+        touching = join_within_at(sites, sites, radius_km, time)
     else:
-        touching = join_within(sites, partners, radius_km)
+        touching = join_within(sites, sites, radius_km)
     inside = led.select(F.col(node).alias("a"), F.col("leader").alias("b"))
     return inside.union(touching.select("leader", "near.leader"))
 

@@ -1,18 +1,14 @@
 """Putting all cores to work on an input that is too small to be split."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Deal a file scan out over all cores if it would leave half of them idle.
+    """Deal a file scan out over all cores unless it has more splits than there are cores.
 
-    This pays before work that costs far more per row than a shuffle, such as parsing JSON. A scan
-    with enough splits of its own, which is any large one, is returned as it is.
+    This pays before work that costs far more per row than a shuffle, such as parsing JSON. Splits
+    that few can be smaller than a Parquet row group, and then most of them are empty. Any large
+    scan is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    if cores / 2 < splits < cores * 2:
-        # Splits this few can be smaller than a Parquet row group, and then most of them are empty.
-        splits = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores, by) if splits <= cores / 2 else scan
+    return scan.repartition(cores, by) if scan.rdd.getNumPartitions() <= cores else scan

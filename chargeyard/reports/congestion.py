@@ -8,7 +8,13 @@ from chargeyard.functions.numbers import zero_if_null
 from chargeyard.models import SLOT, SLOT_KEY
 from chargeyard.models.spatial import NEIGHBOR_RADIUS_KM, is_saturated, located
 from chargeyard.operators.components import connected_components
-from chargeyard.operators.proximity import join_within_at, linking_edges, on_grid, on_linking_grid
+from chargeyard.operators.proximity import (
+    join_within_at,
+    linking_edges,
+    on_grid,
+    on_linking_grid,
+    with_crowds_split,
+)
 from chargeyard.sources.scratch import materialize
 
 _PAIR = ["focal_station_id", "neighbor_station_id"]
@@ -33,7 +39,7 @@ def overflow_spillover(
         .where("saturated_rows > 0")
     )
 
-    placed = loads.join(on_grid(located(stations), radius_km), "station_id")
+    placed = loads.join(with_crowds_split(on_grid(located(stations), radius_km)), "station_id")
     causes = placed.withColumn(SLOT, add_minutes(SLOT, SLOT_MINUTES))
     tenths = F.rint(F.col("near.utilization_pct") * 10)
     sums = []

@@ -12,7 +12,9 @@ from chargeyard.models.enrichment import with_station
 from chargeyard.models.sessions import SESSION
 from chargeyard.models.staging import HEARTBEAT
 from chargeyard.models.utilization import power_readings
+from chargeyard.operators.groups import join_aggregate
 from chargeyard.operators.running import with_running_total
+from chargeyard.sources.scratch import materialize
 
 GHOST_MINUTES = 60
 
@@ -26,10 +28,18 @@ def ghost_episodes(events: DataFrame, shortest_minutes: float = GHOST_MINUTES) -
         (F.col("power_kw") != 0).cast("int").alias("draws"),
         "charger_id",
     )
+    readings = materialize(readings.dropna(subset=["session_id", "draws"]))
+    zero_span = F.max(epoch_micros("event_timestamp")) - F.min(epoch_micros("event_timestamp"))
+    suspects = (
+        readings.where("draws = 0")
+        .groupBy(*SESSION)
+        .agg((zero_span / MICROS_PER_MINUTE).alias("minutes"))
+        .where(F.col("minutes") >= shortest_minutes)
+    )
     order = [*SESSION, "event_timestamp", "is_heartbeat"]
     # Zero readings belong to one run exactly if no reading with power lies between them.
     runs = with_running_total(
-        readings.dropna(subset=["session_id", "draws"]), order, F.col("draws"), "run"
+        join_aggregate(readings, suspects, SESSION), order, F.col("draws"), "run"
     )
     elapsed = epoch_micros("episode_end") - epoch_micros("episode_start")
     return (

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from chargeyard.plans.catalog import STORED_MODELS
 from chargeyard.plans.warehouse import Warehouse, open_tables
 from chargeyard.queries import dashboards, quality
 from chargeyard.reports import alternatives, coverage
-from tests.support import plan_of, values
+from tests.records import END, START, Network, at, event, station
+from tests.support import assert_same_rows, plan_of, values
 
 
 @contextmanager
@@ -122,3 +124,25 @@ def test_a_crowd_on_one_spot_costs_no_pairs(spark):
     assert coverage.isolated_stations(stations).isEmpty()
     free = alternatives.free_alternatives(slots, stations)
     assert values(free, "free_neighbors", "alternative_station_id") == [(crowd - 1, "0")]
+
+
+def rows_per_task(spark, rows) -> list[int]:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return values(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+def test_a_crowded_session_is_paired_in_several_tasks(spark):
+    starts = [event(at("10:00") + timedelta(seconds=n), START) for n in range(3000)]
+    ends = [event(at(f"12:0{n}"), END) for n in range(5)]
+    pairs = rows_per_task(spark, Network(starts + ends).tables(spark)["completed_sessions"])
+    assert sum(pairs) == 15_000 and max(pairs) < 10_000
+
+
+def test_a_dense_cell_in_one_slot_is_spread_with_the_same_rows(spark, monkeypatch):
+    stations = [station(str(n), 10 + n % 40 * 1e-3, 20 + n // 40 * 1e-4) for n in range(2000)]
+    events = [event(at("10:00"), station=str(n), power=n % 100) for n in range(2000)]
+    tables = Network(events, stations).tables(spark)
+    split = tables["spatial_demand"]
+    assert len(rows_per_task(spark, split)) > 2
+    monkeypatch.setattr("chargeyard.operators.proximity.has_crowd", lambda *_: False)
+    assert_same_rows(split, tables["spatial_demand"])
