@@ -2,8 +2,12 @@
 
 The boosted model needs the previous slot and the neighbors' current load, which nobody knows a day
 ahead, and it has never seen an idle slot. This forecast is a seasonal profile instead: a station's
-mean for the hour and kind of day, idle slots counting as 0. A few weeks give few samples per hour,
-so the mean is drawn toward the station's overall level times the daily shape of its kind.
+mean for the hour and kind of day over all its history, idle slots counting as 0 and older days
+counting less. The mean is drawn toward the station's overall level times the daily shape of its kind:
+far where the station's own days before the origin disagree, and hardly at all where they agree.
+
+Being a mean, it exceeds the overload limit only where overloads are the rule. Those that come by
+chance are not foreseen, as ``day_ahead_accuracy`` shows.
 """
 
 from datetime import datetime
@@ -17,79 +21,108 @@ from chargeyard.functions.clock import (
     SLOT_MINUTES,
     SLOTS_PER_DAY,
     SLOTS_PER_HOUR,
-    SLOTS_PER_WEEK,
     add_minutes,
     calendar_columns,
     interval_number,
     moment,
 )
-from chargeyard.functions.numbers import zero_if_null
+from chargeyard.functions.numbers import stable_sum, zero_if_null
 from chargeyard.models import SLOT, SLOT_KEY
 from chargeyard.models.enrichment import with_station
 from chargeyard.operators.subtotals import by_scope
 from chargeyard.sources.scratch import materialize
 
 OVERLOADED_ABOVE_PCT = 80
-PROFILE_WEEKS = 4
-
-# The shape of a kind of station weighs as much as this many of a station's own slots.
-PRIOR_SLOTS = 160
+HALF_LIFE_DAYS = 56
 
-_PROFILE_SLOTS = PROFILE_WEEKS * SLOTS_PER_WEEK
 _SEASON = ["hour_of_day", "is_weekend"]
+_HOURS = 24
 
 
-def _season_slots() -> Column:
-    """How many slots of the profile's weeks fall in the row's hour and kind of day."""
-    return F.when(F.col("is_weekend"), 2).otherwise(5) * PROFILE_WEEKS * SLOTS_PER_HOUR
+def _share_of_days() -> Column:
+    return F.when(F.col("is_weekend"), 2 / 7).otherwise(5 / 7)
 
 
-def _seasonal_load(utilization: DataFrame, stations: DataFrame, origin: datetime) -> DataFrame:
-    """Per station and season, the recent load in tenths of a point and the oldest row's age."""
-    age = interval_number(moment(origin)) - interval_number(SLOT)
-    load = F.col("utilization_pct")
-    tenths = F.when((age <= _PROFILE_SLOTS) & (load > 0), F.rint(load * 10)).otherwise(0.0)
+def _seasonal_load(
+    utilization: DataFrame, stations: DataFrame, origin: datetime, decay: float
+) -> DataFrame:
+    """Per station and season, the weighted sums of its hourly loads and of their squares."""
+    age = F.floor((interval_number(moment(origin)) - interval_number(SLOT) - 1) / SLOTS_PER_DAY)
+    weighted = F.pow(decay, "age") * F.col("load")
     seasons = (
-        utilization.where(F.col(SLOT) < moment(origin))
+        utilization.where((F.col(SLOT) < moment(origin)) & F.col("utilization_pct").isNotNull())
+        .groupBy("station_id", *_SEASON, age.alias("age"))
+        .agg((stable_sum(F.greatest("utilization_pct", F.lit(0.0))) / SLOTS_PER_HOUR).alias("load"))
         .groupBy("station_id", *_SEASON)
-        .agg(F.sum(tenths).alias("load"), F.max(F.when(load.isNotNull(), age)).alias("age"))
-        .dropna(subset="age")
+        .agg(
+            stable_sum(weighted).alias("load"),
+            stable_sum(weighted * F.col("load")).alias("squares"),
+            F.max("age").alias("age"),
+        )
     )
     return with_station(seasons, stations, "station_type").fillna({"station_type": ""})
 
 
-def day_ahead_forecast(utilization: DataFrame, stations: DataFrame, origin: datetime) -> DataFrame:
-    """Forecast the 96 slots from ``origin`` on, from nothing but the slots before it."""
-    if origin.minute % SLOT_MINUTES or origin.second or origin.microsecond:
-        raise ValueError(f"{origin} is not the start of a slot")
-    seasons = materialize(_seasonal_load(utilization, stations, origin))
-    # A station younger than the profile has lived through only a part of its slots.
-    lived = F.least(F.greatest(F.max("age"), F.lit(SLOTS_PER_DAY)) / _PROFILE_SLOTS, F.lit(1.0))
+def _profiles(seasons: DataFrame, decay: float) -> DataFrame:
+    """The expected load of every station in every season."""
+    days = (1 - F.pow(decay, F.max("age") + 1)) / (1 - decay)
     levels = seasons.groupBy("station_id", "station_type").agg(
-        lived.alias("lived"), (F.sum("load") / (lived * _PROFILE_SLOTS)).alias("level")
+        days.alias("days"), (stable_sum("load") / (days * _HOURS)).alias("level")
     )
-    kind_mean = F.sum("load").over(Window.partitionBy("station_type")) / _PROFILE_SLOTS
-    shape = F.try_divide(F.col("load") / _season_slots(), kind_mean)
+    kind_mean = F.sum("load").over(Window.partitionBy("station_type")) / _HOURS
+    shape = F.try_divide(F.col("load") / _share_of_days(), kind_mean)
     shapes = (
         seasons.groupBy("station_type", *_SEASON)
-        .agg(F.sum("load").alias("load"))
+        .agg(F.rint(stable_sum("load") * 1024).alias("load"))
         .select("station_type", *_SEASON, shape.alias("shape"))
     )
 
-    coming = (
-        levels.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(SLOTS_PER_DAY))))
-        .withColumn(SLOT, add_minutes(moment(origin), (F.col("horizon") - 1) * SLOT_MINUTES))
-        .withColumns(calendar_columns(SLOT))
+    samples = F.greatest(F.col("days") * _share_of_days(), F.lit(1.0))
+    own, prior = zero_if_null("load") / samples, F.col("level") * zero_if_null("shape")
+    spread = F.greatest(zero_if_null("squares") / samples - own * own, F.lit(0.0))
+    # As if one more day had been either idle or full, so that a few calm days prove nothing.
+    doubt = F.greatest(prior * (100 - prior), F.lit(1.0))
+    noise = (spread + doubt / samples) / samples
+    whole_station = (
+        Window.partitionBy("station_id")
+        .orderBy(*_SEASON)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    # How far the station really departs from its kind: what the noise does not account for.
+    departure = F.avg(F.pow(F.col("own") - F.col("prior"), 2) - F.col("noise")).over(whole_station)
+    trust = 1 - F.col("noise") / (F.greatest(departure, F.lit(0.0)) + F.col("noise"))
+    expected = F.least(F.col("prior") + trust * (F.col("own") - F.col("prior")), F.lit(100.0))
+    return (
+        levels.withColumn("hour_of_day", F.explode(F.lit(list(range(_HOURS)))))
+        .withColumn("is_weekend", F.explode(F.lit([False, True])))
         .join(shapes, ["station_type", *_SEASON], "left")
-        .join(seasons.select("station_id", *_SEASON, "load"), ["station_id", *_SEASON], "left")
+        .join(seasons.drop("station_type"), ["station_id", *_SEASON], "left")
+        .withColumns({"own": own, "prior": prior, "noise": noise})
+        .select("station_id", *_SEASON, expected.alias(PREDICTION))
     )
-    prior = F.col("level") * zero_if_null("shape")
-    blend = (zero_if_null("load") + prior * PRIOR_SLOTS) / (
-        F.col("lived") * _season_slots() + PRIOR_SLOTS
+
+
+def day_ahead_forecast(
+    utilization: DataFrame,
+    stations: DataFrame,
+    origin: datetime,
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> DataFrame:
+    """Forecast the 96 slots from ``origin`` on, from nothing but the slots before it."""
+    if origin.minute % SLOT_MINUTES or origin.second or origin.microsecond:
+        raise ValueError(f"{origin} is not the start of a slot")
+    decay = 0.5 ** (1 / half_life_days)
+    profiles = _profiles(materialize(_seasonal_load(utilization, stations, origin, decay)), decay)
+    slot_of_day = F.col("hour_of_day") * SLOTS_PER_HOUR + F.col("quarter")
+    first = (origin.hour * 60 + origin.minute) // SLOT_MINUTES
+    return (
+        profiles.withColumn("quarter", F.explode(F.lit(list(range(SLOTS_PER_HOUR)))))
+        .withColumn("horizon", F.pmod(slot_of_day - first, SLOTS_PER_DAY) + 1)
+        .withColumn(SLOT, add_minutes(moment(origin), (F.col("horizon") - 1) * SLOT_MINUTES))
+        .where(F.col("is_weekend") == calendar_columns(SLOT)["is_weekend"])
+        .select(*SLOT_KEY, "horizon", PREDICTION)
+        .withColumn("is_overloaded", F.col(PREDICTION) > OVERLOADED_ABOVE_PCT)
     )
-    in_points = F.least(blend / 10, F.lit(100.0))
-    forecast = coming.select(*SLOT_KEY, "horizon", in_points.alias(PREDICTION))
-    return forecast.withColumn("is_overloaded", F.col(PREDICTION) > OVERLOADED_ABOVE_PCT)
 
 
 def day_ahead_accuracy(forecast: DataFrame, utilization: DataFrame) -> DataFrame:
@@ -103,10 +136,15 @@ def day_ahead_accuracy(forecast: DataFrame, utilization: DataFrame) -> DataFrame
         {"actual": actual, "idle": F.lit(0.0), "hour_of_day": F.hour(SLOT)}
     )
     errors = error_measures(PREDICTION, "actual")
+    foreseen, happened = F.col("is_overloaded"), F.col("actual") > OVERLOADED_ABOVE_PCT
+    right = F.count_if(foreseen & happened)
     measures = [
         F.count("actual").alias("compared_slots"),
         errors["mae"].alias("mae"),
         errors["rmse"].alias("rmse"),
         error_measures("idle", "actual")["rmse"].alias("all_idle_rmse"),
+        F.count_if(happened).alias("overloaded_slots"),
+        F.try_divide(right, F.count_if(foreseen & happened.isNotNull())).alias("overload_precision"),
+        F.try_divide(right, F.count_if(happened)).alias("overload_recall"),
     ]
     return by_scope(compared, {"hour": ["hour_of_day"], "day": []}, measures)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from chargeyard.sources.scratch import checkpoint
 
 VECTOR = "_features"
 
+# Every level of every tree is a Spark job, so tasks are kept well filled.
+ROWS_PER_TASK = 50_000
+
 _CATEGORY_CODES = {name: f"_{name}_code" for name in CATEGORICAL_FEATURES}
 
 
@@ -38,6 +41,8 @@ class Boosting:
     # Stop at the first tree that cuts the held-out squared error by less than this fraction.
     # None grows all the trees.
     least_gain: float | None = 1e-4
+    # Instead, stop after so many trees without a lower held-out absolute error, and keep the best.
+    patience: int | None = None
     seed: int = 42
 
 
@@ -76,9 +81,39 @@ class Forecaster:
         return scored.select(*rows.columns, F.col("_prediction").alias(name))
 
 
-def _partitions_for(rows: int) -> int:
-    """Every level of every tree is a Spark job, so tasks are kept few and well filled."""
-    return max(1, min(math.ceil(rows / 25_000), 64), math.ceil(rows / 500_000))
+def _categories(rows: DataFrame, most: int) -> StringIndexerModel:
+    """Codes for each categorical feature's commonest values; all others share one more."""
+    labels = [
+        rows.groupBy(name).count().dropna().orderBy(F.desc("count"), name).take(most)
+        for name in _CATEGORY_CODES
+    ]
+    return StringIndexerModel.from_arrays_of_labels(
+        [sorted(value for value, _ in counted) or [""] for counted in labels],
+        inputCols=list(_CATEGORY_CODES),
+        outputCols=list(_CATEGORY_CODES.values()),
+        handleInvalid="keep",
+    )
+
+
+def best_tree_count(errors: Sequence[float], patience: int) -> int:
+    """How many trees gave the least error before ``patience`` more in a row failed to lower it."""
+    best = 0
+    for tree, error in enumerate(errors):
+        if tree - best <= patience and error < errors[best]:
+            best = tree
+    return best + 1
+
+
+def _fit_patiently(learner: GBTRegressor, rows: DataFrame, boosting: Boosting) -> GBTRegressionModel:
+    """Spark can neither wait for a better tree nor add to a model. But its seed makes a longer fit
+    begin with the same trees, so longer ones are tried until the patience runs out within one."""
+    grown, best = 0, 1
+    while grown < min(best + boosting.patience, boosting.trees):
+        grown = min(2 * (best + boosting.patience), boosting.trees)
+        model = learner.setMaxIter(grown).fit(rows.where(~F.col(IS_TEST)))
+        errors = model.evaluateEachIteration(rows.where(IS_TEST), "absolute")
+        best = best_tree_count(errors, boosting.patience)
+    return model if best == grown else learner.setMaxIter(best).fit(rows.where(~F.col(IS_TEST)))
 
 
 def fit(
@@ -93,16 +128,11 @@ def fit(
         return Forecaster(features=features)
     # Row sampling goes by position, so the same rows in the same order give the same model.
     ordered = checkpoint(
-        rows.repartition(_partitions_for(train_rows), *SLOT_KEY)
+        rows.repartition(math.ceil(train_rows / ROWS_PER_TASK), *SLOT_KEY)
         .sortWithinPartitions(*SLOT_KEY)
         .select(TARGET, IS_TEST, *features)
     )
-    categories = StringIndexer(
-        inputCols=list(_CATEGORY_CODES),
-        outputCols=list(_CATEGORY_CODES.values()),
-        stringOrderType="alphabetAsc",
-        handleInvalid="keep",
-    ).fit(ordered.where(~F.col(IS_TEST)))
+    categories = _categories(ordered.where(~F.col(IS_TEST)), boosting.bins - 1)
     assembler = VectorAssembler(
         inputCols=[_CATEGORY_CODES.get(name, name) for name in features], outputCol=VECTOR
     )
@@ -116,13 +146,17 @@ def fit(
         stepSize=boosting.learning_rate,
         subsamplingRate=boosting.row_share,
         featureSubsetStrategy=str(boosting.feature_share),
-        maxBins=max(boosting.bins, *(len(labels) + 1 for labels in categories.labelsArray)),
+        maxBins=boosting.bins,
         minInstancesPerNode=boosting.leaf_rows,
         seed=boosting.seed,
     )
-    if test_rows and boosting.least_gain is not None:
-        learner.setParams(validationIndicatorCol=IS_TEST, validationTol=boosting.least_gain)
-    trees = learner.fit(assembler.transform(categories.transform(ordered)))
+    vectors = assembler.transform(categories.transform(ordered))
+    if test_rows and boosting.patience:
+        trees = _fit_patiently(learner, vectors, boosting)
+    else:
+        if test_rows and boosting.least_gain is not None:
+            learner.setParams(validationIndicatorCol=IS_TEST, validationTol=boosting.least_gain)
+        trees = learner.fit(vectors)
     return Forecaster(PipelineModel([categories, assembler, trees]), features)
 
 

@@ -126,12 +126,19 @@ def write_predictions(
 ) -> DataFrame:
     """Log predictions with 80% intervals for every station's latest slots.
 
-    A run is logged once. Unless it is named, it is known by its day and its model.
+    A run is logged once. Unless it is named, it is known by the feature rows that it scores, so a
+    retry at any later time adds nothing and new rows make a new run. A model that has to be trained
+    first is kept in ``output_dir``.
     """
-    model, dataset = _model_and_dataset(spark, data_dir, model_dir)
-    table, now = prediction_table(Warehouse(spark, output_dir)), utc_now()
-    run_id = run_id or f"{now:%Y%m%d}-{model.version}"
-    return scoring.append_predictions(model, dataset, table, now, run_id)
+    tables, output = open_tables(spark, data_dir), Warehouse(spark, output_dir)
+    if output_dir and not model_dir and not model_store(Warehouse(spark, data_dir)).has_model:
+        model_dir = model_store(output).folder.path
+    model = saved_model(tables, data_dir, model_dir)
+    recent = materialize(scoring.recent_rows(tables[_DATASET]))
+    if run_id is None:
+        digest = recent.agg(F.bit_xor(F.xxhash64(*recent.columns))).first()[0] or 0
+        run_id = f"rows-{digest % 2**64:016x}"
+    return scoring.append_predictions(model, recent, prediction_table(output), utc_now(), run_id)
 
 
 def predict_station_utilization(

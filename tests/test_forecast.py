@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargeyard.forecast import PREDICTION, day_ahead, explain, training
 from chargeyard.forecast.dataset import IS_TEST, labelled_rows, split_by_time
-from chargeyard.forecast.model import Boosting, Forecaster, ModelStore, fit
+from chargeyard.forecast.model import Boosting, Forecaster, ModelStore, best_tree_count, fit
 from chargeyard.forecast.shapley import Node, shapley_values
 from chargeyard.functions.clock import moment
 from chargeyard.models import SLOT, SLOT_KEY
@@ -203,8 +203,55 @@ def test_attributions_add_up_to_the_prediction(trained, run):
     assert run(forecasts.attribution_summary).feature[0] == FEATURES[0]
 
 
-def test_the_ablation_compares_two_models_on_one_split(dataset):
-    full, plain = training.spatial_ablation(dataset, QUICK).orderBy("variant").collect()
+def test_patience_keeps_the_trees_up_to_the_best(dataset):
+    assert best_tree_count([5, 4, 6, 6, 3, 9], patience=3) == 5
+    assert best_tree_count([5, 4, 6, 4, 3, 9], patience=2) == 2
+    rows = split_by_time(labelled_rows(dataset))
+    hasty = Boosting(trees=12, learning_rate=0.7, least_gain=None)
+    errors = fit(rows, boosting=hasty)
+    errors = errors.trees.evaluateEachIteration(errors.vectorize(rows.where(IS_TEST)), "absolute")
+    kept = fit(rows, boosting=replace(hasty, patience=2)).trees.getNumTrees
+    assert kept == best_tree_count(errors, patience=2) < 12
+
+
+def test_predictions_are_logged_once_for_each_state_of_the_input(spark, tmp_path, monkeypatch):
+    def readings(day: int) -> list[dict]:
+        return [event(at(f"{hour:02d}:00", day), power=hour) for hour in range(20)]
+
+    raw_dir, output = Network(readings(1), [station("A")]).write(tmp_path / "raw"), tmp_path / "out"
+
+    def logged_after_a_run_on(day: int) -> int:
+        monkeypatch.setattr(forecasts, "utc_now", lambda: at("02:00", day))
+        monkeypatch.setattr(forecasts, "application_folder", lambda _: str(tmp_path / f"app{day}"))
+        forecasts.write_predictions(spark, raw_dir, str(output))
+        return open_tables(spark, str(output))["fact_predictions_raw"].count()
+
+    assert logged_after_a_run_on(2) == logged_after_a_run_on(3) == 16
+    add_file(raw_dir, "raw_charger_sessions", readings(3))
+    assert logged_after_a_run_on(4) == 16 + 36
+
+
+def test_a_backtested_day_beats_the_last_value(spark, sample_warehouse):
+    (day,) = forecasts.forecast_backtest(spark, sample_warehouse, days=1).collect()
+    assert day.rmse < day.baseline_rmse
+
+
+def test_a_daily_overload_is_foreseen_and_old_history_counts(spark):
+    evenings = [at(f"18:{minute:02d}", day) for day in range(1, 31) for minute in (0, 15, 30, 45)]
+    events = [event(time, station="busy", power=100) for time in evenings]
+    events += [event(at(f"{day % 24:02d}:00", day), station="calm") for day in range(1, 30)]
+    events.append(event(FORECAST_ORIGIN - timedelta(weeks=5), station="dormant", power=50))
+    tables = Network(events, [station(name) for name in ("busy", "calm", "dormant")]).tables(spark)
+    slots = tables.reusable("station_utilization")
+    forecast = day_ahead.day_ahead_forecast(slots, tables["dim_station"], FORECAST_ORIGIN)
+    assert max(values(forecast.where("station_id = 'dormant'"), PREDICTION)) > 0
+    day = day_ahead.day_ahead_accuracy(forecast, slots).where("scope = 'day'").first()
+    assert (day.overloaded_slots, day.overload_precision, day.overload_recall) == (4, 1, 1)
+
+
+def test_the_ablation_compares_two_models_on_one_split(spark, sample_warehouse):
+    compared = forecasts.spatial_feature_ablation(spark, sample_warehouse)
+    full, plain = compared.orderBy("variant").collect()
     assert (full.feature_count, plain.feature_count, plain.mape_gain_points) == (26, 18, 0)
     assert (full.train_rows, full.test_rows) == (plain.train_rows, plain.test_rows)
     assert full.mape_gain_points == plain.mape_pct - full.mape_pct
