@@ -6,24 +6,27 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargeyard.plans.backlog import carry_backlog
 from chargeyard.plans.build import build_warehouse
 from chargeyard.plans.catalog import STORED_MODELS
 from chargeyard.plans.daily import DailyRun, model_store, report_table
 from chargeyard.plans.nightly import catch_up
-from chargeyard.plans.warehouse import Warehouse, open_tables
+from chargeyard.plans.warehouse import Warehouse
 from chargeyard.quality.data_tests import failed_tests, run_data_tests
 from chargeyard.queries import forecasts
 from chargeyard.queries.lookup import duration, named_queries, read_parameters
 from chargeyard.session import start_session
-from chargeyard.sources.raw import RawTables
+from chargeyard.sources import feed_files
+from chargeyard.sources.raw import ACKNOWLEDGEMENTS, RawTables
 from chargeyard.sources.registry import load_registry
-from chargeyard.streaming import feed_files, topic
+from chargeyard.streaming import topic
 from chargeyard.streaming.live_tables import LiveTables
+from chargeyard.streaming.lookups import open_lookups
 
 _SHOWN_ROWS = 50
 
@@ -33,6 +36,7 @@ _ARGUMENTS = {
     "warehouse_dir": {"help": "folder of the built tables"},
     "data_dir": {"help": "folder of the raw tables or of a built warehouse"},
     "csv_path": {"help": "the registry as CSV with a header line"},
+    "backlog_dir": {"help": "folder that holds charger_messages.parquet"},
     "landing_dir": {"help": "folder in which the feeds' files land"},
     "name": {"help": "one of the names that 'list' prints", "metavar": "name"},
     "statement": {"help": "Spark SQL over the warehouse's tables"},
@@ -46,8 +50,8 @@ _ARGUMENTS = {
     "--days": {"type": int, "help": "length of the date dimension"},
     "--period-hours": {"type": int, "help": "length of a table partition"},
     "--until": {"type": datetime.fromisoformat, "help": "leave rows loaded from then on for later"},
-    "--overlap": {"type": duration, "default": timedelta(0), "help": "take this much again"},
-    "--defer-before": {"type": datetime.fromisoformat, "help": "leave older rows to a later load"},
+    "--acknowledged": {"action": "store_true", "help": "also apply the operators' log of actions"},
+    "--batch-limit": {"type": int, "default": topic.BATCH_LIMIT, "help": "messages in a batch"},
     "--as-of": {"type": datetime.fromisoformat, "required": True, "help": "the run's time in UTC"},
     "--retry-wait": {"type": duration, "default": DailyRun.retry_wait},
     "--allowance": {"type": duration, "help": "set aside rows that come later than this"},
@@ -94,27 +98,39 @@ def _load_registry(spark: SparkSession, args: Namespace) -> None:
     print(f"{load_registry(spark, args.csv_path, args.raw_dir).count()} stations loaded")
 
 
-@_command("load-feeds", "landing_dir", "raw_dir", "--every")
+@_command("load-feeds", "landing_dir", "raw_dir")
 def _load_feeds(spark: SparkSession, args: Namespace) -> None:
     """Load new weather and price files, and list those that were refused."""
     raw = RawTables(spark, args.raw_dir)
-    feed_files.start_feed_loader(args.landing_dir, raw, args.every).awaitTermination()
-    _deliver(feed_files.refused_files(args.landing_dir, raw).select("file_path", "reason"))
+    feed_files.load_new_files(args.landing_dir, raw)
+    _deliver(feed_files.refused_files(raw).select("file_path", "reason"))
 
 
-@_command("ingest", "raw_dir", "--backlog", "--kafka", "--every")
+@_command("ingest", "raw_dir", "--backlog", "--kafka", "--every", "--batch-limit")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Land charger messages, from Kafka or from a stored backlog, in the raw table."""
-    if bool(args.backlog) == bool(args.kafka):
-        raise SystemExit("give either --backlog or --kafka")
+    if bool(args.backlog) == bool(args.kafka) or (args.backlog and args.every):
+        raise SystemExit("give either --backlog, or --kafka with or without --every")
+    target = RawTables(spark, args.raw_dir)
     if args.kafka:
-        source, messages = f"kafka-{args.kafka[1]}", topic.read_kafka(spark, *args.kafka)
+        source = f"kafka-{args.kafka[1]}"
+        messages = topic.read_kafka(spark, *args.kafka, args.batch_limit)
     else:
-        source, messages = "backlog", RawTables(spark, args.backlog).stream("charger_messages")
-    target = RawTables(spark, args.raw_dir)
+        source, stored = "backlog", RawTables(spark, args.backlog).stream("charger_messages")
+        messages = topic.in_batches(stored, target, args.batch_limit, source)
     topic.start_ingest(messages, target, args.every, source).awaitTermination()
 
 
+@_command("carry", "backlog_dir", "landing_dir", "raw_dir", "warehouse_dir", "--batch-limit")
+def _carry(spark: SparkSession, args: Namespace) -> None:
+    """Land the waiting messages and feed files, and merge them into all tables."""
+    messages = RawTables(spark, args.backlog_dir).stream("charger_messages")
+    raw, warehouse = RawTables(spark, args.raw_dir), _warehouse(spark, args)
+    load = carry_backlog(messages, args.landing_dir, raw, warehouse, args.batch_limit)
+    print(f"load {load.number} applied")
+    _deliver(feed_files.refused_files(raw).select("file_path", "reason"))
+
+
 @_command("build", "raw_dir", "warehouse_dir", "--tables", "--screened", *_SETTINGS)
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build the warehouse from all raw rows."""
@@ -125,14 +141,17 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "catch-up",
-    *("raw_dir", "warehouse_dir", "--tables", "--until", "--overlap", "--defer-before"),
+    *("raw_dir", "warehouse_dir", "--tables", "--until", "--screened", "--acknowledged"),
     *_SETTINGS,
 )
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Merge the raw rows that have not been processed yet."""
+    """Merge the raw rows that have not been processed yet, and any change of the registry."""
     raw, warehouse = RawTables(spark, args.raw_dir), _warehouse(spark, args)
-    load = catch_up(raw, warehouse, args.tables, args.until, args.overlap, args.defer_before)
+    actions = raw[ACKNOWLEDGEMENTS] if args.acknowledged else None
+    load = catch_up(raw, warehouse, args.tables, args.until, args.screened, acknowledgements=actions)
     print(f"load {load.number} applied")
+    if (changes := warehouse.registry_changes()).has(load.number):
+        _deliver(changes.read(load.number).select("station_id", "change"))
 
 
 @_command(
@@ -143,8 +162,9 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from the raw charger rows, in a warehouse of the stream's own."""
     events = RawTables(spark, args.raw_dir).stream("raw_charger_sessions", args.files_per_batch)
-    lookups = partial(open_tables, spark, args.raw_dir)
-    live = LiveTables(_warehouse(spark, args), args.tables, lookups, args.allowance)
+    warehouse = _warehouse(spark, args)
+    lookups = partial(open_lookups, args.raw_dir, warehouse)
+    live = LiveTables(warehouse, args.tables, lookups, args.allowance)
     live.start(events, args.every).awaitTermination()
 
 
@@ -172,7 +192,7 @@ def _train(spark: SparkSession, args: Namespace) -> bool:
 
 @_command("predict", "warehouse_dir")
 def _predict(spark: SparkSession, args: Namespace) -> None:
-    """Append today's predictions to the warehouse's prediction table."""
+    """Append predictions for the latest slots to the warehouse's prediction table."""
     models = model_store(_warehouse(spark, args)).folder.path
     written = forecasts.write_predictions(spark, args.warehouse_dir, args.warehouse_dir, models)
     print(f"{written.count()} predictions logged")

@@ -45,6 +45,10 @@ def _conditions() -> dict[str, Column]:
     }
 
 
+def may_overload() -> Column:
+    return F.col("utilization_pct") > OVERLOAD_PCT
+
+
 def anomaly_flags(utilization: DataFrame, demand: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per slot and rule that it meets, with all rules checked in one pass.
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeyard.functions.json_text import Member, with_members
@@ -14,6 +14,7 @@ from chargeyard.sources.raw import CONTENT, METADATA
 START, HEARTBEAT, END = EVENT_TYPES = ("SESSION_START", "HEARTBEAT", "SESSION_END")
 
 LOAD_TIME = "_kafka_timestamp"
+UNREADABLE = "unreadable"
 
 _CREATE_TIME = Member("CreateTime", "timestamp_ntz", LOAD_TIME)
 
@@ -49,17 +50,34 @@ class RecordKind:
         described = with_members(raw, METADATA, self.metadata)
         return with_members(described, CONTENT, self.content, valid="is_valid")
 
+    def _versions(self) -> list[str]:
+        """Times are nearly unique, so leading with them settles most sort comparisons at once."""
+        return list(dict.fromkeys([self.time_column, *self.key]))
+
+    def _staged(self, best: DataFrame, *extra: str) -> DataFrame:
+        defaults = {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
+        staged_id = surrogate_key(*self.key).alias(self.id_column)
+        return best.withColumns(defaults).select(staged_id, *self.columns, *extra)
+
     def winners(self, parsed: DataFrame, keep_text: bool = False) -> DataFrame:
         """The winning version of each key among the valid rows, with its id and defaults."""
-        # Times are nearly unique, so leading with them settles most sort comparisons at once.
-        group = dict.fromkeys([self.time_column, *self.key])
-        best = keep_highest(parsed.where("is_valid"), list(group), [*self.precedence, CONTENT])
-        defaults = {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
-        return best.withColumns(defaults).select(
-            surrogate_key(*self.key).alias(self.id_column),
-            *self.columns,
-            *([CONTENT] if keep_text else []),
+        best = keep_highest(parsed.where("is_valid"), self._versions(), [*self.precedence, CONTENT])
+        return self._staged(best, *([CONTENT] if keep_text else []))
+
+    def winners_and_unreadable(self, parsed: DataFrame, keep_text: bool = False) -> DataFrame:
+        """``winners``, and from the same pass every invalid row, packed into ``unreadable``."""
+        valid = F.col("is_valid")
+        marked = parsed.withColumns(
+            {
+                UNREADABLE: F.when(~valid, F.struct(CONTENT, METADATA, LOAD_TIME)),
+                # Of exact copies one may win, whereas copies of an invalid row tie and all stay.
+                "copy": F.when(valid, F.monotonically_increasing_id()),
+            }
         )
+        order = map(F.desc_nulls_last, [*self.precedence, CONTENT, "copy"])
+        place = F.rank().over(Window.partitionBy(*self._versions(), UNREADABLE).orderBy(*order))
+        best = marked.withColumn("place", place).where("place = 1")
+        return self._staged(best, *([CONTENT] if keep_text else []), UNREADABLE)
 
     def stage(self, raw: DataFrame) -> DataFrame:
         return self.winners(self.parse(raw))
@@ -131,12 +149,12 @@ def with_load_time(raw: DataFrame) -> DataFrame:
     return with_members(raw, METADATA, [_CREATE_TIME])
 
 
-def tally_invalid(parsed: DataFrame) -> DataFrame:
-    """The rows that are no JSON object, with their original text and number of ``copies``."""
-    invalid = parsed.where(~F.col("is_valid"))
+def tally(invalid: DataFrame) -> DataFrame:
+    """Rows that are no JSON object, with their original text and number of ``copies``."""
     return invalid.groupBy(CONTENT, METADATA, LOAD_TIME).agg(F.count("*").alias("copies"))
 
 
 def unreadable_rows(raw: DataFrame) -> DataFrame:
-    """``tally_invalid`` for a raw table, checking the syntax without extracting any member."""
-    return tally_invalid(with_load_time(with_members(raw, CONTENT, [], valid="is_valid")))
+    """The ``tally`` of a raw table, checking the syntax without extracting any member."""
+    checked = with_members(raw, CONTENT, [], valid="is_valid")
+    return tally(with_load_time(checked.where("NOT is_valid")))

@@ -5,35 +5,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chargeyard.models.staging import RECORD_KINDS, RecordKind, unreadable_rows
+from chargeyard.models.staging import RECORD_KINDS
 from chargeyard.plans.catalog import STORED_MODELS, Tables, build_order, stored_inputs
+from chargeyard.plans.deliveries import Advance
+from chargeyard.plans.flags import as_acknowledged
+from chargeyard.plans.intake import Intake
 from chargeyard.plans.steps import Step, run_steps
-from chargeyard.plans.warehouse import Upkeep, Warehouse, utc_now
-from chargeyard.quality.screening import SCREENED_MODELS, screen
-from chargeyard.sources.raw import RawTables
+from chargeyard.plans.warehouse import Upkeep, Warehouse
+from chargeyard.sources.raw import STATIONS, RawTables
 from chargeyard.sources.scratch import scratch_scope
 
+_KINDS = {kind.staged_table: kind for kind in RECORD_KINDS}
+
 
 def _begin_build(warehouse: Warehouse, upkeep: Upkeep) -> int:
     """Take the next load number. A stopped build is not resumed, but run again under a new one."""
     warehouse.refuse_upkeep(Upkeep.STREAMED)
     load_no = warehouse.last_load().get("load_no", 0) + 1
-    warehouse.record_load(upkeep=upkeep, load_no=load_no, horizon=utc_now().isoformat())
+    warehouse.record_load(upkeep=upkeep, load_no=load_no)
     return load_no
 
 
-def _run_with_quarantine(raw: RawTables, warehouse: Warehouse, steps: dict[str, Step]) -> None:
-    """Run the steps, and beside each one that stages a raw table, set its unreadable rows aside."""
-
-    def quarantine(kind: RecordKind) -> None:
-        warehouse.quarantine(kind).replace(unreadable_rows(raw[kind.raw_table]))
-
-    staged = [kind for kind in RECORD_KINDS if kind.staged_table in steps]
-    beside = {kind.raw_table: Step(partial(quarantine, kind)) for kind in staged}
-    with scratch_scope(raw.spark):
-        run_steps(raw.spark, steps | beside)
-
-
 def build_warehouse(
     raw: RawTables,
     warehouse: Warehouse,
@@ -45,31 +37,37 @@ def build_warehouse(
     With ``screened``, stations and staged rows that would fail a data test are set aside first.
     """
     names = build_order([*targets, "dim_station"] if screened else targets)
-    load_no = _begin_build(warehouse, Upkeep.SCREENED if screened else Upkeep.LOADED)
+    upkeep = Upkeep.SCREENED if screened else Upkeep.LOADED
+    intake = Intake(warehouse, _begin_build(warehouse, upkeep), screened)
+    sources = [kind.raw_table for name, kind in _KINDS.items() if name in names]
+    advances = {source: Advance.plan(raw.deliveries(source), {}, until=None) for source in sources}
 
     def write(name: str) -> None:
-        tables = warehouse.tables(raw)
-        rows = tables.derive(name)
-        if screened and name in SCREENED_MODELS:
-            rows, set_aside = screen(name, rows, tables)
-            warehouse.screened_out(name).replace(set_aside, load_no)
-        warehouse.table(name).replace(rows, load_no)
-
-    def inputs(name: str) -> set[str]:
-        # Events are screened against the stations that remain.
-        return {"dim_station"} if screened and name == "stg_sessions" else stored_inputs(name)
-
-    steps = {name: Step(partial(write, name), inputs(name)) for name in names}
-    _run_with_quarantine(raw, warehouse, steps)
+        if name == "dim_station":
+            intake.replace_stations(raw[STATIONS])
+        elif kind := _KINDS.get(name):
+            intake.replace_versions(kind, advances[kind.raw_table].parsed(raw, kind))
+            if screened:
+                intake.screen_all(name, intake.versions(name).read())
+        else:
+            rows = warehouse.tables().derive(name)
+            rows = as_acknowledged(warehouse, rows) if name == "anomaly_flags" else rows
+            warehouse.table(name).replace(rows, intake.load_no)
+
+    steps = {name: Step(partial(write, name), stored_inputs(name, screened)) for name in names}
+    with scratch_scope(raw.spark):
+        run_steps(raw.spark, steps)
+    taken = {source: advance.after for source, advance in advances.items()}
+    warehouse.record_load(upkeep=upkeep, load_no=intake.load_no, taken=taken)
 
 
 def build_table(raw: RawTables, warehouse: Warehouse, name: str) -> DataFrame:
     """Build one table straight from the raw rows, storing none of those in between."""
-    load_no = _begin_build(warehouse, Upkeep.LOADED)
-
-    def write() -> None:
-        rows = Tables(raw.spark, raw, settings=warehouse.settings).derive(name)
-        warehouse.table(name).replace(rows, load_no)
-
-    _run_with_quarantine(raw, warehouse, {name: Step(write)})
+    if name in _KINDS:
+        build_warehouse(raw, warehouse, [name])
+    else:
+        load_no = _begin_build(warehouse, Upkeep.LOADED)
+        with scratch_scope(raw.spark):
+            rows = Tables(raw.spark, raw, settings=warehouse.settings).derive(name)
+            warehouse.table(name).replace(rows, load_no)
     return warehouse.table(name).read()

@@ -29,7 +29,7 @@ class Settings:
 
     radius_km: float = spatial.NEIGHBOR_RADIUS_KM
     calendar: Calendar = Calendar()
-    # A load rewrites the periods it touches: days suit nightly loads, hours suit busy streams.
+    # A load reads the periods it touches: days suit nightly loads, hours suit busy streams.
     period_hours: int = 24
 
 
@@ -47,6 +47,10 @@ class Model:
     rereads: tuple[str, ...] = ()
     # A cheap test that all the raw events behind the model pass; the others need not be parsed.
     sieve: Callable[[], Column] | None = None
+    # The slots whose neighbor demand the model reads; unless it is stored, no other is derived.
+    demand_of: Callable[[], Column] | None = None
+    # Files are sorted by this column, so that a filter on it skips their other pages.
+    sorted_by: str | None = None
 
 
 LOOKUPS = ("dim_station", "stg_weather", "stg_grid_pricing")
@@ -117,6 +121,7 @@ MODELS = {
         key=SLOT_KEY,
         time_column=SLOT,
         rereads=("station_utilization",),
+        sorted_by="station_id",
     ),
     "anomaly_flags": Model(
         anomalies.anomaly_flags,
@@ -124,6 +129,7 @@ MODELS = {
         "marts",
         key=("anomaly_id",),
         time_column="detected_at",
+        demand_of=anomalies.may_overload,
         rereads=("station_utilization",),
     ),
     "ml_training_dataset": Model(
@@ -132,15 +138,17 @@ MODELS = {
         "ml_features",
         key=SLOT_KEY,
         time_column=SLOT,
+        sorted_by="station_id",
     ),
 }
 
 STORED_MODELS = tuple(name for name, model in MODELS.items() if model.layer)
 
 
-def stored_inputs(name: str) -> set[str]:
+def stored_inputs(name: str, screened: bool = False) -> set[str]:
     """The stored tables that a model reads, looking through views."""
-    found = set()
+    # Events are screened against the stations that remain.
+    found = {"dim_station"} if screened and name == EVENTS.staged_table else set()
     for source in MODELS[name].inputs:
         if source in STORED_MODELS:
             found.add(source)
@@ -196,6 +204,11 @@ class Tables:
         if model.sieve and self.get(EVENTS.staged_table) is None:
             sieved = {EVENTS.raw_table: self[EVENTS.raw_table].where(model.sieve())}
             tables = Tables(self.spark, sieved, self, settings=self.settings)
+        if model.demand_of and self.get("spatial_demand") is None:
+            slots, radius_km = self.reusable("station_utilization"), self.settings.radius_km
+            wanted = slots.where(model.demand_of())
+            demand = spatial.spatial_demand(slots, self["dim_station"], radius_km, only=wanted)
+            tables = Tables(self.spark, {"spatial_demand": demand}, self, settings=self.settings)
         inputs = [
             tables.reusable(source) if source in model.rereads else tables[source]
             for source in model.inputs

@@ -27,10 +27,19 @@ log = logging.getLogger(__name__)
 
 SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
 
+TRAINING_COLUMNS = ("trees", "rmse", "baseline_rmse")
+_STATUS_SCHEMA = """
+    task_no int, task string, status string, measure bigint, trees int, rmse double,
+    baseline_rmse double"""
+
 
 class Outcome(NamedTuple):
     status: str
     measure: int | None = None
+    # What a successful training reports.
+    trees: int | None = None
+    rmse: float | None = None
+    baseline_rmse: float | None = None
     error: str | None = None
 
 
@@ -65,10 +74,8 @@ class DailyRun:
     incremental: bool = False
     retry_wait: timedelta = timedelta(minutes=5)
     boosting: Boosting = Boosting()
-
-    def __post_init__(self) -> None:
-        if self.screened and self.incremental:
-            raise ValueError("screening looks at final versions only, so it needs a full build")
+    # An incremental night leaves the raw rows loaded from then on to a later one.
+    until: datetime | None = None
 
     def run(self) -> bool:
         """Run the tasks that have not yet succeeded for this night; say whether all now have."""
@@ -87,11 +94,10 @@ class DailyRun:
         recorded = self._journal().latest
         outcomes = [Outcome(**recorded.get(name, {"status": SKIPPED})) for name in self._tasks()]
         rows = [
-            (number, name, outcome.status, outcome.measure)
+            (number, name, *outcome[:-1])
             for number, (name, outcome) in enumerate(zip(self._tasks(), outcomes), start=1)
         ]
-        schema = "task_no int, task string, status string, measure bigint"
-        return literal_rows(self.raw.spark, rows, schema)
+        return literal_rows(self.raw.spark, rows, _STATUS_SCHEMA)
 
     @property
     def _run_id(self) -> str:
@@ -127,7 +133,7 @@ class DailyRun:
 
     def _build(self) -> Outcome:
         if self.incremental:
-            catch_up(self.raw, self.warehouse)
+            catch_up(self.raw, self.warehouse, until=self.until, screened=self.screened)
         else:
             build_warehouse(self.raw, self.warehouse, screened=self.screened)
         return Outcome(SUCCESS, self.warehouse.row_counts().groupBy().sum("row_count").first()[0])
@@ -141,7 +147,10 @@ class DailyRun:
     def _train(self) -> Outcome:
         dataset = self.warehouse.table("ml_training_dataset").read()
         model, _ = train_and_save(dataset, model_store(self.warehouse), self.boosting)
-        return _outcome(model.is_trained, model.metrics.get("train_rows", 0))
+        if not model.is_trained:
+            return Outcome(FAILED, 0)
+        rows, rmse, baseline = map(model.metrics.get, ("train_rows", "rmse", "baseline_rmse"))
+        return Outcome(SUCCESS, rows, model.trees.getNumTrees, rmse, baseline)
 
     def _predict(self) -> Outcome:
         written = append_predictions(

@@ -1,10 +1,12 @@
 """How far a change reaches in results that look back over each station's earlier rows."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargeyard.sources.files import Location
 from chargeyard.sources.scratch import materialize
 from chargeyard.sources.table import Table
 
@@ -29,16 +31,32 @@ class HistoryScope:
         return _within(rows, table, self.spans)
 
 
+def _row_counts(slots: Table) -> DataFrame:
+    """The rows of each station and period, from a table beside ``slots`` that follows its loads."""
+    location = Location(slots.location.spark, f"{slots.location}_counts")
+    table = Table(location, ["station_id", "counted"])
+
+    def count(periods: Collection[int] | None) -> DataFrame:
+        spans = slots.read(periods).groupBy("station_id", slots.period().alias("counted"))
+        return spans.agg(F.count("*").alias("rows"))
+
+    if table.exists and table.load_no == slots.load_no - 1:
+        redone = F.col("counted").isin(list(slots.changed_periods))
+        table.merge(count(slots.changed_periods), slots.load_no, within=lambda c: c.where(redone))
+    elif table.load_no != slots.load_no:
+        table.replace(count(None), slots.load_no)
+    return table.read().withColumnRenamed("counted", "period")
+
+
 def history_scope(slots: Table, changed: DataFrame, rows_back: int) -> HistoryScope:
     """The reach of changed rows of a slot table, for results that look ``rows_back`` rows back.
 
     A change spreads forward until that many rows have passed, and needs as many before it. A
-    station can be idle for any length of time, so the reach is found by counting its rows in every
-    period, which reads only the key columns.
+    station can be idle for any length of time, so the reach is found from its stored row counts.
     """
     span = ["station_id", slots.period().alias("period")]
     touched = changed.select(*span).distinct().withColumn("touched", F.lit(True))
-    counts = slots.read().groupBy(*span).agg(F.count("*").alias("rows"))
+    counts = _row_counts(slots).join(touched, "station_id", "left_semi")
 
     # A span holds its station's rows from number ``start`` up to ``end``.
     station = Window.partitionBy("station_id")
@@ -47,7 +65,8 @@ def history_scope(slots: Table, changed: DataFrame, rows_back: int) -> HistorySc
     since_change = start - F.max(F.when(F.col("touched"), end)).over(forward)
     until_change = F.min(F.when(F.col("touched"), start)).over(backward) - end
     reached = materialize(
-        counts.join(touched, _SPAN, "left")
+        counts.join(touched, _SPAN, "full")
+        .fillna({"rows": 0})
         .withColumn("end", F.sum("rows").over(forward))
         .withColumns({"redo": since_change < rows_back, "read": until_change < rows_back})
         .where("redo OR read")

@@ -1,4 +1,4 @@
-"""Applying one load of raw rows, so that every table equals a full build over all rows so far.
+"""Passing one load on from the staged tables, so that each equals a full build over all rows so far.
 
 Each table is brought up to date from the rows that the load changed in the tables before it, and is
 then stamped with the load's number. Running the same load again skips the stamped tables, which is
@@ -15,27 +15,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.functions.clock import interval_start
-from chargeyard.models import SLOT_KEY
+from chargeyard.models import SLOT, SLOT_KEY
+from chargeyard.models.enrichment import FEEDS
 from chargeyard.models.sessions import LONGEST_MINUTES, SESSION, session_boundaries
-from chargeyard.models.staging import RECORD_KINDS, RecordKind
-from chargeyard.models.utilization import power_readings
-from chargeyard.plans.catalog import MODELS, build_order, stored_inputs
-from chargeyard.plans.history import history_scope
+from chargeyard.models.spatial import located, spatial_demand
+from chargeyard.operators.proximity import on_grid
+from chargeyard.plans.catalog import build_order, stored_inputs
+from chargeyard.plans.flags import merge_flags
 from chargeyard.plans.steps import Step
 from chargeyard.plans.warehouse import Warehouse
-from chargeyard.sources.raw import CONTENT
 from chargeyard.sources.scratch import materialize
-from chargeyard.sources.table import LOAD_NO, Table, differs
+from chargeyard.sources.table import Selection, Table
 
-_KINDS = {kind.staged_table: kind for kind in RECORD_KINDS}
-_READINGS = ("stg_weather", "stg_grid_pricing")
 
+class Stale(NamedTuple):
+    """Stations whose registry rows changed, in their old and new versions, and the periods in which
+    they have events."""
 
-class Rows(NamedTuple):
-    """Part of a table, with periods that are known to hold all of it."""
+    stations: DataFrame
+    periods: Collection[int]
+
+    def rows_of(self, table: Table) -> DataFrame:
+        return table.read(self.periods).join(self.stations, "station_id", "left_semi")
+
+
+def _slot_key(time: str) -> list[Column]:
+    return [F.col("station_id"), interval_start(time).alias(SLOT)]
+
+
+@dataclass(frozen=True)
+class Reach:
+    """The stations and slots that a load affects, with periods that hold them all."""
+
+    slots: DataFrame
+    periods: set[int]
+
+    def __or__(self, other: "Reach") -> "Reach":
+        return Reach(self.slots.union(other.slots), self.periods | other.periods)
+
+    def selection(self, time: str = SLOT) -> Selection:
+        """Picks the rows whose station and time lie within reach; nulls match."""
+        reached = materialize(self.slots.select(F.struct(*SLOT_KEY).alias("reached")).distinct())
+        inside = F.struct(*_slot_key(time)) == F.col("reached")
+        return lambda rows: rows.join(reached, inside, "left_semi")
+
+
+class Redone(NamedTuple):
+    """Rows computed afresh for the stored ones that ``within`` picks from some periods."""
 
     rows: DataFrame
     periods: set[int]
+    within: Selection
 
 
 @dataclass(frozen=True)
@@ -46,20 +76,20 @@ class Load:
     number: int
     # Tables that are supplied from outside and taken not to change.
     given: Mapping[str, DataFrame] = field(default_factory=dict)
-    # Periods in which every row counts as changed, because a station in them has changed.
-    stale_periods: Collection[int] = ()
-    # Whether staging keeps the raw text: needed if versions that tie can come in different loads.
-    keep_text: bool = False
+    stale: Stale | None = None
+    screened: bool = False
 
     def steps(
         self,
         targets: Collection[str],
-        parsed: Callable[[RecordKind], DataFrame],
+        intake: Mapping[str, Callable[[], None]],
         extras: Iterable["Extra"] = (),
     ) -> dict[str, Step]:
-        """The work for the targets and the tables behind them; ``parsed`` gives the load's rows."""
+        """The work for the targets and the tables behind them; ``intake`` updates the first ones."""
         steps = {
-            name: Step(partial(self._update, name, parsed), stored_inputs(name))
+            name: Step(
+                intake.get(name, partial(self._update, name)), stored_inputs(name, self.screened)
+            )
             for name in build_order(targets, self.given)
         }
         for number, extra in enumerate(extras):
@@ -70,152 +100,122 @@ class Load:
         """Compute a model, with parts standing in for some of its inputs."""
         return self.warehouse.tables(inputs, self.given).derive(name)
 
+    def stations(self) -> DataFrame:
+        return self.warehouse.tables(self.given)["dim_station"]
+
     def readings(self, periods: Collection[int]) -> dict[str, DataFrame]:
         """The stored weather and prices of some periods, which is all that their rows can match."""
-        stored = [name for name in _READINGS if name not in self.given]
+        stored = {feed.kind.staged_table for feed in FEEDS}.difference(self.given)
         return {name: self.warehouse.table(name).read(periods) for name in stored}
 
-    def changed(self, name: str, or_beside: Iterable[str] = ()) -> Rows:
-        """The rows that this load changed, or that share a slot with a change in other tables."""
+    def changed(self, name: str) -> Reach:
+        """Where this load added, changed or removed rows of a table, or changed their station."""
+        table = self.warehouse.table(name)
+        reach = Reach(table.changes().select(_slot_key(table.time_column)), table.changed_periods)
+        if self.stale:
+            slots = self.stale.rows_of(table).select(_slot_key(table.time_column))
+            reach |= Reach(slots, set(self.stale.periods))
+        return reach
+
+    def changed_or_read_anew(self, name: str) -> Reach:
+        """``changed``, and the slot of every changed reading at the stations of its region or zone."""
+        reaches = [self.changed(name)]
+        for feed in (feed for feed in FEEDS if feed.kind.staged_table not in self.given):
+            table = self.warehouse.table(feed.kind.staged_table)
+            source = F.col(feed.source_column).alias(feed.registry_column)
+            pulls = table.changes().select(source, interval_start(table.time_column).alias(SLOT))
+            served = pulls.distinct().join(self.stations(), feed.registry_column)
+            reaches.append(Reach(served.select(*SLOT_KEY), table.changed_periods))
+        return reduce(Reach.__or__, reaches)
+
+    def can_merge(self, name: str) -> bool:
+        """Whether this load's changes are all that the table is missing."""
         table = self.warehouse.table(name)
-        others = {other: self.changed(other) for other in or_beside if other not in self.given}
-        periods = table.rewritten_periods.union(
-            self.stale_periods, *(change.periods for change in others.values())
-        )
-        rows = table.read(periods, with_load_no=True)
-        columns = [column for column in rows.columns if column != LOAD_NO]
-        wanted = (F.col(LOAD_NO) == self.number) | table.period().isin(list(self.stale_periods))
-        if others:
-            slots = [change.rows.select(_slot_of(other)) for other, change in others.items()]
-            touched = reduce(DataFrame.union, slots).distinct().withColumn("touched", F.lit(True))
-            rows = rows.select("*", _slot_of(name)).join(touched, "slot", "left")
-            wanted |= F.col("touched")
-        return Rows(rows.where(wanted).select(columns), periods)
-
-    def _update(self, name: str, parsed: Callable[[RecordKind], DataFrame]) -> None:
+        return table.exists and table.load_no == self.number - 1
+
+    def _update(self, name: str) -> None:
         table = self.warehouse.table(name)
         if table.load_no >= self.number:
             return
-        if name in _KINDS:
-            self._merge_versions(_KINDS[name], table, parsed(_KINDS[name]))
-        elif name == "anomaly_flags":
-            self._merge_flags(table)
-        elif name in _REDO and self._can_merge(name):
-            rows, periods = _REDO[name](self)
-            table.merge(rows, self.number, periods)
+        if name == "anomaly_flags":
+            reach = self.changed("station_utilization") | self.changed("spatial_demand")
+            slots = reach.slots if self.can_merge(name) else None
+            merge_flags(self.warehouse, self.number, partial(self.derive, name), slots)
+        elif name in _REDO and self.can_merge(name):
+            rows, periods, within = _REDO[name](self)
+            table.merge(rows, self.number, periods, within=within)
         else:
             table.replace(self.derive(name), self.number)
 
-    def _can_merge(self, name: str) -> bool:
-        """Whether this load's changes are all that the table is missing."""
-        table = self.warehouse.table(name)
-        # A station that moves can take away a neighbor's row, which no merge would remove.
-        loses_rows = name == "spatial_demand" and self.stale_periods
-        return table.exists and table.load_no == self.number - 1 and not loses_rows
-
-    def _merge_versions(self, kind: RecordKind, table: Table, parsed: DataFrame) -> None:
-        """A stored version gives way only to a different one that ranks at least as high."""
-        winners = kind.winners(parsed, self.keep_text)
-        precedence = [*kind.precedence, *([CONTENT] if self.keep_text else [])]
-
-        def outranks(new: Column, stored: Column) -> Column:
-            ours, theirs = (F.struct(*[row[name] for name in precedence]) for row in (new, stored))
-            return (ours >= theirs) & differs(new, stored)
-
-        if table.exists:
-            periods = table.periods_of(parsed.where("is_valid"))
-            table.merge(winners, self.number, periods, replace_when=outranks)
-        else:
-            table.replace(winners, self.number)
-
-    def _merge_flags(self, table: Table) -> None:
-        """Log the flags to raise and withdraw, then apply the log, so that the two always agree."""
-        log = self.warehouse.flag_changes()
-        if not log.has(self.number):
-            log.append(self._flag_changes(table), self.number)
-        changes = log.read(self.number).withColumn("withdrawn", F.col("change") == "withdrawn")
-        changes = changes.drop("change", LOAD_NO)
-        table.merge(changes, self.number, table.periods_of(changes), delete_when="withdrawn")
-
-    def _flag_changes(self, table: Table) -> DataFrame:
-        if self._can_merge("anomaly_flags"):
-            changed = self.changed("station_utilization", or_beside=["station_utilization"])
-            slots = self.warehouse.table("station_utilization")
-            scope = history_scope(slots, changed.rows, rows_back=1)
-            demand = self.warehouse.table("spatial_demand").read(scope.periods)
-            flags = self.derive(
-                "anomaly_flags", station_utilization=scope.history, spatial_demand=demand
-            )
-            due = scope.restrict(flags, table)
-            stored = scope.restrict(table.read(scope.periods), table)
-        else:
-            due = self.derive("anomaly_flags")
-            stored = table.read() if table.exists else due.limit(0)
-        both = due.withColumn("side", F.lit(1)).unionByName(stored.withColumn("side", F.lit(-1)))
-        return (
-            both.groupBy(due.columns)
-            .agg(F.sum("side").alias("side"))
-            .where("side != 0")
-            .select(
-                *due.columns,
-                F.when(F.col("side") > 0, "raised").otherwise("withdrawn").alias("change"),
-                F.lit(self.number).alias(LOAD_NO),
-            )
-        )
-
 
 # Updates a further table as part of a load, once the load's targets are current.
 Extra = Callable[[Load], None]
 
 
-def _slot_of(name: str) -> Column:
-    return interval_start(MODELS[name].time_column).alias("slot")
-
-
-def _redo_enriched(load: Load) -> Rows:
-    """New and corrected events, and the stored events that a late reading reaches."""
-    events, periods = load.changed("stg_sessions", or_beside=_READINGS)
-    rows = load.derive("sessions_enriched", stg_sessions=events, **load.readings(periods))
-    return Rows(rows, periods)
+def _redo_enriched(load: Load) -> Redone:
+    """The events in a slot with a changed event or reading."""
+    reach = load.changed_or_read_anew("stg_sessions")
+    within = reach.selection("event_timestamp")
+    events = within(load.warehouse.table("stg_sessions").read(reach.periods))
+    rows = load.derive("sessions_enriched", stg_sessions=events, **load.readings(reach.periods))
+    return Redone(rows, reach.periods, within)
 
 
-def _redo_utilization(load: Load) -> Rows:
+def _redo_utilization(load: Load) -> Redone:
     """The slots with a changed event, each added up again from all its events."""
-    changed, periods = load.changed("stg_sessions")
-    touched = power_readings(changed).select(*SLOT_KEY).distinct()
-    events = power_readings(load.warehouse.table("stg_sessions").read(periods))
-    events = events.join(touched, list(SLOT_KEY), "left_semi")
-    return Rows(load.derive("station_utilization", stg_sessions=events), periods)
-
-
-def _redo_spatial_demand(load: Load) -> Rows:
-    """All stations in the slots in which any station changed."""
-    slots, periods = load.changed("station_utilization", or_beside=["station_utilization"])
-    return Rows(load.derive("spatial_demand", station_utilization=slots), periods)
-
-
-def _redo_fact(load: Load) -> Rows:
-    """All stations in the slots in which any station or reading changed."""
-    slots, periods = load.changed(
-        "station_utilization", or_beside=["station_utilization", *_READINGS]
-    )
-    demand = load.warehouse.table("spatial_demand").read(periods)
-    inputs = {"station_utilization": slots, "spatial_demand": demand} | load.readings(periods)
-    return Rows(load.derive("fact_utilization", **inputs), periods)
-
-
-def _redo_sessions(load: Load) -> Rows:
+    reach = load.changed("stg_sessions")
+    within = reach.selection()
+    events = load.warehouse.table("stg_sessions").read(reach.periods)
+    events = within(events.withColumn(SLOT, interval_start("event_timestamp")))
+    return Redone(load.derive("station_utilization", stg_sessions=events), reach.periods, within)
+
+
+def _redo_spatial_demand(load: Load) -> Redone:
+    """The changed slots, and the same slots of the stations in the grid cells around them."""
+    changed, stations = load.changed("station_utilization"), load.stations()
+    radius_km = load.warehouse.settings.radius_km
+    slots = load.warehouse.table("station_utilization").read(changed.periods)
+    places = located(stations)
+    # A station that has moved or gone also affects those around its old place.
+    origins = places.union(located(load.stale.stations)) if load.stale else places
+    cells = changed.slots.join(on_grid(origins, radius_km), "station_id")
+    cells = cells.select(SLOT, F.explode("reach").alias("cell"))
+    near = slots.join(on_grid(places, radius_km), "station_id")
+    near = near.join(cells, [SLOT, "cell"], "left_semi").select(*SLOT_KEY)
+    within = (changed | Reach(near, set())).selection()
+    rows = spatial_demand(slots, stations, radius_km, only=within(slots))
+    return Redone(rows, changed.periods, within)
+
+
+def _redo_fact(load: Load) -> Redone:
+    """The slots whose own load, neighbor demand, weather or price changed."""
+    reach = load.changed_or_read_anew("station_utilization") | load.changed("spatial_demand")
+    within = reach.selection()
+    inputs = {
+        name: within(load.warehouse.table(name).read(reach.periods))
+        for name in ("station_utilization", "spatial_demand")
+    }
+    rows = load.derive("fact_utilization", **inputs, **load.readings(reach.periods))
+    return Redone(rows, reach.periods, within)
+
+
+def _redo_sessions(load: Load) -> Redone:
     """The sessions with a changed start, end or reading, from their events within a day of it."""
-    changed, periods = load.changed("stg_sessions", or_beside=_READINGS)
+    reach = load.changed_or_read_anew("stg_sessions")
     events, sessions = map(load.warehouse.table, ("stg_sessions", "charging_sessions"))
-    reach = range(math.ceil((LONGEST_MINUTES + 1) / (events.period_hours * 60)) + 1)
-    starts = {period - step for period in periods for step in reach}
-    ends = {period + step for period in periods for step in reach}
-    touched = session_boundaries(changed).select(*SESSION).distinct()
-    boundaries = session_boundaries(events.read(starts | ends))
-    boundaries = materialize(boundaries.join(touched, list(SESSION), "left_semi"))
+    steps = range(math.ceil((LONGEST_MINUTES + 1) / (events.period_hours * 60)) + 1)
+    starts = {period - step for period in reach.periods for step in steps}
+    ends = {period + step for period in reach.periods for step in steps}
+    reached = reach.selection("event_timestamp")(events.read(reach.periods))
+    touched = session_boundaries(reached.unionByName(events.changes()))
+    touched = materialize(touched.select(*SESSION).distinct())
+
+    def within(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, list(SESSION), "left_semi")
+
+    boundaries = materialize(within(session_boundaries(events.read(starts | ends))))
     rows = load.derive("charging_sessions", session_boundaries=boundaries, **load.readings(starts))
-    return Rows(rows.where(sessions.period().isin(list(starts))), starts)
+    return Redone(rows.where(sessions.period().isin(list(starts))), starts, within)
 
 
 _REDO = {

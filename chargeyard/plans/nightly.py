@@ -1,112 +1,147 @@
 """Nightly loads: take the raw rows that have not been processed yet, and merge them in."""
 
 from collections.abc import Collection, Iterable
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
-from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.functions.clock import moment
-from chargeyard.models.enrichment import STATION_ATTRIBUTES
-from chargeyard.models.staging import (
-    LOAD_TIME,
-    RECORD_KINDS,
-    RecordKind,
-    tally_invalid,
-    unreadable_rows,
-)
-from chargeyard.operators.proximity import POSITION
+from chargeyard.models.staging import EVENTS, LOAD_TIME, RECORD_KINDS, RecordKind
 from chargeyard.plans.catalog import STORED_MODELS, build_order
-from chargeyard.plans.incremental import Extra, Load
-from chargeyard.plans.steps import Step, run_each, run_steps
-from chargeyard.plans.warehouse import Upkeep, Warehouse, utc_now
+from chargeyard.plans.deliveries import Advance
+from chargeyard.plans.incremental import Extra, Load, Stale
+from chargeyard.plans.intake import Intake
+from chargeyard.plans.registry import shaping_versions, station_changes
+from chargeyard.plans.steps import run_steps
+from chargeyard.plans.warehouse import Upkeep, Warehouse
 from chargeyard.sources.raw import STATIONS, RawTables
 from chargeyard.sources.scratch import materialize, scratch_scope
-from chargeyard.sources.table import Table
+from chargeyard.sources.table import LOAD_NO, Table
 
-# The registry columns that end up in rows of events, slots and sessions.
-_SHAPING_COLUMNS = ("station_id", *POSITION, "grid_region", "utility_zone", *STATION_ATTRIBUTES)
 
+def _advances(
+    raw: RawTables, warehouse: Warehouse, names: Collection[str], until: datetime | None
+) -> dict[str, Advance]:
+    taken = warehouse.last_load().get("taken", {})
+    sources = [kind.raw_table for kind in RECORD_KINDS if kind.staged_table in names]
+    return {name: Advance.plan(raw.deliveries(name), taken.get(name, {}), until) for name in sources}
 
-def _high_water_mark(table: Table, last: dict[str, Any]) -> str | None:
-    """The latest load time that the last load staged, unless it lay in that load's future."""
-    if table.load_no != last.get("load_no"):
+
+def has_new_rows(
+    raw: RawTables, warehouse: Warehouse, targets: Collection[str], until: datetime | None = None
+) -> bool:
+    """Whether a load would find deliveries that it has not taken yet. No Spark job is run."""
+    advances = _advances(raw, warehouse, build_order(targets), until)
+    return not all(advance.is_empty for advance in advances.values())
+
+
+def _stale_stations(intake: Intake, registry: DataFrame) -> Stale | None:
+    """Log how the registry differs from the stored one, before the load replaces that."""
+    stored, log = intake.warehouse.table("dim_station"), intake.warehouse.registry_changes()
+    if 0 < stored.load_no < intake.load_no:
+        changes = station_changes(stored.read(), intake.stations(registry))
+        log.append(changes.withColumn(LOAD_NO, F.lit(intake.load_no)), intake.load_no)
+    events = intake.versions(EVENTS.staged_table)
+    if not (events.exists and log.has(intake.load_no)):
         return None
-    time = F.col(LOAD_TIME)
-    sane = time <= moment(datetime.fromisoformat(last["horizon"]))
-    mark = table.read(table.rewritten_periods).where(sane).agg(F.max(time)).first()[0]
-    return mark and mark.isoformat()
+    versions = shaping_versions(log.read(intake.load_no))
+    if versions.isEmpty():
+        return None
+    return Stale(versions, events.periods_of(events.read().join(versions, "station_id", "left_semi")))
 
 
-def _next_marks(warehouse: Warehouse, kind: RecordKind, deferring: bool) -> dict[str, str | None]:
-    """``since`` when the next load takes a raw table's rows, and since when some are ``owed``."""
-    last = warehouse.last_load()
-    marks = last.get("marks", {}).get(kind.raw_table, {})
-    reached = _high_water_mark(warehouse.table(kind.staged_table), last)
-    since = max(filter(None, [marks.get("since"), reached]), default=None)
-    owed = marks.get("owed") or since
-    return {"since": since, "owed": owed} if deferring else {"since": owed}
+def _with_rivals(raw: RawTables, kind: RecordKind, table: Table, parsed: DataFrame) -> DataFrame:
+    """Add the raw rows of stored versions that tie with new ones, since their texts must decide."""
+    standing = F.struct(*kind.key, *kind.precedence)
+    valid = parsed.where("is_valid")
 
+    def tying(rows: DataFrame) -> DataFrame:
+        return rows.join(valid.select(standing.alias("new")), standing == F.col("new"), "left_semi")
 
-def _stale_periods(raw: RawTables, warehouse: Warehouse) -> list[int]:
-    """The periods with stored events of stations that were added, changed or removed."""
-    stored, events = warehouse.get("dim_station"), warehouse.table("stg_sessions")
-    if stored is None or not events.exists:
-        return []
-    versions = stored.select(*_SHAPING_COLUMNS).union(raw[STATIONS].select(*_SHAPING_COLUMNS))
-    changed = versions.groupBy(*_SHAPING_COLUMNS).count().where("count = 1")
-    if changed.isEmpty():
-        return []
-    return sorted(events.periods_of(events.read().join(changed, "station_id", "left_semi")))
+    loaded = F.coalesce(LOAD_TIME, moment(datetime.max))
+    since = tying(table.read(table.periods_of(valid))).agg(F.min(loaded)).first()[0]
+    if since is None:
+        return parsed
+    earlier = kind.parse(raw.skipping_before(kind.raw_table, since)).where(loaded >= moment(since))
+    return parsed.union(tying(earlier).select(parsed.columns))
+
+
+def _stage(raw: RawTables, load: Load, kind: RecordKind) -> None:
+    """Merge a raw table's new rows into its staged table, or stage all of them the first time."""
+    intake, name = Intake(load.warehouse, load.number, load.screened), kind.staged_table
+    noted = load.warehouse.last_load()
+    advance = Advance(**noted["advances"][kind.raw_table])
+    from_scratch = kind.raw_table not in noted["taken"]
+    if from_scratch:
+        if load.warehouse.quarantine(kind).load_no < load.number:
+            intake.replace_versions(kind, advance.parsed(raw, kind))
+    elif intake.versions(name).load_no < load.number:
+        parsed = materialize(advance.parsed(raw, kind))
+        intake.add_unreadable(kind, parsed)
+        if advance.adds_to_earlier_deliveries:
+            parsed = _with_rivals(raw, kind, intake.versions(name), parsed)
+        intake.merge_versions(kind, parsed)
+
+    if not load.screened or load.warehouse.table(name).load_no == load.number:
+        return
+    versions = intake.versions(name)
+    if from_scratch or not load.can_merge(name):
+        intake.screen_all(name, versions.read())
+        return
+    rows, periods = versions.changes(with_retired=False), versions.changed_periods
+    if load.stale and kind is EVENTS:
+        rows = rows.unionByName(load.stale.rows_of(versions)).distinct()
+        periods = periods.union(load.stale.periods)
+    intake.screen_again(name, rows, periods)
 
 
 def _begin_load(
     raw: RawTables,
     warehouse: Warehouse,
-    kinds: list[RecordKind],
+    names: list[str],
     until: datetime | None,
-    deferring: bool,
+    upkeep: Upkeep,
+    registry: DataFrame | None,
 ) -> None:
-    """Note the bounds of a new load before anything changes, so that a restart finds the same."""
+    """Note what a new load takes before anything changes, so that a restart finds the same."""
     last = warehouse.last_load()
-    lookups = {
-        kind.raw_table: Step(partial(_next_marks, warehouse, kind, deferring)) for kind in kinds
-    }
-    lookups[STATIONS] = Step(partial(_stale_periods, raw, warehouse))
-    found = run_steps(raw.spark, lookups)
+    if "dim_station" in names:
+        _delivered_registry(warehouse).replace(registry)
+    advances = _advances(raw, warehouse, names, until)
     warehouse.record_load(
-        upkeep=Upkeep.LOADED,
+        upkeep=upkeep,
         load_no=last.get("load_no", 0) + 1,
-        horizon=(until or utc_now()).isoformat(),
-        stale_periods=found.pop(STATIONS),
-        marks=last.get("marks", {}) | found,
+        taken=last.get("taken", {}),
+        tables=names,
+        advances={name: vars(advance) for name, advance in advances.items()},
         resumable=True,
     )
 
 
-class _Arrivals(NamedTuple):
-    parsed: DataFrame
-    unreadable: DataFrame
+def _delivered_registry(warehouse: Warehouse) -> Table:
+    return warehouse.custom_table(f"staging/{STATIONS}", ["station_id"])
 
 
-def _arrivals(
-    raw: RawTables, kind: RecordKind, since: datetime | None, until: datetime | None
-) -> _Arrivals:
-    """The rows of one raw table that were loaded from ``since`` on and before ``until``.
+def _differs_from_last_delivery(warehouse: Warehouse, registry: DataFrame) -> bool:
+    return not station_changes(_delivered_registry(warehouse).read(), registry).isEmpty()
 
-    Rows without a readable load time belong to every span that has no end.
-    """
-    time = F.col(LOAD_TIME)
-    in_span = time < moment(until) if until else F.lit(True)
-    if since is None:
-        # The whole history is cheaper to read twice than to write out in between.
-        rows = raw[kind.raw_table]
-        return _Arrivals(kind.parse(rows).where(in_span), unreadable_rows(rows).where(in_span))
-    in_span &= F.coalesce(time >= moment(since), F.lit(True))
-    parsed = materialize(kind.parse(raw.skipping_before(kind.raw_table, since)).where(in_span))
-    return _Arrivals(parsed, tally_invalid(parsed))
+
+def _finish_load(raw: RawTables, warehouse: Warehouse, extras: Iterable[Extra]) -> Load:
+    noted = warehouse.last_load()
+    intake = Intake(warehouse, noted["load_no"], screened=noted["upkeep"] == Upkeep.SCREENED)
+    first_steps, stale = {}, None
+    if "dim_station" in noted["tables"]:
+        registry = _delivered_registry(warehouse).read()
+        stale = _stale_stations(intake, registry)
+        first_steps["dim_station"] = partial(intake.replace_stations, registry)
+    load = Load(warehouse, intake.load_no, stale=stale, screened=intake.screened)
+    first_steps |= {kind.staged_table: partial(_stage, raw, load, kind) for kind in RECORD_KINDS}
+    run_steps(raw.spark, load.steps(noted["tables"], first_steps, extras))
+    taken = noted["taken"] | {name: advance["after"] for name, advance in noted["advances"].items()}
+    warehouse.record_load(upkeep=noted["upkeep"], load_no=load.number, taken=taken)
+    return load
 
 
 def catch_up(
@@ -114,45 +149,39 @@ def catch_up(
     warehouse: Warehouse,
     targets: Collection[str] = STORED_MODELS,
     until: datetime | None = None,
-    overlap: timedelta = timedelta(0),
-    defer_before: datetime | None = None,
-    extras: Iterable[Extra] = (),
+    screened: bool = False,
+    registry: DataFrame | None = None,
+    acknowledgements: DataFrame | None = None,
+    extras: Collection[Extra] = (),
 ) -> Load:
-    """Apply one load to the targets and the tables behind them, or finish one that was stopped.
-
-    The load starts at the latest load time already staged, so rows tied with it are taken again
-    together with any that have joined them; merging a row twice changes nothing. ``overlap`` starts
-    earlier still, for loaders that can land rows out of order. ``until`` ends the load early.
+    """Apply one load to the targets and the tables behind them, after finishing a stopped one.
 
-    A few very late rows make a load rewrite many old periods. ``defer_before`` leaves the rows
-    stamped before a time to the next load that defers nothing, such as a weekly one.
+    The load takes exactly the raw rows that none has taken before; ``until`` leaves those loaded
+    from then on for later. With ``screened``, rows that would fail a data test are set aside.
+    ``registry`` stands in for that of the raw folder. ``acknowledgements`` are added to the stored
+    ones and applied to the anomaly flags.
     """
-    warehouse.refuse_upkeep(Upkeep.SCREENED, Upkeep.STREAMED)
+    upkeep = Upkeep.SCREENED if screened else Upkeep.LOADED
+    warehouse.refuse_upkeep(*(other for other in Upkeep if other != upkeep))
     warehouse.require_recorded_settings()
-    needed = build_order(targets)
-    kinds = [kind for kind in RECORD_KINDS if kind.staged_table in needed]
-    if not warehouse.last_load().get("resumable"):
-        _begin_load(raw, warehouse, kinds, until, deferring=defer_before is not None)
-    bounds = warehouse.last_load()
-    registry = {STATIONS: raw[STATIONS]} if "dim_station" in needed else {}
-    load = Load(warehouse, bounds["load_no"], registry, bounds["stale_periods"])
-
-    def take(kind: RecordKind) -> tuple[str, _Arrivals]:
-        marks = bounds["marks"].get(kind.raw_table, {})
-        since = datetime.fromisoformat(marks["since"]) - overlap if marks.get("since") else None
-        parsed, unreadable = _arrivals(raw, kind, since, until)
-        if defer_before and marks.get("owed"):
-            stamped = F.col(kind.time_column)
-            parsed = parsed.where(stamped.isNull() | (stamped >= moment(defer_before)))
-        return kind.raw_table, _Arrivals(parsed, unreadable)
-
-    def quarantine(kind: RecordKind) -> None:
-        warehouse.quarantine(kind).merge(arrivals[kind.raw_table].unreadable, load.number)
+    implied = {"dim_station": screened, "anomaly_flags": acknowledgements is not None}
+    names = build_order([*targets, *(name for name, needed in implied.items() if needed)])
+    if registry is None and "dim_station" in names:
+        registry = raw[STATIONS]
 
     with scratch_scope(raw.spark):
-        arrivals = dict(run_each(raw.spark, take, kinds))
-        steps = load.steps(targets, lambda kind: arrivals[kind.raw_table].parsed, extras)
-        steps |= {kind.raw_table: Step(partial(quarantine, kind)) for kind in kinds}
-        run_steps(raw.spark, steps)
-    warehouse.record_load(**bounds | {"resumable": False})
-    return load
+        stopped = warehouse.last_load()
+        load = _finish_load(raw, warehouse, extras) if stopped.get("resumable") else None
+        if acknowledgements is not None:
+            distinct = acknowledgements.dropDuplicates(["ack_id"])
+            warehouse.acknowledgements().merge(distinct, warehouse.finished_loads() + 1)
+        brings_more = (
+            stopped.get("tables") != names
+            or has_new_rows(raw, warehouse, names, until)
+            or (acknowledgements is not None and warehouse.acknowledgements().changed_periods)
+            or (registry is not None and _differs_from_last_delivery(warehouse, registry))
+        )
+        if not brings_more:
+            return load
+        _begin_load(raw, warehouse, names, until, upkeep, registry)
+        return _finish_load(raw, warehouse, extras)

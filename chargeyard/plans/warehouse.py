@@ -14,7 +14,7 @@ from chargeyard.models.sessions import SESSION_COLUMNS
 from chargeyard.models.staging import LOAD_TIME, RecordKind
 from chargeyard.plans.catalog import MODELS, STORED_MODELS, Settings, Source, Tables
 from chargeyard.sources.files import Journal, Location
-from chargeyard.sources.raw import CONTENT, METADATA, RawTables
+from chargeyard.sources.raw import ACKNOWLEDGEMENTS, CONTENT, METADATA, RawTables
 from chargeyard.sources.scratch import new_folder
 from chargeyard.sources.table import AppendTable, Table
 
@@ -27,7 +27,7 @@ class Upkeep(StrEnum):
     """How a warehouse is kept, which decides what rows it holds."""
 
     LOADED = "loaded with all raw rows"
-    SCREENED = "built with bad rows set aside"
+    SCREENED = "loaded with bad rows set aside"
     STREAMED = "kept by a stream"
 
 
@@ -46,7 +46,8 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         model = MODELS[name]
-        return self.custom_table(f"{model.layer}/{name}", model.key, model.time_column)
+        place, hours = self.folder / f"{model.layer}/{name}", self.settings.period_hours
+        return Table(place, model.key, model.time_column, hours, model.sorted_by)
 
     def custom_table(self, path: str, key: Iterable[str], time_column: str | None = None) -> Table:
         return Table(self.folder / path, list(key), time_column, self.settings.period_hours)
@@ -57,7 +58,20 @@ class Warehouse:
 
     def screened_out(self, name: str) -> Table:
         """The rows that screening kept out of a table, each with its reason."""
-        return self.custom_table(f"quarantine/{name}", MODELS[name].key)
+        return self.custom_table(f"quarantine/{name}", MODELS[name].key, MODELS[name].time_column)
+
+    def unscreened(self, name: str) -> Table:
+        """The winning versions of a staged table before screening, for corrections to merge into."""
+        model = MODELS[name]
+        return self.custom_table(f"staging/{name}_unscreened", model.key, model.time_column)
+
+    def acknowledgements(self) -> Table:
+        """The operators' actions on anomaly flags that loads have brought so far."""
+        return self.custom_table(f"staging/{ACKNOWLEDGEMENTS}", ["ack_id"])
+
+    def registry_changes(self) -> AppendTable:
+        """The stations that each incremental load found added, removed or changed."""
+        return AppendTable(self.folder / "marts/registry_changes")
 
     def flag_changes(self) -> AppendTable:
         """The anomaly flags that each incremental load raised or withdrew."""
@@ -94,7 +108,7 @@ class Warehouse:
                 rows.createOrReplaceTempView(name)
 
     def superseded_paths(self) -> list[str]:
-        """The old versions of all tables' rows, which no job removes by itself."""
+        """The old versions of all tables' rows, which earlier runs have left behind."""
         layers = [self.folder / name for name in self.folder.names() if not name.startswith("_")]
         tables = [Table(layer / name, key=()) for layer in layers for name in layer.names()]
         return sorted(path for table in tables if table.exists for path in table.superseded_paths())

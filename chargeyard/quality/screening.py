@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.models.staging import EVENT_TYPES
-from chargeyard.plans.catalog import Tables
-from chargeyard.sources.scratch import materialize
 
 # Per table, each reason to set a row aside with its condition. The first that holds is recorded.
 _REASONS = {
     "dim_station": {
         "no_position": "latitude IS NULL OR longitude IS NULL",
-        "no_capacity": "max_capacity_kw IS NULL OR max_capacity_kw <= 0",
+        "no_capacity": "coalesce(nanvl(max_capacity_kw, 0), 0) <= 0",
     },
     "stg_sessions": {
         "unknown_station": "is_registered IS NULL",
@@ -27,15 +25,14 @@ _REASONS = {
 SCREENED_MODELS = tuple(_REASONS)
 
 
-def screen(name: str, rows: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """Split a table's rows into those that remain and those set aside, with their ``reason``.
+def with_reason(name: str, rows: DataFrame, stations: DataFrame | None = None) -> DataFrame:
+    """Add the ``reason`` to set each of a table's rows aside, null for those that remain.
 
-    Events are checked against the stations in ``tables``, which must have been screened before.
+    Events are checked against ``stations``, which must have been screened before.
     """
     checked = rows
     if name == "stg_sessions":
-        registered = tables["dim_station"].select("station_id", F.lit(True).alias("is_registered"))
+        registered = stations.select("station_id", F.lit(True).alias("is_registered"))
         checked = rows.join(registered, "station_id", "left")
     reasons = [F.when(F.expr(condition), reason) for reason, condition in _REASONS[name].items()]
-    checked = materialize(checked.select(*rows.columns, F.coalesce(*reasons).alias("reason")))
-    return checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
+    return checked.select(*rows.columns, F.coalesce(*reasons).alias("reason"))

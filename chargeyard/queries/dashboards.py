@@ -114,6 +114,14 @@ def margin_analysis(
     return revenue.margin_by_tier(tables["priced_sessions"], tables["dim_station"], zone_offsets)
 
 
+def station_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's revenue at retail prices, less its energy and operating costs."""
+    tables = open_tables(spark, data_dir)
+    return revenue.profit_by_station(
+        tables["priced_sessions"], tables["retail_prices"], tables["station_costs"]
+    )
+
+
 def ghost_connector_episodes(
     spark: SparkSession, data_dir: str, shortest_minutes: float = occupancy.GHOST_MINUTES
 ) -> DataFrame:

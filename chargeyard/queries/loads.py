@@ -7,6 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeyard.functions.clock import moment
+from chargeyard.models.acknowledgements import with_resolution
 from chargeyard.models.anomalies import FLAG_KEY
 from chargeyard.models.enrichment import FEEDS
 from chargeyard.models.staging import LOAD_TIME
@@ -16,7 +18,7 @@ from chargeyard.plans.lookback import LOOKBACK, lookback_table, merge_lookback
 from chargeyard.plans.nightly import catch_up
 from chargeyard.plans.warehouse import Warehouse
 from chargeyard.queries import NIGHTLY_CUTOFFS
-from chargeyard.sources.raw import RawTables
+from chargeyard.sources.raw import ACKNOWLEDGEMENTS, RawTables
 from chargeyard.sources.table import LOAD_NO
 
 Cutoffs = Sequence[datetime]
@@ -149,3 +151,30 @@ def anomaly_flags_incremental(
     """Keep the anomaly flags current, and list those that each load raised or withdrew."""
     warehouse = _caught_up(spark, data_dir, output_dir, cutoffs, "anomaly_flags")
     return warehouse.flag_changes().read().select(LOAD_NO, *FLAG_KEY, "severity", "change")
+
+
+def resolve_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Cutoffs = NIGHTLY_CUTOFFS,
+) -> DataFrame:
+    """Apply the operators' acknowledgements load by load, and list the stored flags after each."""
+    raw, warehouse, states = RawTables(spark, data_dir), Warehouse(spark, output_dir), []
+    for until in (*cutoffs[warehouse.finished_loads() :], None):
+        arrived = raw[ACKNOWLEDGEMENTS]
+        if until:
+            arrived = arrived.where(F.col("acknowledged_at") < moment(until))
+        load = catch_up(raw, warehouse, ["anomaly_flags"], until, acknowledgements=arrived)
+        flags = warehouse.table("anomaly_flags").read().withColumn("stored", F.col("is_resolved"))
+        states.append(
+            with_resolution(flags, warehouse.acknowledgements().read()).select(
+                F.lit(load.number).alias(LOAD_NO),
+                *FLAG_KEY,
+                "severity",
+                F.col("stored").alias("is_resolved"),
+                "ack_id",
+                "resolved_at",
+            )
+        )
+    return reduce(DataFrame.union, states)

@@ -4,17 +4,23 @@ from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chargeyard.forecast.model import Boosting
 from chargeyard.models.enrichment import FEEDS, aligned_conditions
 from chargeyard.models.staging import EVENTS, RECORD_KINDS
+from chargeyard.models.utilization import station_utilization
 from chargeyard.plans.build import build_warehouse
 from chargeyard.plans.catalog import LOOKUPS
-from chargeyard.plans.daily import DailyRun
+from chargeyard.plans.daily import TRAINING_COLUMNS, DailyRun
 from chargeyard.plans.warehouse import Warehouse, open_tables
 from chargeyard.quality import diagnostics, freshness
 from chargeyard.quality.data_tests import TESTED_MODELS, run_data_tests
-from chargeyard.queries import LAST_NIGHTLY_RUN
+from chargeyard.queries import LAST_NIGHTLY_RUN, NIGHTLY_CUTOFFS
+from chargeyard.queries.loads import Cutoffs
 from chargeyard.sources.raw import RawTables
+from chargeyard.sources.scratch import materialize
+from chargeyard.sources.table import LOAD_NO
 
 
 def raw_freshness(
@@ -72,8 +78,14 @@ def dq_orphan_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative energies, impossible durations and utilization outside 0 to 100."""
     tables = open_tables(spark, data_dir)
-    events = tables.reusable("stg_sessions")
-    return diagnostics.range_violations(events, tables["station_utilization"])
+    events, utilization = tables.get("stg_sessions"), tables.get("station_utilization")
+    if events is None:
+        needed = [*EVENTS.key, "power_kw", "energy_kwh_cumulative"]
+        unread = {name: F.lit(None) for name in EVENTS.content_columns if name not in needed}
+        events = materialize(tables["stg_sessions"].select(needed)).withColumns(unread)
+    if utilization is None:
+        utilization = station_utilization(events, tables["dim_station"])
+    return diagnostics.range_violations(events, utilization)
 
 
 def session_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +104,7 @@ def daily_run(
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
     night = DailyRun(raw, warehouse, as_of, retry_wait=retry_wait)
     night.run()
-    return night.status()
+    return night.status().drop(*TRAINING_COLUMNS)
 
 
 def daily_run_quarantined(
@@ -106,4 +118,34 @@ def daily_run_quarantined(
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, output_dir)
     night = DailyRun(raw, warehouse, as_of, screened=True, retry_wait=retry_wait)
     night.run()
-    return night.status()
+    return night.status().drop(*TRAINING_COLUMNS)
+
+
+def daily_run_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    nights: Cutoffs = (*NIGHTLY_CUTOFFS, LAST_NIGHTLY_RUN),
+    retry_wait: timedelta = timedelta(0),
+    patience: int = 30,
+) -> DataFrame:
+    """Run the screened job night after night, merging only each night's load, and report each task.
+
+    A night takes the rows loaded before it; the last takes all the rest. Training stops after
+    ``patience`` trees without a lower held-out error.
+    """
+    raw, warehouse, reports = RawTables(spark, data_dir), Warehouse(spark, output_dir), []
+    for number, as_of in enumerate(nights, start=1):
+        night = DailyRun(
+            raw,
+            warehouse,
+            as_of,
+            screened=True,
+            incremental=True,
+            retry_wait=retry_wait,
+            boosting=Boosting(patience=patience),
+            until=as_of if number < len(nights) else None,
+        )
+        night.run()
+        reports.append(night.status().select(F.lit(number).alias(LOAD_NO), "*"))
+    return reduce(DataFrame.union, reports)

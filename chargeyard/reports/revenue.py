@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeyard.functions import ColumnOrName
@@ -96,3 +96,44 @@ def margin_by_tier(
             "margin_per_kwh": F.try_divide(margin, "priced_energy_kwh"),
         }
     )
+
+
+def _price_spans(retail_prices: DataFrame) -> DataFrame:
+    """Each price until its tier's next; of two for the same time, the one entered later."""
+    following = F.lead("valid_from").over(Window.partitionBy("tier").orderBy("valid_from"))
+    return (
+        retail_prices.dropna()
+        .groupBy(F.col("pricing_tier").alias("tier"), "valid_from")
+        .agg(F.max_by("retail_price_per_kwh_usd", "price_id").alias("retail_price"))
+        .withColumn("valid_to", following)
+    )
+
+
+def profit_by_station(sessions: DataFrame, retail_prices: DataFrame, costs: DataFrame) -> DataFrame:
+    """What drivers paid at each station, less its energy at the grid price and its operating costs.
+
+    Both prices are those at the session's start. A session that lacks either is counted as unpriced
+    and adds to neither amount.
+    """
+    start = F.col("session_start")
+    in_force = (
+        (F.col("tier") == F.col("pricing_tier"))
+        & (F.col("valid_from") <= start)
+        & (F.col("valid_to").isNull() | (start < F.col("valid_to")))
+    )
+    priced = F.col("retail_price").isNotNull() & F.col("price_per_kwh_usd").isNotNull()
+    energy = F.when(priced, F.col("energy_kwh"))
+    sales = (
+        sessions.join(_price_spans(retail_prices), in_force, "left")
+        .groupBy("station_id")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(~priced).alias("unpriced_sessions"),
+            F.sum(energy * F.col("retail_price")).alias("revenue"),
+            F.sum(energy * F.col("price_per_kwh_usd")).alias("energy_cost"),
+        )
+    )
+    booked = costs.select("cost_id", "station_id", "amount_usd").distinct()
+    booked = booked.groupBy("station_id").agg(F.sum("amount_usd").alias("operating_cost"))
+    profit = F.col("revenue") - F.col("energy_cost") - F.col("operating_cost")
+    return sales.join(booked, "station_id", "full").fillna(0).withColumn("profit", profit)

@@ -7,7 +7,7 @@ Structured Streaming's checkpoints, they count on renames being atomic.
 import hashlib
 import json
 import uuid
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import SparkSession
 
@@ -45,13 +45,21 @@ class Location:
             return []
         return [status.getPath().getName() for status in system.listStatus(path)]
 
-    def fingerprint(self) -> str:
-        """A digest that changes when an entry of the folder is added, removed or rewritten."""
+    def stamps(self) -> dict[str, str]:
+        """For each entry of the folder, or for the file itself, a text that changes with it."""
         system, path = self._resolve()
-        entries = sorted(
-            (status.getPath().toString(), status.getLen(), status.getModificationTime())
+        return {
+            status.getPath().getName(): f"{status.getLen()}@{status.getModificationTime()}"
             for status in system.listStatus(path)
-        )
+        }
+
+    def is_file(self) -> bool:
+        system, path = self._resolve()
+        return system.getFileStatus(path).isFile()
+
+    def fingerprint(self) -> str:
+        """A digest that changes when an entry of the folder is added, removed or rewritten."""
+        entries = self.qualified(), sorted(self.stamps().items())
         return hashlib.sha256(repr(entries).encode()).hexdigest()
 
     def last_match(self, pattern: str) -> str | None:
@@ -86,7 +94,7 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A folder with a new, random name. Nothing but such a folder is ever removed."""
+    """A folder with a new, random name, which is therefore safe to remove."""
 
     def __init__(self, parent: Location):
         super().__init__(parent.spark, f"{parent}/chargeyard-{uuid.uuid4().hex}")
@@ -100,8 +108,30 @@ class TemporaryFolder(Location):
         self._system.deleteOnExit(self._made)
 
 
+class OwnFiles:
+    """What this process has written and may still remove. It never removes anything else."""
+
+    _paths: ClassVar[set[str]] = set()
+
+    @classmethod
+    def add(cls, made: Location) -> None:
+        cls._paths.add(made.path)
+
+    @classmethod
+    def remove(cls, location: Location) -> None:
+        if location.path in cls._paths:
+            cls._paths.remove(location.path)
+            system, path = location._resolve()
+            system.delete(path, True)
+
+
 class Journal:
-    """A folder of numbered JSON entries, each of which appears whole or not at all."""
+    """A folder of numbered JSON entries, each of which appears whole or not at all.
+
+    A job that runs for long removes its own entries once ``KEPT_ENTRIES`` newer ones exist.
+    """
+
+    KEPT_ENTRIES = 32
 
     def __init__(self, folder: Location):
         self._folder = folder
@@ -109,13 +139,26 @@ class Journal:
         self._length = int(name.removesuffix(".json")) if name else 0
         self.latest: dict[str, Any] = json.loads((folder / name).read_text()) if name else {}
 
-    def add(self, entry: dict[str, Any]) -> None:
-        """Add an entry; fails if someone else has added one since the journal was opened."""
+    def _entry(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"
+
+    def add(self, entry: dict[str, Any]) -> dict[str, Any]:
+        """Add an entry, and return the one that expires with it, if any.
+
+        Fails if someone else has added one since the journal was opened.
+        """
         draft = self._folder / f"_{uuid.uuid4().hex}"
         draft.write_text(json.dumps(entry, indent=1))
-        draft.publish_as(self._folder / f"{self._length + 1:010d}.json")
+        draft.publish_as(self._entry(self._length + 1))
         self._length += 1
         self.latest = entry
+        OwnFiles.add(self._entry(self._length))
+        oldest = self._entry(self._length - self.KEPT_ENTRIES)
+        if self._length <= self.KEPT_ENTRIES or not oldest.exists():
+            return {}
+        expired = json.loads(oldest.read_text())
+        OwnFiles.remove(oldest)
+        return expired
 
     def superseded(self) -> list[str]:
         """The paths of all entries but the latest."""

@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from chargeyard.operators.spread import spread
 from chargeyard.sources.files import Location
+from chargeyard.sources.literals import literal_rows
 from chargeyard.sources.table import AppendTable, Table
 
 STATIONS = "station_metadata"
+ACKNOWLEDGEMENTS = "anomaly_acknowledgements"
 
 # The two JSON columns of a raw table.
 CONTENT = "record_content"
@@ -37,6 +40,15 @@ SCHEMAS = {
         station_id string, prediction_timestamp timestamp_ntz, predicted_utilization_pct double,
         prediction_lower_80 double, prediction_upper_80 double, model_version string,
         predicted_at timestamp_ntz""",
+    ACKNOWLEDGEMENTS: """
+        ack_id bigint, station_id string, anomaly_type string, covers_from timestamp_ntz,
+        covers_to timestamp_ntz, action string, acknowledged_at timestamp_ntz,
+        operator_id string""",
+    "retail_prices": """
+        price_id bigint, pricing_tier string, valid_from timestamp_ntz,
+        retail_price_per_kwh_usd double""",
+    "station_costs": """
+        cost_id bigint, station_id string, cost_date date, cost_type string, amount_usd double""",
 }
 
 
@@ -60,6 +72,20 @@ class RawTables:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
         return spread(rows, METADATA) if METADATA in rows.columns else rows
 
+    def deliveries(self, name: str) -> dict[str, str]:
+        """The files and batch folders that make up a raw table, each with a stamp of its state."""
+        stamps = self.location(name).stamps()
+        return {entry: stamp for entry, stamp in stamps.items() if entry[0] not in "_."}
+
+    def delivered(self, name: str, deliveries: Collection[str]) -> DataFrame:
+        """The rows of some deliveries of a raw table."""
+        table = self.location(name)
+        if not deliveries:
+            return literal_rows(self.spark, [], SCHEMAS[name])
+        paths = [table.path] if table.is_file() else [f"{table}/{entry}" for entry in deliveries]
+        reader = self.spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+        return spread(reader.parquet(*paths), METADATA)
+
     def skipping_before(self, name: str, time: datetime) -> DataFrame:
         """The table without the partitions, if it has any, that were loaded before ``time``."""
         rows = self[name]

@@ -6,15 +6,17 @@ expects one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargeyard.functions.clock import add_minutes, interval_number, moment
-from chargeyard.sources.files import Journal, Location
+from chargeyard.sources.files import Journal, Location, OwnFiles
 from chargeyard.sources.literals import literal_rows
 from chargeyard.sources.scratch import materialize
 
@@ -23,18 +25,36 @@ LOAD_NO = "load_no"
 # The period of rows without a time, and of all rows in a table that is not partitioned.
 TIMELESS = -(2**31)
 
+# A period that has gathered more parts than this is rewritten as one.
+MAX_PARTS = 24
+
 MergeCondition = Callable[[Column, Column], Column]
+Selection = Callable[[DataFrame], DataFrame]
+
+_ROWS, _RETIRED, _ASIDE = "rows", "retired", "aside"
 
 
 def differs(new: Column, stored: Column) -> Column:
     return ~new.eqNullSafe(stored)
 
 
+class _Part(NamedTuple):
+    """The files of one kind that one write added to one period."""
+
+    write: str
+    kind: str
+    period: int
+
+    def __str__(self) -> str:
+        return f"write={self.write}/kind={self.kind}/period={self.period}"
+
+
 class Table:
-    """A keyed table, partitioned into periods of time and rewritten one period at a time.
+    """A keyed table, partitioned into periods of time, to which a merge adds only its changes.
 
-    A journal names the current folder of every period. Each row carries the number of the load that
-    last changed it, which is how the tables built on this one learn what to redo.
+    A merge writes the new versions of rows and, apart from them, the versions that it retires. A
+    read leaves the retired ones out. A journal names the current parts. Each row carries the number
+    of the load that brought it.
     """
 
     def __init__(
@@ -43,11 +63,13 @@ class Table:
         key: Sequence[str],
         time_column: str | None = None,
         period_hours: int = 24,
+        sorted_by: str | None = None,
     ):
         self.location = location
         self.key = list(key)
         self.time_column = time_column
         self.period_hours = period_hours
+        self.sorted_by = sorted_by
         self._journal = Journal(location / "_journal")
 
     @property
@@ -61,17 +83,12 @@ class Table:
 
     @property
     def periods(self) -> set[int]:
-        return set(self._folders)
+        return {part.period for part in self._parts("current")}
 
     @property
-    def rewritten_periods(self) -> set[int]:
-        """The periods that the last load wrote."""
-        return set(self._journal.latest.get("rewritten", ()))
-
-    @property
-    def _folders(self) -> dict[int, str]:
-        folders = self._journal.latest.get("folders", {})
-        return {int(period): folder for period, folder in folders.items()}
+    def changed_periods(self) -> set[int]:
+        """The periods of ``changes``."""
+        return {part.period for part in self._parts("changes")}
 
     def period(self) -> Column:
         """The period that a row belongs to, counted from 1970."""
@@ -85,20 +102,40 @@ class Table:
         return {period for (period,) in rows.select(self.period()).distinct().collect()}
 
     def read(self, periods: Collection[int] | None = None, with_load_no: bool = False) -> DataFrame:
-        """The rows as they are now, of all or some periods. Later writes do not disturb them."""
-        return self._scan(periods).drop("period", *([] if with_load_no else [LOAD_NO]))
+        """The rows as they are now, of all or some periods. The next writes do not disturb them."""
+        return self._current(periods).drop("write", "period", *([] if with_load_no else [LOAD_NO]))
 
     def read_with_period_start(self) -> DataFrame:
         """All rows with a ``period_start`` column, a filter on which skips whole folders."""
         minutes = F.nullif(F.col("period"), F.lit(TIMELESS)) * (self.period_hours * 60)
         start = add_minutes(moment(datetime(1970, 1, 1)), minutes)
-        return self._scan(None).withColumn("period_start", start).drop("period", LOAD_NO)
+        rows = self._current(None).withColumn("period_start", start)
+        return rows.drop("write", "period", LOAD_NO)
+
+    def changes(self, with_retired: bool = True) -> DataFrame:
+        """The rows that the last merge or replacement wrote, and those that the merge retired.
+
+        This is how the tables built on this one learn what to redo.
+        """
+        parts = [part for part in self._parts("changes") if with_retired or part.kind == _ROWS]
+        return self._scan(parts, self._schema()).select(self._schema().names)
 
-    def replace(self, rows: DataFrame, load_no: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(
+        self, rows: DataFrame, load_no: int | None = None, aside: str | None = None
+    ) -> DataFrame | None:
+        """Make ``rows`` the whole table.
+
+        ``aside`` names an extra struct column. Rows in which it is not null stay out of the table,
+        and their structs are returned, so that one pass over the input gives both.
+        """
         load_no = self.load_no + 1 if load_no is None else load_no
-        written = self._write(rows.withColumn(LOAD_NO, F.lit(load_no)))
-        self._publish(rows.schema, load_no, written, rewritten=written)
+        kind = F.when(F.col(aside).isNotNull(), _ASIDE).otherwise(_ROWS) if aside else F.lit(_ROWS)
+        written = self._write(rows.withColumns({LOAD_NO: F.lit(load_no), "kind": kind}))
+        parts = [part for part in written if part.kind == _ROWS]
+        self._publish((rows.drop(aside) if aside else rows).schema, load_no, parts, changes=parts)
+        if not aside:
+            return None
+        return self._scan(set(written) - set(parts), rows.select(aside).schema).select(f"{aside}.*")
 
     def merge(
         self,
@@ -107,111 +144,144 @@ class Table:
         periods: Collection[int] | None = None,
         replace_when: MergeCondition = differs,
         delete_when: str | None = None,
+        within: Selection | None = None,
     ) -> None:
         """Insert or update rows by key; nulls in a key match. A key given twice is refused.
 
-        Only the periods of the new rows are read and rewritten. A caller who knows them, or a
-        superset, saves a pass by naming them. ``replace_when`` gets the new and the stored row as
-        structs. ``delete_when`` names an extra boolean column that marks keys to remove.
+        Only the periods of the new rows are read. A caller who knows them, or a superset, saves a
+        pass by naming them. ``replace_when`` gets the new and the stored row as structs.
+        ``delete_when`` names an extra boolean column that marks keys to remove. ``within`` picks the
+        stored rows that ``rows`` were computed to replace; those that do not return are removed.
         """
         if self.exists and self._journal.latest["period_hours"] != self.period_hours:
             raise ValueError(f"{self.location} has no periods of {self.period_hours} hours")
         load_no = self.load_no + 1 if load_no is None else load_no
         schema = rows.drop(delete_when).schema if delete_when else rows.schema
-        if not self.time_column:
-            periods = {TIMELESS}
-        elif periods is None:
+        if within is None and periods != set():
             rows = materialize(rows)
-            periods = self.periods_of(rows)
-        written = {}
+            within = self._with_keys_of(rows)
+        if periods is None:
+            periods = self.periods_of(rows) if self.time_column else {TIMELESS}
+        written = []
         if periods:
-            merged = self._merged(rows, schema, load_no, periods, replace_when, delete_when)
-            written = self._write(merged)
-        if not written.keys() <= set(periods):
+            stored = within(self._current(periods) if self.exists else self._scan([], schema))
+            edits = self._edits(rows, stored, schema.names, replace_when, delete_when)
+            written = self._write(edits.withColumn(LOAD_NO, F.lit(load_no)))
+        if any(part.period not in periods for part in written):
             raise ValueError(f"rows for {self.location} lie outside the periods named for them")
-        kept = {period: name for period, name in self._folders.items() if period not in periods}
-        self._publish(schema, load_no, kept | written, rewritten=periods)
+        self._publish(schema, load_no, self._parts("current") + written, changes=written)
+        self.compact(MAX_PARTS)
+
+    def compact(self, max_parts: int = 1) -> None:
+        """Rewrite the periods that have more parts, without their retired rows."""
+        counts = Counter(part.period for part in self._parts("current"))
+        if due := {period for period, count in counts.items() if count > max_parts}:
+            rows = self.read(due, with_load_no=True).withColumn("kind", F.lit(_ROWS))
+            parts = [part for part in self._parts("current") if part.period not in due]
+            parts += self._write(rows)
+            self._publish(self._schema(), self.load_no, parts, self._parts("changes"))
 
     def superseded_paths(self) -> list[str]:
         """What is no longer current, for a retention job to remove once nobody reads it."""
-        current = {f"{folder}/period={period}" for period, folder in self._folders.items()}
-        return self._journal.superseded() + [
-            f"{self.location}/{folder}/{part}"
-            for folder in sorted(self.location.names())
-            for part in sorted((self.location / folder).names())
-            if part.startswith("period=") and f"{folder}/{part}" not in current
-        ]
+        in_use = {*self._parts("current"), *self._parts("changes")}
+        writes = [name.partition("=")[2] for name in self.location.names() if "=" in name]
+        stored = [part for write in sorted(writes) for part in self._listed(write)]
+        old = [f"{self.location}/{part}" for part in stored if part not in in_use]
+        return self._journal.superseded() + old
+
+    def _parts(self, which: str) -> list[_Part]:
+        return [_Part(*part) for part in self._journal.latest[which]] if self.exists else []
 
-    def _scan(self, periods: Collection[int] | None) -> DataFrame:
+    def _schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self.location}")
-        spark = self.location.spark
-        schema = StructType.fromJson(self._journal.latest["schema"])
-        schema.add(LOAD_NO, "integer").add("period", "long")
-        paths = [
-            f"{self.location}/{folder}/period={period}"
-            for period, folder in self._folders.items()
-            if periods is None or period in periods
-        ]
-        if not paths:
-            return literal_rows(spark, [], schema)
-        reader = spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*paths).drop("write")
-
-    def _merged(
+        return StructType.fromJson(self._journal.latest["schema"])
+
+    def _scan(self, parts: Iterable[_Part], schema: StructType) -> DataFrame:
+        schema = StructType(schema.toNullable().fields)
+        schema.add(LOAD_NO, "integer").add("write", "string").add("period", "long")
+        if not (paths := [f"{self.location}/{part}" for part in parts]):
+            return literal_rows(self.location.spark, [], schema)
+        reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*paths).select(schema.names)
+
+    def _current(self, periods: Collection[int] | None) -> DataFrame:
+        parts = [p for p in self._parts("current") if periods is None or p.period in periods]
+        rows = self._scan([part for part in parts if part.kind == _ROWS], self._schema())
+        if not (retired := [part for part in parts if part.kind == _RETIRED]):
+            return rows
+        gone = self._scan(retired, self._schema().add("from_write", "string"))
+        gone = gone.select(F.struct(*self.key, F.col("from_write").alias("write")).alias("gone"))
+        return rows.join(gone, F.struct(*self.key, "write") == F.col("gone"), "left_anti")
+
+    def _with_keys_of(self, rows: DataFrame) -> Selection:
+        keys = rows.select(F.struct(*self.key).alias("given"))
+        return lambda stored: stored.join(keys, F.struct(*self.key) == F.col("given"), "left_semi")
+
+    def _edits(
         self,
         rows: DataFrame,
-        schema: StructType,
-        load_no: int,
-        periods: Collection[int],
+        stored: DataFrame,
+        columns: Sequence[str],
         replace_when: MergeCondition,
         delete_when: str | None,
     ) -> DataFrame:
-        key, row = F.struct(*self.key).alias("key"), F.struct(*schema.names)
-        deleted = F.col(delete_when) if delete_when else F.lit(False)
+        """The rows to add, and the stored ones to retire with the write that they came from."""
+        key, row = F.struct(*self.key).alias("key"), F.struct(*columns)
+        marked = F.col(delete_when) if delete_when else F.lit(False)
         twice = F.concat(F.lit("merge batch holds a key twice: "), F.col("key").cast("string"))
         incoming = (
-            rows.select(key, row.alias("new"), deleted.alias("deleted"))
+            rows.select(key, F.when(~marked, row).alias("new"))
             .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
             .where(F.assert_true(F.col("copy") == 1, twice).isNull())
         )
-        if not self.exists:
-            return incoming.where(~F.col("deleted")).select("new.*", F.lit(load_no).alias(LOAD_NO))
-        stored = self.read(periods, with_load_no=True).select(key, row.alias("old"), LOAD_NO)
         new, old = F.col("new"), F.col("old")
-        taken = old.isNull() | (new.isNotNull() & replace_when(new, old))
+        taken = new.isNotNull() & (old.isNull() | replace_when(new, old))
+        edits = {_ROWS: F.when(taken, new), _RETIRED: F.when(taken | new.isNull(), old)}
+        both = (F.struct(F.lit(kind).alias("kind"), row.alias("row")) for kind, row in edits.items())
         return (
-            stored.join(incoming, "key", "full")
-            .where(~F.col("deleted").eqNullSafe(True))
-            .select(
-                F.when(taken, new).otherwise(old).alias("row"),
-                F.when(taken, load_no).otherwise(F.col(LOAD_NO)).alias(LOAD_NO),
-            )
-            .select("row.*", LOAD_NO)
+            stored.select(key, row.alias("old"), F.col("write").alias("from_write"))
+            .join(incoming, "key", "full")
+            .select(F.inline(F.array(*both)), "from_write")
+            .where(F.col("row").isNotNull())
+            .select("row.*", "kind", "from_write")
         )
 
-    def _write(self, rows: DataFrame) -> dict[int, str]:
-        folder = f"write={uuid.uuid4()}"
+    def _write(self, rows: DataFrame) -> list[_Part]:
+        write = str(uuid.uuid4())
         rows = rows.withColumn("period", self.period())
         if self.time_column:
             # Gathers small periods into one file each and splits large ones over many tasks.
             rows = rows.hint("rebalance", "period")
-        rows.write.partitionBy("period").parquet(f"{self.location}/{folder}")
-        parts = [name for name in (self.location / folder).names() if name.startswith("period=")]
-        return {int(part.removeprefix("period=")): folder for part in parts}
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions("kind", "period", self.sorted_by)
+        rows.write.partitionBy("kind", "period").parquet(f"{self.location}/write={write}")
+        OwnFiles.add(self.location / f"write={write}")
+        return self._listed(write)
+
+    def _listed(self, write: str) -> list[_Part]:
+        return [
+            _Part(write, kind, int(name.removeprefix("period=")))
+            for kind in (_ROWS, _RETIRED, _ASIDE)
+            for name in sorted((self.location / f"write={write}/kind={kind}").names())
+        ]
 
     def _publish(
-        self, schema: StructType, load_no: int, folders: dict[int, str], rewritten: Collection[int]
+        self, schema: StructType, load_no: int, current: list[_Part], changes: list[_Part]
     ) -> None:
-        self._journal.add(
+        used_before = {part.write for part in self._parts("current") + self._parts("changes")}
+        expired = self._journal.add(
             {
                 "load_no": load_no,
-                "rewritten": sorted(rewritten),
                 "period_hours": self.period_hours,
-                "folders": dict(sorted(folders.items())),
+                "current": current,
+                "changes": changes,
+                "released": sorted(used_before - {part.write for part in current + changes}),
                 "schema": schema.toNullable().jsonValue(),
             }
         )
+        for write in expired.get("released", ()):
+            OwnFiles.remove(self.location / f"write={write}")
 
 
 class AppendTable:
@@ -223,7 +293,12 @@ class AppendTable:
 
     @property
     def exists(self) -> bool:
-        return self.location.last_match("batch=*") is not None
+        return self.last_batch() is not None
+
+    def last_batch(self) -> str | None:
+        """The name of the batch that sorts last."""
+        name = self.location.last_match("batch=*")
+        return name and name.removeprefix("batch=")
 
     def has(self, batch: int | str) -> bool:
         return self._folder(batch).exists()

@@ -1,4 +1,8 @@
-"""The sessions that have not ended yet."""
+"""The sessions that have not ended yet.
+
+An end closes a session for good, so the ended ones must be remembered forever. They are kept in a
+table of their own, to which a batch only adds, and the stream has no state.
+"""
 
 from datetime import datetime, timedelta
 
@@ -10,6 +14,7 @@ from chargeyard.functions.clock import moment
 from chargeyard.models.sessions import SESSION
 from chargeyard.models.staging import END, EVENT_TYPES, EVENTS, START
 from chargeyard.plans.warehouse import Warehouse
+from chargeyard.sources.scratch import materialize, scratch_scope
 from chargeyard.sources.table import Table
 from chargeyard.streaming import start
 from chargeyard.streaming.live_tables import SESSION_ALLOWANCE, reason_to_set_aside
@@ -21,19 +26,32 @@ def open_session_table(warehouse: Warehouse) -> Table:
     return warehouse.custom_table("live/open_sessions", SESSION)
 
 
-def session_states(raw_events: DataFrame, allowance: timedelta = SESSION_ALLOWANCE) -> DataFrame:
+def ended_session_table(warehouse: Warehouse) -> Table:
+    return warehouse.custom_table("live/ended_sessions", SESSION)
+
+
+def _combined(sightings: DataFrame) -> DataFrame:
     """What is known about each session. Repeats change none of it, so nothing is deduplicated."""
-    kind = F.col("event_type")
+    return sightings.groupBy(*SESSION).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.bool_or("has_start").alias("has_start"),
+        F.bool_or("has_ended").alias("has_ended"),
+    )
+
+
+def _sightings(raw_events: DataFrame, allowance: timedelta) -> DataFrame:
+    kind, time = F.col("event_type"), F.col("event_timestamp")
     return (
         EVENTS.parse(raw_events)
         .where(reason_to_set_aside(allowance).isNull() & kind.isin(*EVENT_TYPES))
         .dropna(subset=SESSION)
-        .groupBy(*SESSION)
-        .agg(
-            F.min("event_timestamp").alias("first_seen"),
-            F.max("event_timestamp").alias("last_seen"),
-            F.bool_or(kind == START).alias("has_start"),
-            F.bool_or(kind == END).alias("has_ended"),
+        .select(
+            *SESSION,
+            time.alias("first_seen"),
+            time.alias("last_seen"),
+            (kind == START).alias("has_start"),
+            (kind == END).alias("has_ended"),
         )
     )
 
@@ -44,17 +62,22 @@ def start_open_sessions(
     allowance: timedelta = SESSION_ALLOWANCE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table of open sessions current, from a streaming aggregate's updates.
-
-    An end closes a session for good, so the state keeps one small row for every session ever seen.
-    Run it on the RocksDB state store, which holds them on disk and touches only a batch's keys.
-    """
+    """Keep the table of open sessions current."""
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        open_session_table(warehouse).merge(updates, batch_id + 1, delete_when="has_ended")
+    def apply(sightings: DataFrame, batch_id: int) -> None:
+        still_open, ended = open_session_table(warehouse), ended_session_table(warehouse)
+        with scratch_scope(warehouse.spark):
+            seen = materialize(_combined(sightings))
+            ended.merge(seen.where("has_ended").select(*SESSION), batch_id + 1)
+            known = ended.read().withColumn("has_ended", F.lit(True))
+            if still_open.exists:
+                known = known.unionByName(still_open.read(), allowMissingColumns=True)
+            known = known.join(seen, list(SESSION), "left_semi")
+            updates = _combined(seen.unionByName(known, allowMissingColumns=True))
+            still_open.merge(updates, batch_id + 1, delete_when="has_ended")
 
     checkpoint = warehouse.folder / "_checkpoints/open_sessions"
-    return start(session_states(raw_events, allowance), merge, checkpoint, every, "update")
+    return start(_sightings(raw_events, allowance), apply, checkpoint, every)
 
 
 def with_silence(

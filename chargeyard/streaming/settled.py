@@ -1,73 +1,94 @@
-"""Slots that can no longer change, appended once from watermarked state.
+"""Slots that can no longer change, appended once.
 
-The live tables show a slot at once and rewrite its period whenever it changes. This job waits
-instead, until the allowance after the slot's end has passed. It never rewrites anything and its
-state holds only the unsettled events, so a batch costs the same however short the trigger is.
+The live tables show a slot at once and correct it whenever it changes. This job waits instead, until
+the loader's clock has passed the slot's end by the allowance. Until then the slot's readings wait in
+a small table. A watermark would do the waiting too, but it drops stragglers unseen, and one load time
+in the far future would move it for good. Here every reading is either used or set aside.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargeyard.functions.clock import SLOT_MINUTES, add_minutes, epoch_micros
+from chargeyard.functions.clock import SLOT_MINUTES, add_minutes, moment
 from chargeyard.models import SLOT
 from chargeyard.models.staging import EVENTS, LOAD_TIME
 from chargeyard.models.utilization import power_readings, station_utilization
 from chargeyard.plans.catalog import Tables
-from chargeyard.plans.warehouse import Warehouse
-from chargeyard.sources.raw import CONTENT
-from chargeyard.sources.table import AppendTable
-from chargeyard.streaming import start
+from chargeyard.plans.warehouse import Warehouse, utc_now
+from chargeyard.sources.files import Journal
+from chargeyard.sources.raw import CONTENT, METADATA
+from chargeyard.sources.table import AppendTable, Table
+from chargeyard.streaming import cached, start
 from chargeyard.streaming.live_tables import SLOT_ALLOWANCE, reason_to_set_aside
 
-# How far the stream may stray from the order of its load times. A row that strays further can find
-# its slot settled; Spark then counts it under ``numRowsDroppedByWatermark``.
-LOAD_DISORDER = "10 minutes"
+LOAD_DISORDER = timedelta(minutes=10)
 
 
 def settled_slots(warehouse: Warehouse) -> AppendTable:
     return AppendTable(warehouse.folder / "live/settled_slots")
 
 
-def settled_readings(raw_events: DataFrame, allowance: timedelta = SLOT_ALLOWANCE) -> DataFrame:
-    """A stream of each timely reading's winning version; a slot's readings all come in one batch.
-
-    The watermark follows the loader's clock, not the chargers', so an event stamped in the future
-    makes no other late. Each version opens a session window that ends when its slot settles, so the
-    versions of an event merge, and leave the state, together.
-    """
-    timely = EVENTS.parse(raw_events).where(reason_to_set_aside(allowance).isNull())
-    time_left = add_minutes(SLOT, SLOT_MINUTES) + F.lit(allowance) - F.col(LOAD_TIME)
-    until_settled = F.make_interval(secs=time_left.cast("decimal(18,6)"))
-    return (
-        power_readings(timely)
-        .withColumn("loaded", F.timestamp_micros(epoch_micros(LOAD_TIME)))
-        .withWatermark("loaded", LOAD_DISORDER)
-        .groupBy(*EVENTS.key, F.session_window("loaded", until_settled))
-        .agg(F.max_by("power_kw", F.struct(*EVENTS.precedence, CONTENT)).alias("power_kw"))
-        .drop("session_window")
-    )
-
-
-def start_settled_slots(
-    raw_events: DataFrame,
-    open_lookups: Callable[[], Tables],
-    warehouse: Warehouse,
-    allowance: timedelta = SLOT_ALLOWANCE,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append the utilization of every slot once it has settled."""
-
-    def append(readings: DataFrame, batch_id: int) -> None:
-        table = settled_slots(warehouse)
-        if table.has(batch_id):
-            # The state moves on only if the batch is computed.
-            readings.write.format("noop").mode("append").save()
-        else:
-            table.append(station_utilization(readings, open_lookups()["dim_station"]), batch_id)
-
-    checkpoint = warehouse.folder / "_checkpoints/settled_slots"
-    return start(settled_readings(raw_events, allowance), append, checkpoint, every)
+def waiting_readings(warehouse: Warehouse) -> Table:
+    return warehouse.custom_table("live/waiting_readings", EVENTS.key)
+
+
+def unused_rows(warehouse: Warehouse) -> AppendTable:
+    """The raw rows that reached no slot, each with its ``reason``."""
+    return AppendTable(warehouse.folder / "quarantine/unsettled_events")
+
+
+@dataclass(frozen=True)
+class SettledSlots:
+    """A streaming job that appends the utilization of every slot once it has settled."""
+
+    warehouse: Warehouse
+    open_lookups: Callable[[], Tables]
+    allowance: timedelta = SLOT_ALLOWANCE
+    # How far the stream may stray from the order of its load times.
+    disorder: timedelta = LOAD_DISORDER
+    # Later load times do not move the clock. None stands for the time of each batch.
+    as_of: datetime | None = None
+
+    def start(self, raw_events: DataFrame, every: str | None = None) -> StreamingQuery:
+        checked = EVENTS.parse(raw_events).withColumn("reason", reason_to_set_aside(self.allowance))
+        checkpoint = self.warehouse.folder / "_checkpoints/settled_slots"
+        return start(checked, self._apply, checkpoint, every)
+
+    def _settled_by(self, clock: str | None) -> Column:
+        if clock is None:
+            return F.lit(False)
+        settles_at = add_minutes(SLOT, SLOT_MINUTES) + F.lit(self.allowance + self.disorder)
+        return settles_at <= moment(datetime.fromisoformat(clock))
+
+    def _advance_clock(self, readings: DataFrame, batch_id: int) -> tuple[Column, Column]:
+        """Which slots had settled before a batch and which have after it, also when it is rerun."""
+        clock = Journal(self.warehouse.folder / "_checkpoints/settled_clock")
+        if clock.latest.get("batch_id") != batch_id:
+            sane = readings.where(F.col(LOAD_TIME) <= moment(self.as_of or utc_now()))
+            before, latest = clock.latest.get("after"), sane.agg(F.max(LOAD_TIME)).first()[0]
+            after = max(filter(None, [before, latest and latest.isoformat()]), default=None)
+            clock.add({"batch_id": batch_id, "before": before, "after": after})
+        return self._settled_by(clock.latest["before"]), self._settled_by(clock.latest["after"])
+
+    def _apply(self, checked: DataFrame, batch_id: int) -> None:
+        waiting = waiting_readings(self.warehouse)
+        if waiting.load_no > batch_id:
+            return
+        with cached(checked):
+            readings = power_readings(checked.where("reason IS NULL"))
+            was_settled, is_settled = self._advance_clock(readings, batch_id)
+            stragglers = readings.where(was_settled).withColumn("reason", F.lit("slot_settled"))
+            unused = checked.dropna(subset="reason").unionByName(stragglers.drop(SLOT))
+            unused_rows(self.warehouse).append(unused.select(CONTENT, METADATA, "reason"), batch_id)
+
+            usable = readings.where(~was_settled).select("is_valid", *EVENTS.columns, CONTENT, SLOT)
+            usable = usable.unionByName(waiting.read()) if waiting.exists else usable
+            due, stations = usable.where(is_settled), self.open_lookups()["dim_station"]
+            slots = station_utilization(EVENTS.winners(due), stations)
+            settled_slots(self.warehouse).append(slots, batch_id)
+            waiting.replace(usable.where(~is_settled), batch_id + 1)

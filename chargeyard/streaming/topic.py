@@ -8,10 +8,12 @@ from chargeyard.functions.clock import iso_text, utc_clock
 from chargeyard.functions.json_text import Member, is_json_value, with_members
 from chargeyard.models.staging import EVENTS
 from chargeyard.sources.literals import literal_rows
-from chargeyard.sources.raw import CONTENT, LOAD_DATE, METADATA, RawTables
+from chargeyard.sources.raw import ANY_FILE_AGE, CONTENT, LOAD_DATE, METADATA, RawTables
 from chargeyard.sources.table import AppendTable
 from chargeyard.streaming import cached, start
 
+BATCH_LIMIT = 5_000_000
+
 _LANDED_METADATA = (
     Member("topic", "string"),
     Member("partition", "int", "partition_no"),
@@ -35,16 +37,41 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def read_kafka(
+    spark: SparkSession, servers: str, topic: str, batch_limit: int = BATCH_LIMIT
+) -> DataFrame:
     """The topic from its earliest message. Needs Spark's Kafka connector on the class path."""
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": batch_limit,
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
+def in_batches(
+    messages: DataFrame, target: RawTables, batch_limit: int, source: str = "backlog"
+) -> DataFrame:
+    """A stored backlog as a stream with at most ``batch_limit`` messages in a batch.
+
+    A file stream cannot split a file, so the backlog is first spooled into files of that size.
+    """
+    spool = target.folder / f"spool/{source}"
+    writer = messages.writeStream.trigger(availableNow=True).options(
+        maxRecordsPerFile=batch_limit,
+        checkpointLocation=f"{target.folder}/_checkpoints/spool-{source}",
+    )
+    writer.start(spool.path, "parquet").awaitTermination()
+    reader = target.spark.readStream.schema(messages.schema)
+    return reader.options(maxFilesPerTrigger=1, maxFileAge=ANY_FILE_AGE).parquet(spool.path)
+
+
+def batch_sizes(target: RawTables) -> AppendTable:
+    """The number of ``messages`` in every batch that was landed."""
+    return AppendTable(target.folder / "ledgers/message_batches")
+
+
 def message_quarantine(target: RawTables) -> AppendTable:
     """The messages that are not UTF-8 or not JSON, with their bytes."""
     return AppendTable(target.folder / "quarantine/charger_messages")
@@ -82,6 +109,8 @@ def start_ingest(
             target.sink(EVENTS.raw_table).append(loaded, name)
             refused = batch.where("NOT is_readable").drop(CONTENT, "is_readable")
             message_quarantine(target).append(refused, name)
+            size = batch.select(F.lit(name).alias("name"), F.count("*").alias("messages"))
+            batch_sizes(target).append(size, name)
 
     return start(checked, land, target.folder / f"_checkpoints/messages-{source}", every)
 

@@ -1,21 +1,25 @@
 """After every load, and after every restart, the tables equal a full build of the rows so far."""
 
 import json
+import random
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from chargeyard.models.anomalies import FLAG_KEY
+from chargeyard.models.anomalies import ANOMALIES, FLAG_KEY
 from chargeyard.models.staging import EVENTS
+from chargeyard.plans import incremental
 from chargeyard.plans.build import build_warehouse
 from chargeyard.plans.catalog import STORED_MODELS, Settings
 from chargeyard.plans.nightly import catch_up
 from chargeyard.plans.warehouse import Warehouse
+from chargeyard.quality.screening import SCREENED_MODELS
 from chargeyard.queries import NIGHTLY_CUTOFFS, loads
 from chargeyard.queries.sql import statements
-from chargeyard.sources.raw import SCHEMAS, STATIONS, RawTables
-from tests.records import Network, arrow_table, at, event, raw_row, station
+from chargeyard.sources.raw import ACKNOWLEDGEMENTS, SCHEMAS, STATIONS, RawTables
+from tests.records import END, START, Network, add_file, arrow_table, at, event, raw_row, station
 from tests.support import Stopped, assert_same_rows, run_sql, stopping_before_publishing, values
 from tests.unruly import BROKEN, unruly_network
 
@@ -75,12 +79,12 @@ def test_three_nights_with_a_stop_in_the_second(spark, unruly_dir, tmp_path):
     assert sum(values(warehouse.quarantine(EVENTS).read(), "copies")) == len(broken)
 
 
-def test_loads_after_a_full_build_take_ties_and_are_not_misled_by_future_times(spark, tmp_path):
+def test_loads_after_a_full_build_take_every_new_row_whatever_its_load_time(spark, tmp_path):
     raw, warehouse = RawTables(spark, tmp_path), Warehouse(spark, tmp_path / "warehouse")
 
-    def load(*events: dict, **options) -> list[tuple]:
+    def load(*events: dict) -> list[tuple]:
         Network(list(events)).write(tmp_path)
-        catch_up(raw, warehouse, ["stg_sessions"], **options)
+        catch_up(raw, warehouse, ["stg_sessions"])
         staged = warehouse.table("stg_sessions").read(with_load_no=True)
         return sorted(values(staged, "session_id", "power_kw", "load_no"))
 
@@ -97,28 +101,100 @@ def test_loads_after_a_full_build_take_ties_and_are_not_misled_by_future_times(s
     assert load(tied, outdated) == expected
     assert load() == expected
     straggler = event(at("10:00"), session="d", power=4, loaded=at("11:30"))
-    assert load(straggler, overlap=timedelta(hours=2)) == [*expected, ("d", 4, 4)]
+    assert load(straggler) == [*expected, ("d", 4, 4)]
     assert values(warehouse.quarantine(EVENTS).read(), "copies") == [1]
+    lesser_text = event(at("10:00"), session="c", power=2, loaded=at("12:00"))
+    greater_text = event(at("10:00"), session="d", power=5, loaded=at("11:30"))
+    assert load(lesser_text, greater_text, first[2]) == [*expected, ("d", 5, 5)]
+    assert values(warehouse.quarantine(EVENTS).read(), "copies") == [2]
 
     with pytest.raises(ValueError, match="other settings"):
         catch_up(raw, Warehouse(spark, warehouse.folder.path, Settings(radius_km=5.0)))
 
 
-def test_deferred_rows_rewrite_nothing_until_a_load_defers_none(spark, tmp_path):
-    raw, warehouse = RawTables(spark, tmp_path), Warehouse(spark, tmp_path / "warehouse")
-
-    def load(day: int, **options) -> tuple[int, int]:
-        timely = event(at("10:00", day))
-        Network([timely, event(at("10:00", day - 15), loaded=at("09:00", day))]).write(tmp_path)
-        catch_up(raw, warehouse, ["stg_sessions"], **options)
-        staged = warehouse.table("stg_sessions")
-        return staged.read().count(), len(staged.rewritten_periods)
+def test_a_load_writes_at_most_twice_the_rows_that_it_changes(spark, sample_dir, tmp_path):
+    raw, warehouse = RawTables(spark, sample_dir), Warehouse(spark, tmp_path)
+
+    def rows_on_disk(until: datetime) -> int:
+        catch_up(raw, warehouse, ["stg_sessions"], until)
+        files = (tmp_path / "staging/stg_sessions").rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    before, after = map(rows_on_disk, NIGHTLY_CUTOFFS)
+    changed = warehouse.table("stg_sessions").read(with_load_no=True).where("load_no = 2").count()
+    assert 0 < changed <= after - before <= 2 * changed < before / 5
+
+
+def test_a_late_event_recomputes_no_distant_station(spark, tmp_path, monkeypatch):
+    stations = [station("A"), station("near", latitude=10.01), station("far", latitude=50.0)]
+    events = [event(at("10:00"), station=name) for name in ("A", "near", "far")]
+    raw, warehouse = RawTables(spark, Network(events, stations).write(tmp_path)), Warehouse(spark)
+    catch_up(raw, warehouse, ["spatial_demand"])
+    recomputed, spatial_demand = [], incremental.spatial_demand
+
+    def noting(*inputs, only):
+        recomputed.extend(values(only, "station_id"))
+        return spatial_demand(*inputs, only=only)
+
+    monkeypatch.setattr(incremental, "spatial_demand", noting)
+    Network([event(at("10:01"))]).write(tmp_path)
+    catch_up(raw, warehouse, ["spatial_demand"])
+    assert sorted(recomputed) == ["A", "near"]
+
+
+def test_screened_loads_equal_a_screened_build_as_corrections_move_rows(spark, tmp_path):
+    def both(minute: str, kind: str, session: str, first: float, then: float) -> list[dict]:
+        versions = ((first, 1, None), (then, 2, at("09:00", day=30)))
+        return [event(at(minute), kind, "town-1", session, *version) for version in versions]
+
+    spoiled = [*both("03:00", START, "x", 9e3, -1), *both("03:40", END, "x", 1, 1)]
+    mended = [*both("05:00", START, "y", -1, 9e3), *both("05:40", END, "y", 1, 1)]
+    network = unruly_network()
+    raw_dir = replace(network, events=network.events + spoiled + mended).write(tmp_path)
+    raw, merged, built = RawTables(spark, raw_dir), Warehouse(spark), Warehouse(spark)
+    without_one = raw[STATIONS].where("station_id != 'town-2'")
+    catch_up(raw, merged, until=NIGHTLY_CUTOFFS[0], screened=True, registry=without_one)
+    assert "x" in values(merged.get("charging_sessions"), "session_id")
+    catch_up(raw, merged, screened=True)
+    assert {"x", "y"} & set(values(merged.get("charging_sessions"), "session_id")) == {"y"}
+
+    build_warehouse(raw, built, screened=True)
+    for name in STORED_MODELS:
+        assert_same_rows(merged.get(name), built.get(name))
+    for name in SCREENED_MODELS:
+        assert_same_rows(merged.screened_out(name).read(), built.screened_out(name).read())
+
+
+def test_acknowledgements_reach_earlier_and_later_flags_and_outlast_a_rebuild(spark, tmp_path):
+    chance, network, actions = random.Random(3), unruly_network(), []
+    for ack_id in range(400):
+        start = at("00:00", day=26) + timedelta(minutes=15 * chance.randrange(480))
+        actions.append(
+            {
+                "ack_id": ack_id,
+                "station_id": chance.choice([None, *(s["station_id"] for s in network.stations)]),
+                "anomaly_type": chance.choice([None, None, *ANOMALIES]),
+                "covers_from": start,
+                "covers_to": start + timedelta(minutes=chance.choice([-15, 15, 240, 4000, 10**7])),
+                "action": chance.choice(["resolve", "resolve", "reopen", "Resolve", None]),
+                "acknowledged_at": at("02:00", day=chance.randint(28, 31)),
+            }
+        )
+    raw_dir, output = network.write(tmp_path / "raw"), str(tmp_path / "out")
+    add_file(raw_dir, ACKNOWLEDGEMENTS, actions + actions[:20])
+    raw, warehouse = RawTables(spark, raw_dir), Warehouse(spark, output)
+    early = raw[ACKNOWLEDGEMENTS].where("day(acknowledged_at) = 28")
+    catch_up(raw, warehouse, ["anomaly_flags"], NIGHTLY_CUTOFFS[0], acknowledgements=early)
+    with stopping_before_publishing("anomaly_flags"), pytest.raises(Stopped):
+        loads.resolve_anomalies(spark, raw_dir, output)
 
-    assert load(20) == (2, 2)
-    # Beside its own day, a load takes the row tied with its start again.
-    assert load(21, defer_before=at("00:00", 19)) == (3, 2)
-    assert load(22, defer_before=at("00:00", 19)) == (4, 2)
-    assert load(23)[0] == 8
+    states = loads.resolve_anomalies(spark, raw_dir, output)
+    expected = run_sql(SQL["resolved_flags"], raw_dir)
+    assert set(values(states, "load_no")) == {2, 3}
+    assert_same_rows(states.where("load_no = 3").drop("load_no"), expected)
+    build_warehouse(raw, warehouse, ["anomaly_flags"])
+    resolved = sum(values(warehouse.get("anomaly_flags"), "is_resolved"))
+    assert resolved == sum(expected["is_resolved"].to_pylist()) > 0
 
 
 def test_a_late_slot_withdraws_a_spike_weeks_later(spark, tmp_path):
@@ -146,6 +222,10 @@ def test_a_changed_registry_reaches_stored_rows(spark, tmp_path):
     registry = [station("A", capacity=200.0), station("B", latitude=55.0), station("D")]
     delivery = spark.createDataFrame(arrow_table(STATIONS, registry), SCHEMAS[STATIONS])
     raw.registry().replace(delivery)
+    with stopping_before_publishing("spatial_demand"), pytest.raises(Stopped):
+        catch_up(raw, warehouse, ["anomaly_flags"])
     catch_up(raw, warehouse, ["anomaly_flags"])
+    reported = sorted(values(warehouse.registry_changes().read(), "station_id", "change"))
+    assert reported == [("A", "changed"), ("B", "changed"), ("C", "removed"), ("D", "added")]
     names = ["station_utilization", "spatial_demand", "anomaly_flags"]
     assert_equals_full_build(warehouse, Network(events, registry).write(tmp_path / "now"), names)

@@ -1,3 +1,4 @@
+import math
 from datetime import timedelta
 
 import pytest
@@ -11,6 +12,7 @@ from chargeyard.quality.data_tests import DATA_TESTS, TESTED_MODELS, failed_test
 from chargeyard.queries import LAST_NIGHTLY_RUN, quality
 from chargeyard.queries.sql import statements
 from chargeyard.sources.raw import RawTables
+from tests.records import Network, at, event, station
 from tests.support import run_sql, stopping_before_publishing, values
 
 SQL = statements()
@@ -89,6 +91,21 @@ def test_a_screened_night_resumes_where_it_stopped(spark, unruly_dir, tmp_path):
         assert set_aside + warehouse.get(name).count() == run_sql(SQL[name], unruly_dir).num_rows
 
 
-def test_screening_needs_a_full_build(spark, tmp_path):
-    with pytest.raises(ValueError, match="full build"):
-        DailyRun(RawTables(spark, tmp_path), Warehouse(spark), LAST_NIGHTLY_RUN, True, True)
+def test_a_failed_night_leaves_its_rows_to_the_next(spark, tmp_path):
+    def readings(day: int) -> list[dict]:
+        times = [at("20:00", day) + timedelta(minutes=15 * n) for n in range(20)]
+        return [event(time, station=name, power=time.minute) for time in times for name in "ABC"]
+
+    stations = [station("A"), station("B", capacity=math.inf), station("C", capacity=math.nan)]
+    raw_dir = Network(readings(27) + readings(30), stations).write(tmp_path / "raw")
+    nights = [at("02:00", day) for day in (30, 31)]
+    for _ in range(2):
+        report = quality.daily_run_incremental(
+            spark, raw_dir, str(tmp_path / "out"), nights, patience=1
+        )
+        assert values(report, "status") == ["failed"] + ["skipped"] * 5 + ["success"] * 6
+    assert [row[:2] for row in values(report.dropna())] == [(2, 4)]
+    warehouse = Warehouse(spark, tmp_path / "out")
+    assert warehouse.get("stg_sessions").count() == 80
+    assert daily.prediction_table(warehouse).read().count() == values(report, "measure")[10] > 0
+    assert values(warehouse.screened_out("dim_station").read(), "station_id") == ["C"]

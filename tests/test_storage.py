@@ -36,13 +36,35 @@ def test_merge_inserts_updates_and_matches_null_keys(spark, table):
         (None, 5, 2),
     }
     assert set(values(before)) == set(STORED)
-    untouched = set(before.inputFiles()) & set(table.read().inputFiles())
-    assert len(untouched) == 1
+    assert set(before.inputFiles()) < set(table.read().inputFiles())
+    assert sorted(values(table.changes(), "n")) == [3, 4, 5]
+
+    merged = table.read(with_load_no=True).toArrow()
+    table.compact()
+    assert_same_rows(table.read(with_load_no=True), merged)
     old = [path for path in table.superseded_paths() if "period=" in path]
     assert len(old) == 2
     assert not any(path in file for path in old for file in table.read().inputFiles())
 
 
+def test_stored_rows_that_do_not_return_to_their_scope_are_removed(spark, table):
+    redone = literal_rows(spark, [("c", SECOND, 4)], ROWS)
+    table.merge(redone, periods=table.periods, within=lambda rows: rows.where("n > 1"))
+    assert set(values(table.read(), "name")) == {"a", "c"}
+
+
+def test_a_long_run_of_merges_keeps_files_and_journal_bounded(spark, table, monkeypatch):
+    monkeypatch.setattr("chargeyard.sources.table.MAX_PARTS", 3)
+    monkeypatch.setattr(Journal, "KEPT_ENTRIES", 2)
+    foreign = Path(table.location.path) / "write=of-an-earlier-run"
+    foreign.mkdir()
+    for n in range(2, 10):
+        table.merge(literal_rows(spark, [("a", FIRST, n)], ROWS))
+    assert set(values(table.read())) == {("a", FIRST, 9), *STORED[1:]}
+    assert len((table.location / "_journal").names()) == 2
+    assert len(table.location.names()) <= 8 and foreign.exists()
+
+
 def test_merge_can_empty_a_period(spark, table):
     marked = [("b", SECOND, 0, True), ("z", FIRST, 0, True)]
     gone = literal_rows(spark, marked, f"{ROWS}, x boolean")

@@ -2,8 +2,9 @@
 
 import json
 import os
+import random
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -13,12 +14,13 @@ from chargeyard.plans.catalog import Settings
 from chargeyard.plans.warehouse import Warehouse, open_tables, utc_now
 from chargeyard.queries import live
 from chargeyard.queries.sql import statements
+from chargeyard.sources import feed_files
 from chargeyard.sources.literals import literal_rows
 from chargeyard.sources.raw import RawTables
-from chargeyard.streaming import feed_files, live_tables, topic
+from chargeyard.streaming import live_tables, settled, topic
 from chargeyard.streaming.live_tables import SESSION_ALLOWANCE, SLOT_ALLOWANCE, LiveTables
 from tests.records import Network, add_file, at, event, price, station
-from tests.support import assert_same_rows, run_sql, stopping_before_publishing, values
+from tests.support import Stopped, assert_same_rows, run_sql, stopping_before_publishing, values
 from tests.unruly import unruly_network
 
 SQL = statements()
@@ -100,6 +102,37 @@ def test_a_slot_settles_once_and_a_fast_clock_makes_no_event_late(spark, tmp_pat
     assert sorted(values(run(), "total_power_kw")) == [5, 50]
 
 
+def test_every_reading_is_settled_waiting_or_set_aside_in_any_order(spark, tmp_path):
+    readings = [event(at("00:00") + timedelta(minutes=7 * n), power=1) for n in range(200)]
+    random.Random(0).shuffle(readings)
+    far_future = event(datetime(2099, 1, 1), power=1)
+    raw_dir = Network([far_future, *readings[:5]], [station("A")]).write(tmp_path / "raw")
+    for start in (5, 70, 135):
+        add_file(raw_dir, "raw_charger_sessions", readings[start : start + 65])
+    add_file(raw_dir, "raw_charger_sessions", [event(at("11:00", day), power=1) for day in (3, 4)])
+
+    warehouse = Warehouse(spark, tmp_path / "out")
+    slots = live.stream_settled_slots(spark, raw_dir, warehouse.folder.path, files_per_batch=1)
+    times, powers = zip(*values(slots, "timestamp_15min", "total_power_kw"))
+    assert len(set(times)) == len(times) and at("11:00", day=3) in times
+    assert settled.waiting_readings(warehouse).read().count() == 2
+    assert sum(powers) + settled.unused_rows(warehouse).read().count() == 201
+
+
+def test_a_backlog_is_landed_in_bounded_batches(spark, tmp_path):
+    messages = [
+        {"topic": "t", "partition_no": 0, "message_offset": n, "message_value": b"{}"}
+        for n in range(10)
+    ]
+    add_file(tmp_path, "charger_messages", messages)
+    backlog, target = RawTables(spark, tmp_path), RawTables(spark, tmp_path / "raw")
+    for _ in range(2):
+        bounded = topic.in_batches(backlog.stream("charger_messages"), target, batch_limit=4)
+        topic.start_ingest(bounded, target).awaitTermination()
+    assert sorted(values(topic.batch_sizes(target).read(), "messages")) == [2, 4, 4]
+    assert target["raw_charger_sessions"].count() == 10
+
+
 def test_each_batch_is_enriched_with_the_prices_stored_by_then(spark, tmp_path):
     raw_dir = Network([event(at("10:01"), offset=1)], [station("A")]).write(tmp_path / "raw")
     live.stream_enriched_events(spark, raw_dir, str(tmp_path / "out"))
@@ -152,7 +185,7 @@ def test_each_feed_file_is_loaded_once_or_reported(spark, tmp_path):
         os.utime(landing / path, (written.replace(tzinfo=UTC).timestamp(),) * 2)
 
     def load() -> None:
-        feed_files.start_feed_loader(str(landing), target).awaitTermination()
+        feed_files.load_new_files(str(landing), target)
 
     land("weather/2026/07/01/north 10+00%.json", reading.replace(", ", ",\n"))
     land("weather/2026/07/01/error.json", "<html>made-up error page</html>")
@@ -163,7 +196,10 @@ def test_each_feed_file_is_loaded_once_or_reported(spark, tmp_path):
     load()
     land("grid_pricing/2026/06/01/old.json", reading, datetime(2026, 6, 1))
     land("weather/2026/07/02/bare.json", "{}")
-    with stopping_before_publishing("quarantine"), pytest.raises(StreamingQueryException):
+    unusual = [f"weather/2026/07/03/{name}.json" for name in (".d", "R_10:15", "_u")]
+    for path in unusual:
+        land(path, "{}")
+    with stopping_before_publishing("raw_grid_pricing.parquet"), pytest.raises(Stopped):
         load()
     load()
     load()
@@ -173,8 +209,10 @@ def test_each_feed_file_is_loaded_once_or_reported(spark, tmp_path):
         ("grid_pricing/2026/06/01/old.json", date(2026, 6, 1), "z", at("10:00")),
         ("weather/2026/07/01/north 10+00%.json", date(2026, 7, 1), "north", at("10:00")),
         ("weather/2026/07/02/bare.json", date(2026, 7, 2), None, None),
+        *((path, date(2026, 7, 3), None, None) for path in unusual),
     ]
-    refused = feed_files.refused_files(str(landing), target)
+    assert target["raw_weather_readings"].count() == 5
+    refused = feed_files.refused_files(target)
     assert sorted(values(refused, "file_path", "reason")) == [
         ("weather/2026/07/01/error.json", "no_json_object"),
         ("weather/2026/07/01/no bytes+.json", "empty"),
