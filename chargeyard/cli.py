@@ -148,7 +148,9 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Merge the raw rows that have not been processed yet, and any change of the registry."""
     raw, warehouse = RawTables(spark, args.raw_dir), _warehouse(spark, args)
     actions = raw[ACKNOWLEDGEMENTS] if args.acknowledged else None
-    load = catch_up(raw, warehouse, args.tables, args.until, args.screened, acknowledgements=actions)
+    load = catch_up(
+        raw, warehouse, args.tables, args.until, args.screened, acknowledgements=actions
+    )
     print(f"load {load.number} applied")
     if (changes := warehouse.registry_changes()).has(load.number):
         _deliver(changes.read(load.number).select("station_id", "change"))

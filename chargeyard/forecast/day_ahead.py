@@ -3,8 +3,9 @@
 The boosted model needs the previous slot and the neighbors' current load, which nobody knows a day
 ahead, and it has never seen an idle slot. This forecast is a seasonal profile instead: a station's
 mean for the hour and kind of day over all its history, idle slots counting as 0 and older days
-counting less. The mean is drawn toward the station's overall level times the daily shape of its kind:
-far where the station's own days before the origin disagree, and hardly at all where they agree.
+counting less. The mean is drawn toward the station's overall level times the daily shape of its
+kind: far where the station's own days before the origin disagree, and hardly at all where they
+agree.
 
 Being a mean, it exceeds the overload limit only where overloads are the rule. Those that come by
 chance are not foreseen, as ``day_ahead_accuracy`` shows.
@@ -137,14 +138,14 @@ def day_ahead_accuracy(forecast: DataFrame, utilization: DataFrame) -> DataFrame
     )
     errors = error_measures(PREDICTION, "actual")
     foreseen, happened = F.col("is_overloaded"), F.col("actual") > OVERLOADED_ABOVE_PCT
-    right = F.count_if(foreseen & happened)
+    right, alarms = F.count_if(foreseen & happened), F.count_if(foreseen & happened.isNotNull())
     measures = [
         F.count("actual").alias("compared_slots"),
         errors["mae"].alias("mae"),
         errors["rmse"].alias("rmse"),
         error_measures("idle", "actual")["rmse"].alias("all_idle_rmse"),
         F.count_if(happened).alias("overloaded_slots"),
-        F.try_divide(right, F.count_if(foreseen & happened.isNotNull())).alias("overload_precision"),
+        F.try_divide(right, alarms).alias("overload_precision"),
         F.try_divide(right, F.count_if(happened)).alias("overload_recall"),
     ]
     return by_scope(compared, {"hour": ["hour_of_day"], "day": []}, measures)

@@ -104,7 +104,9 @@ def best_tree_count(errors: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def _fit_patiently(learner: GBTRegressor, rows: DataFrame, boosting: Boosting) -> GBTRegressionModel:
+def _fit_patiently(
+    learner: GBTRegressor, rows: DataFrame, boosting: Boosting
+) -> GBTRegressionModel:
     """Spark can neither wait for a better tree nor add to a model. But its seed makes a longer fit
     begin with the same trees, so longer ones are tried until the patience runs out within one."""
     grown, best = 0, 1

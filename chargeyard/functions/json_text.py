@@ -27,15 +27,14 @@ _WITHOUT_SECONDS = rf"r'({_ISO_DATE}([T ]\d\d:\d\d)?)(Z|[+-]\d\d(:?\d\d)?)?$'"
 _SEAL = f"seal_{secrets.token_hex(6)}"
 
 # Objects and arrays arrive as their JSON text and fractions as Java prints them, so either may pass
-# for a string. Such a member is read again, with every string and number made a string with a mark.
-_MAY_BE_REWRITTEN = r"""{value} RLIKE r'^(?:[{{\["]|-?[0-9]+\.[0-9]|0$)'"""
-_MARKED = r"""regexp_replace(
-    {source}, r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][-+.0-9eE]*+)', '"_$1$2"')"""
-_AS_WRITTEN = f"regexp_substr(get_json_object({_MARKED}, '$._{{member}}'), '(?s)(?<=^_).*')"
+# for a string. A row with such a member is read again, with every scalar made a marked string.
+_MAY_BE_REWRITTEN = r"""r'\n(?:[{\["]|-?[0-9]+\.[0-9]|0\n)'"""
+_SCALAR = r"""r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][-+.0-9eE]*+|true|false)'"""
 
 # From a member's text to its column type. What does not convert gives null.
 _CONVERSIONS = {
-    "string": f"CASE WHEN {_MAY_BE_REWRITTEN} THEN {_AS_WRITTEN} ELSE {{value}} END",
+    "string": """CASE WHEN {marked} IS NULL THEN {value}
+        WHEN startswith({marked}, '_') THEN substr({marked}, 2) END""",
     # Multiplying by 0 turns an infinity into NaN and leaves any other sum as it is.
     "double": f"""CASE WHEN {_IS_NUMERIC}
         THEN nanvl(try_cast({{value}} AS double) + 0 * try_cast({{value}} AS double), NULL) END""",
@@ -79,6 +78,15 @@ def is_json_value(source: str) -> Column:
     return F.expr(f"coalesce({intact}, false)")
 
 
+def _with_marked(rows: DataFrame, source: str, names: Sequence[str]) -> DataFrame:
+    """Add each text member as it was written, behind a mark, in the rows where any may differ."""
+    values = ", ".join(f"_object.`{name}`" for name in names)
+    marked = f"""if(concat_ws('\\n', '', {values}, '') RLIKE {_MAY_BE_REWRITTEN},
+        regexp_replace({source}, {_SCALAR}, '"_$1$2"'), NULL)"""
+    members = F.json_tuple(F.expr(marked), *(f"_{name}" for name in names))
+    return rows.select("*", members.alias(*(f"_marked_{name}" for name in names)))
+
+
 def with_members(
     rows: DataFrame, source: str, members: Sequence[Member], valid: str | None = None
 ) -> DataFrame:
@@ -93,13 +101,14 @@ def with_members(
     columns = [f"_object IS NOT NULL AS {valid}"] if valid else []
     for member in members:
         conversion = _CONVERSIONS[member.type].format(
-            value=f"_object.`{member.name}`", source=source, member=member.name
+            value=f"_object.`{member.name}`", marked=f"`_marked_{member.name}`"
         )
         columns.append(f"{conversion} AS `{member.column}`")
     # A generator's output is computed once. As a plain column, the parse would be copied into
     # every filter that Catalyst pushes below it.
-    return (
-        rows.selectExpr("*", f"explode(array({_envelope(source, f'struct<{fields}>')})) AS _json")
-        .selectExpr("*", f"explode(array({item})) AS _object")
-        .selectExpr("* EXCEPT (_json, _object)", *columns)
-    )
+    read = rows.selectExpr(
+        "*", f"explode(array({_envelope(source, f'struct<{fields}>')})) AS _json"
+    ).selectExpr("*", f"explode(array({item})) AS _object")
+    if texts := [member.name for member in members if member.type == "string"]:
+        read = _with_marked(read, source, texts)
+    return read.selectExpr(*(f"`{name}`" for name in rows.columns), *columns)

@@ -23,7 +23,8 @@ def _spans(acknowledgements: DataFrame) -> DataFrame:
     )
     slots = interval_number("covers_to") - interval_number("covers_from") + 2
     return (
-        usable.groupBy("station_id", F.col("anomaly_type").alias("only"), "covers_from", "covers_to")
+        usable.withColumnRenamed("anomaly_type", "only")
+        .groupBy("station_id", "only", "covers_from", "covers_to")
         .agg(F.max(F.struct("acknowledged_at", "ack_id", "action")).alias("decision"))
         .withColumn("level", F.ceil(F.log2(slots) / _LEVEL_BITS).cast("int"))
         .withColumn("bucket", F.explode(F.sequence(_bucket("covers_from"), _bucket("covers_to"))))

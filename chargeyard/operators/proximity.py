@@ -58,7 +58,8 @@ def with_crowds_split(points: DataFrame, same: Sequence[str] = ()) -> DataFrame:
     def shard(number: Column) -> Column:
         return F.struct("cell", number.alias("shard"))
 
-    home = F.when(F.col("cell") == F.col("point.cell"), shard(F.pmod(F.xxhash64("point"), "shards")))
+    own_shard = shard(F.pmod(F.xxhash64("point"), "shards"))
+    home = F.when(F.col("cell") == F.col("point.cell"), own_shard)
     reached = F.when(F.array_contains("reach", F.col("cell")), shard(F.col("shards") - 1))
     return materialize(
         join_aggregate(visited, shards, keys)

@@ -28,8 +28,8 @@ def _raised_and_withdrawn(
     else:
         scope = history_scope(warehouse.table("station_utilization"), changed_slots, rows_back=1)
         demand = warehouse.table("spatial_demand").read(scope.periods)
-        due = scope.restrict(derive(station_utilization=scope.history, spatial_demand=demand), table)
-        stored = scope.restrict(table.read(scope.periods), table)
+        flags = derive(station_utilization=scope.history, spatial_demand=demand)
+        due, stored = (scope.restrict(rows, table) for rows in (flags, table.read(scope.periods)))
     stored = stored.withColumns({"is_resolved": F.lit(False), "side": F.lit(-1)})
     change = F.when(F.col("side") > 0, "raised").otherwise("withdrawn")
     return (

@@ -1,4 +1,4 @@
-"""Passing one load on from the staged tables, so that each equals a full build over all rows so far.
+"""Passing one load on from staging, so that every table equals a full build over all rows so far.
 
 Each table is brought up to date from the rows that the load changed in the tables before it, and is
 then stamped with the load's number. Running the same load again skips the stamped tables, which is
@@ -85,7 +85,7 @@ class Load:
         intake: Mapping[str, Callable[[], None]],
         extras: Iterable["Extra"] = (),
     ) -> dict[str, Step]:
-        """The work for the targets and the tables behind them; ``intake`` updates the first ones."""
+        """The work for the targets and the tables behind them; ``intake`` updates the first."""
         steps = {
             name: Step(
                 intake.get(name, partial(self._update, name)), stored_inputs(name, self.screened)
@@ -118,7 +118,7 @@ class Load:
         return reach
 
     def changed_or_read_anew(self, name: str) -> Reach:
-        """``changed``, and the slot of every changed reading at the stations of its region or zone."""
+        """``changed``, and each changed reading's slot at the stations of its region or zone."""
         reaches = [self.changed(name)]
         for feed in (feed for feed in FEEDS if feed.kind.staged_table not in self.given):
             table = self.warehouse.table(feed.kind.staged_table)

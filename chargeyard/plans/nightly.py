@@ -26,7 +26,9 @@ def _advances(
 ) -> dict[str, Advance]:
     taken = warehouse.last_load().get("taken", {})
     sources = [kind.raw_table for kind in RECORD_KINDS if kind.staged_table in names]
-    return {name: Advance.plan(raw.deliveries(name), taken.get(name, {}), until) for name in sources}
+    return {
+        name: Advance.plan(raw.deliveries(name), taken.get(name, {}), until) for name in sources
+    }
 
 
 def has_new_rows(
@@ -49,7 +51,8 @@ def _stale_stations(intake: Intake, registry: DataFrame) -> Stale | None:
     versions = shaping_versions(log.read(intake.load_no))
     if versions.isEmpty():
         return None
-    return Stale(versions, events.periods_of(events.read().join(versions, "station_id", "left_semi")))
+    theirs = events.read().join(versions, "station_id", "left_semi")
+    return Stale(versions, events.periods_of(theirs))
 
 
 def _with_rivals(raw: RawTables, kind: RecordKind, table: Table, parsed: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def station_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def shaping_versions(changes: DataFrame) -> DataFrame:
-    """The old and new rows of the stations whose change reaches stored events, slots or sessions."""
+    """The old and new rows of stations whose change reaches stored events, slots or sessions."""
     old, new = (
         F.struct(*(F.col(side)[name].alias(name) for name in _SHAPING_COLUMNS))
         for side in ("old", "new")

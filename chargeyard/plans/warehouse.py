@@ -61,7 +61,7 @@ class Warehouse:
         return self.custom_table(f"quarantine/{name}", MODELS[name].key, MODELS[name].time_column)
 
     def unscreened(self, name: str) -> Table:
-        """The winning versions of a staged table before screening, for corrections to merge into."""
+        """A staged table's winning versions before screening, for corrections to merge into."""
         model = MODELS[name]
         return self.custom_table(f"staging/{name}_unscreened", model.key, model.time_column)
 

@@ -1,7 +1,8 @@
 """Loading the weather and price pulls, which land as ``FEED/YYYY/MM/DD/NAME.json``.
 
-Spark's file sources skip empty files and names that start with "_" or ".", and fail on a ":". So the
-executors list and read the dated folders themselves, and a stored ledger says which files are new.
+Spark's file sources skip empty files and names that start with "_" or ".", and fail on a ":". So
+the executors list and read the dated folders themselves, and a stored ledger says which files are
+new.
 """
 
 from collections.abc import Iterable, Iterator
@@ -122,7 +123,8 @@ def load_new_files(landing_dir: str, target: RawTables) -> None:
     landing_uri = quote(Location(spark, landing_dir).qualified(), safe=":/")
     feeds = literal_rows(spark, [(feed.name,) for feed in FEEDS], "file_path string")
     files = _entries(_dealt(_dated_folders(feeds, landing_uri)), landing_uri)
-    files = files.where(F.col("is_file") & F.col("file_path").rlike(r"[^/]\.json\z")).drop("is_file")
+    is_reading = F.col("is_file") & F.col("file_path").rlike(r"[^/]\.json\z")
+    files = files.where(is_reading).drop("is_file")
     with scratch_scope(spark):
         new = materialize(files.join(ledger.read(), "file_path", "left_anti") if last else files)
         if last and new.isEmpty():

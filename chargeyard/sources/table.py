@@ -150,8 +150,9 @@ class Table:
 
         Only the periods of the new rows are read. A caller who knows them, or a superset, saves a
         pass by naming them. ``replace_when`` gets the new and the stored row as structs.
-        ``delete_when`` names an extra boolean column that marks keys to remove. ``within`` picks the
-        stored rows that ``rows`` were computed to replace; those that do not return are removed.
+        ``delete_when`` names an extra boolean column that marks keys to remove. ``within`` picks
+        the stored rows that ``rows`` were computed to replace; those that do not return are
+        removed.
         """
         if self.exists and self._journal.latest["period_hours"] != self.period_hours:
             raise ValueError(f"{self.location} has no periods of {self.period_hours} hours")
@@ -238,7 +239,7 @@ class Table:
         new, old = F.col("new"), F.col("old")
         taken = new.isNotNull() & (old.isNull() | replace_when(new, old))
         edits = {_ROWS: F.when(taken, new), _RETIRED: F.when(taken | new.isNull(), old)}
-        both = (F.struct(F.lit(kind).alias("kind"), row.alias("row")) for kind, row in edits.items())
+        both = (F.struct(F.lit(kind).alias("kind"), edits[kind].alias("row")) for kind in edits)
         return (
             stored.select(key, row.alias("old"), F.col("write").alias("from_write"))
             .join(incoming, "key", "full")

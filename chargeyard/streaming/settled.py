@@ -1,9 +1,9 @@
 """Slots that can no longer change, appended once.
 
-The live tables show a slot at once and correct it whenever it changes. This job waits instead, until
-the loader's clock has passed the slot's end by the allowance. Until then the slot's readings wait in
-a small table. A watermark would do the waiting too, but it drops stragglers unseen, and one load time
-in the far future would move it for good. Here every reading is either used or set aside.
+The live tables show a slot at once and correct it whenever it changes. This job waits instead,
+until the loader's clock has passed the slot's end by the allowance. Until then the slot's readings
+wait in a small table. A watermark would do the waiting too, but it drops stragglers unseen, and one
+load time in the far future would move it for good. Here every reading is either used or set aside.
 """
 
 from collections.abc import Callable
