@@ -5,8 +5,8 @@ of all new words in a slice, and only the words with a failing pair are merged s
 are those of the tokenizer's ``encode(text, add_special_tokens=False)``, without truncation or
 padding, and the text that of ``decode(ids, skip_special_tokens=False)``. Nothing is shuffled.
 
-A null or empty text has no ids, and null or no ids decode to the empty text. Ids that the vocabulary
-lacks are skipped. Every input row gives one output row, whatever its ``doc_id``.
+A null or empty text has no ids, and null or no ids decode to the empty text. Ids that the
+vocabulary lacks are skipped. Every input row gives one output row, whatever its ``doc_id``.
 """
 
 from collections.abc import Iterable, Iterator

@@ -35,7 +35,7 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum, maximum or the like of an array, in log n passes that double their stride."""
+    """The running sum, maximum or the like of an array, in log n passes of doubling stride."""
 
     def widen(so_far: Column, power: Column) -> Column:
         stride = F.pow(F.lit(2), power).cast("int")

@@ -42,7 +42,9 @@ class Merges:
         self._made = made.tolist()
         self.whole_tokens = self._prove_whole(left, right, ranks)
 
-    def _prove_whole(self, left: np.ndarray, right: np.ndarray, ranks: np.ndarray) -> dict[str, int]:
+    def _prove_whole(
+        self, left: np.ndarray, right: np.ndarray, ranks: np.ndarray
+    ) -> dict[str, int]:
         """The spellings that encode alone as one token, with its id.
 
         By induction: a byte does, and a merged token does if its halves do and no earlier merge

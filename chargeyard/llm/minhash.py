@@ -104,10 +104,11 @@ class _ShingleSets:
 def link_cell(cell: pa.Table, sides: np.ndarray, similarity: Similarity) -> np.ndarray:
     """For each row of a cell, the least ``doc_id`` that links within the cell reach from it.
 
-    A row has a ``text`` and its shared posting ``keys``, rarest first. A pair with enough collisions
-    must collide in both prefixes: the keys but for the ``min_collisions - 1`` most common. So only
-    the prefix lists are merged. The long lists are skipped, and candidates are looked up in them by
-    coordinate. Rows of one side are not compared, nor rows that are connected already.
+    A row has a ``text`` and its shared posting ``keys``, rarest first. A pair with enough
+    collisions must collide in both prefixes: the keys but for the ``min_collisions - 1`` most
+    common. So only the prefix lists are merged. The long lists are skipped, and candidates are
+    looked up in them by coordinate. Rows of one side are not compared, nor rows that are connected
+    already.
     """
     needed = similarity.min_collisions
     keys = [row.values.to_numpy() for row in cell["keys"]]

@@ -2,13 +2,13 @@
 
 Checked regular expressions give the seeds: e-mail and IP addresses, card and phone numbers. The
 words around a seed, such as "call me on _", are patterns. Patterns and identifiers form a graph in
-which they score each other in turn: a pattern is trusted if most of its identifiers are of one known
-kind, and an unknown identifier in a trusted pattern becomes one of that kind. This finds the forms
-that no rule foresaw, like a local phone number or "ann [at] mail [dot] org".
+which they score each other in turn: a pattern is trusted if most of its identifiers are of one
+known kind, and an unknown identifier in a trusted pattern becomes one of that kind. This finds the
+forms that no rule foresaw, like a local phone number or "ann [at] mail [dot] org".
 
 A null or empty text has no personal data and is left as it is. The graph counts distinct
-identifiers, so repeated rows add no evidence, and each gets the same spans. A tie between kinds goes
-to the name that sorts last. Intermediate tables hold hashes, not identifiers.
+identifiers, so repeated rows add no evidence, and each gets the same spans. A tie between kinds
+goes to the name that sorts last. Intermediate tables hold hashes, not identifiers.
 """
 
 from dataclasses import dataclass

@@ -1,6 +1,7 @@
 """Patched frame-of-reference coding of unsigned 32-bit numbers (Zukowski et al., 2006).
 
-Numbers are cut into blocks of 128; the last is filled up with copies of the last number. A block is:
+Numbers are cut into blocks of 128; the last is filled up with copies of the last number. A block
+is:
 
     minimum      4 bytes, little-endian; it is subtracted from every number
     width        1 byte: the bits that the block's 90th percentile needs

@@ -1,10 +1,10 @@
 """A quality classifier on random-indexing word vectors (Kanerva et al., 2000).
 
 Every word has a sparse random index vector, made of a few signs for its spelling and a few for its
-shape, such as ``Aa,`` or ``a###``. A word's context vector is the sum of its neighbors' index vectors
-over the whole corpus. A document is the mean of both vectors over all its words. A network with one
-hidden layer learns the labels from that, and a temperature, fitted on rows kept from the network,
-turns its output into a probability.
+shape, such as ``Aa,`` or ``a###``. A word's context vector is the sum of its neighbors' index
+vectors over the whole corpus. A document is the mean of both vectors over all its words. A network
+with one hidden layer learns the labels from that, and a temperature, fitted on rows kept from the
+network, turns its output into a probability.
 
 A null or empty text has the zero vector and is scored like any other. Equal texts get equal scores,
 one for every input row. Without labelled documents every score is one third.

@@ -1,8 +1,8 @@
 """Line-first quality rules: remove the lines that are no prose, then judge what is left.
 
 Each line is held against navigation, boilerplate and punctuation rules. A document is rejected if
-it loses too much of its text that way, or if it is too short or too repetitive to begin with. All of
-it happens row by row, without a shuffle.
+it loses too much of its text that way, or if it is too short or too repetitive to begin with. All
+of it happens row by row, without a shuffle.
 
 Words are runs of anything but ASCII white space. A null or empty text has none and is rejected.
 Blank lines always stay, so a document without a failing line keeps its exact text. Repeated rows

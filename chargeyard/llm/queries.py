@@ -1,7 +1,7 @@
 """The operators as functions of ``(spark, data_dir)``, each with one row per document.
 
-``data_dir`` holds ``documents``, ``benchmark`` and ``labels`` as Parquet. Long outputs such as token
-ids are reported by digest, so that two runs over a corpus are cheap to compare.
+``data_dir`` holds ``documents``, ``benchmark`` and ``labels`` as Parquet. Long outputs such as
+token ids are reported by digest, so that two runs over a corpus are cheap to compare.
 """
 
 from collections.abc import Callable, Sequence
@@ -167,7 +167,9 @@ def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> D
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again."""
     return encoded_with_digests(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 

@@ -1,6 +1,8 @@
 """Results of two queries in DuckDB SQL, as directly as possible and with no thought of scale."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 BENCHMARK_CONTAMINATION = rf"""
 WITH docs AS (
@@ -11,7 +13,8 @@ items AS (
         least(len(words), 13) AS width
     FROM benchmark),
 windows AS (
-    SELECT item_id, unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id,
+        unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items WHERE width > 0),
 places AS (
     SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place,

@@ -4,9 +4,9 @@ Being in the vocabulary does not make a string encode as that token, since an ea
 across it. So it is proved once, before the job, which strings do. Pre-tokens among them count as 1,
 and only the others are merged. Nothing is shuffled.
 
-Counts are those of the tokenizer's ``encode(text, add_special_tokens=False)``, where the string of a
-special token is one token. A null or empty text has 0 bytes and 0 tokens. Every input row gives one
-output row, whatever its ``doc_id``.
+Counts are those of the tokenizer's ``encode(text, add_special_tokens=False)``, where the string of
+a special token is one token. A null or empty text has 0 bytes and 0 tokens. Every input row gives
+one output row, whatever its ``doc_id``.
 """
 
 import pyarrow as pa

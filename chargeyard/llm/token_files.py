@@ -1,10 +1,11 @@
 """A corpus as one stream of token ids in patched frame-of-reference blocks.
 
-The stream holds the documents in ascending order of ``doc_id``, each followed by an end id. A folder
-has two tables. ``segments`` has a row for each run of consecutive documents, with their ids packed
-as ``pfor`` describes, the index of block starts, and each document's length. ``parts``, written
-last, says where in the stream each range of documents begins. Parquet is only the container: it
-gives the files Spark's commit protocol, so a lost executor leaves no half-written segment.
+The stream holds the documents in ascending order of ``doc_id``, each followed by an end id. A
+folder has two tables. ``segments`` has a row for each run of consecutive documents, with their ids
+packed as ``pfor`` describes, the index of block starts, and each document's length. ``parts``,
+written last, says where in the stream each range of documents begins. Parquet is only the
+container: it gives the files Spark's commit protocol, so a lost executor leaves no half-written
+segment.
 
 A null or empty text is stored as the end id alone. Null ids come first, and rows with the same id
 are all stored, in the order of a hash of their texts.

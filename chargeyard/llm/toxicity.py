@@ -1,9 +1,9 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
 After Wang and Manning, "Baselines and Bigrams" (2012). Spark counts in how many toxic and other
-texts each n-gram occurs, and keeps those whose ratio is beyond chance. A text's feature is that ratio
-if the n-gram occurs anywhere in it, so an insult weighs the same in a long text as in a short one.
-Logistic regression then weighs the features.
+texts each n-gram occurs, and keeps those whose ratio is beyond chance. A text's feature is that
+ratio if the n-gram occurs anywhere in it, so an insult weighs the same in a long text as in a short
+one. Logistic regression then weighs the features.
 
 A null or empty text has no n-grams and gets the score of a text without evidence. Equal texts get
 equal scores, one for every input row. Without labelled documents every score is one third.

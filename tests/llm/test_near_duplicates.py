@@ -34,7 +34,8 @@ def test_the_sample_matches_sql(spark, sample_dir):
 def test_small_blocks_lose_no_link_of_loose_groups_chains_or_borderline_pairs(spark, corpus_dir):
     long = prose(3000, seed=3)
     texts = [None, "", " \n", "", "One", "one\t", "É", "é", "a b c", "a  b\nc", "a b c d"]
-    texts += [numbered(0, 103, "p"), numbered(0, 83, "p"), numbered(0, 103, "q"), numbered(0, 82, "q")]
+    texts += [numbered(0, 103, "p"), numbered(0, 83, "p")]
+    texts += [numbered(0, 103, "q"), numbered(0, 82, "q")]
     texts += [long, long + " more", *(numbered(8 * i, 8 * i + 100) for i in range(30))]
     texts += variants(words(90, seed=1), 250, most_edits=4, seed=2)
     folder = corpus_dir(texts)

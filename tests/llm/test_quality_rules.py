@@ -14,7 +14,7 @@ def measures(text: str | None) -> dict:
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     trigrams = list(zip(found, found[1:], found[2:]))
     counts = Counter(trigrams)
-    repeated = {i + k for i, trigram in enumerate(trigrams) if counts[trigram] > 1 for k in range(3)}
+    repeated = {i + k for i, three in enumerate(trigrams) if counts[three] > 1 for k in range(3)}
     return {
         "n_words": len(found),
         "word_chars": sum(map(len, found)),
@@ -55,6 +55,7 @@ def test_failing_lines_go_and_heavy_losses_reject(spark):
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
-    judged = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
+    judged = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed")
+    judged = judged.join(labels, "doc_id")
     outcomes = Counter((row["kept"], row["quality"]) for row in in_order(judged))
     assert set(outcomes) == {(True, 1), (False, 0)}

@@ -21,7 +21,8 @@ from tests.llm.corpus import AWKWARD, documents, in_order, jumbles, prose
 def texts(sample_dir) -> list[str | None]:
     sample = pq.read_table(sample_dir / "documents.parquet")["text"].to_pylist()[:100]
     pieces = [*PLAIN[:128], *"  \n éİΣ漢😀́", "'s", "aaa", "the", "<|endoftext|>"]
-    return [*AWKWARD, *sample, *jumbles(pieces, 300, 40), *jumbles([*PLAIN], 50, 40), prose(200_000, 1)]
+    jumbled = jumbles(pieces, 300, 40) + jumbles([*PLAIN], 50, 40)
+    return [*AWKWARD, *sample, *jumbled, prose(200_000, 1)]
 
 
 @pytest.fixture(scope="module", params=[queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
@@ -38,7 +39,8 @@ def test_encoding_and_decoding_equal_the_library(spark, tokenizer, texts):
     expected = library_ids(tokenizer, texts)
     assert in_order(bpe.encode(documents(spark, texts), tokenizer), "ids") == expected
     stored = [*expected, [127, 10**6, 5], None]
-    decoded = bpe.decode(literal_rows(spark, enumerate(stored), "doc_id long, ids array<int>"), tokenizer)
+    rows = literal_rows(spark, enumerate(stored), "doc_id long, ids array<int>")
+    decoded = bpe.decode(rows, tokenizer)
     assert in_order(decoded, "decoded") == [tokenizer.decode(ids or [], False) for ids in stored]
 
 
