@@ -2,8 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its
 result is written as Parquet to the cluster's shared folder and read again by the next, so a lost
-executor costs at most part of one stage. All stages but the last return the columns they were given.
-Null and empty texts go in the first stage, and repeated rows in the second.
+executor costs at most part of one stage. All stages but the last return the columns they were
+given. Null and empty texts go in the first stage, and repeated rows in the second.
 """
 
 from pyspark.sql import DataFrame, SparkSession
