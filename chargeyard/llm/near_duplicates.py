@@ -3,8 +3,8 @@
 1. Documents with equal sets of shingles are tied to one of them, which goes on alone.
 2. Each is posted under every coordinate-value pair of its signature, and the lists are counted. A
    document that shares too few lists to reach the match threshold is done; most are.
-3. The others order their lists by length. Each follows the most typical document of its longest
-   prefix list, and the followers meet in blocks, every block with a copy of that leader. This
+3. The others order their lists by length. Each follows the most typical document in any of its
+   prefix lists, and the followers meet in blocks, every block with a copy of that leader. This
    settles small groups and tight ones of any size in linear work.
 4. Whatever could still be linked meets in pairs of blocks: families that share a prefix list, and
    followers that their leader did not reach. Only this rest can grow faster than the corpus.
@@ -53,6 +53,8 @@ def _contenders(
     lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     needed = similarity.min_collisions
     prefix = F.slice("lists", 1, F.size("lists") - needed + 1)
+    # A document is the more typical of its group, the more others share even its rarest keys.
+    typical = F.aggregate(prefix["length"], F.lit(0).cast("long"), lambda a, b: a + b)
     listed = materialize(
         join_aggregate(postings, lengths, ["key"])
         .groupBy("doc_id")
@@ -62,7 +64,7 @@ def _contenders(
             "doc_id",
             F.col("lists.key").alias("keys"),
             prefix["key"].alias("prefix"),
-            F.aggregate(prefix["length"], F.lit(0).cast("long"), lambda a, b: a + b).alias("typical"),
+            typical.alias("typical"),
         )
     )
     texts = (
@@ -91,13 +93,14 @@ def _meet_leaders(members: DataFrame, similarity: Similarity, block_documents: i
     A follower is ``settled`` if its family is one block or it reaches the leader: two settled ones
     need not meet again. Rows of the leader's own visits have no such flag.
     """
-    leaders = (
-        members.select("doc_id", "typical", F.explode("prefix").alias("key"))
-        .groupBy("key")
-        .agg(F.max(F.struct("typical", "doc_id"))["doc_id"].alias("leader"))
+    postings = members.select("doc_id", "room", "typical", F.explode("prefix").alias("key"))
+    heads = postings.groupBy("key").agg(F.max(F.struct("typical", "doc_id")).alias("head"))
+    led = (
+        join_aggregate(postings, heads, ["key"])
+        .groupBy("doc_id", "room")
+        .agg(F.max("head")["doc_id"].alias("leader"))
     )
-    longest = members.select("doc_id", "room", F.element_at("prefix", -1).alias("key"))
-    followers = _dealt(join_aggregate(longest, leaders, ["key"]), "leader", block_documents)
+    followers = _dealt(led, "leader", block_documents)
     seats = followers.select("leader", "block", "n_blocks", "doc_id")
     visits = seats.withColumns({"n_blocks": F.lit(0), "doc_id": F.col("leader")}).distinct()
 
@@ -148,22 +151,28 @@ def _remaining_links(
 ) -> DataFrame:
     """Send each document to the blocks of every family that it shares a prefix list with."""
     members = families.join(contenders.select("doc_id", "room", "prefix"), "doc_id")
-    postings = materialize(_dealt(members, "family", block_documents)).withColumn(
-        "key", F.explode("prefix")
+    # Each block's part of a list is one row, so lists meet block by block and not by document.
+    lists = materialize(
+        _dealt(members, "family", block_documents)
+        .withColumn("key", F.explode("prefix"))
+        .groupBy("key", "family", "block", "n_blocks")
+        .agg(F.collect_list("doc_id").alias("posted"))
     )
-    hosts = postings.select("key", F.col("family").alias("host"), "n_blocks").distinct()
+    hosts = lists.select("key", F.col("family").alias("host"), "n_blocks").distinct()
     home = F.struct("family", "block")
     away = F.struct(F.col("host").alias("family"), F.col("host_block").alias("block"))
+    side = F.when(home == away, F.col("doc_id")).otherwise((home < away).cast("long"))
     seats = (
-        join_aggregate(postings.drop("n_blocks"), hosts, ["key"])
+        join_aggregate(lists.drop("n_blocks"), hosts, ["key"])
         .where((F.col("host") != F.col("family")) | ~F.col("family.settled"))
-        .select("doc_id", "family", "block", "host", "n_blocks")
-        .distinct()
+        .groupBy("family", "block", "host", "n_blocks")
+        .agg(F.array_distinct(F.flatten(F.collect_list("posted"))).alias("visitors"))
+        .withColumn("doc_id", F.explode("visitors"))
         .join(contenders.select("doc_id", "keys", "text"), "doc_id")
         .withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(
             F.to_json(F.sort_array(F.array(home, away))).alias("cell"),
-            F.when(home == away, F.col("doc_id")).otherwise((home < away).cast("long")).alias("side"),
+            side.alias("side"),
             "doc_id",
             "keys",
             "text",
