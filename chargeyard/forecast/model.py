@@ -104,6 +104,15 @@ def best_tree_count(errors: Sequence[float], patience: int) -> int:
     return best + 1
 
 
+def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The model cut short, through a public constructor that has no counterpart in Python."""
+    whole, first = model._java_obj, spark._jvm.java.util.Arrays.copyOf
+    construct = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    cut = construct(model.uid, first(whole.trees(), count), first(whole.treeWeights(), count))
+    cut.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
+    return GBTRegressionModel._from_java(cut)
+
+
 def _fit_patiently(
     learner: GBTRegressor, rows: DataFrame, boosting: Boosting
 ) -> GBTRegressionModel:
@@ -115,7 +124,7 @@ def _fit_patiently(
         model = learner.setMaxIter(grown).fit(rows.where(~F.col(IS_TEST)))
         errors = model.evaluateEachIteration(rows.where(IS_TEST), "absolute")
         best = best_tree_count(errors, boosting.patience)
-    return model if best == grown else learner.setMaxIter(best).fit(rows.where(~F.col(IS_TEST)))
+    return _first_trees(rows.sparkSession, model, best)
 
 
 def fit(

@@ -203,15 +203,19 @@ def test_attributions_add_up_to_the_prediction(trained, run):
     assert run(forecasts.attribution_summary).feature[0] == FEATURES[0]
 
 
-def test_patience_keeps_the_trees_up_to_the_best(dataset):
+def test_patience_keeps_the_trees_up_to_the_best(spark, dataset, tmp_path):
     assert best_tree_count([5, 4, 6, 6, 3, 9], patience=3) == 5
     assert best_tree_count([5, 4, 6, 4, 3, 9], patience=2) == 2
     rows = split_by_time(labelled_rows(dataset))
     hasty = Boosting(trees=12, learning_rate=0.7, least_gain=None)
-    errors = fit(rows, boosting=hasty)
-    errors = errors.trees.evaluateEachIteration(errors.vectorize(rows.where(IS_TEST)), "absolute")
-    kept = fit(rows, boosting=replace(hasty, patience=2)).trees.getNumTrees
-    assert kept == best_tree_count(errors, patience=2) < 12
+    whole, held_out = fit(rows, boosting=hasty), rows.where(IS_TEST)
+    errors = whole.trees.evaluateEachIteration(whole.vectorize(held_out), "absolute")
+    store = ModelStore(Location(spark, tmp_path))
+    store.save(fit(rows, boosting=replace(hasty, patience=2)))
+    kept = store.load()
+    assert kept.trees.getNumTrees == best_tree_count(errors, patience=2) < 12
+    error = kept.score(held_out).agg(F.avg(F.abs(F.col(TARGET) - F.col(PREDICTION)))).first()[0]
+    assert error == pytest.approx(errors[kept.trees.getNumTrees - 1])
 
 
 def test_predictions_are_logged_once_for_each_state_of_the_input(spark, tmp_path, monkeypatch):
