@@ -106,9 +106,8 @@ def best_tree_count(errors: Sequence[float], patience: int) -> int:
 
 def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
     """The model cut short, through a public constructor that has no counterpart in Python."""
-    whole, first = model._java_obj, spark._jvm.java.util.Arrays.copyOf
-    construct = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    cut = construct(model.uid, first(whole.trees(), count), first(whole.treeWeights(), count))
+    whole, construct = model._java_obj, spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    cut = construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count])
     cut.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
     return GBTRegressionModel._from_java(cut)
 

@@ -8,11 +8,13 @@ from time import sleep
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chargeyard.forecast.model import Boosting, ModelStore
 from chargeyard.forecast.scoring import append_predictions
 from chargeyard.forecast.training import train_and_save
-from chargeyard.models.staging import EVENTS
+from chargeyard.functions.clock import moment
+from chargeyard.models.staging import EVENTS, LOAD_TIME, with_load_time
 from chargeyard.plans.build import build_warehouse
 from chargeyard.plans.nightly import catch_up
 from chargeyard.plans.warehouse import Warehouse
@@ -128,6 +130,9 @@ class DailyRun:
 
     def _check_freshness(self) -> Outcome:
         recent = self.raw.skipping_before(EVENTS.raw_table, self.as_of - FRESH_WITHIN)
+        if self.until:
+            arrived = F.col(LOAD_TIME) < moment(self.until)
+            recent = with_load_time(recent).where(arrived).drop(LOAD_TIME)
         found = freshness({EVENTS.raw_table: recent}, self.as_of).first()
         return _outcome(found.is_fresh, found.recent_rows)
 

@@ -76,25 +76,28 @@ def _stage(raw: RawTables, load: Load, kind: RecordKind) -> None:
     intake, name = Intake(load.warehouse, load.number, load.screened), kind.staged_table
     noted = load.warehouse.last_load()
     advance = Advance(**noted["advances"][kind.raw_table])
-    from_scratch = kind.raw_table not in noted["taken"]
+    versions, from_scratch = intake.versions(name), kind.raw_table not in noted["taken"]
     if from_scratch:
-        if load.warehouse.quarantine(kind).load_no < load.number:
+        if min(versions.load_no, load.warehouse.quarantine(kind).load_no) < load.number:
             intake.replace_versions(kind, advance.parsed(raw, kind))
-    elif intake.versions(name).load_no < load.number:
+    elif versions.load_no < load.number:
         parsed = materialize(advance.parsed(raw, kind))
         intake.add_unreadable(kind, parsed)
         if advance.adds_to_earlier_deliveries:
-            parsed = _with_rivals(raw, kind, intake.versions(name), parsed)
+            parsed = _with_rivals(raw, kind, versions, parsed)
         intake.merge_versions(kind, parsed)
+    if load.screened and load.warehouse.table(name).load_no < load.number:
+        _screen(intake, load, name, from_scratch)
 
-    if not load.screened or load.warehouse.table(name).load_no == load.number:
-        return
+
+def _screen(intake: Intake, load: Load, name: str, from_scratch: bool) -> None:
+    """Judge the versions that the load brought, and the events of the stations that it changed."""
     versions = intake.versions(name)
     if from_scratch or not load.can_merge(name):
         intake.screen_all(name, versions.read())
         return
     rows, periods = versions.changes(with_retired=False), versions.changed_periods
-    if load.stale and kind is EVENTS:
+    if load.stale and name == EVENTS.staged_table:
         rows = rows.unionByName(load.stale.rows_of(versions)).distinct()
         periods = periods.union(load.stale.periods)
     intake.screen_again(name, rows, periods)
