@@ -16,7 +16,7 @@ TEXTS = [
     "lonely " + "x " * 19,
     "lonely " + "x " * 20,
     "école x y z, ÉCOLE x y",
-    "lonely two words " * 30_000,
+    "lonely two words " * 30,
 ]
 
 
@@ -30,16 +30,22 @@ def test_the_sample_matches_sql(spark, sample_dir):
     assert_same_rows(queries.benchmark_contamination(spark, str(sample_dir)), expected)
 
 
-def test_short_items_limits_and_long_texts(spark, corpus_dir):
+def test_short_items_and_the_limit(spark, corpus_dir):
     folder = corpus_dir(TEXTS, ITEMS)
     found = queries.benchmark_contamination(spark, folder).toArrow().sort_by("doc_id")
     assert_same_rows(found, run_sql(sql.BENCHMARK_CONTAMINATION, folder))
-    assert found["n_hit"].to_pylist() == [0, 0, 0, 0, 43, 2, 1, 1, 0, 90_000]
+    assert found["n_hit"].to_pylist() == [0, 0, 0, 0, 43, 2, 1, 1, 0, 90]
     assert found["contaminated"].to_pylist()[6:8] == [True, False]
 
 
+def test_a_very_long_text_full_of_hits(spark):
+    docs = documents(spark, ["lonely two words x " * 30_000])
+    (row,) = in_order(contamination(docs, benchmark(spark, enumerate(ITEMS))))
+    assert (row["n_words"], row["n_hit"], len(row["passages"])) == (120_000, 90_000, 30_000)
+
+
 def test_a_benchmark_in_shards_finds_the_same(spark):
-    docs, items = documents(spark, TEXTS[:-1]), benchmark(spark, enumerate(ITEMS))
+    docs, items = documents(spark, TEXTS), benchmark(spark, enumerate(ITEMS))
     whole = in_order(contamination(docs, items))
     assert in_order(contamination(docs, items, shard_bytes=4000)) == whole
     assert whole[4]["passages"] == [{"start": 1, "end": 14}, {"start": 15, "end": 45}]
