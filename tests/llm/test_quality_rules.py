@@ -43,7 +43,7 @@ def test_failing_lines_go_and_heavy_losses_reject(spark):
         prose(49, seed=5),
         None,
     ]
-    docs = documents(spark, texts).selectExpr("*", "long(length(text)) AS n_chars")
+    docs = documents(spark, texts).selectExpr("*", "bigint(length(text)) AS n_chars")
     first = in_order(quality_report(docs))[0]
     rules = ("navigation", "boilerplate", "punctuation")
     assert [first[f"n_{rule}_lines"] for rule in rules] == [1, 1, 2]
