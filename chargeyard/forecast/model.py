@@ -163,10 +163,11 @@ def fit(
     vectors = assembler.transform(categories.transform(ordered))
     if test_rows and boosting.patience:
         trees = _fit_patiently(learner, vectors, boosting)
-    else:
-        if test_rows and boosting.least_gain is not None:
-            learner.setParams(validationIndicatorCol=IS_TEST, validationTol=boosting.least_gain)
+    elif test_rows and boosting.least_gain is not None:
+        learner.setParams(validationIndicatorCol=IS_TEST, validationTol=boosting.least_gain)
         trees = learner.fit(vectors)
+    else:
+        trees = learner.fit(vectors.where(~F.col(IS_TEST)))
     return Forecaster(PipelineModel([categories, assembler, trees]), features)
 
 
