@@ -2,8 +2,9 @@
 
 After Wang and Manning, "Baselines and Bigrams" (2012). Spark counts in how many toxic and other
 texts each n-gram occurs, and keeps those whose ratio is beyond chance. A text's feature is that
-ratio if the n-gram occurs anywhere in it, so an insult weighs the same in a long text as in a short
-one. Logistic regression then weighs the features.
+ratio times the logarithm of the n-gram's count, so one insult is not diluted by a long text, and
+repeated ones weigh more. The length is a feature too, since a long text holds some suspect n-grams
+by chance. Logistic regression then weighs the features.
 
 A null or empty text has no n-grams and gets the score of a text without evidence. Equal texts get
 equal scores, one for every input row. Without labelled documents every score is one third.
@@ -31,11 +32,16 @@ from chargeyard.sources.scratch import materialize
 
 GRAM_SIZES = range(3, 8)
 BUCKET_BITS = 22
-MAX_FEATURES = 8192
+MAX_FEATURES = 2048
 # An n-gram counts if its log-count ratio is this large, and so is its likelihood-ratio statistic,
-# which chance gives to one in ten thousand.
-MIN_RATIO = 2.0
-MIN_CERTAINTY = 15.0
+# which chance gives to one in a thousand.
+MIN_RATIO = 1.5
+MIN_CERTAINTY = 11.0
+# At this resolution the logarithm of any count that a text can hold fits into a byte.
+LEVELS_PER_DOUBLING = 8
+# The length counts in so many characters, and is scaled like an n-gram of this ratio.
+LENGTH_UNIT = 1000
+LENGTH_SCALE = 2.0
 WEIGHT_DECAY = 1e-3
 CHARS_AT_ONCE = 2**18
 # ASCII punctuation and white space all count as a space.
@@ -109,29 +115,34 @@ class Grams:
         numbers[self.buckets] = np.arange(1, len(self.buckets) + 1)
         return numbers
 
-    def present(self, texts: pa.Array) -> np.ndarray:
-        """For each text and feature, whether it occurs."""
-        marks = np.zeros((len(texts), 1 + len(self.buckets)), bool)
-        for row, text in zip(marks, texts.to_pylist()):
+    def levels(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the logarithms of its length and of each feature's count, a byte each."""
+        levels = np.zeros((len(texts), 1 + len(self.buckets)), np.uint8)
+        for row, text in zip(levels, texts.to_pylist()):
+            counts = np.zeros(len(row))
+            counts[0] = len(text) / LENGTH_UNIT
             for buckets in _buckets(text):
                 numbers = self._numbers.take(buckets)
-                row[numbers[numbers > 0]] = True
-        return marks[:, 1:]
+                counts += np.bincount(numbers[numbers > 0], minlength=len(row))
+            found = np.flatnonzero(counts > 0)
+            row[found] = np.rint(LEVELS_PER_DOUBLING * np.log2(1 + counts[found]))
+        return levels
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``evidence`` is what one level adds to the log odds: of the length, then of each bucket."""
+
     buckets: np.ndarray
-    ratios: np.ndarray
-    weights: np.ndarray
+    evidence: np.ndarray
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the ``score``: the probability of label 1, from the text alone."""
-        grams, evidence = Grams(self.buckets), self.ratios * self.weights
+        grams = Grams(self.buckets)
 
         def probabilities(texts: pa.Array) -> list[np.ndarray]:
-            logits = np.array([evidence[row].sum() for row in grams.present(texts)])
+            logits = np.array([(row * self.evidence).sum() for row in grams.levels(texts)])
             return [sigmoid(logits + self.bias)]
 
         return map_texts(docs, probabilities, "score double")
@@ -143,19 +154,20 @@ def train_toxicity_model(
     max_rows: int = MAX_TRAINING_ROWS,
     max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
-    """Learn the ``label`` from up to ``max_rows`` documents, held as ``max_features`` bits each."""
+    """Learn the ``label`` from up to ``max_rows`` documents, of ``max_features`` bytes each."""
     sample = labelled_sample(docs, labels, max_rows)
     buckets, ratios = (c.to_numpy() for c in log_count_ratios(sample, max_features).columns)
-    grams = Grams(buckets)
-    bits, targets = feature_matrix(
-        sample, lambda texts: np.packbits(grams.present(texts), axis=1)
-    )
-    weights, bias = np.zeros(len(ratios)), np.array(prior_logit(targets))
+    levels, targets = feature_matrix(sample, Grams(buckets).levels)
+    scales = np.append(LENGTH_SCALE, ratios) / LEVELS_PER_DOUBLING
+    # Lengths are centered, or their weight would take over part of the bias.
+    centers = np.append(levels[:, 0].sum() / max(len(levels), 1), np.zeros(len(ratios)))
+    weights, bias = np.zeros(len(scales)), np.array(prior_logit(targets))
 
     def gradients(rows: np.ndarray) -> list[np.ndarray]:
-        features = np.unpackbits(bits[rows], axis=1, count=len(ratios)) * ratios
+        features = (levels[rows] - centers) * scales
         errors = (sigmoid(features @ weights + bias) - targets[rows]) / len(rows)
         return [errors @ features + WEIGHT_DECAY * weights, errors.sum()]
 
     descend([weights, bias], gradients, len(targets), steps=1000, rate=0.03)
-    return ToxicityModel(buckets, ratios, weights, float(bias))
+    evidence = scales * weights
+    return ToxicityModel(buckets, evidence, float(bias - centers @ evidence))

@@ -61,6 +61,20 @@ def test_an_insult_is_found_anywhere_in_a_long_text(spark):
     assert [score > 0.5 for score in scores] == [False, True, False, False]
 
 
+def test_a_word_that_is_harmless_once_counts_when_it_is_repeated(spark):
+    # "zorgblat" stands for a word that is an insult only when it is harped on.
+    def text(seed: int, uses: int) -> str:
+        return prose(60, seed) + " zorgblat" * uses
+
+    toxic = [seed % 4 == 0 for seed in range(400)]
+    texts = [text(seed, 6 if toxic[seed] else seed % 12 == 1) for seed in range(400)]
+    labels = literal_rows(spark, enumerate(map(int, toxic)), LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels)
+    unseen = documents(spark, [text(999, uses) for uses in (0, 1, 6, 100_000)])
+    scores = in_order(model.score(unseen), "score")
+    assert [score > 0.5 for score in scores] == [False, False, True, True]
+
+
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, ["a", "a", "b", "c", None, *map(str, range(50))])
     labels = [(0, 0), (1, 1), (2, None), (3, 7), (4, 0), (4, 0), (None, 1), (99, 1)]
