@@ -6,6 +6,9 @@ which they score each other in turn: a pattern is trusted if most of its identif
 known kind, and an unknown identifier in a trusted pattern becomes one of that kind. This finds the
 forms that no rule foresaw, like a local phone number or "ann [at] mail [dot] org".
 
+Numbers that stand side by side run into one match, which fails its check. They are told apart among
+the candidates, and each that passes a seed's check on its own is known from the start.
+
 A null or empty text has no personal data and is left as it is. The graph counts distinct
 identifiers, so repeated rows add no evidence, and each gets the same spans. A tie between kinds
 goes to the name that sorts last. Intermediate tables hold hashes, not identifiers.
@@ -54,11 +57,14 @@ SEED_KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){15,}+", _is_card_number),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.size(_digits(m)).between(8, 15)),
 )
-# What could be an identifier: a spelled-out address, grouped digits, or a token with a digit or @.
+# What could be an identifier: a spelled-out address, one card or phone number out of several,
+# grouped digits, or a token with a digit or @.
 CANDIDATE = Kind(
     "candidate",
     r"(?<![\w@.:/+%-])(?:"
     r"[\w.+-]++\x20?[\[(]at[\])]\x20?[\w-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]++)++"
+    r"|(?:[0-9]{16,19}+|[3-6][0-9]{3}(?:[\x20-][0-9]{4}){3})(?!\w)"
+    r"|\+[0-9](?:[\x20().-]{0,2}+[0-9]){7,14}(?!\w)"
     r"|\(?[0-9]++\)?(?:[\x20./-][0-9]++){1,7}+(?!\w)"
     r"|(?=[A-Za-z_.:/+%-]*+[0-9@])[\w@.:/+%-]+\w)",
     lambda match: F.length(match) >= 6,
@@ -88,10 +94,21 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.array_compact(F.array(slot, longer, F.concat(slot, F.lit(" "), F.get(right, 0))))
 
 
+def _checked_kind(value: Column) -> Column:
+    """The kind of number whose rule the whole value passes, or null."""
+
+    def if_passed(kind: Kind) -> Column:
+        return F.when(value.rlike(f"^{kind.pattern}$") & kind.accepts(value), kind.name)
+
+    return F.coalesce(*(if_passed(kind) for kind in SEED_KINDS if kind.accepts))
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
+    learned = F.col("kind") == CANDIDATE.name
     mentions = spans.span_rows(docs, SEED_KINDS, CANDIDATE).select(
         "row",
-        F.nullif("kind", F.lit(CANDIDATE.name)).alias("seed_kind"),
+        F.when(learned, _checked_kind(F.col("value"))).otherwise(F.col("kind")).alias("seed_kind"),
+        learned.alias("learned"),
         "start",
         "end",
         F.xxhash64("value").alias("instance"),
@@ -161,7 +178,7 @@ def _with_personal_data(docs: DataFrame, rules: Bootstrap) -> DataFrame:
         F.coalesce("seed_kind", "label.kind").alias("kind"),
         "start",
         "end",
-        F.col("seed_kind").isNull().alias("learned"),
+        "learned",
         "label.confidence",
     )
     return spans.with_spans(docs, found)

@@ -59,6 +59,18 @@ def test_patterns_find_new_forms_which_lead_to_new_patterns(spark):
     assert learned(Bootstrap(min_confidence=0.6)) == [[("phone", 5, 13)], *first_pass[1:]]
 
 
+def test_numbers_side_by_side_are_redacted_one_by_one(spark):
+    cases = {
+        "4111111111111111 5555555555554444": "[CARD] [CARD]",
+        "4111 1111 1111 1111 5555-5555-5555-4444.": "[CARD] [CARD].",
+        "4111111111111112 5555555555554444": "4111111111111112 [CARD]",
+        "+1 (202) 555-0147 4111111111111111": "[PHONE] [CARD]",
+        "+1 (202) 555-0147 192.0.2.200": "[PHONE] [IP]",
+        "1990 1991 1992 1993 1994 1995 1996 1997": "1990 1991 1992 1993 1994 1995 1996 1997",
+    }
+    assert in_order(redact_personal_data(documents(spark, cases)), "text") == list(cases.values())
+
+
 def test_redaction_of_overlaps_odd_characters_and_long_runs(spark):
     cases = {
         "😀 a@b.co﻿ é 10.0.0.1.": "😀 [EMAIL]﻿ é [IP].",
