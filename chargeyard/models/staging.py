@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeyard.functions.json_text import Member, with_members
@@ -19,6 +19,11 @@ UNREADABLE = "unreadable"
 _CREATE_TIME = Member("CreateTime", "timestamp_ntz", LOAD_TIME)
 
 
+def if_unreadable() -> Column:
+    """What the quarantine keeps of a parsed row; null if the row is valid."""
+    return F.when(~F.col("is_valid"), F.struct(CONTENT, METADATA, LOAD_TIME))
+
+
 @dataclass(frozen=True)
 class RecordKind:
     """How the rows of one raw table are read and deduplicated."""
@@ -69,7 +74,7 @@ class RecordKind:
         valid = F.col("is_valid")
         marked = parsed.withColumns(
             {
-                UNREADABLE: F.when(~valid, F.struct(CONTENT, METADATA, LOAD_TIME)),
+                UNREADABLE: if_unreadable(),
                 # Of exact copies one may win, whereas copies of an invalid row tie and all stay.
                 "copy": F.when(valid, F.monotonically_increasing_id()),
             }
@@ -152,9 +157,3 @@ def with_load_time(raw: DataFrame) -> DataFrame:
 def tally(invalid: DataFrame) -> DataFrame:
     """Rows that are no JSON object, with their original text and number of ``copies``."""
     return invalid.groupBy(CONTENT, METADATA, LOAD_TIME).agg(F.count("*").alias("copies"))
-
-
-def unreadable_rows(raw: DataFrame) -> DataFrame:
-    """The ``tally`` of a raw table, checking the syntax without extracting any member."""
-    checked = with_members(raw, CONTENT, [], valid="is_valid")
-    return tally(with_load_time(checked.where("NOT is_valid")))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeyard.models.spatial import NEIGHBOR_RADIUS_KM
-from chargeyard.models.staging import EVENTS, unreadable_rows
+from chargeyard.models.staging import EVENTS, UNREADABLE, if_unreadable, tally
 from chargeyard.plans.build import build_table, build_warehouse
 from chargeyard.plans.catalog import Settings
 from chargeyard.plans.pairs import refresh_pairs
 from chargeyard.plans.warehouse import Warehouse
 from chargeyard.queries import EARLIER_REGISTRY_DATE
 from chargeyard.sources.raw import STATIONS, RawTables
+from chargeyard.sources.scratch import materialize
 
 
 def _build(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
@@ -23,9 +24,12 @@ def parse_charger_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every raw charger row in typed columns; those that are no JSON object are quarantined too."""
-    raw = RawTables(spark, data_dir)[EVENTS.raw_table]
-    Warehouse(spark, output_dir).quarantine(EVENTS).replace(unreadable_rows(raw))
-    return EVENTS.parse(raw).select("is_valid", *EVENTS.columns)
+    parsed = EVENTS.parse(RawTables(spark, data_dir)[EVENTS.raw_table])
+    unreadable = if_unreadable().alias(UNREADABLE)
+    typed = materialize(parsed.select("is_valid", *EVENTS.columns, unreadable))
+    invalid = typed.where("NOT is_valid").select(f"{UNREADABLE}.*")
+    Warehouse(spark, output_dir).quarantine(EVENTS).replace(tally(invalid))
+    return typed.drop(UNREADABLE)
 
 
 def stg_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from chargeyard.models.features import with_history
 from chargeyard.models.spatial import spatial_demand
+from chargeyard.models.staging import EVENTS
 from chargeyard.operators.groups import join_aggregate
 from chargeyard.plans.catalog import STORED_MODELS
 from chargeyard.plans.warehouse import Warehouse, open_tables
-from chargeyard.queries import dashboards, quality
+from chargeyard.queries import dashboards, quality, tables
 from chargeyard.reports import alternatives, coverage
 from tests.records import END, START, Network, at, event, station
 from tests.support import assert_same_rows, plan_of, values
@@ -50,6 +51,13 @@ def test_each_json_column_is_parsed_once_and_copies_fall_before_the_shuffle(spar
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_typed_events_and_their_quarantine_come_from_one_parse(spark, unruly_dir, tmp_path):
+    typed = tables.parse_charger_events(spark, unruly_dir, str(tmp_path))
+    assert "from_json" not in plan_of(typed)
+    quarantined = Warehouse(spark, str(tmp_path)).quarantine(EVENTS).read()
+    assert sum(values(quarantined, "copies")) == typed.where("NOT is_valid").count() > 0
+
+
 @pytest.mark.parametrize("name", ["stg_sessions", "station_utilization", "session_boundaries"])
 def test_the_parse_is_small_enough_for_the_jvm_to_compile(spark, unruly_dir, name):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
