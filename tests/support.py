@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from chargeyard.models.features import CATEGORICAL_FEATURES, FEATURES, TARGET
 from chargeyard.sources.files import Location
 
 
@@ -87,3 +88,15 @@ def stopping_before_publishing(folder_name: str) -> Iterator[None]:
 
     with mock.patch.object(Location, "publish_as", stop_or_publish):
         yield
+
+
+def feature_rows(spark, count: int) -> DataFrame:
+    """A feature table of five stations, with two station types and four pricing tiers."""
+    numbers = [TARGET, *(name for name in FEATURES if name not in CATEGORICAL_FEATURES)]
+    return spark.range(count).selectExpr(
+        "concat('S', id % 5) AS station_id",
+        "timestampadd(MINUTE, 15 * id, timestamp_ntz'2026-07-01') AS timestamp_15min",
+        "concat('type', id % 2) AS station_type",
+        "concat('tier', id % 4) AS pricing_tier",
+        *[f"double(id * {step} % 101) AS {name}" for step, name in enumerate(numbers, start=1)],
+    )
