@@ -33,3 +33,7 @@ def assert_can_be_stored(result, folder) -> None:
 
 def test_attributions_can_be_read_back(model, rows, tmp_path):
     assert_can_be_stored(explain.attributions(model, rows), tmp_path / "out")
+
+
+def test_the_what_if_series_can_be_read_back(model, rows, tmp_path):
+    assert_can_be_stored(scoring.price_series(model, rows, 0.25), tmp_path / "out")
