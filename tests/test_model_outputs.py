@@ -39,6 +39,10 @@ def test_the_what_if_series_can_be_read_back(model, rows, tmp_path):
     assert_can_be_stored(scoring.price_series(model, rows, 0.25), tmp_path / "out")
 
 
+def test_scored_rows_can_be_read_back(model, rows, tmp_path):
+    assert_can_be_stored(model.score(rows).select(*SLOT_KEY, PREDICTION), tmp_path / "out")
+
+
 def test_live_scores_can_be_read_back(spark, model, rows, tmp_path):
     table = Table(Location(spark, tmp_path / "scores"), SLOT_KEY, SLOT)
     table.replace(live_tables._scores(model, rows))
