@@ -47,3 +47,8 @@ def test_live_scores_can_be_read_back(spark, model, rows, tmp_path):
     table = Table(Location(spark, tmp_path / "scores"), SLOT_KEY, SLOT)
     table.replace(live_tables._scores(model, rows))
     assert_can_be_stored(table.read(), tmp_path / "out")
+
+
+def test_logged_predictions_can_be_read_back(spark, model, rows, tmp_path):
+    table = AppendTable(Location(spark, tmp_path))
+    assert scoring.append_predictions(model, rows, table, at("02:00"), "run").count() == 100
