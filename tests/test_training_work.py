@@ -4,9 +4,26 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
-from chargeyard.forecast import shapley
+from chargeyard.forecast import model, shapley
+from chargeyard.forecast.dataset import IS_TEST
 from chargeyard.forecast.shapley import Node
+from tests.support import feature_rows
+
+
+@pytest.fixture
+def fits(monkeypatch) -> list[dict[str, int]]:
+    """The trees asked for and the tasks used by each fit."""
+    seen, fit = [], GBTRegressor.fit
+
+    def noted(learner, rows):
+        seen.append({"trees": learner.getMaxIter(), "tasks": rows.rdd.getNumPartitions()})
+        return fit(learner, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", noted)
+    return seen
 
 
 def test_a_leaf_is_valued_once_per_pattern_and_not_once_per_row():
@@ -18,3 +35,16 @@ def test_a_leaf_is_valued_once_per_pattern_and_not_once_per_row():
     assert [len(call.args[1]) for call in valued.call_args_list] == [4, 4, 2, 1]
     alone = np.vstack([shapley.shapley_values(trees, row[None]) for row in matrix])
     assert together == pytest.approx(alone)
+
+
+def test_many_rows_are_fitted_in_one_wave_of_tasks(spark, fits, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 5)
+    rows = feature_rows(spark, 20 * cores).withColumn(IS_TEST, F.lit(False))
+    model.fit(rows, boosting=model.Boosting(trees=1, depth=1))
+    assert fits == [{"trees": 1, "tasks": cores}]
+
+
+def test_training_tasks_stay_small_enough_to_cache():
+    sizes = (1, 120_000, 4_000_000, 9_000_000)
+    assert [model.training_tasks(rows, cores=4) for rows in sizes] == [1, 3, 4, 12]
