@@ -7,10 +7,11 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from chargeyard.forecast import model, shapley
+from chargeyard.forecast import model, shapley, training
 from chargeyard.forecast.dataset import IS_TEST
 from chargeyard.forecast.shapley import Node
-from tests.support import feature_rows
+from chargeyard.sources.files import Location
+from tests.support import assert_same_rows, feature_rows
 
 
 @pytest.fixture
@@ -48,3 +49,12 @@ def test_many_rows_are_fitted_in_one_wave_of_tasks(spark, fits, monkeypatch):
 def test_training_tasks_stay_small_enough_to_cache():
     sizes = (1, 120_000, 4_000_000, 9_000_000)
     assert [model.training_tasks(rows, cores=4) for rows in sizes] == [1, 3, 4, 12]
+
+
+def test_retraining_starts_from_the_size_of_the_last_model(spark, fits, tmp_path):
+    rows, store = feature_rows(spark, 500), model.ModelStore(Location(spark, tmp_path))
+    patient = model.Boosting(trees=8, depth=1, patience=1)
+    first, _ = training.train_and_save(rows, store, patient)
+    second, _ = training.train_and_save(rows, store, patient)
+    assert [fit["trees"] for fit in fits] == [4, 8, 8]
+    assert_same_rows(first.score(rows), second.score(rows), tolerance=0)
