@@ -15,8 +15,10 @@ from chargeyard.plans.warehouse import Warehouse, open_tables, utc_now
 from chargeyard.queries import live
 from chargeyard.queries.sql import statements
 from chargeyard.sources import feed_files
+from chargeyard.sources.files import Location
 from chargeyard.sources.literals import literal_rows
 from chargeyard.sources.raw import RawTables
+from chargeyard.sources.table import AppendTable
 from chargeyard.streaming import live_tables, settled, topic
 from chargeyard.streaming.live_tables import SESSION_ALLOWANCE, SLOT_ALLOWANCE, LiveTables
 from tests.records import Network, add_file, at, event, price, station
@@ -219,3 +221,18 @@ def test_each_feed_file_is_loaded_once_or_reported(spark, tmp_path):
     ]
     staged = open_tables(spark, target.folder.path)["stg_grid_pricing"]
     assert values(staged, "_kafka_timestamp") == [datetime(2026, 6, 1)]
+
+
+@pytest.mark.parametrize("name", ["stream_dedupe_events"])
+def test_a_parsed_batch_is_read_back_from_files_that_split(spark, tmp_path, monkeypatch, name):
+    raw_dir = Network([event(at("10:00"))], [station("A")]).write(tmp_path / "raw")
+    sources, append = [], AppendTable.append
+
+    def noted(table, rows, batch):
+        if "quarantine" in table.location.path:
+            sources.extend(rows.inputFiles())
+        append(table, rows, batch)
+
+    monkeypatch.setattr(AppendTable, "append", noted)
+    getattr(live, name)(spark, raw_dir)
+    assert sources and not any(Location(spark, path).exists() for path in sources)
