@@ -223,7 +223,7 @@ def test_each_feed_file_is_loaded_once_or_reported(spark, tmp_path):
     assert values(staged, "_kafka_timestamp") == [datetime(2026, 6, 1)]
 
 
-@pytest.mark.parametrize("name", ["stream_dedupe_events"])
+@pytest.mark.parametrize("name", ["stream_dedupe_events", "stream_settled_slots"])
 def test_a_parsed_batch_is_read_back_from_files_that_split(spark, tmp_path, monkeypatch, name):
     raw_dir = Network([event(at("10:00"))], [station("A")]).write(tmp_path / "raw")
     sources, append = [], AppendTable.append
