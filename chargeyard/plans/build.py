@@ -46,7 +46,7 @@ def build_warehouse(
         if name == "dim_station":
             intake.replace_stations(raw[STATIONS])
         elif kind := _KINDS.get(name):
-            intake.replace_versions(kind, advances[kind.raw_table].parsed(raw, kind))
+            intake.replace_versions(kind, raw, advances[kind.raw_table])
             if screened:
                 intake.screen_all(name, intake.versions(name).read())
         else:

@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeyard.models.dimensions import dim_station
-from chargeyard.models.staging import UNREADABLE, RecordKind, tally
+from chargeyard.models.staging import UNREADABLE, RecordKind, if_unreadable, tally
+from chargeyard.operators.spread import scanned_bytes
+from chargeyard.plans.deliveries import Advance
 from chargeyard.plans.warehouse import Warehouse
 from chargeyard.quality.screening import with_reason
-from chargeyard.sources.raw import CONTENT
-from chargeyard.sources.table import Table, differs
+from chargeyard.sources.raw import CONTENT, METADATA, RawTables
+from chargeyard.sources.table import SHARD, Table, differs
+
+# From this size on, a look at a sample of a raw table costs less than the shuffle that it saves.
+SAMPLED_FROM_BYTES = 32 * 2**20
+SAMPLE_SHARE = 0.002
 
 _SET_ASIDE = "reason IS NOT NULL"
 
@@ -45,10 +51,19 @@ class Intake:
         else:
             self.warehouse.table("dim_station").replace(dim_station(registry), self.load_no)
 
-    def replace_versions(self, kind: RecordKind, parsed: DataFrame) -> None:
-        """Stage all raw rows and quarantine the unreadable ones, in one pass over them."""
-        both = kind.winners_and_unreadable(parsed, self.keep_text)
-        unreadable = self.versions(kind.staged_table).replace(both, self.load_no, aside=UNREADABLE)
+    def replace_versions(self, kind: RecordKind, raw: RawTables, advance: Advance) -> None:
+        """Stage all raw rows and quarantine the unreadable ones, parsing them in one pass."""
+        table, parsed, dealt = self.versions(kind.staged_table), advance.parsed(raw, kind), None
+        if scanned_bytes(parsed) >= SAMPLED_FROM_BYTES:
+            # Unreadable rows have no key, and are told apart by their texts.
+            key = F.xxhash64(*kind.key, if_unreadable())
+            lean = parsed.withColumn(METADATA, F.when(~F.col("is_valid"), F.col(METADATA)))
+            dealt = table.gather(lean, key, advance.parsed(raw, kind, SAMPLE_SHARE), SAMPLE_SHARE)
+        if dealt is None:
+            both = kind.winners_and_unreadable(parsed, self.keep_text)
+        else:
+            both = kind.winners_and_unreadable(dealt, self.keep_text, dealt_by=[SHARD])
+        unreadable = table.replace(both, self.load_no, UNREADABLE, gathered=dealt is not None)
         self.warehouse.quarantine(kind).replace(tally(unreadable), self.load_no)
 
     def merge_versions(self, kind: RecordKind, parsed: DataFrame) -> None:

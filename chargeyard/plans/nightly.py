@@ -79,7 +79,7 @@ def _stage(raw: RawTables, load: Load, kind: RecordKind) -> None:
     versions, from_scratch = intake.versions(name), kind.raw_table not in noted["taken"]
     if from_scratch:
         if min(versions.load_no, load.warehouse.quarantine(kind).load_no) < load.number:
-            intake.replace_versions(kind, advance.parsed(raw, kind))
+            intake.replace_versions(kind, raw, advance)
     elif versions.load_no < load.number:
         parsed = materialize(advance.parsed(raw, kind))
         intake.add_unreadable(kind, parsed)

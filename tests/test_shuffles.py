@@ -1,12 +1,41 @@
 """Wide rows are shuffled no more often than they must be."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from chargeyard.models.staging import EVENTS
 from chargeyard.operators import spread
+from chargeyard.plans.build import build_warehouse
+from chargeyard.plans.warehouse import Warehouse
+from chargeyard.sources.files import Location
+from chargeyard.sources.raw import RawTables
+from chargeyard.sources.table import Table
+from tests.support import assert_same_rows
 
 
 def shuffles(rows) -> int:
     return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[int]:
+    """The number of shuffles behind each Parquet write."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        seen.append(shuffles(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return seen
+
+
+def hourly(spark, count: int):
+    time = "timestampadd(HOUR, id, timestamp_ntz'2026-07-01') AS time"
+    return spark.range(count).selectExpr("id", time)
+
+
 def test_a_scan_that_fills_the_cores_is_not_dealt_out_again(spark, tmp_path, monkeypatch):
     def scan(files: int):
         spark.range(0, 1000, 1, files).write.mode("ignore").parquet(str(tmp_path / str(files)))
@@ -17,3 +46,22 @@ def test_a_scan_that_fills_the_cores_is_not_dealt_out_again(spark, tmp_path, mon
     assert spread.spread(scan(1), "id").rdd.getNumPartitions() == cores
     monkeypatch.setattr(spread, "ROW_GROUP_BYTES", 1)
     assert shuffles(spread.spread(scan(1), "id")) == 0
+
+
+def test_a_large_raw_table_is_staged_in_one_shuffle(spark, unruly_dir, writes, monkeypatch):
+    raw, small, large = RawTables(spark, unruly_dir), Warehouse(spark), Warehouse(spark)
+    build_warehouse(raw, small, ["stg_sessions"])
+    monkeypatch.setattr(spread, "ROW_GROUP_BYTES", 1)
+    monkeypatch.setattr("chargeyard.plans.intake.SAMPLED_FROM_BYTES", 0)
+    monkeypatch.setattr("chargeyard.plans.intake.SAMPLE_SHARE", 0.5)
+    monkeypatch.setattr("chargeyard.sources.table.ROWS_PER_FILE", 100)
+    writes.clear()
+    build_warehouse(raw, large, ["stg_sessions"])
+    assert writes[0] == 1
+    assert_same_rows(large.get("stg_sessions"), small.get("stg_sessions"))
+    assert_same_rows(large.quarantine(EVENTS).read(), small.quarantine(EVENTS).read())
+
+
+def test_a_crowded_key_is_not_gathered_into_one_task(spark, tmp_path):
+    table, rows = Table(Location(spark, tmp_path), ["id"], "time"), hourly(spark, 24)
+    assert table.gather(rows, F.lit(0), rows, share=1e-4) is None
