@@ -65,3 +65,14 @@ def test_a_large_raw_table_is_staged_in_one_shuffle(spark, unruly_dir, writes, m
 def test_a_crowded_key_is_not_gathered_into_one_task(spark, tmp_path):
     table, rows = Table(Location(spark, tmp_path), ["id"], "time"), hourly(spark, 24)
     assert table.gather(rows, F.lit(0), rows, share=1e-4) is None
+
+
+def test_rows_from_stored_periods_are_written_as_they_lie(spark, tmp_path, writes, monkeypatch):
+    monkeypatch.setattr("chargeyard.sources.table.GATHERED_BELOW_BYTES", 0)
+    source, target = (Table(Location(spark, tmp_path / name), ["id"], "time") for name in "ab")
+    source.replace(hourly(spark, 72))
+    target.replace(source.read().distinct())
+    target.replace(source.read())
+    assert writes == [1, 2, 0]
+    assert_same_rows(target.read(), source.read())
+    assert len(target.read().inputFiles()) == 3
