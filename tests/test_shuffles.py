@@ -10,6 +10,7 @@ from chargeyard.plans.build import build_warehouse
 from chargeyard.plans.warehouse import Warehouse
 from chargeyard.sources.files import Location
 from chargeyard.sources.raw import RawTables
+from chargeyard.sources.scratch import materialize
 from chargeyard.sources.table import Table
 from tests.support import assert_same_rows
 
@@ -76,3 +77,10 @@ def test_rows_from_stored_periods_are_written_as_they_lie(spark, tmp_path, write
     assert writes == [1, 2, 0]
     assert_same_rows(target.read(), source.read())
     assert len(target.read().inputFiles()) == 3
+
+
+def test_tables_and_intermediate_results_are_packed_tightly(spark, tmp_path):
+    table, rows = Table(Location(spark, tmp_path), ["id"], "time"), materialize(hourly(spark, 5))
+    table.replace(rows)
+    files = [*rows.inputFiles(), *table.read().inputFiles()]
+    assert {path.split(".")[-2] for path in files} == {"zstd"}
