@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over documents, a small slice of a partition at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -7,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,11 +24,21 @@ SLICE_BYTES = 2**20
 ROW_BYTES = 256
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about a megabyte of ``text``; a longer text is never cut."""
+def per_worker(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object, with its code, once to each Python worker, which keeps it between tasks."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of ``text``; a longer text is never cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -70,7 +81,8 @@ def split_words(texts: pa.Array) -> Words:
     encoded = pieces.filter(is_word).dictionary_encode()
     owners = pc.list_parent_indices(lists).filter(is_word).to_numpy()
     counts = np.bincount(owners, minlength=len(texts))
-    return Words(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), counts)
+    vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Words(vocabulary, encoded.indices.to_numpy(), counts)
 
 
 def hash_strings(strings: Sequence[str]) -> np.ndarray:

@@ -3,14 +3,19 @@
 import json
 import os
 import re
-from collections.abc import Callable, Mapping, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import chain
 from typing import Generic, TypeVar
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from chargeyard.llm.batches import split_words
+
 Value = TypeVar("Value")
 
 # The split that the byte-level pre-tokenizer makes unless the file names another.
@@ -19,6 +24,8 @@ BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # capital I is left out, since its lower case is not among them.
 PLAIN = "".join(map(chr, chain(range(0x130), range(0x131, 0x180), range(0x2010, 0x2028))))
 NOT_PLAIN = re.compile(f"[^{re.escape(PLAIN)}]")
+ASCII_SPACE = re.compile(r"\s", re.ASCII)
+WORD_END = "\n"
 # A few thousand characters, up to a place that no pre-token spans.
 STRETCH = re.compile(r".{1,4096}.*?(?:(?<=\S)(?= )|\Z)", re.DOTALL)
 
@@ -66,6 +73,12 @@ class Splitter:
         self._lowers = self._by_library("A") == ["a"]
         probe = "".join(f"a{c}{c}1{c}.{c} {c}'S  {c}\n" for c in PLAIN)
         self._pattern_agrees = self._by_pattern(probe) == self._by_library(probe)
+        self._unusual = re.compile(f"{NOT_PLAIN.pattern}|{self._special.pattern}")
+        self._with_ends = re.compile(f"{WORD_END}|{self._pattern.pattern}")
+        apart = [piece for piece in self.each(ASCII_SPACE.split(probe)) if piece != WORD_END]
+        spans_words = any(map(ASCII_SPACE.search, self.special))
+        # Whether white space only parts words, so that each can be split apart from its text.
+        self.drops_spaces = apart == self._by_library(probe) and not spans_words
 
     def _by_pattern(self, text: str) -> list[str]:
         return self._pattern.findall(text.lower() if self._lowers else text)
@@ -75,6 +88,21 @@ class Splitter:
             text = self._normalizer.normalize_str(text)
         return [text[start:end] for _, (start, end) in self._pre_tokenizer.pre_tokenize_str(text)]
 
+    def each(self, words: Sequence[str]) -> list[str | int]:
+        """The pre-tokens of words without white space, with ``WORD_END`` after those of each."""
+
+        def plain(stretch: str) -> list[str]:
+            return self._with_ends.findall(stretch.lower() if self._lowers else stretch)
+
+        text, pieces, done = WORD_END.join([*words, ""]), [], 0
+        while unusual := self._unusual.search(text, done):
+            start = text.rfind(WORD_END, 0, unusual.start()) + 1
+            pieces += plain(text[done:start])
+            done = text.find(WORD_END, start)
+            pieces += self(text[start:done])
+        pieces += plain(text[done:])
+        return pieces
+
     def __call__(self, text: str) -> list[str | int]:
         words: list[str | int] = []
         for place, part in enumerate(self._special.split(text)):
@@ -110,15 +138,32 @@ class WordMemo(Generic[Value]):
 class TextEncoder:
     """Texts to token ids, given a way to encode a list of distinct pre-tokens."""
 
-    def __init__(self, tokenizer: Tokenizer, encode_words: Callable[[list[str]], list[list[int]]]):
+    def __init__(
+        self, tokenizer: Tokenizer, encode_words: Callable[[list[str]], Iterable[list[int]]]
+    ):
         def pack(ids: Sequence[int]) -> bytes:
-            return np.array(ids, np.int32).tobytes()
+            return array("i", ids).tobytes()
 
         self._split = Splitter(tokenizer)
         special = {i: pack([i]) for i in self._split.special.values()}
+        if self._split.drops_spaces:
+            special[WORD_END] = pack([-1])
         self._memo = WordMemo(special, lambda words: list(map(pack, encode_words(words))))
 
     def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
         split = list(map(self._split, texts))
         ids_of = self._memo.covering(split)
         return [np.frombuffer(b"".join(map(ids_of, words)), np.int32) for words in split]
+
+    def encode_column(self, texts: pa.Array) -> list[np.ndarray]:
+        """The same ids. Where the tokenizer allows it, Python sees each distinct word only once."""
+        if not self._split.drops_spaces:
+            return self(texts.to_pylist())
+        words = split_words(texts)
+        pieces = self._split.each(words.vocabulary)
+        marked = np.frombuffer(b"".join(map(self._memo.covering([pieces]), pieces)), np.int32)
+        ends = np.flatnonzero(marked < 0)
+        bounds = np.append(0, ends - np.arange(len(ends)))
+        in_order = pa.LargeListArray.from_arrays(bounds, marked[marked >= 0]).take(words.indexes)
+        cuts = in_order.offsets.to_numpy()[np.cumsum(words.counts)]
+        return np.split(in_order.values.to_numpy(), cuts)[:-1]

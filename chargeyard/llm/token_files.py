@@ -12,7 +12,7 @@ are all stored, in the order of a hash of their texts.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from chargeyard.llm import pfor
-from chargeyard.llm.batches import slices
+from chargeyard.llm.batches import per_worker, slices
 from chargeyard.llm.columns import text_or_empty
 from chargeyard.llm.pretokens import BYTE_CHARACTERS, TextEncoder
 from chargeyard.sources.literals import literal_rows
@@ -33,6 +33,8 @@ SEGMENTS = (
     "block_starts array<long>, blocks binary"
 )
 PARTS = "part int, part_start long"
+# The more text is encoded at once, the fewer of its words are distinct.
+ENCODED_BYTES = 12 * 2**20
 # Rows are large and packed already; small row groups bound what writers and readers hold.
 CONTAINER = {
     "compression": "none",
@@ -45,23 +47,38 @@ CONTAINER = {
 def _library_encoder(tokenizer: Tokenizer) -> TextEncoder:
     """The tokenizer's own model, asked once for each distinct pre-token."""
 
-    def encode_words(words: list[str]) -> list[list[int]]:
-        tokenize = tokenizer.model.tokenize
-        spelled = (word.encode().decode("latin-1").translate(BYTE_CHARACTERS) for word in words)
-        return [[token.id for token in tokenize(word)] for word in spelled]
+    def spell(word: str) -> str:
+        if word.isascii() and word.isalpha():
+            return word
+        return word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+
+    def encode_words(words: list[str]) -> Iterator[list[int]]:
+        for tokens in map(tokenizer.model.tokenize, map(spell, words)):
+            yield [token.id for token in tokens]
 
     return TextEncoder(tokenizer, encode_words)
 
 
+def _encoded_runs(
+    batches: Iterable[pa.RecordBatch], encoder: TextEncoder
+) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The documents of each segment, with their ids."""
+    for several in slices(batches, ENCODED_BYTES):
+        encoded = iter(encoder.encode_column(several["text"]))
+        for run in slices([several]):
+            yield run, list(islice(encoded, len(run)))
+
+
 def write_token_files(docs: DataFrame, tokenizer: Tokenizer, end_id: int, folder: str) -> None:
     """Encode the documents and store the stream; the folder must not hold one yet."""
-    spark, encoder = docs.sparkSession, _library_encoder(tokenizer)
+    spark = docs.sparkSession
+    encoder = per_worker(spark, _library_encoder(tokenizer))
     schema = to_arrow_schema(StructType.fromDDL(SEGMENTS))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for run in slices(batches):
-            encoded = [np.append(ids, end_id) for ids in encoder(run["text"].to_pylist())]
+        for run, bare in _encoded_runs(batches, encoder.value):
+            encoded = [np.append(ids, end_id) for ids in bare]
             lengths = list(map(len, encoded))
             blocks, block_starts = pfor.pack(np.concatenate(encoded))
             part, doc_ids = run["part"][0].as_py(), run["doc_id"].to_pylist()

@@ -3,6 +3,7 @@ import zlib
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -117,3 +118,18 @@ def test_outliers_do_not_widen_a_block():
     numbers = 5000 + np.arange(128) % 8
     numbers[[3, 77]] = 2**32 - 1
     assert len(pfor.pack(numbers)[0]) == 7 + 3 * 16 + 2 * (1 + 4)
+
+
+def test_a_column_is_encoded_as_the_library_does(tokenizer, texts):
+    encoder = token_files._library_encoder(tokenizer)
+    for some in ([text or "" for text in texts], ["", " \n"]):
+        encoded = encoder.encode_column(pa.array(some))
+        assert [ids.tolist() for ids in encoded] == library_ids(tokenizer, some)
+
+
+def test_a_repeated_word_is_split_once(monkeypatch):
+    encoder = token_files._library_encoder(load_tokenizer(queries.WORD_TOKENIZER))
+    seen, split = [], encoder._split.each
+    monkeypatch.setattr(encoder._split, "each", lambda words: seen.extend(words) or split(words))
+    encoder.encode_column(pa.array(["to be, or not to be,", "not\nto be,"]))
+    assert seen == ["to", "be,", "or", "not"]
