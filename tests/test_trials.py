@@ -19,3 +19,8 @@ def assert_large_fits_take_turns(experiment, monkeypatch) -> None:
 def test_the_days_of_a_large_backtest_take_turns(spark, monkeypatch):
     rows = feature_rows(spark, 500)
     assert_large_fits_take_turns(lambda: training.backtest(rows, 2, STUMP), monkeypatch)
+
+
+def test_the_variants_of_a_large_ablation_take_turns(spark, monkeypatch):
+    rows = feature_rows(spark, 500)
+    assert_large_fits_take_turns(lambda: training.spatial_ablation(rows, STUMP), monkeypatch)
