@@ -11,7 +11,7 @@ from chargeyard.plans.warehouse import Warehouse
 from chargeyard.sources.files import Location
 from chargeyard.sources.raw import RawTables
 from chargeyard.sources.scratch import materialize
-from chargeyard.sources.table import Table
+from chargeyard.sources.table import AppendTable, Table
 from tests.support import assert_same_rows
 
 
@@ -84,3 +84,9 @@ def test_tables_and_intermediate_results_are_packed_tightly(spark, tmp_path):
     table.replace(rows)
     files = [*rows.inputFiles(), *table.read().inputFiles()]
     assert {path.split(".")[-2] for path in files} == {"zstd"}
+
+
+def test_appended_batches_are_packed_tightly(spark, tmp_path):
+    table = AppendTable(Location(spark, tmp_path))
+    table.append(hourly(spark, 5), "first")
+    assert {path.split(".")[-2] for path in table.read().inputFiles()} == {"zstd"}
