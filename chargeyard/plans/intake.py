@@ -96,18 +96,31 @@ class Intake:
         self.warehouse.quarantine(kind).replace(tally(unreadable), self.load_no)
 
     def merge_versions(self, kind: RecordKind, parsed: DataFrame) -> None:
-        """A stored version gives way only to a different one that ranks at least as high."""
-        table, winners = self.versions(kind.staged_table), kind.winners(parsed, self.keep_text)
+        """A stored version gives way only to a different one that ranks at least as high.
+
+        A large batch is sampled to give it as many tasks as it needs, so it should be materialized.
+        """
+        table, dealt = self.versions(kind.staged_table), None
+        if table.exists and table.load_no >= self.load_no:
+            return
+        if scanned_bytes(parsed) >= SAMPLED_FROM_BYTES:
+            valid = parsed.where("is_valid")
+            sample = valid.sample(SAMPLE_SHARE, seed=0)
+            dealt = table.gather(valid, F.xxhash64(*kind.key), sample, SAMPLE_SHARE)
+        if dealt is None:
+            winners = kind.winners(parsed, self.keep_text)
+        else:
+            winners = kind.winners(dealt, self.keep_text, [SHARD])
         precedence = [*kind.precedence, *([CONTENT] if self.keep_text else [])]
 
         def outranks(new: Column, stored: Column) -> Column:
             ours, theirs = (F.struct(*[row[name] for name in precedence]) for row in (new, stored))
             return (ours >= theirs) & differs(new, stored)
 
-        if not table.exists:
-            table.replace(winners, self.load_no)
-        elif table.load_no < self.load_no:
+        if table.exists:
             table.merge(winners, self.load_no, replace_when=outranks)
+        else:
+            table.replace(winners, self.load_no, gathered=dealt is not None)
 
     def add_unreadable(self, kind: RecordKind, parsed: DataFrame) -> None:
         """Add the invalid rows to the quarantine, and their copies to those that it has counted."""

@@ -68,7 +68,7 @@ def _with_rivals(raw: RawTables, kind: RecordKind, table: Table, parsed: DataFra
     if since is None:
         return parsed
     earlier = kind.parse(raw.skipping_before(kind.raw_table, since)).where(loaded >= moment(since))
-    return parsed.union(tying(earlier).select(parsed.columns))
+    return parsed.union(materialize(tying(earlier).select(parsed.columns)))
 
 
 def _stage(raw: RawTables, load: Load, kind: RecordKind) -> None:
