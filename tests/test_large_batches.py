@@ -41,6 +41,7 @@ def usual_tasks(spark) -> int:
     [
         "stream_charging_sessions",
         "stream_anomaly_flags",
+        "stream_station_health",
     ],
 )
 def test_a_backlog_is_staged_in_one_shuffle_of_its_size(spark, unruly_dir, staging_shuffles, name):
