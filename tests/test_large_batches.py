@@ -1,13 +1,16 @@
 """A large micro-batch gets more tasks, not larger ones, and gives the same tables."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from chargeyard.queries import live
 from chargeyard.queries.sql import statements
+from tests.records import add_file
 from tests.support import assert_same_rows, run_sql
+from tests.unruly import unruly_network
 
 SQL = statements()
 BY_SIZE = "split by size while it runs"
@@ -42,6 +45,7 @@ def usual_tasks(spark) -> int:
         "stream_charging_sessions",
         "stream_anomaly_flags",
         "stream_station_health",
+        "stream_station_utilization",
     ],
 )
 def test_a_backlog_is_staged_in_one_shuffle_of_its_size(spark, unruly_dir, staging_shuffles, name):
@@ -49,3 +53,14 @@ def test_a_backlog_is_staged_in_one_shuffle_of_its_size(spark, unruly_dir, stagi
     [[tasks]] = staging_shuffles
     assert tasks > usual_tasks(spark)
     assert_same_rows(result, run_sql(SQL[name], unruly_dir))
+
+
+def test_a_later_backlog_is_merged_in_more_tasks(spark, tmp_path, staging_shuffles, monkeypatch):
+    monkeypatch.setattr("chargeyard.sources.table.MERGED_BYTES_PER_TASK", 2**13)
+    network = unruly_network()
+    raw_dir = replace(network, events=network.events[::2]).write(tmp_path)
+    add_file(tmp_path, "raw_charger_sessions", network.events[1::2])
+    result = live.stream_station_utilization(spark, raw_dir, files_per_batch=1)
+    _, (written, *joined) = staging_shuffles
+    assert written == BY_SIZE and min(joined) > usual_tasks(spark)
+    assert_same_rows(result, run_sql(SQL["stream_station_utilization"], raw_dir))
