@@ -46,6 +46,17 @@ def test_many_rows_are_fitted_in_one_wave_of_tasks(spark, fits, monkeypatch):
     assert fits == [{"trees": 1, "tasks": cores}]
 
 
+def test_the_learner_reads_vectors_that_were_assembled_once(spark):
+    rows = feature_rows(spark, 100).withColumn(IS_TEST, F.lit(False))
+    with mock.patch.object(GBTRegressor, "fit", autospec=True, side_effect=GBTRegressor.fit) as fit:
+        model.fit(rows, boosting=model.Boosting(trees=1, depth=1))
+    _, given = fit.call_args.args
+    plan = given.select(model.VECTOR)._jdf.queryExecution().executedPlan().toString()
+    assert "UDF" not in plan
+    nominal = given.schema[model.VECTOR].metadata["ml_attr"]["attrs"]["nominal"]
+    assert [len(feature["vals"]) for feature in nominal] == [3, 5]
+
+
 def test_training_tasks_stay_small_enough_to_cache():
     sizes = (1, 120_000, 4_000_000, 9_000_000)
     assert [model.training_tasks(rows, cores=4) for rows in sizes] == [1, 3, 4, 12]
