@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from chargeyard.operators import spread
 from chargeyard.queries import live
 from chargeyard.queries.sql import statements
 from tests.records import add_file
@@ -16,6 +17,12 @@ SQL = statements()
 BY_SIZE = "split by size while it runs"
 
 
+def shuffle_tasks(rows) -> list[int | str]:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    found = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ([A-Z]+)", plan)
+    return [BY_SIZE if kind == "REBALANCE" else int(tasks) for tasks, kind in found]
+
+
 @pytest.fixture
 def staging_shuffles(monkeypatch) -> list[list[int | str]]:
     """Makes every batch a large one. Notes the tasks of each shuffle behind each staging write."""
@@ -26,9 +33,7 @@ def staging_shuffles(monkeypatch) -> list[list[int | str]]:
 
     def noted(writer, path, **options):
         if "/stg_sessions/" in path:
-            plan = writer._df._jdf.queryExecution().executedPlan().toString()
-            found = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ([A-Z]+)", plan)
-            seen.append([BY_SIZE if kind == "REBALANCE" else int(tasks) for tasks, kind in found])
+            seen.append(shuffle_tasks(writer._df))
         write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noted)
@@ -64,3 +69,37 @@ def test_a_later_backlog_is_merged_in_more_tasks(spark, tmp_path, staging_shuffl
     _, (written, *joined) = staging_shuffles
     assert written == BY_SIZE and min(joined) > usual_tasks(spark)
     assert_same_rows(result, run_sql(SQL["stream_station_utilization"], raw_dir))
+
+
+def assert_shuffles_are_sized(spark, raw_dir, monkeypatch, name, tables) -> None:
+    monkeypatch.setattr(spread, "SHUFFLED_BYTES_PER_TASK", 2**13)
+    seen, write = {table: set() for table in tables}, DataFrameWriter.parquet
+    usual = usual_tasks(spark)
+
+    def noted(writer, path, **options):
+        for table in seen.keys() & path.split("/"):
+            seen[table].update(shuffle_tasks(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    result = getattr(live, name)(spark, raw_dir)
+    for table, tasks in seen.items():
+        assert min(tasks - {BY_SIZE}) > usual, table
+    assert usual_tasks(spark) == usual
+    assert_same_rows(result, run_sql(SQL[name], raw_dir))
+
+
+def test_every_shuffle_behind_the_flags_follows_the_batch(spark, unruly_dir, monkeypatch):
+    tables = ("stg_sessions", "station_utilization", "spatial_demand", "anomaly_flag_changes")
+    assert_shuffles_are_sized(spark, unruly_dir, monkeypatch, "stream_anomaly_flags", tables)
+
+
+def test_a_sized_session_keeps_the_settings_made_while_running(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 50)
+    assert spread.sized_session(own, 50 * spread.SHUFFLED_BYTES_PER_TASK) is own
+    sized = spread.sized_session(own, 70 * spread.SHUFFLED_BYTES_PER_TASK)
+    assert sized.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    counted = [session.range(9).selectExpr("id % 2").distinct() for session in (own, sized)]
+    assert list(map(shuffle_tasks, counted)) == [[50], [70]]
