@@ -94,6 +94,11 @@ def test_every_shuffle_behind_the_flags_follows_the_batch(spark, unruly_dir, mon
     assert_shuffles_are_sized(spark, unruly_dir, monkeypatch, "stream_anomaly_flags", tables)
 
 
+def test_every_shuffle_behind_the_board_follows_the_batch(spark, unruly_dir, monkeypatch):
+    tables = ("stg_sessions", "station_utilization", "station_health")
+    assert_shuffles_are_sized(spark, unruly_dir, monkeypatch, "stream_station_health", tables)
+
+
 def test_a_sized_session_keeps_the_settings_made_while_running(spark):
     own = spark.newSession()
     own.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
